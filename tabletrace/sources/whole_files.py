@@ -1,0 +1,79 @@
+"""Small files that are read or written whole, one per row."""
+
+from __future__ import annotations
+
+import uuid
+from itertools import count, takewhile
+from urllib.parse import quote
+
+import pyarrow
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
+
+from tabletrace.functions.times import from_instant
+from tabletrace.sources.filesystem import matches_any, qualified
+
+
+def read_whole_files(spark: SparkSession, folder: str, hidden_name: str | None = None) -> DataFrame:
+    """`(file_path, modified_at, file_text)` for every file beneath `folder`.
+
+    Spark skips folders whose name starts with `_` or `.` unless a path names them. Those called
+    `hidden_name` are included, at any depth.
+    """
+    paths = [folder]
+    if hidden_name and hidden_name.startswith(("_", ".")):
+        depths = (folder.rstrip("/") + "/*" * depth for depth in count())
+        for parents in takewhile(lambda pattern: matches_any(spark, pattern), depths):
+            if matches_any(spark, f"{parents}/{hidden_name}"):
+                paths.append(f"{parents}/{hidden_name}")
+    return _described(spark.read.text(paths, wholetext=True, recursiveFileLookup=True))
+
+
+def watch_whole_files(
+    spark: SparkSession, pattern: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The stream of files that appear beneath `pattern`, with the columns of `read_whole_files`."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Copied files keep their old modification time, and must not be skipped for it.
+    reader = reader.option("maxFileAge", "36500d")
+    return _described(reader.text(pattern, wholetext=True, recursiveFileLookup=True))
+
+
+def write_whole_files(files: DataFrame, root: str) -> None:
+    """Write each `(relative_path, file_text)` row as a UTF-8 file beneath `root`, from executors.
+
+    Spark's writers choose their own file names, so tasks write these through Arrow's file systems.
+    A file is moved into place once it is complete, which makes a repeated task harmless.
+    """
+    root_uri = arrow_uri(files.sparkSession, root)
+
+    def write_partition(batches):
+        filesystem, base = pyarrow.fs.FileSystem.from_uri(root_uri)
+        for batch in batches:
+            for row in batch.to_pylist():
+                path = f"{base}/{row['relative_path']}"
+                folder = path.rpartition("/")[0]
+                unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
+                filesystem.create_dir(folder)
+                with filesystem.open_output_stream(unfinished, compression=None) as stream:
+                    stream.write(row["file_text"].encode("utf-8"))
+                filesystem.move(unfinished, path)
+            yield pyarrow.record_batch({"n_files": [batch.num_rows]})
+
+    written = files.select("relative_path", "file_text").mapInArrow(write_partition, "n_files LONG")
+    written.write.save(format="noop", mode="overwrite")
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which Arrow's file systems find one of Spark's paths."""
+    return quote(qualified(spark, path), safe="/:@").replace("s3a://", "s3://", 1)
+
+
+def _described(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
+        f"{from_instant('_metadata.file_modification_time')} AS modified_at",
+        "value AS file_text",
+    )
