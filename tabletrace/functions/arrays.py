@@ -1,4 +1,4 @@
-"""Lookups and graph walks within the arrays of one row."""
+"""Lookups, loops and graph walks within the arrays of one row."""
 
 from __future__ import annotations
 
@@ -20,32 +20,60 @@ def flat_map(array: str, element: str, body: str) -> str:
     return f"flatten(transform({array}, {element} -> {or_empty(body)}))"
 
 
-def index_of(array: str, value: str) -> str:
-    """The first position of `value`, counted from 0; -1 if it is absent and null if it is null."""
-    return f"(CAST(array_position({array}, {value}) AS INT) - 1)"
+def indexed(entries: str, field: str = "id") -> str:
+    """An array of structs dealt into hash buckets by `field`, for `matches`.
+
+    Spark searches arrays and maps from end to end, which makes looking up every column of a wide
+    plan quadratic. About the square root of the size in buckets balances building and searching.
+    """
+    buckets = f"""transform(sequence(0, n_buckets - 1), bucket ->
+        filter(listed, entry -> pmod(hash(entry.{field}), n_buckets) = bucket))"""
+    return let("listed", entries, let("n_buckets", "int(sqrt(size(listed)) / 3) + 1", buckets))
+
+
+def matches(index: str, key: str, field: str = "id") -> str:
+    """The entries of an `indexed` array whose `field` equals `key`, in their original order."""
+    return f"filter({index}[pmod(hash({key}), size({index}))], match -> match.{field} = {key})"
+
+
+def first_match(index: str, key: str, field: str = "id") -> str:
+    """The first of `matches`, or null."""
+    return f"get({matches(index, key, field)}, 0)"
 
 
-def lookup(keys: str, values: str, key: str) -> str:
-    """The entry of `values` at the first position where `keys` holds `key`, or null."""
-    return f"get({values}, {index_of(keys, key)})"
+def last_match(index: str, key: str, field: str = "id") -> str:
+    """The last of `matches`, or null."""
+    return f"try_element_at({matches(index, key, field)}, -1)"
 
 
-def levels(start: str, successors: Callable[[str], str], inner_nodes: str) -> str:
+def iterate(name: str, start: str, done: str, step: str, limit: str) -> str:
+    """From `start`, replace the value `name` by `step` until `done`; give up beyond `limit` steps.
+
+    `aggregate` cannot stop early. Nesting two short ones keeps the idle laps few.
+    """
+    laps = f"array_repeat(0, int(sqrt({limit})) + 1)"
+    inner = f"aggregate({laps}, {name}, ({name}, _) -> IF({done}, {name}, {step}))"
+    return f"aggregate({laps}, {start}, ({name}, _) -> IF({done}, {name}, {inner}))"
+
+
+def levels(start: str, successors: Callable[[str], str], n_inner: str) -> str:
     """Breadth-first walk: an array whose entry n lists the nodes first reached after n steps.
 
-    `successors` maps an array of nodes to those one step further. `inner_nodes` is an array with
-    an entry for every node that has successors, so its size bounds the walk even on a loop.
+    `successors` maps an array of nodes to those one step further, and `n_inner` is at least the
+    number of nodes that have any.
     """
     frontier = "element_at(walked, -1)"
-    return f"""aggregate(
-        {inner_nodes},
-        array(array_distinct({start})),
-        (walked, _) -> IF(
-            size({frontier}) = 0,
-            walked,
-            concat(walked, array(array_except({successors(frontier)}, flatten(walked))))))"""
+    further = f"concat(walked, array(array_except({successors(frontier)}, flatten(walked))))"
+    first = f"array(array_distinct({start}))"
+    return iterate("walked", first, f"size({frontier}) = 0", further, n_inner)
 
 
-def closure(start: str, successors: Callable[[str], str], inner_nodes: str) -> str:
+def closure(start: str, successors: Callable[[str], str], n_inner: str) -> str:
     """The distinct nodes reached from `start` in zero or more steps. See `levels`."""
-    return f"flatten({levels(start, successors, inner_nodes)})"
+    return f"flatten({levels(start, successors, n_inner)})"
+
+
+def reaches_loop(start: str, successors: Callable[[str], str], n_inner: str) -> str:
+    """Whether a walk from `start` can go on for more steps than there are nodes. See `levels`."""
+    ends = iterate("ends", start, "size(ends) = 0", f"array_distinct({successors('ends')})", n_inner)
+    return f"size({ends}) > 0"

@@ -42,11 +42,13 @@ def parse_entries(text: str) -> str:
 def fingerprint(variant: str) -> str:
     """A digest of a JSON value that ignores layout, escapes, member order and null members.
 
-    Variants print with sorted members and uniform escapes. The pattern then drops null members and
-    the commas between members; it consumes strings whole, so it never matches inside one.
+    Variants print with sorted members and uniform escapes. The pattern then drops each null member
+    with one comma; it consumes strings whole, so it never matches inside one.
     """
-    pattern = f",?{_STRING}:null|,({_STRING}:)|({_STRING})"
-    return f"unhex(sha2(regexp_replace(to_json({variant}), r'{pattern}', '$1$2'), 256))"
+    null_members = f",{_STRING}:null|{_STRING}:null,?"
+    stripped = f"regexp_replace(text, r'{null_members}|({_STRING})', '$1')"
+    canonical = let("text", f"to_json({variant})", f"IF(contains(text, ':null'), {stripped}, text)")
+    return f"unhex(sha2({canonical}, 256))"
 
 
 def on_one_line(json: str) -> str:

@@ -12,6 +12,7 @@ from tabletrace.history.runs import current_runs
 from tabletrace.operators.columns import evaluated_once, grouped
 from tabletrace.operators.propagation import all_origins
 from tabletrace.operators.similarity import similar_sets
+from tabletrace.plans.distinct import distinct_plans
 from tabletrace.plans.full import COLUMN_LINKS, WRITTEN_SOURCES, traced_plans
 from tabletrace.scratch import checkpointed
 
@@ -33,7 +34,7 @@ def sensitive_spread(runs: DataFrame, names: Iterable[str]) -> DataFrame:
     An outside column lies in a dataset that no run writes. `tag` is its name, and `n_starts` counts
     the outside columns of that name which lead to the row's column.
     """
-    links = _links(runs)
+    links = _links(distinct_plans(runs))
     named = links.selectExpr("source_dataset AS dataset", "source_column AS column_name").where(
         F.col("column_name").isin([name.lower() for name in names])
     )
@@ -57,9 +58,9 @@ def redundant_datasets(runs: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
     return similar_sets(sets, threshold).toDF("dataset", "similar_dataset", "similarity")
 
 
-def _links(runs: DataFrame) -> DataFrame:
+def _links(plans: DataFrame) -> DataFrame:
     """The distinct links into each dataset; one row of nulls for a write without any."""
-    links = traced_plans(runs).selectExpr("dataset", f"inline_outer({COLUMN_LINKS})")
+    links = traced_plans(plans).selectExpr("dataset", f"inline_outer({COLUMN_LINKS})")
     return checkpointed(links.distinct())
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabletrace.history.runs import RUN_ORDER, current_runs
 from tabletrace.operators.columns import last_per_key
-from tabletrace.plans.formulas import formula, with_formulas
-from tabletrace.plans.full import FULL_LINEAGE, WRITTEN_NODES, attribute_node, traced_plans
+from tabletrace.plans.formulas import formula, with_spellings
+from tabletrace.plans.full import FULL_LINEAGE, attribute_node, traced_plans
 from tabletrace.plans.structure import attribute
 from tabletrace.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, bucket_of
 
@@ -22,7 +22,7 @@ _TABLE_SCHEMA = """
 
 def column_formulas(runs: DataFrame) -> DataFrame:
     """`(dataset, pos, target_column, formula)`; the formula is null if it would never end."""
-    plans = with_formulas(traced_plans(current_runs(runs), "constants"), WRITTEN_NODES)
+    plans = with_spellings(traced_plans(current_runs(runs), "constants"))
     return plans.selectExpr(
         "dataset",
         f"""inline(transform(written, (id, pos) -> named_struct(

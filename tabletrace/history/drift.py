@@ -4,34 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import let, lookup, or_empty
+from tabletrace.functions.arrays import first_match, indexed, let, or_empty
 from tabletrace.history.runs import RUN_ORDER, typed_columns
 from tabletrace.operators.columns import evaluated_once, grouped
 from tabletrace.operators.ordered import latest, ordered_groups, total
-from tabletrace.plans.documents import one_per_run, readable_plans
+from tabletrace.plans.distinct import distinct_plans, per_run
+from tabletrace.plans.documents import readable_plans
 from tabletrace.plans.full import COLUMN_LINKS, traced_plans
 from tabletrace.plans.structure import ATTRIBUTE_INDEX, WRITTEN
 
 
 def schema_drift(runs: DataFrame) -> DataFrame:
     """The columns that a run `added`, `removed` or `retyped`. Case and order do not count."""
-    plans = evaluated_once(readable_plans(runs, "scans", "steps", "attributes"), **ATTRIBUTE_INDEX)
-    schemas = one_per_run(plans, "dataset", "ts", f"{typed_columns(WRITTEN)} AS columns")
+    plans = readable_plans(distinct_plans(runs), "scans", "steps", "attributes")
+    plans = evaluated_once(plans, **ATTRIBUTE_INDEX)
+    schemas = per_run(runs, plans, "dataset", f"{typed_columns(WRITTEN)} AS columns")
+    schemas = schemas.select("dataset", *RUN_ORDER, "columns")
     compared = ordered_groups(schemas, ["dataset"], RUN_ORDER).with_earlier(before=latest("columns"))
     differing = evaluated_once(
         compared.rows.where("before != columns"),
-        old="array_except(before, columns)",
-        new="array_except(columns, before)",
+        old_index=indexed("before", "name"),
+        new_index=indexed("columns", "name"),
     )
-    change = f"""struct(
+    change = """struct(
         name AS column_name,
-        CASE WHEN NOT array_contains(old_names, name) THEN 'added'
-             WHEN NOT array_contains(new_names, name) THEN 'removed'
-             ELSE 'retyped' END AS change_kind,
-        {lookup("old_names", "old", "name")}.type AS old_type,
-        {lookup("new_names", "new", "name")}.type AS new_type)"""
-    changes = f"transform(array_union(old_names, new_names), name -> {change})"
-    changes = let("old_names", "old.name", let("new_names", "new.name", changes))
+        CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'retyped' END
+            AS change_kind,
+        old.type AS old_type,
+        new.type AS new_type)"""
+    for side in ("old", "new"):
+        change = let(side, first_match(f"{side}_index", "name", "name"), change)
+    names = "array_union(array_except(before, columns).name, array_except(columns, before).name)"
+    changes = f"transform({names}, name -> {change})"
     return differing.selectExpr("dataset", "plan_id", "ts", f"inline({changes})")
 
 
@@ -40,8 +44,8 @@ def lineage_history(runs: DataFrame) -> DataFrame:
 
     Only the moments at which a link appears or vanishes become rows, not every link of every run.
     """
-    links = one_per_run(traced_plans(runs), "dataset", "ts", f"{COLUMN_LINKS} AS links")
-    writes = ordered_groups(links, ["dataset"], RUN_ORDER)
+    links = per_run(runs, traced_plans(distinct_plans(runs)), "dataset", f"{COLUMN_LINKS} AS links")
+    writes = ordered_groups(links.select("dataset", *RUN_ORDER, "links"), ["dataset"], RUN_ORDER)
     before = or_empty("before")
     turns = (
         writes.with_earlier(before=latest("links"), run_no=total("1"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import flat_map, let, lookup
+from tabletrace.functions.arrays import first_match, flat_map, indexed, let
 from tabletrace.functions.times import millis_between
 from tabletrace.history.runs import INPUTS, dataset_runs, datasets_of, typed_columns
 from tabletrace.operators.columns import evaluated_once
 from tabletrace.operators.ordered import OrderedGroups, latest, ordered_groups
-from tabletrace.plans.documents import one_per_run, readable_plans
+from tabletrace.plans.distinct import distinct_plans, per_run
+from tabletrace.plans.documents import readable_plans
 from tabletrace.plans.structure import ATTRIBUTE_INDEX, WRITTEN
 
 
@@ -62,34 +63,38 @@ def overwrite_conflicts(runs: DataFrame) -> DataFrame:
 
 def broken_column_reads(runs: DataFrame) -> DataFrame:
     """Columns that a run expected but that its input's writer left `missing` or typed otherwise."""
-    plans = evaluated_once(readable_plans(runs, "scans", "steps", "attributes"), **ATTRIBUTE_INDEX)
+    plans = readable_plans(distinct_plans(runs), "scans", "steps", "attributes")
+    plans = evaluated_once(plans, **ATTRIBUTE_INDEX)
     reading = f"filter(scans, scan -> array_contains({datasets_of('scan.inputSources')}, input))"
     expected = typed_columns(flat_map(reading, "scan", "scan.output"))
     write = f"struct(dataset, true AS is_write, {typed_columns(WRITTEN)} AS columns)"
     read = f"struct(input AS dataset, false AS is_write, {expected} AS columns)"
-    access_rows = one_per_run(
-        plans, "ts", f"concat(array({write}), transform({INPUTS}, input -> {read})) AS accesses"
+    access_rows = per_run(
+        runs, plans, f"concat(array({write}), transform({INPUTS}, input -> {read})) AS accesses"
     ).selectExpr("plan_id", "ts", "inline(accesses)")
 
     compared = let(
         "written",
-        lookup("written_names", "writer.columns", "column.name"),
+        first_match("by_name", "column.name", "name"),
         """struct(
             column.name AS column_name,
-            CASE WHEN written IS NULL THEN 'missing'
-                 WHEN NOT written.type <=> column.type THEN 'type_differs' END AS problem,
+            IF(written IS NULL, 'missing', 'type_differs') AS problem,
             column.type AS read_type,
             written.type AS written_type)""",
     )
-    comparisons = let("written_names", "writer.columns.name", f"transform(columns, column -> {compared})")
+    problems = let(
+        "by_name",
+        indexed("writer.columns", "name"),
+        f"transform(array_except(columns, writer.columns), column -> {compared})",
+    )
     return (
         reads_with_writer(access_rows, "columns")
-        .where("writer IS NOT NULL")
+        .where("columns != writer.columns")
         .selectExpr(
             "plan_id",
             "dataset AS input_dataset",
             "writer.plan_id AS writer_plan_id",
-            f"inline(filter({comparisons}, comparison -> comparison.problem IS NOT NULL))",
+            f"inline({problems})",
         )
         .select(
             *("plan_id", "input_dataset", "column_name", "writer_plan_id"),

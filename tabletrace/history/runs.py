@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import flat_map, index_of, let
+from tabletrace.functions.arrays import first_match, flat_map, indexed, let
 from tabletrace.functions.paths import dataset_of
 from tabletrace.operators.columns import last_per_key
 from tabletrace.plans.documents import one_per_run, readable_plans
@@ -28,8 +28,10 @@ def typed_columns(attr_ids: str) -> str:
     The first occurrence of a name gives its type. Needs `ATTRIBUTE_INDEX`.
     """
     column = let("entry", attribute("id"), "struct(lower(entry.name) AS name, entry.dataType AS type)")
-    firsts = f"filter(listed, (column, i) -> {index_of('names', 'column.name')} = i)"
-    return let("listed", f"transform({attr_ids}, id -> {column})", let("names", "listed.name", firsts))
+    firsts = f"""transform(array_compact(array_distinct(columns.name)), name ->
+        {first_match("by_name", "name", "name")})"""
+    firsts = let("by_name", indexed("columns", "name"), firsts)
+    return let("columns", f"transform({attr_ids}, id -> {column})", firsts)
 
 
 def dataset_runs(runs: DataFrame) -> DataFrame:

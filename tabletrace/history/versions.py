@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import flat_map, let, lookup, or_empty
+from tabletrace.functions.arrays import first_match, flat_map, indexed, let, matches, or_empty
 from tabletrace.functions.json_text import fingerprint
 from tabletrace.operators.columns import evaluated_once, grouped
-from tabletrace.operators.joins import join_side
 from tabletrace.operators.ordered import latest, ordered_groups, total
-from tabletrace.plans.documents import one_per_run, readable_plans
-from tabletrace.plans.formulas import formula, with_formulas
-from tabletrace.plans.full import WRITTEN_NODES, attribute_node, nodes_of, traced_plans
+from tabletrace.plans.distinct import distinct_plans, per_run
+from tabletrace.plans.documents import readable_plans
+from tabletrace.plans.formulas import formula, with_spellings
+from tabletrace.plans.full import attribute_node, nodes_of, traced_plans
 from tabletrace.plans.structure import attribute
+from tabletrace.scratch import checkpointed
 
 # The members of a plan that make up its logic. Its id and its input paths are not among them.
 _LOGIC_MEMBERS = ("operations.other", "attributes", "expressions")
 
+_VERSION_ORDER = ("first_ts", "first_plan_id")
+
 _STEP_PARAMS_SCHEMA = "operations STRUCT<other: ARRAY<STRUCT<id: STRING, params: MAP<STRING, STRING>>>>"
 
 
 def plan_versions(runs: DataFrame) -> DataFrame:
     """One row per dataset and version, numbered by first appearance, with the runs it covers."""
-    versions = ordered_groups(_versions(runs), ["dataset"], ["first_ts", "first_plan_id"])
+    versions = ordered_groups(_versions(runs, distinct_plans(runs)), ["dataset"], _VERSION_ORDER)
     return versions.with_earlier(n_older=total("1")).rows.selectExpr(
         "dataset", "int(n_older + 1) AS version_no", "first_plan_id", "n_runs", "first_ts", "last_ts"
     )
@@ -36,41 +39,45 @@ def plan_changes(runs: DataFrame) -> DataFrame:
     found in both cancel out, and the rest are paired by name. A version that differs only in ids,
     order or unused parts gives one row that says `restated`.
     """
-    first_ids = join_side(_versions(runs).selectExpr("first_plan_id AS plan_id"))
-    described = _with_elements(runs.join(first_ids, "plan_id", "left_semi"))
+    plans = checkpointed(distinct_plans(runs))
+    firsts = checkpointed(_versions(runs, plans))
+    described = _with_elements(plans.join(firsts, "plan_key", "left_semi"))
     versions = ordered_groups(
-        one_per_run(described, "dataset", "ts", "elements"), ["dataset"], ["ts", "plan_id"]
-    ).with_earlier(previous=latest("struct(plan_id, elements)"), n_older=total("1"))
+        firsts.join(described.select("plan_key", "elements"), "plan_key"), ["dataset"], _VERSION_ORDER
+    ).with_earlier(previous=latest("struct(first_plan_id, elements)"), n_older=total("1"))
 
-    counted_old = _counting_repeats("previous.elements", "element")
-    counted_new = _counting_repeats("elements", "element")
-    by_name = "struct(element.kind, element.name)"
-    differences = evaluated_once(
+    compared = evaluated_once(
         versions.rows.where("previous IS NOT NULL"),
-        old=_counting_repeats(f"array_except({counted_old}, {counted_new}).element", by_name),
-        new=_counting_repeats(f"array_except({counted_new}, {counted_old}).element", by_name),
+        before=_with_slots("previous.elements", "to_json(element)"),
+        after=_with_slots("elements", "to_json(element)"),
     )
-    change = f"""struct(
-        slot.key.kind AS element_kind,
-        slot.key.name AS element,
-        CASE WHEN NOT array_contains(old_slots, slot) THEN 'added'
-             WHEN NOT array_contains(new_slots, slot) THEN 'removed'
-             ELSE 'altered' END AS change_kind,
-        {lookup("old_slots", "old", "slot")}.element.definition AS old_definition,
-        {lookup("new_slots", "new", "slot")}.element.definition AS new_definition)"""
-    changes = f"transform(array_union(old_slots, new_slots), slot -> {change})"
-    changes = let("old_slots", "old.slot", let("new_slots", "new.slot", changes))
+    name = "concat(element.kind, ' ', element.name)"
+    differences = evaluated_once(
+        compared,
+        old_index=indexed(_with_slots("array_except(before, after).element", name)),
+        new_index=indexed(_with_slots("array_except(after, before).element", name)),
+    )
+    change = """struct(
+        coalesce(new, old).kind AS element_kind,
+        coalesce(new, old).name AS element,
+        CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'altered' END
+            AS change_kind,
+        old.definition AS old_definition,
+        new.definition AS new_definition)"""
+    for side in ("old", "new"):
+        change = let(side, f"{first_match(f'{side}_index', 'slot')}.element", change)
+    changes = f"transform(array_union(flatten(old_index).id, flatten(new_index).id), slot -> {change})"
     return differences.selectExpr(
         "dataset",
         "int(n_older + 1) AS version_no",
-        "plan_id",
-        "previous.plan_id AS previous_plan_id",
-        "ts",
+        "first_plan_id AS plan_id",
+        "previous.first_plan_id AS previous_plan_id",
+        "first_ts AS ts",
         f"inline_outer({changes})",
     ).fillna({"element_kind": "plan", "change_kind": "restated"})
 
 
-def _versions(runs: DataFrame) -> DataFrame:
+def _versions(runs: DataFrame, plans: DataFrame) -> DataFrame:
     logic = ", ".join(
         f"'{member}', try_variant_get(document, '$.{member}')" for member in _LOGIC_MEMBERS
     )
@@ -78,28 +85,26 @@ def _versions(runs: DataFrame) -> DataFrame:
     version = let(
         "document",
         "try_parse_json(plan_json)",
-        f"IF(document IS NULL, binary(plan_id), {fingerprint(f'named_struct({logic})')})",
+        f"IF(document IS NULL, plan_key, {fingerprint(f'named_struct({logic})')})",
     )
     return grouped(
-        one_per_run(readable_plans(runs), "dataset", "ts", f"{version} AS version"),
+        per_run(runs, readable_plans(plans), "dataset", f"{version} AS version"),
         ["dataset", "version"],
         first_plan_id="min(struct(ts, plan_id)).plan_id",
+        plan_key="min_by(plan_key, struct(ts, plan_id))",
         n_runs="count(1)",
         first_ts="min(ts)",
         last_ts="max(ts)",
     ).drop("version")
 
 
-def _with_elements(runs: DataFrame) -> DataFrame:
+def _with_elements(plans: DataFrame) -> DataFrame:
     """Add `elements`: `(kind, name, definition)` for scans, reachable steps and written columns."""
     refs = f"concat(array(step.params.condition), {or_empty('step.params.groupingExpressions')})"
     conditions = f"array_compact({nodes_of(refs)})"
-    plans = with_formulas(
-        traced_plans(runs, "constants"),
-        f"concat({WRITTEN_NODES}, {flat_map('reachable_steps', 'step', conditions)})",
-    )
     plans = evaluated_once(
-        plans, raw_steps=f"from_json(plan_json, '{_STEP_PARAMS_SCHEMA}').operations.other"
+        with_spellings(traced_plans(plans, "constants")),
+        raw_steps=indexed(or_empty(f"from_json(plan_json, '{_STEP_PARAMS_SCHEMA}').operations.other")),
     )
 
     def element(kind: str, name: str, definition: str) -> str:
@@ -111,7 +116,7 @@ def _with_elements(runs: DataFrame) -> DataFrame:
     def names(attr_ids: str) -> str:
         return f"sort_array(transform({or_empty(attr_ids)}, id -> {attribute('id')}.name))"
 
-    params = f"map_entries({lookup('raw_steps.id', 'raw_steps', 'step.id')}.params)"
+    params = f"map_entries({first_match('raw_steps', 'step.id')}.params)"
     settings = f"""sort_array(transform(
         filter({params}, param -> NOT param.value RLIKE '"__(attr|expr)Id"'),
         param -> concat(param.key, '=', param.value)))"""
@@ -131,9 +136,11 @@ def _with_elements(runs: DataFrame) -> DataFrame:
     )
 
 
-def _counting_repeats(elements: str, key: str) -> str:
-    """SQL that gives each `element` a unique `slot`: its key, and how often that key came before."""
-    repeat = "i - size(array_remove(slice(keys, 1, i), keys[i]))"
-    slotted = f"""transform(listed, (element, i) ->
-        struct(struct(keys[i] AS key, {repeat} AS repeat) AS slot, element AS element))"""
-    return let("listed", elements, let("keys", f"transform(listed, element -> {key})", slotted))
+def _with_slots(elements: str, key: str) -> str:
+    """SQL that gives each `element` a unique `id`: its key, and how often that key came before."""
+    repeats = f"size(filter({matches('by_key', 'keyed.id')}, other -> other.pos < keyed.pos))"
+    slotted = f"""transform(all_keyed, keyed ->
+        struct(concat({repeats}, ' ', keyed.id) AS id, keyed.element))"""
+    all_keyed = f"""transform({elements}, (element, pos) ->
+        struct({key} AS id, pos AS pos, element AS element))"""
+    return let("all_keyed", all_keyed, let("by_key", indexed("all_keyed"), slotted))

@@ -10,7 +10,7 @@ from tabletrace.functions.times import month_text
 from tabletrace.history.runs import dataset_runs
 from tabletrace.monitoring.outcomes import with_outcomes
 from tabletrace.operators.columns import grouped
-from tabletrace.plans.documents import rows_per_run
+from tabletrace.plans.distinct import distinct_plans, rows_per_run
 from tabletrace.plans.full import WRITTEN_SOURCES, traced_plans
 from tabletrace.sources.filesystem import required_path
 
@@ -73,7 +73,7 @@ def hot_source_columns(runs: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """
     if not 1 / _ITEMS_TRACKED <= min_share <= 1:
         raise ValueError(f"The share must be between {1 / _ITEMS_TRACKED} and 1.")
-    uses = rows_per_run(traced_plans(runs), WRITTEN_SOURCES)
+    uses = rows_per_run(runs, traced_plans(distinct_plans(runs)), WRITTEN_SOURCES)
     item, most = "to_json(array(dataset, column_name))", math.ceil(1 / min_share)
     return (
         uses.selectExpr("count(1) AS n_uses", f"approx_top_k({item}, {most}, {_ITEMS_TRACKED}) AS top")

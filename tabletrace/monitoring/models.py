@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from tabletrace.functions.arrays import flat_map
 from tabletrace.history.runs import RUN_ORDER
 from tabletrace.monitoring.outcomes import with_outcomes
-from tabletrace.operators.columns import grouped, last_per_key
+from tabletrace.operators.columns import aliased, grouped, last_per_key
 from tabletrace.operators.joins import join_side
-from tabletrace.plans.documents import LINEAGE_PARTS, one_per_run, readable_plans
+from tabletrace.plans.distinct import distinct_plans, per_run
+from tabletrace.plans.documents import LINEAGE_PARTS, readable_plans
 from tabletrace.plans.structure import WRITTEN
 from tabletrace.scratch import checkpointed, checkpointed_with
 from tabletrace.sources.filesystem import required_path
@@ -32,15 +33,18 @@ SHAPE = {"log_scans": "log1p(size(scans))"} | {
     for name in ("Project", "Filter", "Join", "Aggregate", "Union")
 }
 
-FEATURES = SHAPE | {
+_PLAN_FEATURES = SHAPE | {
     "n_joins": _step_count("Join"),
     "log_paths": f"log1p(size({flat_map('scans', 'scan', 'scan.inputSources')}))",
     "log_attributes": "log1p(size(attributes))",
     "log_functions": "log1p(size(functions))",
     "log_written": f"log1p(size({WRITTEN}))",
+}
+_TIME_FEATURES = {
     "day_sine": "sin(hour(ts) * pi() / 12)",
     "day_cosine": "cos(hour(ts) * pi() / 12)",
 }
+FEATURES = (*_PLAN_FEATURES, *_TIME_FEATURES)
 
 # Light enough to leave probabilities calibrated; it keeps the fit defined on few or equal rows.
 _REGULARISATION = 0.001
@@ -50,8 +54,10 @@ _MAX_LOG_NANOS = 43
 
 def run_features(runs: DataFrame, messages: DataFrame) -> DataFrame:
     """Each readable run's `FEATURES` and `ts`, with `failed` and `duration_ns` where known."""
-    features = (f"{sql} AS {name}" for name, sql in FEATURES.items())
-    described = one_per_run(readable_plans(runs, *LINEAGE_PARTS), "application_id", "ts", *features)
+    plans = readable_plans(distinct_plans(runs), *LINEAGE_PARTS)
+    described = per_run(runs, plans, *aliased(_PLAN_FEATURES)).selectExpr(
+        "plan_id", "application_id", "ts", *_PLAN_FEATURES, *aliased(_TIME_FEATURES)
+    )
     return checkpointed(with_outcomes(described, messages))
 
 
@@ -84,9 +90,7 @@ def shape_clusters(runs: DataFrame, max_clusters: int = 8, seed: int = 1) -> Dat
     Many plans share a shape, so the iterations run on the distinct shapes, weighted by count.
     """
     names = list(SHAPE)
-    shaped = readable_plans(runs, "scans", "steps").selectExpr(
-        "dataset", *RUN_ORDER, *(f"{sql} AS {name}" for name, sql in SHAPE.items())
-    )
+    shaped = readable_plans(runs, "scans", "steps").selectExpr("dataset", *RUN_ORDER, *aliased(SHAPE))
     current = checkpointed(last_per_key(shaped, ["dataset"], RUN_ORDER))
     shapes = VectorAssembler(inputCols=names, outputCol="features").transform(
         grouped(current, names, weight="count(1)")

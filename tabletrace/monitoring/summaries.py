@@ -9,6 +9,7 @@ from tabletrace.monitoring.outcomes import with_event_fields, with_outcomes
 from tabletrace.operators.columns import grouped
 from tabletrace.operators.joins import join_side
 from tabletrace.operators.ordered import exact_medians
+from tabletrace.plans.distinct import distinct_plans, per_run
 from tabletrace.plans.documents import one_per_run, parsed_plans, readable_plans
 from tabletrace.plans.full import FULL_LINEAGE, traced_plans
 from tabletrace.recorders.pairing import judged_messages
@@ -53,9 +54,8 @@ def daily_run_summary(runs: DataFrame, messages: DataFrame) -> DataFrame:
 
 def write_audit(runs: DataFrame, messages: DataFrame) -> DataFrame:
     """The full column lineage of each write together with its job, time and outcome."""
-    traced = one_per_run(
-        traced_plans(runs), "application_id", "app_name", "ts", f"{FULL_LINEAGE} AS lineage"
-    )
+    traced = per_run(runs, traced_plans(distinct_plans(runs)), f"{FULL_LINEAGE} AS lineage")
+    traced = traced.select("plan_id", "application_id", "app_name", "ts", "lineage")
     return with_outcomes(traced, messages).selectExpr("* EXCEPT (lineage)", "inline(lineage)")
 
 

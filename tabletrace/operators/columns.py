@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def aliased(columns: Mapping[str, str]) -> list[str]:
+    """Each SQL expression under its name, as `selectExpr` takes them."""
+    return [f"{sql} AS `{name}`" for name, sql in columns.items()]
+
+
 def evaluated_once(rows: DataFrame, **columns: str) -> DataFrame:
     """Add columns that are computed exactly once per row.
 
@@ -21,8 +26,7 @@ def evaluated_once(rows: DataFrame, **columns: str) -> DataFrame:
 
 def grouped(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """One row per key with the given SQL aggregates."""
-    columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
-    return rows.groupBy(*keys).agg(*columns)
+    return rows.groupBy(*keys).agg(*map(F.expr, aliased(aggregates)))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

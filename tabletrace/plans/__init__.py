@@ -1,5 +1,5 @@
 """What a single recorded plan says: its structure, its column lineage and its defects.
 
 A plan is small and independent of all others, so it is analysed within its own row by array
-functions. The only shuffle drops repeated runs, and it carries results rather than documents.
+functions, with no iteration over the cluster.
 """

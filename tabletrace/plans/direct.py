@@ -8,18 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import flat_map, index_of, let, lookup
+from tabletrace.functions.arrays import first_match, flat_map, indexed, iterate, let, matches
 from tabletrace.operators.columns import evaluated_once
-from tabletrace.plans.documents import (
-    LINEAGE_PARTS,
-    one_per_run,
-    parsed_plans,
-    readable_plans,
-    rows_per_run,
-)
+from tabletrace.plans.distinct import distinct_plans, rows_per_run, runs_with_text
+from tabletrace.plans.documents import LINEAGE_PARTS, parsed_plans, readable_plans
 from tabletrace.plans.structure import (
     ATTRIBUTE_INDEX,
     REACHABLE_STEPS,
+    SCAN_INDEX,
     WRITTEN_BY_STEP,
     attribute,
     paired,
@@ -34,7 +30,7 @@ def _direct_input(function: str) -> str:
 
 
 def _projection_edges() -> str:
-    function = lookup("function_ids", "functions", "ref.__exprId")
+    function = first_match("function_index", "ref.__exprId")
     edge = f"""named_struct(
         'op_id', project.id,
         'pos', pos,
@@ -42,22 +38,19 @@ def _projection_edges() -> str:
         'target_attr_id', project.output[pos])"""
     projects = f"filter({REACHABLE_STEPS}, step -> step.name = 'Project')"
     edges = paired("project.params.projectList", "project.output", edge)
-    return let("function_ids", "functions.id", flat_map(projects, "project", edges))
+    return let("function_index", indexed("functions"), flat_map(projects, "project", edges))
 
 
-def _rename_origins() -> str:
-    """For each entry of `renames`, the attribute that its chain of renames starts from.
+def _origin(attr_id: str) -> str:
+    """The attribute at the start of a chain of renames; null if the chain breaks off or loops."""
+    renames = matches("rename_index", "current", "target_attr_id")
 
-    Every rename points at the one before it, and the pointers are doubled until they span the
-    longest possible chain. A pointer that can still advance is on a loop, which has no origin.
-    """
-    earlier = f"transform(renames, rename -> {index_of('renamed_ids', 'rename.source_attr_id')})"
-    earliest = """aggregate(
-        sequence(0, CAST(log2(size(earlier) + 1) AS INT)),
-        transform(earlier, (other, own) -> IF(other >= 0, other, own)),
-        (pointers, _) -> transform(pointers, other -> pointers[other]))"""
-    origin = "IF(earlier[first] >= 0, NULL, renames[first].source_attr_id)"
-    return let("earlier", earlier, f"transform({earliest}, first -> {origin})")
+    def visit(current: str) -> str:
+        return let("current", current, f"struct(current AS id, {renames}.source_attr_id AS earlier)")
+
+    is_start = "size(place.earlier) = 0"
+    end = iterate("place", visit(attr_id), is_start, visit("place.earlier[0]"), "n_renames")
+    return let("place", end, f"IF({is_start}, place.id, NULL)")
 
 
 def with_lineage(rows: DataFrame) -> DataFrame:
@@ -65,25 +58,25 @@ def with_lineage(rows: DataFrame) -> DataFrame:
 
     Every row is kept; an unreadable plan has a null `output_source` and no entries.
     """
+    renames = "filter(edges, edge -> NOT edge.source_attr_id <=> edge.target_attr_id)"
     plans = evaluated_once(
-        parsed_plans(rows, *LINEAGE_PARTS), edges=_projection_edges(), **ATTRIBUTE_INDEX
+        parsed_plans(rows, *LINEAGE_PARTS), edges=_projection_edges(), taken=WRITTEN_BY_STEP
     )
     plans = evaluated_once(
         plans,
-        projected_ids="edges.target_attr_id",
-        renames="filter(edges, edge -> NOT edge.source_attr_id <=> edge.target_attr_id)",
+        rename_index=indexed(renames, "target_attr_id"),
+        n_renames=f"size({renames})",
+        unprojected="array_compact(array_except(taken, edges.target_attr_id))",
+        **ATTRIBUTE_INDEX,
+        **SCAN_INDEX,
     )
-    origin = f"IF(array_contains(renamed_ids, id), {lookup('renamed_ids', 'origins', 'id')}, id)"
     entry = f"""named_struct(
         'pos', pos,
         'source_column', {attribute("origin")}.name,
-        'source_dataset', IF(array_contains(projected_ids, id), {scanned_file("origin")}, NULL),
+        'source_dataset', IF(array_contains(unprojected, id), NULL, {scanned_file("origin")}),
         'target_column', {attribute("id")}.name,
         'target_dataset', output_source)"""
-    entries = f"transform({WRITTEN_BY_STEP}, (id, pos) -> {let('origin', origin, entry)})"
-    lineage = let(
-        "renamed_ids", "renames.target_attr_id", let("origins", _rename_origins(), entries)
-    )
+    lineage = f"transform(taken, (id, pos) -> {let('origin', _origin('id'), entry)})"
     return evaluated_once(plans, lineage=f"IF(output_source IS NULL, array(), {lineage})")
 
 
@@ -91,14 +84,14 @@ def expression_inputs(runs: DataFrame) -> DataFrame:
     """`(plan_id, expr_id, attr_id)`: the last attribute that each function takes directly."""
     inputs = f"""transform(functions, function ->
         named_struct('expr_id', function.id, 'attr_id', {_direct_input("function")}))"""
-    return rows_per_run(
-        readable_plans(runs, "functions"), f"filter({inputs}, input -> input.attr_id IS NOT NULL)"
-    )
+    plans = readable_plans(distinct_plans(runs), "functions")
+    return rows_per_run(runs, plans, f"filter({inputs}, input -> input.attr_id IS NOT NULL)")
 
 
 def projection_edges(runs: DataFrame) -> DataFrame:
     """`(plan_id, op_id, pos, source_attr_id, target_attr_id)` for every reachable projection."""
-    return rows_per_run(readable_plans(runs, "steps", "functions"), _projection_edges())
+    plans = readable_plans(distinct_plans(runs), "steps", "functions")
+    return rows_per_run(runs, plans, _projection_edges())
 
 
 def column_lineage(runs: DataFrame) -> DataFrame:
@@ -107,16 +100,14 @@ def column_lineage(runs: DataFrame) -> DataFrame:
     A computed column has no source; an aggregate is its own. The file is known only for a column
     that passes through a projection.
     """
-    return rows_per_run(with_lineage(runs), "lineage")
+    return rows_per_run(runs, with_lineage(distinct_plans(runs)), "lineage")
 
 
 def resolve_plans(runs: DataFrame, reject_path: str) -> DataFrame:
     """The resolver job: `column_lineage`, with unreadable documents stored at `reject_path`."""
     reject_path = required_path(reject_path, "reject path")
-    unreadable_text = "IF(output_source IS NULL, plan_json, NULL) AS plan_json"
-    resolved = checkpointed(
-        one_per_run(with_lineage(runs), "output_source", "lineage", unreadable_text)
-    )
-    rejects = resolved.where("output_source IS NULL").select("plan_id", "plan_json")
+    plans = with_lineage(distinct_plans(runs))
+    plans = checkpointed(plans.select("plan_key", "output_source", "lineage"))
+    rejects = runs_with_text(runs, plans.where("output_source IS NULL"))
     rejects.write.parquet(reject_path, mode="overwrite")
-    return resolved.selectExpr("plan_id", "inline(lineage)")
+    return rows_per_run(runs, plans, "lineage")

@@ -68,11 +68,6 @@ def one_per_run(plans: DataFrame, *columns: str) -> DataFrame:
     return plans.selectExpr("plan_id", *columns).dropDuplicates(["plan_id"])
 
 
-def rows_per_run(plans: DataFrame, structs: str) -> DataFrame:
-    """`plan_id` and the fields of each entry of the array `structs`, once per run."""
-    return one_per_run(plans, f"{structs} AS entries").selectExpr("plan_id", "inline(entries)")
-
-
 def _schema(parts: tuple[str, ...]) -> str:
     members = {"operations": {"write": f"STRUCT<outputSource: STRING, childIds: {_IDS}>"}}
     for part in parts:

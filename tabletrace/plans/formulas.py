@@ -1,54 +1,45 @@
-"""Columns and conditions spelled out as formulas, such as `sum(add(salary,'1'))`."""
+"""Columns and conditions spelled out as formulas, such as `sum(add(salary,'1'))`.
+
+A formula is built from *pieces*: nodes that are still to be spelled out, and finished text, which
+has the prefix `t`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import index_of, let, lookup
+from tabletrace.functions.arrays import first_match, flat_map, indexed, iterate, reaches_loop
 from tabletrace.operators.columns import evaluated_once
-from tabletrace.plans.full import derivations_of, id_of, is_attribute, upstream
-from tabletrace.plans.structure import attribute
+from tabletrace.plans.full import attribute_node, expression_node
 
 
-def with_formulas(plans: DataFrame, wanted_nodes: str) -> DataFrame:
-    """Add what `formula` needs for `wanted_nodes` to plans traced with their constants.
+def with_spellings(plans: DataFrame) -> DataFrame:
+    """Add what `formula` needs to plans that were traced with their constants.
 
-    A node is defined by its first derivation; unions are not expanded. Formulas are filled in from
-    the leaves upwards until nothing changes, so those on or above a loop stay null.
+    The first spelling of a node counts: its first derivation other than a union, else its name.
     """
-    candidates = "filter(derivations, derivation -> derivation.kind != 'Union')"
-    is_first = f"{index_of('nodes', 'candidate.node')} = i"
-    firsts = let("nodes", "candidates.node", f"filter(candidates, (candidate, i) -> {is_first})")
-    needed = let("needed", upstream(wanted_nodes, "firsts"), derivations_of("needed", "firsts"))
-    plans = evaluated_once(
-        plans, definitions=let("firsts", let("candidates", candidates, firsts), needed)
-    )
-    plans = evaluated_once(plans, defined_nodes="definitions.node")
-
-    arguments = f"transform(definition.inputs, input -> {formula('input', 'state.texts')})"
-    spelled = """CASE
-        WHEN exists(arguments, argument -> argument IS NULL) THEN NULL
-        WHEN definition.kind != 'function' OR (definition.name = 'alias' AND size(arguments) = 1)
-            THEN arguments[0]
-        ELSE concat(coalesce(definition.name, '?'), '(', array_join(arguments, ','), ')') END"""
-    filled = f"""transform(definitions, (definition, i) ->
-        coalesce(state.texts[i], {let("arguments", arguments, spelled)}))"""
-    advanced = let("texts", filled, "named_struct('texts', texts, 'done', texts <=> state.texts)")
-    blank = "array_repeat(CAST(NULL AS STRING), size(definitions))"
-    return evaluated_once(
-        plans,
-        formulas=f"""aggregate(
-            defined_nodes,
-            named_struct('texts', {blank}, 'done', false),
-            (state, _) -> IF(state.done, state, {advanced}),
-            state -> state.texts)""",
-    )
-
-
-def formula(node: str, formulas: str = "formulas") -> str:
-    """SQL for a node's formula. Whatever the plan leaves unknown appears as a question mark."""
-    value = f"{lookup('constants.id', 'constants', id_of(node))}.value"
-    return f"""CASE
-        WHEN array_contains(defined_nodes, {node}) THEN {lookup("defined_nodes", formulas, node)}
-        WHEN {is_attribute(node)} THEN coalesce({attribute(id_of(node))}.name, '?')
-        ELSE coalesce(concat(chr(39), {value}, chr(39)), '?') END"""
+    arguments = "flatten(transform(made.inputs, (input, i) -> array(IF(i = 0, 't', 't,'), input)))"
+    pieces = f"""IF(
+        made.kind != 'function' OR (made.name = 'alias' AND size(made.inputs) = 1),
+        made.inputs,
+        concat(array(concat('t', made.name), 't('), {arguments}, array('t)')))"""
+    spellings = f"""concat(
+        transform(filter(derivations, made -> made.kind != 'Union'), made ->
+            struct(made.id, {pieces} AS pieces)),
+        transform(reverse(attributes), column ->
+            struct({attribute_node("column.id")} AS id, array(concat('t', column.name)) AS pieces)),
+        transform(constants, constant -> struct(
+            {expression_node("constant.id")} AS id,
+            array(concat('t', chr(39), constant.value, chr(39))) AS pieces)))"""
+    return evaluated_once(plans, spellings=indexed(spellings))
+
+
+def formula(node: str) -> str:
+    """SQL for a node's formula, null if it would never end. Unknown parts are question marks."""
+    spelling = f"{first_match('spellings', 'piece')}.pieces"
+    start, depth = f"array({node})", "size(derivations) + 2"
+    endless = reaches_loop(start, lambda pieces: flat_map(pieces, "piece", spelling), depth)
+    further = f"IF(startswith(piece, 't'), array(piece), coalesce({spelling}, array('t?')))"
+    finished = "forall(pieces, piece -> startswith(piece, 't'))"
+    texts = iterate("pieces", start, finished, flat_map("pieces", "piece", further), depth)
+    return f"IF({endless}, NULL, array_join(transform({texts}, text -> substring(text, 2)), ''))"

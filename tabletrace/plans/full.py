@@ -9,11 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import closure, flat_map, let, lookup, or_empty
+from tabletrace.functions.arrays import closure, flat_map, indexed, let, matches, or_empty
 from tabletrace.functions.paths import dataset_of
 from tabletrace.operators.columns import evaluated_once
-from tabletrace.plans.documents import LINEAGE_PARTS, readable_plans, rows_per_run
-from tabletrace.plans.structure import ATTRIBUTE_INDEX, REACHABLE_STEPS, WRITTEN, attribute, paired
+from tabletrace.plans.distinct import distinct_plans, rows_per_run
+from tabletrace.plans.documents import LINEAGE_PARTS, readable_plans
+from tabletrace.plans.structure import (
+    ATTRIBUTE_INDEX,
+    REACHABLE_STEPS,
+    SCAN_INDEX,
+    WRITTEN,
+    attribute,
+    output_of,
+    paired,
+)
 
 
 def attribute_node(attr_id: str) -> str:
@@ -47,7 +56,7 @@ def nodes_of(refs: str) -> str:
 
 
 def _derivation(node: str, kind: str, name: str, inputs: str) -> str:
-    return f"named_struct('node', {node}, 'kind', {kind}, 'name', {name}, 'inputs', {inputs})"
+    return f"named_struct('id', {node}, 'kind', {kind}, 'name', {name}, 'inputs', {inputs})"
 
 
 def _derivations() -> str:
@@ -55,11 +64,10 @@ def _derivations() -> str:
     output, unnamed = attribute_node("step.output[pos]"), "CAST(NULL AS STRING)"
     pair = _derivation(output, "step.name", unnamed, f"array({node_of('ref')})")
     refs = "IF(step.name = 'Project', step.params.projectList, step.params.aggregateExpressions)"
-    pairs = f"filter({paired(refs, 'step.output', pair)}, pair -> NOT pair.node <=> pair.inputs[0])"
+    pairs = f"filter({paired(refs, 'step.output', pair)}, pair -> NOT pair.id <=> pair.inputs[0])"
 
-    child_outputs = f"""transform({or_empty("step.childIds")}, child -> coalesce(
-        {lookup("steps.id", "steps", "child")}.output,
-        {lookup("scans.id", "scans", "child")}.output))"""
+    child_output = output_of("child", "steps", "scans")
+    child_outputs = f"transform({or_empty('step.childIds')}, child -> {child_output})"
     at_position = f"transform(branches, branch -> {attribute_node('get(branch, pos)')})"
     merged = _derivation(output, "step.name", unnamed, at_position)
     union = let("branches", child_outputs, f"transform(step.output, (_, pos) -> {merged})")
@@ -76,39 +84,45 @@ def _derivations() -> str:
 
 def with_derivations(plans: DataFrame) -> DataFrame:
     """Add `reachable_steps`, `written` and what `upstream` and `sources` need to parsed plans."""
-    index = {name: sql for name, sql in ATTRIBUTE_INDEX.items() if name not in plans.columns}
-    plans = evaluated_once(plans, reachable_steps=REACHABLE_STEPS, written=WRITTEN, **index)
-    scanned = f"""transform(scans, scan -> named_struct(
-        'nodes', transform(scan.output, id -> {attribute_node("id")}),
-        'paths', IF(size(scan.inputSources) > 0, scan.inputSources, array(NULL))))"""
-    return evaluated_once(plans, derivations=_derivations(), scanned=scanned)
+    indexes = (ATTRIBUTE_INDEX | SCAN_INDEX).items()
+    missing = {name: sql for name, sql in indexes if name not in plans.columns}
+    plans = evaluated_once(plans, reachable_steps=REACHABLE_STEPS, written=WRITTEN)
+    plans = evaluated_once(plans, derivations=_derivations())
+    return evaluated_once(plans, derivation_index=indexed("derivations"), **missing)
 
 
-def traced_plans(runs: DataFrame, *more_parts: str) -> DataFrame:
-    """The readable runs, parsed and `with_derivations`."""
-    return with_derivations(readable_plans(runs, *LINEAGE_PARTS, *more_parts))
+def traced_plans(rows: DataFrame, *more_parts: str) -> DataFrame:
+    """The rows with a readable `plan_json`, parsed and `with_derivations`."""
+    return with_derivations(readable_plans(rows, *LINEAGE_PARTS, *more_parts))
 
 
-def derivations_of(nodes: str, derivations: str = "derivations") -> str:
+def derivations_of(nodes: str) -> str:
     """SQL for the derivations that make any of `nodes`."""
-    return f"filter({derivations}, derivation -> array_contains({nodes}, derivation.node))"
+    return f"flatten(transform({nodes}, node -> {matches('derivation_index', 'node')}))"
+
+
+def inputs_of(nodes: str) -> str:
+    """SQL for the nodes that `nodes` are directly made from."""
+    return f"flatten({derivations_of(nodes)}.inputs)"
 
 
-def upstream(nodes: str, derivations: str = "derivations") -> str:
+def upstream(nodes: str) -> str:
     """SQL for `nodes` and all nodes that they derive from."""
-    return closure(
-        nodes,
-        lambda frontier: f"flatten({derivations_of(frontier, derivations)}.inputs)",
-        derivations,
-    )
+    return closure(nodes, inputs_of, "size(derivations)")
 
 
 def sources(nodes: str) -> str:
     """SQL for the distinct `(source_column, source_dataset)` of those `nodes` that are scanned."""
-    in_files = f"""transform(scan.paths, path ->
-        named_struct('source_column', {attribute(id_of("node"))}.name, 'source_dataset', path))"""
-    listing = "filter(scanned, scan -> array_contains(scan.nodes, node))"
-    return f"array_distinct({flat_map(nodes, 'node', flat_map(listing, 'scan', in_files))})"
+    attr_ids = f"transform(filter({nodes}, node -> {is_attribute('node')}), node -> {id_of('node')})"
+    return scanned_sources(flat_map(attr_ids, "attr_id", matches("scan_index", "attr_id")))
+
+
+def scanned_sources(scan_outputs: str) -> str:
+    """SQL for the distinct sources behind entries of `SCAN_INDEX`; a scan may have no path."""
+    paths = "scans[scanned.scan_no].inputSources"
+    in_files = f"""transform(IF(size({paths}) > 0, {paths}, array(NULL)), path ->
+        named_struct('source_column', {attribute("scanned.id")}.name, 'source_dataset', path))"""
+    return f"array_distinct({flat_map(scan_outputs, 'scanned', in_files)})"
 
 
 def comparable(source_entries: str) -> str:
@@ -156,7 +170,7 @@ COLUMN_LINKS = f"""array_distinct(transform(
 
 def column_lineage_full(runs: DataFrame) -> DataFrame:
     """One row per written column and source; a column without sources keeps one row of nulls."""
-    return rows_per_run(traced_plans(runs), FULL_LINEAGE)
+    return rows_per_run(runs, traced_plans(distinct_plans(runs)), FULL_LINEAGE)
 
 
 def column_derivation_kinds(runs: DataFrame) -> DataFrame:
@@ -172,7 +186,8 @@ def column_derivation_kinds(runs: DataFrame) -> DataFrame:
         ELSE 'copied' END"""
     kind = let("passed", derivations_of("trace"), let("found", sources("trace"), kind))
     return rows_per_run(
-        traced_plans(runs),
+        runs,
+        traced_plans(distinct_plans(runs)),
         f"""transform(written, (id, pos) -> named_struct(
             'pos', pos,
             'target_column', {name},

@@ -4,45 +4,63 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import flat_map, let, levels, lookup, or_empty
+from tabletrace.functions.arrays import (
+    first_match,
+    flat_map,
+    indexed,
+    last_match,
+    let,
+    levels,
+    or_empty,
+)
 from tabletrace.operators.columns import evaluated_once
-from tabletrace.plans.documents import readable_plans, rows_per_run
+from tabletrace.plans.distinct import distinct_plans, rows_per_run
+from tabletrace.plans.documents import readable_plans
+
+_SCAN_OUTPUTS = flat_map(
+    "scans", "(scan, scan_no)", "transform(scan.output, id -> struct(id AS id, scan_no AS scan_no))"
+)
 
-# Columns for `attribute`. The lists are reversed because the last entry of an id counts.
-ATTRIBUTE_INDEX = {
-    "attribute_ids": "reverse(attributes.id)",
-    "attribute_entries": "reverse(attributes)",
-}
+# Columns for looking up by id, to be added with `evaluated_once`.
+ATTRIBUTE_INDEX = {"attribute_index": indexed("attributes")}
+SCAN_INDEX = {"scan_index": indexed(_SCAN_OUTPUTS)}
+STEP_INDEX = {"step_index": indexed("transform(steps, step -> struct(step.id, step.childIds))")}
 
-# The attribute ids that the write takes from a step, and those it takes from a step or a scan.
-_FIRST_CHILD = "get(write_children, 0)"
-WRITTEN_BY_STEP = or_empty(f"{lookup('steps.id', 'steps', _FIRST_CHILD)}.output")
-WRITTEN = f"coalesce({lookup('scans.id', 'scans', _FIRST_CHILD)}.output, {WRITTEN_BY_STEP})"
+
+def output_of(op_id: str, *lists: str) -> str:
+    """SQL for the attribute ids that an operation in one of `lists` outputs."""
+    found = (f"get(filter({entries}, op -> op.id = {op_id}), 0).output" for entries in lists)
+    return f"coalesce({', '.join(found)}, array())"
 
 
 def child_ids(op_ids: str) -> str:
-    """SQL for the children of the given operations. Needs `step_ids`, the ids of `steps`."""
-    return flat_map(op_ids, "op_id", f"{lookup('step_ids', 'steps', 'op_id')}.childIds")
+    """SQL for the children of the given operations. Needs `STEP_INDEX`."""
+    return flat_map(op_ids, "op_id", f"{first_match('step_index', 'op_id')}.childIds")
+
 
+# The attribute ids that the write takes from a step, and those it takes from a step or a scan.
+WRITTEN_BY_STEP = output_of("get(write_children, 0)", "steps")
+WRITTEN = output_of("get(write_children, 0)", "steps", "scans")
 
 # Operation ids by their distance from the write, and the steps among them in document order.
-OPERATION_LEVELS = let("step_ids", "steps.id", levels("write_children", child_ids, "step_ids"))
+OPERATION_LEVELS = let(
+    "step_index", STEP_INDEX["step_index"], levels("write_children", child_ids, "size(steps)")
+)
 REACHABLE_STEPS = let(
-    "reached",
-    f"flatten({OPERATION_LEVELS})",
-    "filter(steps, step -> array_contains(reached, step.id))",
+    "unreached",
+    f"array_except(steps.id, flatten({OPERATION_LEVELS}))",
+    "filter(steps, step -> NOT array_contains(unreached, step.id))",
 )
 
 
 def attribute(attr_id: str) -> str:
-    """SQL for an attribute's entry, with `name` and `dataType`. Needs `ATTRIBUTE_INDEX`."""
-    return lookup("attribute_ids", "attribute_entries", attr_id)
+    """SQL for an attribute's last entry, with `name` and `dataType`. Needs `ATTRIBUTE_INDEX`."""
+    return last_match("attribute_index", attr_id)
 
 
 def scanned_file(attr_id: str) -> str:
-    """SQL for the first path of the last scan that outputs an attribute."""
-    listing = f"filter(scans, scan -> array_contains(scan.output, {attr_id}))"
-    return f"get(try_element_at({listing}, -1).inputSources, 0)"
+    """SQL for the first path of the last scan that outputs an attribute. Needs `SCAN_INDEX`."""
+    return f"get(scans[{last_match('scan_index', attr_id)}.scan_no].inputSources, 0)"
 
 
 def paired(refs: str, outputs: str, body: str) -> str:
@@ -52,11 +70,12 @@ def paired(refs: str, outputs: str, body: str) -> str:
 
 def attribute_names(runs: DataFrame) -> DataFrame:
     """`(plan_id, attr_id, name)`: the column name behind every attribute id."""
-    plans = evaluated_once(readable_plans(runs, "attributes"), **ATTRIBUTE_INDEX)
+    plans = evaluated_once(readable_plans(distinct_plans(runs), "attributes"), **ATTRIBUTE_INDEX)
     return rows_per_run(
+        runs,
         plans,
         f"""transform(
-            array_compact(array_distinct(attribute_ids)),
+            array_compact(array_distinct(attributes.id)),
             id -> named_struct('attr_id', id, 'name', {attribute("id")}.name))""",
     )
 
@@ -64,7 +83,8 @@ def attribute_names(runs: DataFrame) -> DataFrame:
 def source_columns(runs: DataFrame) -> DataFrame:
     """`(plan_id, attr_id, source_dataset)`: the file that each scanned attribute is read from."""
     return rows_per_run(
-        readable_plans(runs, "scans"),
+        runs,
+        evaluated_once(readable_plans(distinct_plans(runs), "scans"), **SCAN_INDEX),
         f"""transform(
             array_compact(array_distinct({flat_map("scans", "scan", "scan.output")})),
             id -> named_struct('attr_id', id, 'source_dataset', {scanned_file("id")}))""",
@@ -74,7 +94,8 @@ def source_columns(runs: DataFrame) -> DataFrame:
 def output_columns(runs: DataFrame) -> DataFrame:
     """`(plan_id, pos, attr_id, target_dataset)`: what each write takes from the step below it."""
     return rows_per_run(
-        readable_plans(runs, "steps"),
+        runs,
+        readable_plans(distinct_plans(runs), "steps"),
         f"""transform({WRITTEN_BY_STEP}, (id, pos) ->
             named_struct('pos', pos, 'attr_id', id, 'target_dataset', output_source))""",
     )
@@ -84,5 +105,7 @@ def upstream_operations(runs: DataFrame) -> DataFrame:
     """`(plan_id, op_id, depth)`: the least distance of every reachable operation from the write."""
     at_depth = "transform(array_compact(ids), id -> named_struct('op_id', id, 'depth', level + 1))"
     return rows_per_run(
-        readable_plans(runs, "steps"), flat_map(OPERATION_LEVELS, "(ids, level)", at_depth)
+        runs,
+        readable_plans(distinct_plans(runs), "steps"),
+        flat_map(OPERATION_LEVELS, "(ids, level)", at_depth),
     )

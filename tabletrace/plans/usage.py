@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import flat_map, let
+from tabletrace.functions.arrays import closure, flat_map, let
 from tabletrace.operators.columns import evaluated_once, grouped
 from tabletrace.plans.direct import with_lineage
-from tabletrace.plans.documents import one_per_run, rows_per_run
+from tabletrace.plans.distinct import distinct_plans, per_run, rows_per_run
 from tabletrace.plans.full import (
     FULL_LINEAGE,
     WRITTEN_NODES,
     comparable,
     derivations_of,
+    inputs_of,
+    is_attribute,
     nodes_of,
+    scanned_sources,
     sources,
     traced_plans,
     upstream,
@@ -43,23 +46,22 @@ def condition_lineage(runs: DataFrame) -> DataFrame:
             'source_dataset', source.source_dataset))"""
         for purpose, nodes in _CONDITION_NODES.items()
     )
-    return rows_per_run(traced_plans(runs), f"concat({', '.join(uses)})")
+    return rows_per_run(runs, traced_plans(distinct_plans(runs)), f"concat({', '.join(uses)})")
 
 
 def unused_source_columns(runs: DataFrame) -> DataFrame:
     """`(dataset, column_name, n_runs, last_read)`: columns that are scanned but that no run uses."""
     needed = f"concat({WRITTEN_NODES}, {', '.join(_CONDITION_NODES.values())})"
-    read = comparable(sources(flat_map("scanned", "scan", "scan.nodes")))
-    per_run = one_per_run(
-        traced_plans(runs),
-        "ts",
-        f"{comparable(sources(upstream(needed)))} AS used",
-        f"{read} AS read",
+    read = comparable(scanned_sources("flatten(scan_index)"))
+    plans = evaluated_once(
+        traced_plans(distinct_plans(runs)), used=comparable(sources(upstream(needed)))
     )
     # The union lists the used columns first, so a position tells whether a column is used.
-    columns = per_run.selectExpr(
-        "ts", "size(used) AS n_used", "posexplode(array_union(used, read)) AS (pos, source)"
-    ).selectExpr("source.*", "ts", "pos < n_used AS is_used")
+    columns = (
+        per_run(runs, plans, "size(used) AS n_used", f"array_union(used, {read}) AS columns")
+        .selectExpr("ts", "n_used", "posexplode(columns) AS (pos, source)")
+        .selectExpr("source.*", "ts", "pos < n_used AS is_used")
+    )
     usage = grouped(
         columns,
         ["dataset", "column_name"],
@@ -72,12 +74,13 @@ def unused_source_columns(runs: DataFrame) -> DataFrame:
 
 def join_key_usage(runs: DataFrame) -> DataFrame:
     """How many runs and jobs join on each unordered pair of source columns."""
-    plans = evaluated_once(
-        traced_plans(runs).where("exists(reachable_steps, step -> step.name = 'Join')"),
-        calls="filter(derivations, derivation -> derivation.kind = 'function')",
-    )
-    within_conditions = let(
-        "within", upstream(_CONDITION_NODES["join"], "calls"), derivations_of("within", "calls")
+    plans = traced_plans(distinct_plans(runs)).where("array_contains(steps.name, 'Join')")
+
+    def arguments(nodes: str) -> str:
+        return inputs_of(f"filter({nodes}, node -> NOT {is_attribute('node')})")
+
+    within_conditions = derivations_of(
+        closure(_CONDITION_NODES["join"], arguments, "size(derivations)")
     )
     equalities = (
         f"filter({within_conditions}, call -> call.name = 'equalto' AND size(call.inputs) = 2)"
@@ -85,10 +88,8 @@ def join_key_usage(runs: DataFrame) -> DataFrame:
     sides = f"transform(equality.inputs, side -> {comparable(sources(upstream('array(side)')))})"
     pair = "named_struct('a', least(one, other), 'b', greatest(one, other))"
     pairs = let("sides", sides, flat_map("sides[0]", "one", f"transform(sides[1], other -> {pair})"))
-    per_run = one_per_run(
-        plans, "app_name", f"array_distinct({flat_map(equalities, 'equality', pairs)}) AS pairs"
-    )
-    uses = per_run.selectExpr("app_name", "inline(pairs)").selectExpr(
+    joins = per_run(runs, plans, f"array_distinct({flat_map(equalities, 'equality', pairs)}) AS pairs")
+    uses = joins.selectExpr("app_name", "inline(pairs)").selectExpr(
         "a.dataset AS dataset_a",
         "a.column_name AS column_a",
         "b.dataset AS dataset_b",
@@ -105,18 +106,18 @@ def join_key_usage(runs: DataFrame) -> DataFrame:
 
 def lineage_coverage(runs: DataFrame) -> DataFrame:
     """Per job, how many written columns the resolver and the full trace follow to a file."""
-    plans = with_derivations(with_lineage(runs).where("output_source IS NOT NULL"))
+    plans = with_derivations(with_lineage(distinct_plans(runs)).where("output_source IS NOT NULL"))
     with_file = "filter(links, link -> link.source_dataset IS NOT NULL)"
     further = "filter(links, (link, i) -> link.pos = get(links, i - 1).pos)"
-    per_run = one_per_run(
+    counts = per_run(
+        runs,
         evaluated_once(plans, links=FULL_LINEAGE),
-        "app_name",
         "size(written) AS n_columns",
         "size(array_compact(lineage.source_dataset)) AS n_direct",
         f"size(array_distinct({with_file}.pos)) AS n_full",
         f"size(array_distinct({further}.pos)) AS n_several",
     )
     sums = {name: f"sum({name})" for name in ("n_columns", "n_direct", "n_full", "n_several")}
-    return grouped(per_run, ["app_name"], n_runs="count(1)", **sums).selectExpr(
+    return grouped(counts, ["app_name"], n_runs="count(1)", **sums).selectExpr(
         "*", "try_divide(n_direct, n_columns) AS direct_share"
     )

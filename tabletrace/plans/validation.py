@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import flat_map, let, or_empty
+from tabletrace.functions.arrays import flat_map, or_empty, reaches_loop
 from tabletrace.operators.columns import evaluated_once
-from tabletrace.plans.documents import one_per_run, parsed_plans
-from tabletrace.plans.structure import OPERATION_LEVELS, WRITTEN, child_ids
+from tabletrace.plans.distinct import distinct_plans, runs_with_text
+from tabletrace.plans.documents import parsed_plans
+from tabletrace.plans.structure import OPERATION_LEVELS, STEP_INDEX, WRITTEN, child_ids
 from tabletrace.sources.filesystem import required_path
 
 
@@ -25,21 +26,12 @@ _CHILD_IDS = f"concat(write_children, {flat_map('steps', 'step', 'step.childIds'
 _OUTPUT_IDS = flat_map("concat(scans.output, steps.output)", "ids", "ids")
 _ATTRIBUTE_IDS = "array_compact(attributes.id)"
 
-# A walk that passes more steps than the plan has must have gone around a loop.
-_HAS_LOOP = let(
-    "step_ids",
-    "steps.id",
-    f"""arrays_overlap(
-        aggregate(step_ids, step_ids, (ends, _) -> array_distinct({child_ids("ends")})),
-        step_ids)""",
-)
-
 # The defects of a readable plan, each with the SQL that finds it.
 DEFECTS = {
     "no_written_columns": f"size({WRITTEN}) = 0",
     "unknown_child": _any_outside(_CHILD_IDS, _OPERATION_IDS),
     "unreachable_operation": _any_outside(_OPERATION_IDS, f"flatten({OPERATION_LEVELS})"),
-    "operation_loop": _HAS_LOOP,
+    "operation_loop": reaches_loop("steps.id", child_ids, "size(steps)"),
     "unknown_attribute": _any_outside(_OUTPUT_IDS, _ATTRIBUTE_IDS),
     "repeated_attribute": f"size(array_distinct({_ATTRIBUTE_IDS})) < size({_ATTRIBUTE_IDS})",
     "scan_without_path": f"exists(scans, scan -> size({or_empty('scan.inputSources')}) = 0)",
@@ -53,11 +45,12 @@ DEFECTS = {
 def defective_plans(runs: DataFrame) -> DataFrame:
     """`(plan_id, defects, plan_json)` for each run that is unreadable or has one of `DEFECTS`."""
     found = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in DEFECTS.items())
+    plans = parsed_plans(distinct_plans(runs), "scans", "steps", "attributes")
     checked = evaluated_once(
-        parsed_plans(runs, "scans", "steps", "attributes"),
+        evaluated_once(plans, **STEP_INDEX),
         defects=f"IF(output_source IS NULL, array('unreadable'), array_compact(array({found})))",
     )
-    return one_per_run(checked.where("size(defects) > 0"), "defects", "plan_json")
+    return runs_with_text(runs, checked.where("size(defects) > 0"), "defects")
 
 
 def validate_plans(runs: DataFrame, quarantine_path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletrace.functions.json_text import parse_entries
 from tabletrace.functions.times import parse_recorded_time
 from tabletrace.operators.columns import evaluated_once
-from tabletrace.sources.whole_files import read_whole_files
+from tabletrace.sources.whole_files import read_whole_files, watch_whole_files
 
 # Spark's readers skip a folder whose name starts with `_`, so a sidecar is never read as data.
 SIDECAR_FOLDER = "_lineage"
@@ -35,6 +35,13 @@ def read_stored_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_whole_files(spark, folder, hidden_name=SIDECAR_FOLDER)
 
 
+def watch_stored_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """`read_stored_files` as a stream, in which each new file occurs once."""
+    return watch_whole_files(spark, folder, SIDECAR_FOLDER, files_per_batch=files_per_batch)
+
+
 def stored_entries(files: DataFrame) -> DataFrame:
     """One row per entry of each file: `ENTRY_COLUMNS`, `modified_at` and the entry's text.
 

@@ -16,6 +16,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop the checkpoints of finished iterations.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs plan many small queries: keep their compiled code, and describe them briefly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

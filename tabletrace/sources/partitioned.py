@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabletrace.scratch import checkpointed_with
-from tabletrace.sources.filesystem import exists, required_path, touch
+from tabletrace.sources.filesystem import exists, matches_any, required_path, touch
 
 # Partitions of a table that is divided by `bucket_of`. Large tables want about one per gigabyte.
 DEFAULT_BUCKETS = 8
@@ -35,13 +35,15 @@ class PartitionedTable:
         required_path(self.path, "table path")
 
     def exists(self) -> bool:
-        """Whether anything was ever written."""
-        return exists(self.spark, self.path)
+        """Whether the table has any partition."""
+        return matches_any(self.spark, f"{self.path}/{self.partition_column}=*")
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table never written has no rows."""
-        paths = [self.path] if self.exists() else []
-        rows = self.spark.read.format(self.file_format).schema(self.schema).load(paths)
+        reader = self.spark.read.schema(self.schema)
+        if not self.exists():
+            return reader.parquet().limit(0)
+        rows = reader.load(self.path, self.file_format)
         if partitions is None:
             return rows
         return rows.where(F.col(self.partition_column).isin(list(partitions)))

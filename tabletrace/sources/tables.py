@@ -54,8 +54,8 @@ def local_table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFr
 
 
 def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded runs, ready for the work of parsing their plans."""
-    return spread_if_small(load_table(spark, data_dir, "plan_runs"), "plan_id")
+    """The recorded runs."""
+    return load_table(spark, data_dir, "plan_runs")
 
 
 def arrival_batches(table: DataFrame, cut: date = BATCH_CUT) -> tuple[DataFrame, DataFrame]:

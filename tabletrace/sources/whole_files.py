@@ -30,9 +30,19 @@ def read_whole_files(spark: SparkSession, folder: str, hidden_name: str | None =
 
 
 def watch_whole_files(
-    spark: SparkSession, pattern: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    hidden_name: str,
+    hidden_depth: int = 12,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The stream of files that appear beneath `pattern`, with the columns of `read_whole_files`."""
+    """The stream of files that appear beneath `folder`, with the columns of `read_whole_files`.
+
+    A stream's path is fixed at its start, so folders called `hidden_name` are found only down to
+    `hidden_depth` levels.
+    """
+    hidden = ",".join("*/" * depth + hidden_name for depth in range(hidden_depth + 1))
+    pattern = f"{folder.rstrip('/')}/{{[^_.]*,{hidden}}}"
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

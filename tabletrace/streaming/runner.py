@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +35,16 @@ def start(
     return writer.trigger(**trigger).start(checkpointLocation=progress)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append by giving each batch a folder of its own, which a repeat of the batch replaces."""
     rows.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
