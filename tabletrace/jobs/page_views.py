@@ -62,18 +62,18 @@ def run_page_view_job(
     enriched_path: str,
     counts_path: str,
     types: Mapping[str, str] | None = None,
-    multi_line: bool = False,
+    record_end: str | None = None,
     write: Callable[..., None] = write_csv,
 ) -> None:
     """Write `enriched_views` of two CSV inputs, and their counts alone, as CSV without headers.
 
-    The inputs are read once for both outputs. `types` and `multi_line` are passed to `read_csv`.
+    The inputs are read once for both outputs. `types` and `record_end` are passed to `read_csv`.
     Pass a tracked `write` to record the job's lineage.
     """
     enriched_path = required_path(enriched_path, "path of the enriched output")
     counts_path = required_path(counts_path, "path of the counts output")
-    views = read_csv(spark, views_path, types, multi_line)
-    domains = read_csv(spark, domains_path, types, multi_line)
+    views = read_csv(spark, views_path, types, record_end)
+    domains = read_csv(spark, domains_path, types, record_end)
     with cached(enriched_views(views, domains)) as enriched:
         write(enriched, enriched_path)
         write(enriched.select("count"), counts_path)

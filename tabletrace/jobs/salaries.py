@@ -55,18 +55,18 @@ def run_salary_job(
     departments_path: str,
     output_path: str,
     types: Mapping[str, str] | None = None,
-    multi_line: bool = False,
+    record_end: str | None = None,
     write: Callable[..., None] = write_csv,
 ) -> None:
     """Total salaries per department name from two CSV inputs into one CSV file with a header.
 
-    The joined rows remain available as the session view `STAFF_VIEW`. `types` and `multi_line`
+    The joined rows remain available as the session view `STAFF_VIEW`. `types` and `record_end`
     are passed to `read_csv`. Pass a tracked `write` to record the job's lineage.
     """
     output_path = required_path(output_path, "output path")
     staff_rows = staff(
-        read_csv(spark, employees_path, types, multi_line),
-        read_csv(spark, departments_path, types, multi_line),
+        read_csv(spark, employees_path, types, record_end),
+        read_csv(spark, departments_path, types, record_end),
     )
     staff_rows.createOrReplaceTempView(STAFF_VIEW)
     write(salary_totals(staff_rows), output_path, header=True, single_file=True)

@@ -98,7 +98,10 @@ def shape_clusters(runs: DataFrame, max_clusters: int = 8, seed: int = 1) -> Dat
     shapes, seen = checkpointed_with(shapes, n_shapes="count(1)")
     if seen["n_shapes"] <= 1:
         return current.selectExpr("dataset", "plan_id", "0 AS cluster_id", "0D AS distance")
-    k_means = KMeans(k=max_clusters, seed=seed, weightCol="weight", predictionCol="cluster_id")
+    # The default solver fails when there are fewer shapes than clusters.
+    k_means = KMeans(
+        k=max_clusters, seed=seed, weightCol="weight", predictionCol="cluster_id", solver="row"
+    )
     assigned = k_means.fit(shapes).transform(shapes)
     means = {f"mean_{name}": f"sum({name} * weight) / sum(weight)" for name in names}
     squares = " + ".join(f"pow({name} - mean_{name}, 2)" for name in names)

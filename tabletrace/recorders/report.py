@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletrace.plans.direct import with_lineage
 from tabletrace.recorders.stored import read_stored_files, rejected_entries, stored_entries
 from tabletrace.scratch import cached
-from tabletrace.sources.csv_files import read_csv_columns, write_csv
+from tabletrace.sources.csv_files import RECORD_END, read_csv_columns, write_csv
 from tabletrace.sources.filesystem import required_path
 
 # The fields of a report line, and what stands for an unknown one.
@@ -54,4 +54,4 @@ def write_csv_report(files: DataFrame, report_path: str, reject_path: str | None
 def read_csv_report(spark: SparkSession, report_path: str) -> DataFrame:
     """The rows of a CSV report. It holds no nulls, so an empty field is empty text."""
     columns = dict.fromkeys(("plan_id", *REPORT_FIELDS), "string")
-    return read_csv_columns(spark, report_path, columns, multi_line=True).fillna("")
+    return read_csv_columns(spark, report_path, columns, record_end=RECORD_END).fillna("")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tabletrace.functions.csv_text import type_name, type_rank
 
+# What `write_csv` puts after each record.
+RECORD_END = "\n"
+
 # Spark's writer trims white space unless it is told not to.
 _DIALECT = {
     "encoding": "UTF-8",
@@ -20,20 +23,21 @@ def read_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
-    multi_line: bool = False,
+    record_end: str | None = None,
 ) -> DataFrame:
     """Read files with a header.
 
     `types` gives SQL types by column name, ignoring case; other columns are text. Without it the
-    types are inferred, which costs one more pass over the files. `multi_line` allows line breaks
-    within quotes, but then a file can no longer be split between tasks.
+    types are inferred, which costs one more pass over the files. Every line is a record, unless
+    `record_end` names the text between records: then quoted fields may hold any line break, but a
+    file can no longer be split between tasks.
     """
-    names = header_names(spark, path, multi_line)
+    names = header_names(spark, path, record_end)
     if types is None:
-        types = infer_types(spark, path, names, multi_line)
+        types = infer_types(spark, path, names, record_end)
     by_name = {name.lower(): sql_type for name, sql_type in types.items()}
     columns = {name: by_name.get(name.lower(), "string") for name in names}
-    return read_csv_columns(spark, path, columns, header=True, multi_line=multi_line)
+    return read_csv_columns(spark, path, columns, header=True, record_end=record_end)
 
 
 def read_csv_columns(
@@ -41,27 +45,27 @@ def read_csv_columns(
     path: str,
     columns: Mapping[str, str],
     header: bool = False,
-    multi_line: bool = False,
+    record_end: str | None = None,
 ) -> DataFrame:
     """Read fields by position into `columns`. Missing fields are null, surplus ones are dropped."""
     schema = ", ".join(f"{_quoted(name)} {sql_type}" for name, sql_type in columns.items())
-    return spark.read.csv(path, schema=schema, header=header, multiLine=multi_line, **_DIALECT)
+    return _reader(spark, record_end).csv(path, schema=schema, header=header)
 
 
-def header_names(spark: SparkSession, path: str, multi_line: bool = False) -> list[str]:
+def header_names(spark: SparkSession, path: str, record_end: str | None = None) -> list[str]:
     """The column names in the header of the first file."""
-    return spark.read.csv(path, header=True, multiLine=multi_line, **_DIALECT).columns
+    return _reader(spark, record_end).csv(path, header=True).columns
 
 
 def infer_types(
-    spark: SparkSession, path: str, names: Sequence[str], multi_line: bool = False
+    spark: SparkSession, path: str, names: Sequence[str], record_end: str | None = None
 ) -> dict[str, str]:
     """The narrowest of int, bigint, double and string that fits each column in all files.
 
     Spark's own inference is not used because it takes `12,500`, `1d` and `NaN` for numbers and
     rewrites whatever looks like a date.
     """
-    text = read_csv_columns(spark, path, dict.fromkeys(names, "string"), True, multi_line)
+    text = read_csv_columns(spark, path, dict.fromkeys(names, "string"), True, record_end)
     widest = text.selectExpr(*(type_name(f"max({type_rank(_quoted(name))})") for name in names))
     return dict(zip(names, widest.first(), strict=True))
 
@@ -73,7 +77,12 @@ def write_csv(rows: DataFrame, path: str, header: bool = False, single_file: boo
     that the work before the write keeps its parallelism.
     """
     arranged = rows.repartition(1) if single_file else rows
-    arranged.write.csv(path, mode="overwrite", header=header, **_DIALECT)
+    arranged.write.csv(path, mode="overwrite", header=header, lineSep=RECORD_END, **_DIALECT)
+
+
+def _reader(spark: SparkSession, record_end: str | None) -> DataFrameReader:
+    reader = spark.read.options(**_DIALECT)
+    return reader.options(multiLine=True, lineSep=record_end) if record_end else reader
 
 
 def _quoted(name: str) -> str:

@@ -1 +1,5 @@
 """Tests of tabletrace."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

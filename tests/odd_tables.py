@@ -19,7 +19,7 @@ PATHS = [f"s3://lake/d{n}" for n in range(14)] + ["s3://lake/d1/", "/x/../y", "/
 ATTRIBUTE_IDS = [f"n{n}" for n in range(8)]
 EXPRESSION_IDS = [f"n{n}" for n in range(6, 12)]
 OPERATION_IDS = [f"o{n}" for n in range(7)]
-STEP_NAMES = ["Project", "Project", "Project", "Aggregate", "Union", "Join", "Filter", "project"]
+STEP_NAMES = ["Project"] * 4 + ["Join"] * 3 + ["Aggregate", "Union", "Filter", "project"]
 
 # 02:30 on this day does not exist in the session's time zone.
 GAP = datetime(2025, 3, 9, 2, 30)
@@ -75,7 +75,7 @@ class OddData:
         names = ["alias", "alias", "equalto", "equalto", "add"]
         functions = [
             {"id": expr_id}
-            | self.holey(name=self.pick(names), childRefs=self.refs(self.pick([0, 1, 1, 2, 2, 3])))
+            | self.holey(name=self.pick(names), childRefs=self.refs(self.pick([0, 1, 1, 2, 2, 2, 3])))
             for expr_id in EXPRESSION_IDS[:4]
         ]
         constants = [{"id": EXPRESSION_IDS[4], "value": self.pick(["1", "it's", None])}]

@@ -6,7 +6,6 @@ import pytest
 
 from tabletrace.catalogue import QUERIES
 from tabletrace.plain_sql import duckdb_sql
-from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql
 
 # Their results are estimates, or leave a choice. They have tests of their own.
@@ -24,11 +23,6 @@ WITHOUT_SQL = {
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory) -> str:
-    return write_odd_tables(spark, tmp_path_factory.mktemp("odd"))
-
-
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_sql(spark, request, name, tables):
