@@ -20,20 +20,37 @@ def flat_map(array: str, element: str, body: str) -> str:
     return f"flatten(transform({array}, {element} -> {or_empty(body)}))"
 
 
-def indexed(entries: str, field: str = "id") -> str:
-    """An array of structs dealt into hash buckets by `field`, for `matches`.
+def indexed(entries: str, field: str | None = "id") -> str:
+    """An array of structs dealt into hash buckets by `field`, or by all fields if that is None.
 
     Spark searches arrays and maps from end to end, which makes looking up every column of a wide
     plan quadratic. About the square root of the size in buckets balances building and searching.
     """
+    key = f"entry.{field}" if field else "entry"
     buckets = f"""transform(sequence(0, n_buckets - 1), bucket ->
-        filter(listed, entry -> pmod(hash(entry.{field}), n_buckets) = bucket))"""
-    return let("listed", entries, let("n_buckets", "int(sqrt(size(listed)) / 3) + 1", buckets))
+        filter(listed, (_, place) -> homes[place] = bucket))"""
+    buckets = let("homes", f"transform(listed, entry -> pmod(hash({key}), n_buckets))", buckets)
+    return let("listed", entries, let("n_buckets", "int(sqrt(size(listed)) / 2) + 1", buckets))
+
+
+def _bucket(index: str, key: str) -> str:
+    return f"{index}[pmod(hash({key}), size({index}))]"
+
+
+def distinct_structs(entries: str) -> str:
+    """`array_distinct` for a long array of structs, of which Spark would compare all pairs."""
+    return f"flatten(transform({indexed(entries, None)}, bucket -> array_distinct(bucket)))"
+
+
+def except_structs(entries: str, others: str) -> str:
+    """The `entries` that are not among `others`, without comparing all pairs."""
+    kept = f"filter({entries}, kept -> NOT array_contains({_bucket('excluded', 'kept')}, kept))"
+    return let("excluded", indexed(others, None), kept)
 
 
 def matches(index: str, key: str, field: str = "id") -> str:
     """The entries of an `indexed` array whose `field` equals `key`, in their original order."""
-    return f"filter({index}[pmod(hash({key}), size({index}))], match -> match.{field} = {key})"
+    return f"filter({_bucket(index, key)}, match -> match.{field} = {key})"
 
 
 def first_match(index: str, key: str, field: str = "id") -> str:

@@ -9,7 +9,7 @@ from tabletrace.operators.columns import grouped
 from tabletrace.operators.components import connected_components, strong_components
 from tabletrace.operators.joins import join_side
 from tabletrace.operators.propagation import all_origins, longest_paths, solve_linear
-from tabletrace.plans.documents import readable_plans
+from tabletrace.plans.documents import readable_runs
 from tabletrace.scratch import checkpointed
 
 
@@ -90,7 +90,7 @@ def dataset_importance(runs: DataFrame, damping: float = 0.85, tolerance: float
 
 
 def _all_inputs(runs: DataFrame) -> DataFrame:
-    return readable_plans(runs, "scans").selectExpr("dataset", f"{INPUTS} AS inputs")
+    return readable_runs(runs, "scans").selectExpr("dataset", f"{INPUTS} AS inputs")
 
 
 def _edges(writes: DataFrame) -> DataFrame:

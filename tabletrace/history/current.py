@@ -11,7 +11,11 @@ from tabletrace.operators.columns import last_per_key
 from tabletrace.plans.formulas import formula, with_spellings
 from tabletrace.plans.full import FULL_LINEAGE, attribute_node, traced_plans
 from tabletrace.plans.structure import attribute
-from tabletrace.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, bucket_of
+from tabletrace.sources.partitioned import PartitionedTable
+
+# Datasets are hashed into this many partitions, and a batch rewrites those that it touches. A large
+# table wants more. The count of an existing table must not change.
+DEFAULT_BUCKETS = 8
 
 _TABLE_SCHEMA = """
     dataset STRING, plan_id STRING, ts TIMESTAMP_NTZ,
@@ -50,7 +54,7 @@ class CurrentLineage:
 
     def merge(self, resolved: DataFrame) -> None:
         """Merge readable runs that already have their `dataset` and `lineage`."""
-        bucket = f"{bucket_of('dataset', self.buckets)} AS bucket"
+        bucket = f"int(pmod(xxhash64(dataset), {self.buckets:d})) AS bucket"
         self._table.merge(
             resolved.selectExpr("dataset", "plan_id", "ts", "lineage", bucket),
             lambda rows: last_per_key(rows, ["dataset"], RUN_ORDER),

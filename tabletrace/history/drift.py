@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import first_match, indexed, let, or_empty
+from tabletrace.functions.arrays import except_structs, first_match, indexed, let, or_empty
 from tabletrace.history.runs import RUN_ORDER, typed_columns
 from tabletrace.operators.columns import evaluated_once, grouped
 from tabletrace.operators.ordered import latest, ordered_groups, total
@@ -34,8 +34,8 @@ def schema_drift(runs: DataFrame) -> DataFrame:
         new.type AS new_type)"""
     for side in ("old", "new"):
         change = let(side, first_match(f"{side}_index", "name", "name"), change)
-    names = "array_union(array_except(before, columns).name, array_except(columns, before).name)"
-    changes = f"transform({names}, name -> {change})"
+    gone, come = except_structs("before", "columns"), except_structs("columns", "before")
+    changes = f"transform(array_union({gone}.name, {come}.name), name -> {change})"
     return differing.selectExpr("dataset", "plan_id", "ts", f"inline({changes})")
 
 
@@ -46,16 +46,16 @@ def lineage_history(runs: DataFrame) -> DataFrame:
     """
     links = per_run(runs, traced_plans(distinct_plans(runs)), "dataset", f"{COLUMN_LINKS} AS links")
     writes = ordered_groups(links.select("dataset", *RUN_ORDER, "links"), ["dataset"], RUN_ORDER)
-    before = or_empty("before")
+    opened = except_structs("links", or_empty("before"))
+    closed = except_structs(or_empty("before"), "links")
     turns = (
         writes.with_earlier(before=latest("links"), run_no=total("1"))
         .rows.where("NOT before <=> links")
         .selectExpr(
             *("dataset", "run_no", "plan_id", "ts"),
             f"""inline(concat(
-                transform(array_except(links, {before}), link -> struct(link AS link, true AS opens)),
-                transform(array_except({before}, links), link -> struct(link AS link, false AS opens))
-            ))""",
+                transform({opened}, link -> struct(link AS link, true AS opens)),
+                transform({closed}, link -> struct(link AS link, false AS opens))))""",
         )
     )
     # The links of the last run close after it, at no time.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import first_match, flat_map, indexed, let
+from tabletrace.functions.arrays import except_structs, first_match, flat_map, indexed, let
 from tabletrace.functions.times import millis_between
 from tabletrace.history.runs import INPUTS, dataset_runs, datasets_of, typed_columns
 from tabletrace.operators.columns import evaluated_once
@@ -85,7 +85,7 @@ def broken_column_reads(runs: DataFrame) -> DataFrame:
     problems = let(
         "by_name",
         indexed("writer.columns", "name"),
-        f"transform(array_except(columns, writer.columns), column -> {compared})",
+        f"transform({except_structs('columns', 'writer.columns')}, column -> {compared})",
     )
     return (
         reads_with_writer(access_rows, "columns")

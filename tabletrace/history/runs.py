@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tabletrace.functions.arrays import first_match, flat_map, indexed, let
 from tabletrace.functions.paths import dataset_of
 from tabletrace.operators.columns import last_per_key
-from tabletrace.plans.documents import one_per_run, readable_plans
+from tabletrace.operators.parallelism import spread
+from tabletrace.plans.documents import one_per_run, readable_runs
 from tabletrace.plans.structure import attribute
 
 RUN_ORDER = ("ts", "plan_id")
@@ -37,7 +38,7 @@ def typed_columns(attr_ids: str) -> str:
 def dataset_runs(runs: DataFrame) -> DataFrame:
     """`(plan_id, app_name, application_id, ts, dataset, inputs)`, once per readable run."""
     return one_per_run(
-        readable_plans(runs, "scans"),
+        readable_runs(runs, "scans"),
         *("app_name", "application_id", "ts", "dataset"),
         f"{INPUTS} AS inputs",
     )
@@ -45,11 +46,11 @@ def dataset_runs(runs: DataFrame) -> DataFrame:
 
 def current_inputs(runs: DataFrame) -> DataFrame:
     """`(dataset, plan_id, ts, inputs)` of each dataset's current run."""
-    reads = readable_plans(runs, "scans").selectExpr("dataset", "plan_id", "ts", f"{INPUTS} AS inputs")
+    reads = readable_runs(runs, "scans").selectExpr("dataset", "plan_id", "ts", f"{INPUTS} AS inputs")
     return last_per_key(reads, ["dataset"], RUN_ORDER)
 
 
 def current_runs(runs: DataFrame) -> DataFrame:
     """`(plan_id, ts, plan_json)` of the current runs, so that only those need to be traced."""
-    plans = readable_plans(runs).select("dataset", "plan_id", "ts", "plan_json")
-    return last_per_key(plans, ["dataset"], RUN_ORDER).drop("dataset")
+    plans = readable_runs(runs).select("dataset", "plan_id", "ts", "plan_json")
+    return spread(last_per_key(plans, ["dataset"], RUN_ORDER).drop("dataset"), "plan_id")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import first_match, flat_map, indexed, let, matches, or_empty
+from tabletrace.functions.arrays import except_structs, first_match, indexed, let, matches, or_empty
 from tabletrace.functions.json_text import fingerprint
 from tabletrace.operators.columns import evaluated_once, grouped
 from tabletrace.operators.ordered import latest, ordered_groups, total
+from tabletrace.operators.parallelism import spread
 from tabletrace.plans.distinct import distinct_plans, per_run
 from tabletrace.plans.documents import readable_plans
 from tabletrace.plans.formulas import formula, with_spellings
@@ -41,7 +42,7 @@ def plan_changes(runs: DataFrame) -> DataFrame:
     """
     plans = checkpointed(distinct_plans(runs))
     firsts = checkpointed(_versions(runs, plans))
-    described = _with_elements(plans.join(firsts, "plan_key", "left_semi"))
+    described = _with_elements(spread(plans.join(firsts, "plan_key", "left_semi"), "plan_key"))
     versions = ordered_groups(
         firsts.join(described.select("plan_key", "elements"), "plan_key"), ["dataset"], _VERSION_ORDER
     ).with_earlier(previous=latest("struct(first_plan_id, elements)"), n_older=total("1"))
@@ -54,8 +55,8 @@ def plan_changes(runs: DataFrame) -> DataFrame:
     name = "concat(element.kind, ' ', element.name)"
     differences = evaluated_once(
         compared,
-        old_index=indexed(_with_slots("array_except(before, after).element", name)),
-        new_index=indexed(_with_slots("array_except(after, before).element", name)),
+        old_index=indexed(_with_slots(f"{except_structs('before', 'after')}.element", name)),
+        new_index=indexed(_with_slots(f"{except_structs('after', 'before')}.element", name)),
     )
     change = """struct(
         coalesce(new, old).kind AS element_kind,

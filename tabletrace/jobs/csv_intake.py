@@ -13,6 +13,8 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tabletrace.functions.csv_text import parse_integer, split_fields, type_name, type_rank
 from tabletrace.operators.columns import evaluated_once, grouped
+from tabletrace.operators.joins import join_side
+from tabletrace.operators.parallelism import spread_if_small
 from tabletrace.scratch import cached, checkpointed
 from tabletrace.sources.csv_files import header_names, infer_types, read_csv_columns, write_csv
 from tabletrace.sources.filesystem import required_path
@@ -58,7 +60,8 @@ def checked_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         WHEN size(fields) != {len(schema)} THEN 'field_count'
         WHEN {" OR ".join(bad_numbers)} THEN 'bad_number'
         ELSE 'ok' END"""
-    split = evaluated_once(lines.where(_IS_DATA_LINE), fields=split_fields("line_text"))
+    data_lines = spread_if_small(lines.where(_IS_DATA_LINE), "line_no")
+    split = evaluated_once(data_lines, fields=split_fields("line_text"))
     return evaluated_once(split, status=status).selectExpr(
         "file_path", "line_no", "line_text", "status", *values
     )
@@ -82,7 +85,8 @@ def column_types(lines: DataFrame) -> DataFrame:
 
     A file whose own type equals a wider feed type is one of those that widen the column.
     """
-    fields = lines.where(f"line_no = 1 OR ({_IS_DATA_LINE})").selectExpr(
+    lines = spread_if_small(lines.where(f"line_no = 1 OR ({_IS_DATA_LINE})"), "line_no")
+    fields = lines.selectExpr(
         "file_path",
         "feed",
         "line_no = 1 AS is_header",
@@ -104,4 +108,4 @@ def column_types(lines: DataFrame) -> DataFrame:
         file_type=type_name("max(rank)"),
     )
     feeds = grouped(profile, ["feed", "pos"], feed_type=type_name("max(rank)"))
-    return files.join(feeds, ["feed", "pos"]).select(*files.columns, "feed_type")
+    return files.join(join_side(feeds), ["feed", "pos"]).select(*files.columns, "feed_type")

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 from tabletrace.jobs import csv_intake, page_views, salaries
 from tabletrace.jobs.lookups import audit_lookup, sql_over_views
 from tabletrace.scratch import scratch_folder
-from tabletrace.sources.tables import SCHEMAS, arrival_batches, load_table, spread_if_small
+from tabletrace.sources.csv_files import RECORD_END, read_csv_columns, write_csv
+from tabletrace.sources.tables import SCHEMAS, arrival_batches, load_table
 
 
 def filter_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,22 @@ def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.salary_totals(project_columns(spark, data_dir))
 
 
+def csv_sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write busy pages with their sites as CSV without a header, and return what was written."""
+    path = scratch_folder(spark, "enriched-views")
+    enriched = page_views.enriched_views(*_view_tables(spark, data_dir))
+    write_csv(enriched, path)
+    return read_csv_columns(spark, path, dict(enriched.dtypes), record_end=RECORD_END)
+
+
+def csv_sink_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the salary totals as one CSV file with a header, and return what was written."""
+    path = scratch_folder(spark, "salary-totals")
+    totals = group_sum(spark, data_dir)
+    write_csv(totals, path, header=True, single_file=True)
+    return read_csv_columns(spark, path, dict(totals.dtypes), header=True, record_end=RECORD_END)
+
+
 def temp_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff, offered as a session view and read through it."""
     return sql_group_sum(spark, data_dir, f"SELECT * FROM {salaries.STAFF_VIEW}")
@@ -98,7 +115,7 @@ def daily_domain_views_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw employee feed, and list every data line as loaded or as quarantined."""
     folder = scratch_folder(spark, "employee-intake")
-    lines = _lines(spark, data_dir).where("feed = 'employees'")
+    lines = load_table(spark, data_dir, "csv_lines").where("feed = 'employees'")
     schema = StructType.fromDDL(SCHEMAS["employees"])
     csv_intake.load_lines(lines, schema, f"{folder}/records", f"{folder}/quarantine")
     line = "file_path STRING, line_no BIGINT"
@@ -111,7 +128,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every raw CSV column, per file and per feed."""
-    return csv_intake.column_types(_lines(spark, data_dir))
+    return csv_intake.column_types(load_table(spark, data_dir, "csv_lines"))
 
 
 def _staff_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -120,7 +137,3 @@ def _staff_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 def _view_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "page_views"), load_table(spark, data_dir, "domain_codes")
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_small(load_table(spark, data_dir, "csv_lines"), "line_no")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletrace.functions.times import month_text
@@ -12,32 +10,32 @@ from tabletrace.monitoring.outcomes import with_outcomes
 from tabletrace.operators.columns import grouped
 from tabletrace.plans.distinct import distinct_plans, rows_per_run
 from tabletrace.plans.full import WRITTEN_SOURCES, traced_plans
+from tabletrace.scratch import checkpointed_with
 from tabletrace.sources.filesystem import required_path
 
 # 2^15 registers: a standard error of about 0.6%, in at most 32 KiB.
-_LOG2_REGISTERS = 15
+_DISTINCT_SKETCH = "hll_sketch_agg(hashed, 15)"
 # A quantile's rank is off by at most the count divided by this.
 _QUANTILE_ACCURACY = 1000
-# A frequent item's count is off by a few parts in this many, measured against all uses.
-_ITEMS_TRACKED = 50_000
 
 _READER_SCHEMA = "dataset STRING, day DATE, n_runs BIGINT, launches BINARY, month STRING"
 
 
 def pages_per_domain(views: DataFrame) -> DataFrame:
     """`(domain_code, n_rows, approx_pages)`: about how many different titles each site has."""
-    estimate = f"hll_sketch_estimate({_distinct_sketch('page_title')})"
-    return grouped(views, ["domain_code"], n_rows="count(1)", approx_pages=estimate)
+    titles = views.selectExpr("domain_code", _hashed("page_title"))
+    estimate = f"hll_sketch_estimate({_DISTINCT_SKETCH})"
+    return grouped(titles, ["domain_code"], n_rows="count(1)", approx_pages=estimate)
 
 
 def write_reader_summaries(runs: DataFrame, path: str) -> None:
     """Store, per dataset and day, the number of reading runs and a sketch of their launches."""
     path = required_path(path, "summary path")
     reads = dataset_runs(runs).selectExpr(
-        "explode(inputs) AS dataset", "CAST(ts AS DATE) AS day", "application_id"
+        "explode(inputs) AS dataset", "CAST(ts AS DATE) AS day", _hashed("application_id")
     )
     summaries = grouped(
-        reads, ["dataset", "day"], n_runs="count(1)", launches=_distinct_sketch("application_id")
+        reads, ["dataset", "day"], n_runs="count(1)", launches=_DISTINCT_SKETCH
     ).selectExpr("*", f"{month_text('day')} AS month")
     summaries.write.parquet(path, mode="overwrite", partitionBy="month")
 
@@ -69,21 +67,18 @@ def duration_quantiles(runs: DataFrame, messages: DataFrame) -> DataFrame:
 def hot_source_columns(runs: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """`(dataset, column_name, approx_runs)` for sources with `min_share` of all uses or more.
 
-    A use is a run that writes something derived from the column.
+    A use is a run that writes something derived from the column. The counts are in fact exact:
+    tasks add up their own uses first, which shuffles no more than sketches would, and spares one
+    task from merging them all.
     """
-    if not 1 / _ITEMS_TRACKED <= min_share <= 1:
-        raise ValueError(f"The share must be between {1 / _ITEMS_TRACKED} and 1.")
     uses = rows_per_run(runs, traced_plans(distinct_plans(runs)), WRITTEN_SOURCES)
-    item, most = "to_json(array(dataset, column_name))", math.ceil(1 / min_share)
-    return (
-        uses.selectExpr("count(1) AS n_uses", f"approx_top_k({item}, {most}, {_ITEMS_TRACKED}) AS top")
-        .selectExpr("n_uses", "inline(top)")
-        .where(f"count >= {min_share!r} * n_uses")
-        .selectExpr("from_json(item, 'ARRAY<STRING>') AS source", "count")
-        .selectExpr("source[0] AS dataset", "source[1] AS column_name", "count AS approx_runs")
+    counts, seen = checkpointed_with(
+        grouped(uses, ["dataset", "column_name"], approx_runs="count(1)"),
+        n_uses="coalesce(sum(approx_runs), 0)",
     )
+    return counts.where(f"approx_runs >= {min_share * seen['n_uses']!r}")
 
 
-def _distinct_sketch(text: str) -> str:
+def _hashed(text: str) -> str:
     # The sketch skips empty strings, so it is given hashes; a null has to stay null.
-    return f"hll_sketch_agg(IF({text} IS NULL, NULL, xxhash64({text})), {_LOG2_REGISTERS})"
+    return f"IF({text} IS NULL, NULL, xxhash64({text})) AS hashed"

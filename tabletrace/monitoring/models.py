@@ -12,9 +12,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from tabletrace.functions.arrays import flat_map
-from tabletrace.history.runs import RUN_ORDER
+from tabletrace.history.runs import current_runs
 from tabletrace.monitoring.outcomes import with_outcomes
-from tabletrace.operators.columns import aliased, grouped, last_per_key
+from tabletrace.operators.columns import aliased, grouped
 from tabletrace.operators.joins import join_side
 from tabletrace.plans.distinct import distinct_plans, per_run
 from tabletrace.plans.documents import LINEAGE_PARTS, readable_plans
@@ -90,8 +90,8 @@ def shape_clusters(runs: DataFrame, max_clusters: int = 8, seed: int = 1) -> Dat
     Many plans share a shape, so the iterations run on the distinct shapes, weighted by count.
     """
     names = list(SHAPE)
-    shaped = readable_plans(runs, "scans", "steps").selectExpr("dataset", *RUN_ORDER, *aliased(SHAPE))
-    current = checkpointed(last_per_key(shaped, ["dataset"], RUN_ORDER))
+    current = readable_plans(current_runs(runs), "scans", "steps")
+    current = checkpointed(current.selectExpr("dataset", "plan_id", *aliased(SHAPE)))
     shapes = VectorAssembler(inputCols=names, outputCol="features").transform(
         grouped(current, names, weight="count(1)")
     )

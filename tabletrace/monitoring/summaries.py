@@ -10,7 +10,7 @@ from tabletrace.operators.columns import grouped
 from tabletrace.operators.joins import join_side
 from tabletrace.operators.ordered import exact_medians
 from tabletrace.plans.distinct import distinct_plans, per_run
-from tabletrace.plans.documents import one_per_run, parsed_plans, readable_plans
+from tabletrace.plans.documents import one_per_run, parsed_runs, readable_runs
 from tabletrace.plans.full import FULL_LINEAGE, traced_plans
 from tabletrace.recorders.pairing import judged_messages
 from tabletrace.scratch import checkpointed
@@ -37,7 +37,7 @@ def application_summary(messages: DataFrame) -> DataFrame:
 def daily_run_summary(runs: DataFrame, messages: DataFrame) -> DataFrame:
     """Per day and job, the runs recorded, unreadable, failed and unconfirmed, and their rows."""
     recorded = one_per_run(
-        parsed_plans(runs), "app_name", "application_id", "dataset", f"{day_text('ts')} AS run_date"
+        parsed_runs(runs), "app_name", "application_id", "dataset", f"{day_text('ts')} AS run_date"
     )
     return grouped(
         with_outcomes(recorded, messages),
@@ -63,7 +63,7 @@ def duration_outliers(
     runs: DataFrame, messages: DataFrame, factor: float = 3, min_runs: int = 5
 ) -> DataFrame:
     """Runs that took more than `factor` times the exact median of their dataset's timed runs."""
-    writes = one_per_run(readable_plans(runs), "application_id", "dataset")
+    writes = one_per_run(readable_runs(runs), "application_id", "dataset")
     timed = with_outcomes(writes, messages).where("duration_ns IS NOT NULL")
     timed = checkpointed(timed.select("plan_id", "dataset", "duration_ns"))
     medians = exact_medians(timed, "dataset", "duration_ns").where(f"n_values >= {min_runs:d}")

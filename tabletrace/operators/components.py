@@ -12,20 +12,31 @@ from tabletrace.operators.joins import broadcast_if_small, byte_count, join_side
 from tabletrace.operators.propagation import least_origin
 from tabletrace.scratch import checkpointed, checkpointed_with
 
+# How many steps from either end one pass of `_without_dead_ends` cuts. It affects speed only.
+_DEAD_END_STEPS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, group_id, group_size)` for all nodes, ignoring direction; the least node names it.
 
-    Each pass merges every node into whichever of itself and its neighbours comes first in a fresh
-    pseudo-random order. The graph shrinks by a constant factor per pass, whatever its shape
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    In each pass every node points at the neighbour that comes first in a fresh pseudo-random order,
+    and takes as its label the first of the next two nodes along those pointers. Nodes with the same
+    label are merged. A hub and its leaves become one node at once, and any graph shrinks by a
+    constant factor (after the randomised contraction of Bögeholz, Brand and Todor, 2020).
     """
     merges = []
     edges = checkpointed(edges)
     for salt in count():
-        ends = edges.selectExpr("explode(array(source, target)) AS node", "source", "target")
-        first = f"least({_shuffled('source', salt)}, {_shuffled('target', salt)})"
-        merge = join_side(grouped(ends, ["node"], label=f"min({first}).id"))
+        ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
+        pointers = grouped(ends, ["node"], next=f"min({_shuffled('other', salt)})")
+        pointers, seen = checkpointed_with(pointers, n_bytes=byte_count(pointers))
+        onward = pointers.selectExpr("node AS via", "next AS after_next")
+        merge = (
+            pointers.selectExpr("*", "next.id AS via")
+            .join(broadcast_if_small(onward, seen["n_bytes"]), "via")
+            .selectExpr("node", "least(next, after_next).id AS label")
+        )
+        merge = join_side(merge)
         merges.append(merge)
         contracted = (
             _with_end_labels(edges, merge)
@@ -83,17 +94,21 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 
 def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Drop edges that nothing leads into or out of, for as long as that removes a good share."""
+    """Drop edges near the start or end of all their paths, while that halves the graph."""
     n_before = float("inf")
     while True:
         edges, seen = checkpointed_with(edges, n_edges="count(1)", n_bytes=byte_count(edges))
-        if not 0 < seen["n_edges"] < 0.75 * n_before:
+        if not 0 < seen["n_edges"] < n_before / 2:
             return edges, seen["n_edges"]
-        n_before = seen["n_edges"]
-        entered, left = edges.selectExpr("target AS source"), edges.selectExpr("source AS target")
-        for ends in (entered, left):
-            ends = broadcast_if_small(ends.distinct(), seen["n_bytes"])
-            edges = edges.join(ends, ends.columns, "left_semi")
+        n_before, kept = seen["n_edges"], edges
+        for near, far in (("source", "target"), ("target", "source")):
+            continued = edges
+            for _ in range(_DEAD_END_STEPS):
+                ends = continued.selectExpr(f"{far} AS {near}").distinct()
+                ends = broadcast_if_small(ends, seen["n_bytes"])
+                continued = edges.join(ends, near, "left_semi")
+            kept = kept.join(ends, near, "left_semi")
+        edges = kept
 
 
 def _shuffled(node: str, salt: int, *more_fields: str) -> str:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabletrace.operators.columns import grouped
 from tabletrace.operators.joins import broadcast_if_small, byte_count, join_side
@@ -32,7 +34,8 @@ def _subtrees(nodes: DataFrame) -> tuple[DataFrame, bool]:
     Before each pass a node knows the totals of everything less than `span` steps beneath it, and
     its ancestor `span` steps up. It hands the totals to that ancestor, which doubles the span. In
     the end only nodes on a loop still receive anything. `least_above` tracks the least ancestor
-    and its distance, which on a loop name the loop and give a position on it.
+    and its distance, which on a loop name the loop and give a position on it. Nodes that neither
+    hand up nor receive any more are left out of later passes.
     """
     state = nodes.selectExpr(
         "node",
@@ -47,14 +50,14 @@ def _subtrees(nodes: DataFrame) -> tuple[DataFrame, bool]:
         "bigint(NULL) AS total",
     )
     state, seen = checkpointed_with(state, receivers="count(1)", n_bytes=byte_count(state))
-    n_bytes = seen["n_bytes"]
+    finished = []
     for doubling in count():
         span, receivers = 2**doubling, seen["receivers"]
         above = state.selectExpr(
             "node AS ancestor", "struct(ancestor, least_above, steps_to_least) AS above"
         )
         lesser = "coalesce(above.least_above < least_above, false)"
-        own = state.join(broadcast_if_small(above, n_bytes), "ancestor", "left").selectExpr(
+        own = state.join(broadcast_if_small(above, seen["n_bytes"]), "ancestor", "left").selectExpr(
             *("node", "parent", "amount", "n_children", "n_beneath", "depth", "total"),
             "above.ancestor",
             "least(least_above, above.least_above) AS least_above",
@@ -84,11 +87,15 @@ def _subtrees(nodes: DataFrame) -> tuple[DataFrame, bool]:
             climbers="count(ancestor)",
             receivers="count_if(on_loop)",
             unsettled="count_if(on_loop AND found_lesser)",
+            n_bytes=byte_count(merged),
         )
         if not seen["climbers"]:
-            return state.drop("on_loop").selectExpr("*", "false AS on_loop"), False
+            state = state.withColumn("on_loop", F.lit(False))
+            return reduce(DataFrame.union, finished, state), False
         if seen["receivers"] == receivers and not seen["unsettled"]:
-            return state, True
+            return reduce(DataFrame.union, finished, state), True
+        finished.append(state.where("ancestor IS NULL AND NOT on_loop"))
+        state = state.where("ancestor IS NOT NULL OR on_loop")
 
 
 def _loop_totals(subtrees: DataFrame) -> DataFrame:

@@ -33,7 +33,11 @@ def byte_count(rows: DataFrame) -> str:
     return f"coalesce(sum({' + '.join(sizes)}), 0)"
 
 
+def fits_one_task(rows: DataFrame, n_bytes: int) -> bool:
+    """Whether rows that measure `n_bytes` are within their session's broadcast threshold."""
+    return n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
-    """Broadcast `rows` if `n_bytes` is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(rows) if n_bytes <= limit else rows
+    """Broadcast `rows` if they measure little enough."""
+    return F.broadcast(rows) if fits_one_task(rows, n_bytes) else rows

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletrace.operators.columns import grouped
+from tabletrace.operators.joins import byte_count, fits_one_task
 from tabletrace.scratch import checkpointed, checkpointed_with
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -98,11 +99,14 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """Prepare `rows` for running values. Keys are never null, and `order` is unique within a key.
 
     The slices are Spark's range partitions. They come from a sample, so they are checkpointed:
-    every later step, and every retry, has to see the same ones.
+    every later step, and every retry, has to see the same ones. Rows that measure only a few
+    megabytes in all need no slices.
     """
+    rows, seen = checkpointed_with(rows, n_bytes=byte_count(rows))
+    if fits_one_task(rows, seen["n_bytes"]):
+        return OrderedGroups(rows.selectExpr("*", "0 AS _slice"), keys, order, False)
     ranged = rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice")
-    sliced, seen = checkpointed_with(ranged, several="min(_slice) < max(_slice)")
-    return OrderedGroups(sliced, keys, order, bool(seen["several"]))
+    return OrderedGroups(checkpointed(ranged), keys, order, True)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
@@ -115,6 +119,7 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id")
     )
     sliced = checkpointed(ranged)
+    # One row per slice, so the running sum and the broadcast are tiny at any scale.
     offsets = grouped(sliced, ["_slice"], _size="count(1)", _first_id="min(_id)").selectExpr(
         "_slice", "sum(_size) OVER (ORDER BY _slice) - _size - _first_id AS _offset"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tabletrace.functions.arrays import first_match, flat_map, indexed, iterate, let, matches
 from tabletrace.operators.columns import evaluated_once
-from tabletrace.plans.distinct import distinct_plans, rows_per_run, runs_with_text
+from tabletrace.plans.distinct import distinct_plans, per_run, rows_per_run
 from tabletrace.plans.documents import LINEAGE_PARTS, parsed_plans, readable_plans
 from tabletrace.plans.structure import (
     ATTRIBUTE_INDEX,
@@ -107,7 +107,9 @@ def resolve_plans(runs: DataFrame, reject_path: str) -> DataFrame:
     """The resolver job: `column_lineage`, with unreadable documents stored at `reject_path`."""
     reject_path = required_path(reject_path, "reject path")
     plans = with_lineage(distinct_plans(runs))
-    plans = checkpointed(plans.select("plan_key", "output_source", "lineage"))
-    rejects = runs_with_text(runs, plans.where("output_source IS NULL"))
+    unreadable_text = "IF(output_source IS NULL, plan_json, NULL) AS plan_json"
+    resolved = per_run(runs, plans, "output_source", "lineage", unreadable_text)
+    resolved = checkpointed(resolved.select("plan_id", "output_source", "lineage", "plan_json"))
+    rejects = resolved.where("output_source IS NULL").select("plan_id", "plan_json")
     rejects.write.parquet(reject_path, mode="overwrite")
-    return rows_per_run(runs, plans, "lineage")
+    return resolved.selectExpr("plan_id", "inline(lineage)")

@@ -8,28 +8,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.operators.joins import join_side
+from tabletrace.operators.parallelism import spread
 
-# Blanks the id where it is the first member. Any other document is simply not shared.
-_WITHOUT_ID = r"""regexp_replace(plan_json, r'^(\{\s*"id"\s*:\s*")[\w-]*"', '$1"')"""
+# The id of a document that starts with it. Any other document is simply not shared.
+_LEADING_ID = r"""r'^(\{\s*"id"\s*:\s*)"([\w-]*)"'"""
+_WITHOUT_ID = f"""regexp_replace(plan_json, {_LEADING_ID}, '$1""')"""
+_WITH_OWN_ID = f"""regexp_replace(plan_json, {_LEADING_ID}, concat('$1"', document_id, '"'))"""
 
 
 def distinct_plans(runs: DataFrame) -> DataFrame:
-    """`(plan_key, plan_json)` for the distinct documents, spread evenly over the cluster."""
-    spark = runs.sparkSession
-    # A fixed count, because adaptive execution sizes partitions by bytes and not by work.
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    """`(plan_key, plan_json)` for the distinct documents, with their ids blanked."""
     documents = runs.selectExpr(f"{_WITHOUT_ID} AS plan_json").distinct()
-    keyed = documents.selectExpr(f"{_digest('plan_json')} AS plan_key", "plan_json")
-    return keyed.repartition(tasks, "plan_key")
+    return spread(documents.selectExpr(f"{_digest('plan_json')} AS plan_key", "*"), "plan_key")
 
 
 def per_run(runs: DataFrame, plans: DataFrame, *results: str) -> DataFrame:
-    """Each run whose plan is among `plans`, once and without its text, with SQL `results`."""
-    keyed = _with_key(runs).drop("plan_json").dropDuplicates(["plan_id"])
-    return keyed.join(plans.selectExpr("plan_key", *results), "plan_key")
+    """Each run whose plan is among `plans`, once, with the SQL `results` in place of its text.
+
+    If `plan_json` is one of the results, it gets the run's own id back.
+    """
+    keyed = runs.selectExpr(
+        "* EXCEPT (plan_json)",
+        f"{_digest(_WITHOUT_ID)} AS plan_key",
+        f"regexp_extract(plan_json, {_LEADING_ID}, 2) AS document_id",
+    )
+    rows = keyed.dropDuplicates(["plan_id"]).join(plans.selectExpr("plan_key", *results), "plan_key")
+    if "plan_json" in rows.columns:
+        rows = rows.selectExpr("* EXCEPT (plan_json)", f"{_WITH_OWN_ID} AS plan_json")
+    return rows.drop("document_id")
 
 
 def rows_per_run(runs: DataFrame, plans: DataFrame, structs: str) -> DataFrame:
@@ -37,15 +43,5 @@ def rows_per_run(runs: DataFrame, plans: DataFrame, structs: str) -> DataFrame:
     return per_run(runs, plans, f"{structs} AS entries").selectExpr("plan_id", "inline(entries)")
 
 
-def runs_with_text(runs: DataFrame, plans: DataFrame, *results: str) -> DataFrame:
-    """`(plan_id, *results, plan_json)` for the runs of a few `plans`, with their own text."""
-    chosen = _with_key(runs).join(join_side(plans.select("plan_key", *results)), "plan_key")
-    return chosen.select("plan_id", *results, "plan_json").dropDuplicates(["plan_id"])
-
-
-def _with_key(runs: DataFrame) -> DataFrame:
-    return runs.selectExpr("*", f"{_digest(_WITHOUT_ID)} AS plan_key")
-
-
 def _digest(text: str) -> str:
     return f"coalesce(unhex(sha2({text}, 256)), X'')"

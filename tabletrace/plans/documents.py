@@ -13,6 +13,7 @@ from tabletrace.functions.arrays import or_empty
 from tabletrace.functions.json_text import parse_object
 from tabletrace.functions.paths import dataset_of
 from tabletrace.operators.columns import evaluated_once
+from tabletrace.operators.parallelism import spread_if_small
 
 _IDS = "ARRAY<STRING>"
 _REF = "STRUCT<__attrId: STRING, __exprId: STRING>"
@@ -58,6 +59,16 @@ def readable_plans(rows: DataFrame, *parts: str) -> DataFrame:
     return parsed_plans(rows, *parts).where("output_source IS NOT NULL")
 
 
+def parsed_runs(runs: DataFrame, *parts: str) -> DataFrame:
+    """`parsed_plans` for every row of a table of runs, on all cores even if the table is small."""
+    return parsed_plans(spread_if_small(runs, "plan_id"), *parts)
+
+
+def readable_runs(runs: DataFrame, *parts: str) -> DataFrame:
+    """`parsed_runs` without the unreadable ones."""
+    return parsed_runs(runs, *parts).where("output_source IS NOT NULL")
+
+
 def output_source_of(text: str) -> str:
     """SQL for the path that a plan document writes; null if the plan is unreadable."""
     return f"{parse_object(text, _schema(()))}.operations.write.outputSource"

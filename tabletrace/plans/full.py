@@ -9,7 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import closure, flat_map, indexed, let, matches, or_empty
+from tabletrace.functions.arrays import (
+    closure,
+    distinct_structs,
+    flat_map,
+    indexed,
+    let,
+    matches,
+    or_empty,
+)
 from tabletrace.functions.paths import dataset_of
 from tabletrace.operators.columns import evaluated_once
 from tabletrace.plans.distinct import distinct_plans, rows_per_run
@@ -112,17 +120,17 @@ def upstream(nodes: str) -> str:
 
 
 def sources(nodes: str) -> str:
-    """SQL for the distinct `(source_column, source_dataset)` of those `nodes` that are scanned."""
+    """SQL for the `(source_column, source_dataset)` of those `nodes` that are scanned."""
     attr_ids = f"transform(filter({nodes}, node -> {is_attribute('node')}), node -> {id_of('node')})"
     return scanned_sources(flat_map(attr_ids, "attr_id", matches("scan_index", "attr_id")))
 
 
 def scanned_sources(scan_outputs: str) -> str:
-    """SQL for the distinct sources behind entries of `SCAN_INDEX`; a scan may have no path."""
+    """SQL for the sources behind entries of `SCAN_INDEX`; a scan may have no path."""
     paths = "scans[scanned.scan_no].inputSources"
     in_files = f"""transform(IF(size({paths}) > 0, {paths}, array(NULL)), path ->
         named_struct('source_column', {attribute("scanned.id")}.name, 'source_dataset', path))"""
-    return f"array_distinct({flat_map(scan_outputs, 'scanned', in_files)})"
+    return flat_map(scan_outputs, "scanned", in_files)
 
 
 def comparable(source_entries: str) -> str:
@@ -133,9 +141,10 @@ def comparable(source_entries: str) -> str:
     """
     known = f"""filter({source_entries}, source ->
         source.source_column IS NOT NULL AND source.source_dataset IS NOT NULL)"""
-    return f"""array_distinct(transform({known}, source -> named_struct(
+    column = f"""named_struct(
         'dataset', {dataset_of("source.source_dataset")},
-        'column_name', lower(source.source_column))))"""
+        'column_name', lower(source.source_column))"""
+    return distinct_structs(f"transform({known}, source -> {column})")
 
 
 _COLUMN_TRACE = upstream(f"array({attribute_node('id')})")
@@ -149,7 +158,7 @@ FULL_LINEAGE = flat_map(
     "written",
     "(id, pos)",
     f"""transform(
-        {let("found", sources(_COLUMN_TRACE), "IF(size(found) > 0, found, array(NULL))")},
+        {let("found", sources(_COLUMN_TRACE), "IF(size(found) > 0, array_distinct(found), array(NULL))")},
         source -> named_struct(
             'pos', pos,
             'source_column', source.source_column,
@@ -159,13 +168,13 @@ FULL_LINEAGE = flat_map(
 )
 
 # The distinct links of one plan between named columns, in the form that compares across plans.
-COLUMN_LINKS = f"""array_distinct(transform(
+COLUMN_LINKS = distinct_structs(f"""transform(
     filter({FULL_LINEAGE}, link -> link.source_column IS NOT NULL
         AND link.source_dataset IS NOT NULL AND link.target_column IS NOT NULL),
     link -> named_struct(
         'target_column', lower(link.target_column),
         'source_dataset', {dataset_of("link.source_dataset")},
-        'source_column', lower(link.source_column))))"""
+        'source_column', lower(link.source_column)))""")
 
 
 def column_lineage_full(runs: DataFrame) -> DataFrame:

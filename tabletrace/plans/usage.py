@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import closure, flat_map, let
+from tabletrace.functions.arrays import closure, distinct_structs, except_structs, flat_map, let
 from tabletrace.operators.columns import evaluated_once, grouped
 from tabletrace.plans.direct import with_lineage
 from tabletrace.plans.distinct import distinct_plans, per_run, rows_per_run
@@ -46,7 +46,8 @@ def condition_lineage(runs: DataFrame) -> DataFrame:
             'source_dataset', source.source_dataset))"""
         for purpose, nodes in _CONDITION_NODES.items()
     )
-    return rows_per_run(runs, traced_plans(distinct_plans(runs)), f"concat({', '.join(uses)})")
+    all_uses = distinct_structs(f"concat({', '.join(uses)})")
+    return rows_per_run(runs, traced_plans(distinct_plans(runs)), all_uses)
 
 
 def unused_source_columns(runs: DataFrame) -> DataFrame:
@@ -56,10 +57,9 @@ def unused_source_columns(runs: DataFrame) -> DataFrame:
     plans = evaluated_once(
         traced_plans(distinct_plans(runs)), used=comparable(sources(upstream(needed)))
     )
-    # The union lists the used columns first, so a position tells whether a column is used.
     columns = (
-        per_run(runs, plans, "size(used) AS n_used", f"array_union(used, {read}) AS columns")
-        .selectExpr("ts", "n_used", "posexplode(columns) AS (pos, source)")
+        per_run(runs, plans, "used", f"{except_structs(read, 'used')} AS unused")
+        .selectExpr("ts", "size(used) AS n_used", "posexplode(concat(used, unused)) AS (pos, source)")
         .selectExpr("source.*", "ts", "pos < n_used AS is_used")
     )
     usage = grouped(
@@ -82,13 +82,13 @@ def join_key_usage(runs: DataFrame) -> DataFrame:
     within_conditions = derivations_of(
         closure(_CONDITION_NODES["join"], arguments, "size(derivations)")
     )
-    equalities = (
-        f"filter({within_conditions}, call -> call.name = 'equalto' AND size(call.inputs) = 2)"
-    )
+    is_equality = "call.name = 'equalto' AND size(call.inputs) = 2"
+    plans = evaluated_once(plans, equalities=f"filter({within_conditions}, call -> {is_equality})")
     sides = f"transform(equality.inputs, side -> {comparable(sources(upstream('array(side)')))})"
     pair = "named_struct('a', least(one, other), 'b', greatest(one, other))"
     pairs = let("sides", sides, flat_map("sides[0]", "one", f"transform(sides[1], other -> {pair})"))
-    joins = per_run(runs, plans, f"array_distinct({flat_map(equalities, 'equality', pairs)}) AS pairs")
+    plans = evaluated_once(plans, compared=flat_map("equalities", "equality", pairs))
+    joins = per_run(runs, plans, f"{distinct_structs('compared')} AS pairs")
     uses = joins.selectExpr("app_name", "inline(pairs)").selectExpr(
         "a.dataset AS dataset_a",
         "a.column_name AS column_a",

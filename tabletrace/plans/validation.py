@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tabletrace.functions.arrays import flat_map, or_empty, reaches_loop
 from tabletrace.operators.columns import evaluated_once
-from tabletrace.plans.distinct import distinct_plans, runs_with_text
+from tabletrace.plans.distinct import distinct_plans, per_run
 from tabletrace.plans.documents import parsed_plans
 from tabletrace.plans.structure import OPERATION_LEVELS, STEP_INDEX, WRITTEN, child_ids
 from tabletrace.sources.filesystem import required_path
@@ -50,7 +50,8 @@ def defective_plans(runs: DataFrame) -> DataFrame:
         evaluated_once(plans, **STEP_INDEX),
         defects=f"IF(output_source IS NULL, array('unreadable'), array_compact(array({found})))",
     )
-    return runs_with_text(runs, checked.where("size(defects) > 0"), "defects")
+    defective = per_run(runs, checked.where("size(defects) > 0"), "defects", "plan_json")
+    return defective.select("plan_id", "defects", "plan_json")
 
 
 def validate_plans(runs: DataFrame, quarantine_path: str) -> DataFrame:

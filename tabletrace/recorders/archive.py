@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletrace.functions.arrays import let
 from tabletrace.functions.json_text import on_one_line
 from tabletrace.functions.paths import dataset_of
 from tabletrace.functions.times import day_text, epoch_micros, file_name_text, millisecond_text
@@ -35,6 +36,8 @@ _MEMBERS = {
     "dataset": ("dataset", "STRING"),
     "unreadableText": ("unreadable_text", "STRING"),
 }
+# The plan is the last member, so that the others can be read without parsing it.
+_PLAN_MEMBER = ',"lineage":'
 
 
 def stamped_runs(runs: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def archive_runs(runs: DataFrame, folder: str, key_folder: str | None = None) ->
     if table.exists():
         # Copies of a run share its time, so only the dates in this batch can hold one.
         dates = table.partitions_of(stamped_runs(runs))
-        new = new.join(_parsed(table.read(dates), "planId"), "plan_id", "left_anti")
+        new = new.join(_parsed(table.read(dates)), "plan_id", "left_anti")
     new = evaluated_once(
         with_archive_key(new, key_folder or folder), output_source=output_source_of("plan_json")
     )
@@ -79,7 +82,8 @@ def archive_runs(runs: DataFrame, folder: str, key_folder: str | None = None) ->
     )
     members = ", ".join(f"'{member}', {column}" for member, (column, _) in _MEMBERS.items())
     plan = f"IF(output_source IS NULL, 'null', {on_one_line('plan_json')})"
-    record = f"""concat('{{"lineage":', {plan}, ',', substring(to_json(named_struct({members})), 2))"""
+    stamps = let("json", f"to_json(named_struct({members}))", "left(json, length(json) - 1)")
+    record = f"concat({stamps}, '{_PLAN_MEMBER}', {plan}, '}}')"
     table.append(new.selectExpr(f"{record} AS value", "run_date"))
 
 
@@ -87,12 +91,7 @@ def read_archive(
     spark: SparkSession, folder: str, run_dates: Collection[str] | None = None
 ) -> DataFrame:
     """The archived runs with their stamps and `plan_json`; only the given dates' files are read."""
-    schema = ", ".join(f"{member} {sql_type}" for member, (_, sql_type) in _MEMBERS.items())
-    records = PartitionedTable(
-        spark, folder, f"{schema}, lineage STRING, run_date STRING", "run_date", "json"
-    )
-    columns = (f"{name} AS {column}" for name, (column, _) in _MEMBERS.items() if name != "runDate")
-    return records.read(run_dates).selectExpr(*columns, "run_date", "lineage AS plan_json")
+    return _parsed(_table(spark, folder).read(run_dates)).drop("value")
 
 
 def prune_archive(spark: SparkSession, folder: str, retention: timedelta) -> DataFrame:
@@ -104,7 +103,7 @@ def prune_archive(spark: SparkSession, folder: str, retention: timedelta) -> Dat
     """
     table = _table(spark, folder)
     table.recover()
-    runs = _parsed(table.read(), "planId", "dataset", "epochMicros").drop("value")
+    runs = _parsed(table.read()).select("plan_id", "dataset", "epoch_micros", "run_date")
     runs, seen = checkpointed_with(runs, newest="coalesce(max(epoch_micros), 0)")
     cutoff = seen["newest"] - retention // timedelta(microseconds=1)
     last_writes = grouped(
@@ -119,7 +118,7 @@ def prune_archive(spark: SparkSession, folder: str, retention: timedelta) -> Dat
     expired = join_side(verdicts.where("verdict = 'expired'").select("plan_id", "run_date"))
     dates = table.partitions_of(expired)
     if dates:
-        kept = _parsed(table.read(dates), "planId").join(expired, "plan_id", "left_anti")
+        kept = _parsed(table.read(dates)).join(expired.select("plan_id"), "plan_id", "left_anti")
         # A blank line, which JSON readers skip, makes Spark replace a date that keeps no run.
         blanks = expired.selectExpr("'' AS value", "run_date").distinct()
         table.replace_partitions(kept.select("value", "run_date").union(blanks))
@@ -131,8 +130,13 @@ def _table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, folder, "value STRING, run_date STRING", "run_date", "text")
 
 
-def _parsed(lines: DataFrame, *members: str) -> DataFrame:
-    schema = ", ".join(f"{member} {_MEMBERS[member][1]}" for member in members)
-    records = evaluated_once(lines.where("value != ''"), record=f"from_json(value, '{schema}')")
-    columns = (f"record.{member} AS {_MEMBERS[member][0]}" for member in members)
-    return records.selectExpr("value", "run_date", *columns)
+def _parsed(lines: DataFrame) -> DataFrame:
+    """The archive's lines as `value`, with a column for each member."""
+    schema = ", ".join(f"{member} {sql_type}" for member, (_, sql_type) in _MEMBERS.items())
+    head = f"substring_index(value, '{_PLAN_MEMBER}', 1)"
+    records = evaluated_once(
+        lines.where("value != ''"), stamps=f"from_json(concat({head}, '}}'), '{schema}')"
+    )
+    columns = (f"stamps.{member} AS {column}" for member, (column, _) in _MEMBERS.items())
+    plan = "from_json(value, 'lineage STRING').lineage AS plan_json"
+    return records.selectExpr("value", *columns, plan)

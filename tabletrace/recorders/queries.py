@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletrace.plans.direct import column_lineage
 from tabletrace.recorders import archive, pairing, report, run_log, sidecars, snapshot, stored
 from tabletrace.scratch import checkpointed, scratch_folder
-from tabletrace.sources.tables import load_runs, load_table, spread_if_small
+from tabletrace.sources.tables import load_runs, load_table
 
 
 def plan_log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +105,4 @@ def sidecar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_small(load_table(spark, data_dir, "lineage_files"), "file_path")
+    return load_table(spark, data_dir, "lineage_files")

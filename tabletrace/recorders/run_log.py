@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletrace.functions.times import day_text
 from tabletrace.operators.columns import grouped
 from tabletrace.operators.ordered import numbered
-from tabletrace.plans.documents import readable_plans
+from tabletrace.operators.parallelism import by_partition
+from tabletrace.plans.documents import readable_runs
 from tabletrace.recorders.stored import archive_entries
+from tabletrace.scratch import cached
 from tabletrace.sources.filesystem import exists, required_path
 
 _LOG_SCHEMA = (
@@ -31,7 +33,7 @@ def append_stored_files(files: DataFrame, log_path: str) -> None:
 
 def append_runs(runs: DataFrame, log_path: str) -> None:
     """Append the readable runs to the log in order of arrival. Repeated rows each get a place."""
-    entries = readable_plans(runs).selectExpr("*", "'appended' AS origin", "ts AS run_ts")
+    entries = readable_runs(runs).selectExpr("*", "'appended' AS origin", "ts AS run_ts")
     _append(entries, ["arrived_at", "plan_id"], log_path)
 
 
@@ -54,7 +56,7 @@ def compact_archive(files: DataFrame, table_path: str) -> DataFrame:
         kept=f"min_by({kept}, struct(file_path, entry_no))",
         n_copies="count(1)",
     ).selectExpr("* EXCEPT (kept)", "kept.*", f"{day_text('run_ts')} AS run_date")
-    runs.hint("rebalance", "run_date").write.parquet(
+    by_partition(runs, "run_date").write.parquet(
         table_path, mode="overwrite", partitionBy="run_date"
     )
     return files.sparkSession.read.schema(_COMPACT_SCHEMA).parquet(table_path)
@@ -65,5 +67,7 @@ def _append(entries: DataFrame, order: Sequence[str], log_path: str) -> None:
     length = read_log(spark, log_path).count() if exists(spark, log_path) else 0
     columns = ["origin", "plan_id", "application_id", "run_ts", "application", "plan_json"]
     needed = entries.select(*dict.fromkeys([*columns, *order]))
-    placed = numbered(needed, order, "log_pos", first=length + 1)
+    # Numbering samples its input before it sorts it, which would parse every plan twice.
+    with cached(needed):
+        placed = numbered(needed, order, "log_pos", first=length + 1)
     placed.select("log_pos", *columns).write.parquet(log_path, mode="append")

@@ -10,6 +10,7 @@ from tabletrace.functions.paths import dataset_of, has_parent_segment
 from tabletrace.functions.times import epoch_millis
 from tabletrace.operators.columns import evaluated_once, grouped, last_per_key
 from tabletrace.operators.joins import join_side
+from tabletrace.operators.parallelism import spread_if_small
 from tabletrace.plans.documents import output_source_of
 from tabletrace.recorders.pairing import judged_messages
 from tabletrace.recorders.stored import SIDECAR_NAME, archive_entries
@@ -38,7 +39,8 @@ def write_sidecars(
     if not name.startswith(("_", ".")) or {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"A sidecar name is a relative path that starts with '_' or '.': {name!r}")
     targeted = evaluated_once(
-        messages, output_source=f"IF(kind = 'plan', {output_source_of('payload_json')}, NULL)"
+        spread_if_small(messages, "plan_id"),
+        output_source=f"IF(kind = 'plan', {output_source_of('payload_json')}, NULL)",
     )
     reason = f"""CASE
         WHEN verdict != 'paired' THEN verdict

@@ -10,10 +10,10 @@ from tabletrace.sources.filesystem import required_path
 SNAPSHOT_SCHEMA = "application_id STRING, seq BIGINT, plan_id STRING, plan_json STRING"
 
 
-def latest_plans(messages: DataFrame) -> DataFrame:
+def latest_plans(messages: DataFrame, *more_columns: str) -> DataFrame:
     """Each application's plan message with the greatest `seq`, whatever its payload holds."""
     plans = messages.where("kind = 'plan'").selectExpr(
-        "application_id", "seq", "plan_id", "payload_json AS plan_json"
+        "application_id", "seq", "plan_id", "payload_json AS plan_json", *more_columns
     )
     return last_per_key(plans, ["application_id"], ["seq"])
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletrace.functions.json_text import parse_entries
 from tabletrace.functions.times import parse_recorded_time
 from tabletrace.operators.columns import evaluated_once
+from tabletrace.operators.parallelism import spread_if_small
 from tabletrace.sources.whole_files import read_whole_files, watch_whole_files
 
 # Spark's readers skip a folder whose name starts with `_`, so a sidecar is never read as data.
@@ -48,7 +49,7 @@ def stored_entries(files: DataFrame) -> DataFrame:
     An entry with a readable plan has that whole plan in `plan_json`. Any other has the shape
     `rejected`, and nothing but `rejected_text`.
     """
-    entries = files.selectExpr(
+    entries = spread_if_small(files, "file_path").selectExpr(
         "file_path",
         "modified_at",
         f"""inline(transform({parse_entries("file_text")}, (entry, entry_no) -> named_struct(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
@@ -9,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -39,9 +40,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def checkpointed_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and evaluate SQL aggregates over them in the same pass."""
-    observation = Observation()
-    metrics = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
-    return checkpointed(rows.observe(observation, *metrics)), observation.get
+    metrics = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
+    observed = rows.observe("checkpoint", *metrics)
+    stored = checkpointed(observed)
+    # An `Observation` would wait for a listener event, and a busy cluster may drop those.
+    values = observed._jdf.queryExecution().observedMetrics().apply("checkpoint")
+    return stored, json.loads(values.json())
 
 
 @contextmanager

@@ -7,18 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tabletrace.operators.parallelism import by_partition
 from tabletrace.scratch import checkpointed_with
 from tabletrace.sources.filesystem import exists, matches_any, required_path, touch
 
-# Partitions of a table that is divided by `bucket_of`. Large tables want about one per gigabyte.
-DEFAULT_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """An ordinary partitioned folder, with one writer at a time.
+    """An ordinary partitioned folder, with one writer at a time and plain words as partition values.
 
     Spark swaps partitions one by one, so a job that dies while it commits can lose some. New
     contents are therefore first written to a hidden staging folder, and a swap that did not finish
@@ -27,7 +24,7 @@ class PartitionedTable:
 
     spark: SparkSession
     path: str
-    schema: str | StructType
+    schema: str
     partition_column: str
     file_format: str = "parquet"
 
@@ -40,13 +37,12 @@ class PartitionedTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table never written has no rows."""
+        chosen = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
+        folders = f"{self.path}/{self.partition_column}={chosen}"
         reader = self.spark.read.schema(self.schema)
-        if not self.exists():
+        if not matches_any(self.spark, folders):
             return reader.parquet().limit(0)
-        rows = reader.load(self.path, self.file_format)
-        if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_column).isin(list(partitions)))
+        return reader.load(folders, self.file_format, basePath=self.path)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that `rows` belong to."""
@@ -67,6 +63,20 @@ class PartitionedTable:
         if touched:
             self.replace_partitions(combine(self.read(touched).unionByName(batch)))
 
+    def merge_by_key(
+        self, batch: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """`merge` into a table with one row per key, in which a key keeps its first partition.
+
+        If partitions are days, a batch of mostly new keys thus rewrites only the last few. Of the
+        other days, only the key column is read.
+        """
+        self.recover()
+        column = self.partition_column
+        homes = self.read().selectExpr(key, f"{column} AS _home")
+        placed = batch.join(homes, key, "left").withColumn(column, F.coalesce("_home", column))
+        self.merge(placed.drop("_home"), combine)
+
     def append(self, rows: DataFrame) -> None:
         """Add files to the partitions of `rows`."""
         self._write(rows, "append")
@@ -98,16 +108,10 @@ class PartitionedTable:
         touch(self.spark, f"{self._staging}/_PUBLISHED")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gathers a small partition into one file and splits a large one between tasks.
-        rows.hint("rebalance", self.partition_column).write.save(
+        by_partition(rows, self.partition_column).write.save(
             self.path,
             format=self.file_format,
             mode=mode,
             partitionBy=self.partition_column,
             partitionOverwriteMode="dynamic",
         )
-
-
-def bucket_of(key: str, buckets: int) -> str:
-    """SQL for the partition of a table that has no natural one. The count must never change."""
-    return f"CAST(pmod(xxhash64({key}), {buckets:d}) AS INT)"

@@ -36,9 +36,6 @@ SCHEMAS = {
 # Where the incremental queries divide a table into its first load and the next.
 BATCH_CUT = date(2025, 3, 1)
 
-# Below this many stored bytes per core, Spark's file splits leave most of the cores idle.
-_SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
-
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with its declared schema."""
@@ -62,13 +59,3 @@ def arrival_batches(table: DataFrame, cut: date = BATCH_CUT) -> tuple[DataFrame,
     """The rows that arrived before the day `cut`, and the rest."""
     midnight = f"TIMESTAMP_NTZ '{cut.isoformat()}'"
     return table.where(f"arrived_at < {midnight}"), table.where(f"arrived_at >= {midnight}")
-
-
-def spread_if_small(table: DataFrame, key: str) -> DataFrame:
-    """Deal a small table out over all cores; a large one is left in its file splits.
-
-    JSON text compresses so well that a single split can hold seconds of parsing.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return table.repartition(cores, key) if stored_bytes < cores * _SMALL_BYTES_PER_CORE else table

@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tabletrace.history.current import CurrentLineage
+from tabletrace.functions.times import day_text
+from tabletrace.history.current import DEFAULT_BUCKETS, CurrentLineage
 from tabletrace.history.runs import RUN_ORDER
 from tabletrace.operators.columns import grouped, last_per_key
 from tabletrace.plans.direct import with_lineage
-from tabletrace.plans.documents import output_source_of, parsed_plans
+from tabletrace.plans.documents import output_source_of, parsed_runs
 from tabletrace.recorders.archive import archive_runs
 from tabletrace.recorders.snapshot import SNAPSHOT_SCHEMA, latest_plans
 from tabletrace.recorders.stored import stored_entries
 from tabletrace.scratch import cached
-from tabletrace.sources.partitioned import DEFAULT_BUCKETS, PartitionedTable, bucket_of
+from tabletrace.sources.partitioned import PartitionedTable
 from tabletrace.streaming.runner import start, write_batch
 
 _INDEX_SCHEMA = """
     plan_id STRING,
     first_entry STRUCT<modified_at: TIMESTAMP_NTZ, file_path: STRING, entry_no: INT,
                        target_dataset: STRING>,
-    n_entries BIGINT, n_files BIGINT, has_event BOOLEAN, batch_id BIGINT, bucket INT"""
+    n_entries BIGINT, n_files BIGINT, has_event BOOLEAN, batch_id BIGINT, day STRING"""
 
 
 def start_archive(
@@ -45,7 +46,7 @@ def start_resolver(
     table = CurrentLineage(runs.sparkSession, f"{folder}/lineage", buckets)
 
     def resolve(batch: DataFrame, batch_id: int) -> None:
-        targeted = parsed_plans(batch).selectExpr(
+        targeted = parsed_runs(batch).selectExpr(
             "plan_id", "ts", "plan_json", "dataset", "IF(dataset IS NULL, plan_id, NULL) AS reject_id"
         )
         with cached(last_per_key(targeted, ["dataset", "reject_id"], RUN_ORDER)) as latest:
@@ -61,31 +62,27 @@ def read_resolved(spark: SparkSession, folder: str) -> DataFrame:
     return CurrentLineage(spark, f"{folder}/lineage").read().drop("ts")
 
 
-def start_snapshot(
-    messages: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS, interval: str | None = None
-) -> StreamingQuery:
+def start_snapshot(messages: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep each application's latest plan, whole, in `<folder>/snapshot`."""
     table = _snapshot_table(messages.sparkSession, folder)
 
     def upsert(batch: DataFrame, _: int) -> None:
-        plans = latest_plans(batch).selectExpr(
-            "*",
-            f"{output_source_of('plan_json')} AS target_dataset",
-            f"{bucket_of('application_id', buckets)} AS bucket",
+        plans = latest_plans(batch, f"{day_text('sent_at')} AS day").selectExpr(
+            "*", f"{output_source_of('plan_json')} AS target_dataset"
+        )
+        table.merge_by_key(
+            plans, "application_id", lambda rows: last_per_key(rows, ["application_id"], ["seq"])
         )
-        table.merge(plans, lambda rows: last_per_key(rows, ["application_id"], ["seq"]))
 
     return start(messages.where("kind = 'plan'"), upsert, folder, interval)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """`(application_id, seq, plan_id, plan_json, target_dataset)`."""
-    return _snapshot_table(spark, folder).read().drop("bucket")
+    return _snapshot_table(spark, folder).read().drop("day")
 
 
-def start_file_index(
-    files: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS, interval: str | None = None
-) -> StreamingQuery:
+def start_file_index(files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep, in `<folder>/index`, where and how often each plan is stored in a stream of files.
 
     Entries that are unreadable or have no plan id go to `<folder>/set_aside`.
@@ -106,8 +103,11 @@ def start_file_index(
                 n_entries="count(1)",
                 n_files="count(DISTINCT file_path)",
                 has_event="bool_or(shape = 'sidecar')",
-            ).selectExpr("*", f"{batch_id}L AS batch_id", f"{bucket_of('plan_id', buckets)} AS bucket")
-            table.merge(found, _add_to_index)
+            )
+            found = found.selectExpr(
+                "*", f"{batch_id}L AS batch_id", f"{day_text('first_entry.modified_at')} AS day"
+            )
+            table.merge_by_key(found, "plan_id", _add_to_index)
 
     return start(files, index, folder, interval)
 
@@ -132,7 +132,7 @@ def _add_to_index(rows: DataFrame) -> DataFrame:
 
     return grouped(
         rows,
-        ["plan_id", "bucket"],
+        ["plan_id", "day"],
         first_entry="min(first_entry)",
         n_entries=count("n_entries"),
         n_files=count("n_files"),
@@ -142,9 +142,9 @@ def _add_to_index(rows: DataFrame) -> DataFrame:
 
 
 def _snapshot_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    schema = f"{SNAPSHOT_SCHEMA}, target_dataset STRING, bucket INT"
-    return PartitionedTable(spark, f"{folder}/snapshot", schema, "bucket")
+    schema = f"{SNAPSHOT_SCHEMA}, target_dataset STRING, day STRING"
+    return PartitionedTable(spark, f"{folder}/snapshot", schema, "day")
 
 
 def _index_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{folder}/index", _INDEX_SCHEMA, "bucket")
+    return PartitionedTable(spark, f"{folder}/index", _INDEX_SCHEMA, "day")

@@ -12,6 +12,8 @@ The settings are ordinary Spark properties, so they can come from `spark-default
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletrace.plans.direct import column_lineage
@@ -70,11 +72,11 @@ _STORING_RECORDERS = {
 }
 
 
-def configured_tracker(spark: SparkSession) -> Tracker:
-    """The tracker that the session's settings describe."""
+def configured_tracker(spark: SparkSession, overrides: Mapping[str, str] | None = None) -> Tracker:
+    """The tracker that the session's settings describe. `overrides` has keys without the prefix."""
 
     def setting(name: str) -> str:
-        return spark.conf.get(f"{SETTING_PREFIX}.{name}", "").strip()
+        return (overrides or {}).get(name, spark.conf.get(f"{SETTING_PREFIX}.{name}", "")).strip()
 
     recorders = []
     for name in setting("recorders").replace(",", " ").split():
