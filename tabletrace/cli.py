@@ -74,7 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("sidecars", _sidecars, "data_dir", "root").add_argument("--name", default=SIDECAR_NAME)
 
     stream = command("stream", _stream)
-    stream.add_argument("job", choices=[*_TABLE_STREAMS, "page-views", "hourly-views", "file-index"])
+    stream.add_argument(
+        "job", choices=[*_TABLE_STREAMS, "page-views", "hourly-views", "file-index"]
+    )
     stream.add_argument("input", help="the folder of tables; for file-index, that of stored files")
     stream.add_argument("output")
     stream.add_argument("--interval", help="such as '1 minute'; by default, stop when caught up")

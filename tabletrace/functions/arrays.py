@@ -92,5 +92,7 @@ def closure(start: str, successors: Callable[[str], str], n_inner: str) -> str:
 
 def reaches_loop(start: str, successors: Callable[[str], str], n_inner: str) -> str:
     """Whether a walk from `start` can go on for more steps than there are nodes. See `levels`."""
-    ends = iterate("ends", start, "size(ends) = 0", f"array_distinct({successors('ends')})", n_inner)
+    ends = iterate(
+        "ends", start, "size(ends) = 0", f"array_distinct({successors('ends')})", n_inner
+    )
     return f"size({ends}) > 0"

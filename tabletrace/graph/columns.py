@@ -52,8 +52,7 @@ def redundant_datasets(runs: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
     """`(dataset, similar_dataset, similarity)` for datasets built from nearly the same columns."""
     sources = evaluated_once(traced_plans(current_runs(runs)), sources=WRITTEN_SOURCES)
     sets = sources.where("size(sources) > 0").selectExpr(
-        "dataset AS id",
-        "transform(sources, source -> to_json(array(source.dataset, source.column_name))) AS tokens",
+        "dataset AS id", "transform(sources, source -> to_json(source)) AS tokens"
     )
     return similar_sets(sets, threshold).toDF("dataset", "similar_dataset", "similarity")
 

@@ -23,7 +23,7 @@ def downstream_impact(runs: DataFrame) -> DataFrame:
 
 
 def dependency_cycles(runs: DataFrame) -> DataFrame:
-    """`(dataset, cycle_id, cycle_size)` for datasets that ever fed themselves, however indirectly."""
+    """`(dataset, cycle_id, cycle_size)` for datasets that ever fed themselves by any chain."""
     edges = _edges(_all_inputs(runs))
     self_fed = edges.where("source = target").selectExpr("target", "target", "1L")
     groups = strong_components(edges).union(self_fed).withColumnRenamed("node", "dataset")
@@ -64,7 +64,9 @@ def lineage_components(runs: DataFrame) -> DataFrame:
     return connected_components(edges).toDF("dataset", "component_id", "component_size")
 
 
-def dataset_importance(runs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def dataset_importance(
+    runs: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+) -> DataFrame:
     """`(dataset, n_dependents, score)`: PageRank against the flow of data, not normalised.
 
     Every dataset starts with `1 - damping` and shares `damping` times its score equally among its

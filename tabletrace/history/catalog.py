@@ -26,7 +26,10 @@ def dataset_catalog(runs: DataFrame) -> DataFrame:
         last_read=f"max(ts) {reads}",
         current_plan_id=f"(max(struct(ts, plan_id)) {writes}).plan_id",
     )
-    role = "CASE WHEN n_writes = 0 THEN 'source' WHEN n_reads = 0 THEN 'terminal' ELSE 'intermediate' END"
+    role = """CASE
+        WHEN n_writes = 0 THEN 'source'
+        WHEN n_reads = 0 THEN 'terminal'
+        ELSE 'intermediate' END"""
     return catalog.selectExpr("dataset", f"{role} AS dataset_role", "* EXCEPT (dataset)")
 
 
@@ -55,7 +58,10 @@ def dataset_dependencies(runs: DataFrame) -> DataFrame:
         links.where("source_dataset IS NOT NULL")
         .join(current, "target_dataset")
         .selectExpr(
-            *("source_dataset", "target_dataset", "n_runs", "first_ts"),
+            "source_dataset",
+            "target_dataset",
+            "n_runs",
+            "first_ts",
             "last_run.ts AS last_ts",
             "last_run = current_run AS is_current",
         )

@@ -20,7 +20,9 @@ def schema_drift(runs: DataFrame) -> DataFrame:
     plans = evaluated_once(plans, **ATTRIBUTE_INDEX)
     schemas = per_run(runs, plans, "dataset", f"{typed_columns(WRITTEN)} AS columns")
     schemas = schemas.select("dataset", *RUN_ORDER, "columns")
-    compared = ordered_groups(schemas, ["dataset"], RUN_ORDER).with_earlier(before=latest("columns"))
+    compared = ordered_groups(schemas, ["dataset"], RUN_ORDER).with_earlier(
+        before=latest("columns")
+    )
     differing = evaluated_once(
         compared.rows.where("before != columns"),
         old_index=indexed("before", "name"),
@@ -52,7 +54,10 @@ def lineage_history(runs: DataFrame) -> DataFrame:
         writes.with_earlier(before=latest("links"), run_no=total("1"))
         .rows.where("NOT before <=> links")
         .selectExpr(
-            *("dataset", "run_no", "plan_id", "ts"),
+            "dataset",
+            "run_no",
+            "plan_id",
+            "ts",
             f"""inline(concat(
                 transform({opened}, link -> struct(link AS link, true AS opens)),
                 transform({closed}, link -> struct(link AS link, false AS opens))))""",

@@ -53,7 +53,9 @@ def overwrite_conflicts(runs: DataFrame) -> DataFrame:
         last_read=latest("IF(is_write, NULL, ts)"),
     )
     return history.rows.where("is_write AND app_name != lost.app_name").selectExpr(
-        *("dataset", "plan_id", "app_name"),
+        "dataset",
+        "plan_id",
+        "app_name",
         "lost.plan_id AS lost_plan_id",
         "lost.app_name AS lost_app_name",
         f"{millis_between('lost.ts', 'ts')} AS survived_ms",
@@ -97,7 +99,12 @@ def broken_column_reads(runs: DataFrame) -> DataFrame:
             f"inline({problems})",
         )
         .select(
-            *("plan_id", "input_dataset", "column_name", "writer_plan_id"),
-            *("problem", "read_type", "written_type"),
+            "plan_id",
+            "input_dataset",
+            "column_name",
+            "writer_plan_id",
+            "problem",
+            "read_type",
+            "written_type",
         )
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabletrace.history import catalog, current, drift, provenance, versions
+from tabletrace.history import catalog, changes, current, drift, provenance, versions
 from tabletrace.scratch import scratch_folder
 from tabletrace.sources.tables import arrival_batches, load_runs
 
@@ -56,7 +56,7 @@ def plan_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_change_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations and columns that differ between successive versions."""
-    return versions.plan_changes(load_runs(spark, data_dir))
+    return changes.plan_changes(load_runs(spark, data_dir))
 
 
 def column_formulas(spark: SparkSession, data_dir: str) -> DataFrame:

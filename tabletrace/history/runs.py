@@ -28,7 +28,9 @@ def typed_columns(attr_ids: str) -> str:
 
     The first occurrence of a name gives its type. Needs `ATTRIBUTE_INDEX`.
     """
-    column = let("entry", attribute("id"), "struct(lower(entry.name) AS name, entry.dataType AS type)")
+    column = let(
+        "entry", attribute("id"), "struct(lower(entry.name) AS name, entry.dataType AS type)"
+    )
     firsts = f"""transform(array_compact(array_distinct(columns.name)), name ->
         {first_match("by_name", "name", "name")})"""
     firsts = let("by_name", indexed("columns", "name"), firsts)
@@ -39,14 +41,19 @@ def dataset_runs(runs: DataFrame) -> DataFrame:
     """`(plan_id, app_name, application_id, ts, dataset, inputs)`, once per readable run."""
     return one_per_run(
         readable_runs(runs, "scans"),
-        *("app_name", "application_id", "ts", "dataset"),
+        "app_name",
+        "application_id",
+        "ts",
+        "dataset",
         f"{INPUTS} AS inputs",
     )
 
 
 def current_inputs(runs: DataFrame) -> DataFrame:
     """`(dataset, plan_id, ts, inputs)` of each dataset's current run."""
-    reads = readable_runs(runs, "scans").selectExpr("dataset", "plan_id", "ts", f"{INPUTS} AS inputs")
+    reads = readable_runs(runs, "scans").selectExpr(
+        "dataset", "plan_id", "ts", f"{INPUTS} AS inputs"
+    )
     return last_per_key(reads, ["dataset"], RUN_ORDER)
 
 

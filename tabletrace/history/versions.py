@@ -1,147 +1,52 @@
-"""The distinct versions of the logic that writes a dataset, and how they differ."""
+"""The distinct versions of the logic that writes a dataset."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import except_structs, first_match, indexed, let, matches, or_empty
+from tabletrace.functions.arrays import let
 from tabletrace.functions.json_text import fingerprint
-from tabletrace.operators.columns import evaluated_once, grouped
-from tabletrace.operators.ordered import latest, ordered_groups, total
-from tabletrace.operators.parallelism import spread
+from tabletrace.operators.columns import grouped
+from tabletrace.operators.ordered import ordered_groups, total
 from tabletrace.plans.distinct import distinct_plans, per_run
 from tabletrace.plans.documents import readable_plans
-from tabletrace.plans.formulas import formula, with_spellings
-from tabletrace.plans.full import attribute_node, nodes_of, traced_plans
-from tabletrace.plans.structure import attribute
-from tabletrace.scratch import checkpointed
 
 # The members of a plan that make up its logic. Its id and its input paths are not among them.
-_LOGIC_MEMBERS = ("operations.other", "attributes", "expressions")
-
-_VERSION_ORDER = ("first_ts", "first_plan_id")
-
-_STEP_PARAMS_SCHEMA = "operations STRUCT<other: ARRAY<STRUCT<id: STRING, params: MAP<STRING, STRING>>>>"
+LOGIC_MEMBERS = ("operations.other", "attributes", "expressions")
 
 
 def plan_versions(runs: DataFrame) -> DataFrame:
-    """One row per dataset and version, numbered by first appearance, with the runs it covers."""
-    versions = ordered_groups(_versions(runs, distinct_plans(runs)), ["dataset"], _VERSION_ORDER)
-    return versions.with_earlier(n_older=total("1")).rows.selectExpr(
-        "dataset", "int(n_older + 1) AS version_no", "first_plan_id", "n_runs", "first_ts", "last_ts"
-    )
+    """`(dataset, version_no, first_plan_id, n_runs, first_ts, last_ts)`.
 
-
-def plan_changes(runs: DataFrame) -> DataFrame:
-    """What each version `added`, `removed` or `altered` compared with the version before it.
-
-    Ids mean nothing across plans, so both versions are first described by content: each operation
-    by its conditions and settings, and each written column by its formula and type. Descriptions
-    found in both cancel out, and the rest are paired by name. A version that differs only in ids,
-    order or unused parts gives one row that says `restated`.
+    Runs share a version if their `LOGIC_MEMBERS` are equal as JSON values, even when another
+    version came in between. Versions are numbered by their first run.
     """
-    plans = checkpointed(distinct_plans(runs))
-    firsts = checkpointed(_versions(runs, plans))
-    described = _with_elements(spread(plans.join(firsts, "plan_key", "left_semi"), "plan_key"))
-    versions = ordered_groups(
-        firsts.join(described.select("plan_key", "elements"), "plan_key"), ["dataset"], _VERSION_ORDER
-    ).with_earlier(previous=latest("struct(first_plan_id, elements)"), n_older=total("1"))
+    return numbered_versions(runs, distinct_plans(runs)).drop("plan_key")
 
-    compared = evaluated_once(
-        versions.rows.where("previous IS NOT NULL"),
-        before=_with_slots("previous.elements", "to_json(element)"),
-        after=_with_slots("elements", "to_json(element)"),
-    )
-    name = "concat(element.kind, ' ', element.name)"
-    differences = evaluated_once(
-        compared,
-        old_index=indexed(_with_slots(f"{except_structs('before', 'after')}.element", name)),
-        new_index=indexed(_with_slots(f"{except_structs('after', 'before')}.element", name)),
-    )
-    change = """struct(
-        coalesce(new, old).kind AS element_kind,
-        coalesce(new, old).name AS element,
-        CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'altered' END
-            AS change_kind,
-        old.definition AS old_definition,
-        new.definition AS new_definition)"""
-    for side in ("old", "new"):
-        change = let(side, f"{first_match(f'{side}_index', 'slot')}.element", change)
-    changes = f"transform(array_union(flatten(old_index).id, flatten(new_index).id), slot -> {change})"
-    return differences.selectExpr(
-        "dataset",
-        "int(n_older + 1) AS version_no",
-        "first_plan_id AS plan_id",
-        "previous.first_plan_id AS previous_plan_id",
-        "first_ts AS ts",
-        f"inline_outer({changes})",
-    ).fillna({"element_kind": "plan", "change_kind": "restated"})
 
-
-def _versions(runs: DataFrame, plans: DataFrame) -> DataFrame:
-    logic = ", ".join(
-        f"'{member}', try_variant_get(document, '$.{member}')" for member in _LOGIC_MEMBERS
-    )
+def numbered_versions(runs: DataFrame, plans: DataFrame) -> DataFrame:
+    """`plan_versions`, with the `plan_key` of each first run among the distinct `plans`."""
+    logic = ", ".join(f"'{path}', try_variant_get(document, '$.{path}')" for path in LOGIC_MEMBERS)
     # The variant parser refuses a document that repeats a member; that is a version of its own.
     version = let(
         "document",
         "try_parse_json(plan_json)",
         f"IF(document IS NULL, plan_key, {fingerprint(f'named_struct({logic})')})",
     )
-    return grouped(
+    versions = grouped(
         per_run(runs, readable_plans(plans), "dataset", f"{version} AS version"),
         ["dataset", "version"],
-        first_plan_id="min(struct(ts, plan_id)).plan_id",
-        plan_key="min_by(plan_key, struct(ts, plan_id))",
+        first_run="min(struct(ts, plan_id, plan_key))",
         n_runs="count(1)",
-        first_ts="min(ts)",
         last_ts="max(ts)",
-    ).drop("version")
-
-
-def _with_elements(plans: DataFrame) -> DataFrame:
-    """Add `elements`: `(kind, name, definition)` for scans, reachable steps and written columns."""
-    refs = f"concat(array(step.params.condition), {or_empty('step.params.groupingExpressions')})"
-    conditions = f"array_compact({nodes_of(refs)})"
-    plans = evaluated_once(
-        with_spellings(traced_plans(plans, "constants")),
-        raw_steps=indexed(or_empty(f"from_json(plan_json, '{_STEP_PARAMS_SCHEMA}').operations.other")),
     )
-
-    def element(kind: str, name: str, definition: str) -> str:
-        return f"struct('{kind}' AS kind, coalesce({name}, '?') AS name, {definition} AS definition)"
-
-    def spelled(node: str) -> str:
-        return f"coalesce({formula(node)}, '<loop>')"
-
-    def names(attr_ids: str) -> str:
-        return f"sort_array(transform({or_empty(attr_ids)}, id -> {attribute('id')}.name))"
-
-    params = f"map_entries({first_match('raw_steps', 'step.id')}.params)"
-    settings = f"""sort_array(transform(
-        filter({params}, param -> NOT param.value RLIKE '"__(attr|expr)Id"'),
-        param -> concat(param.key, '=', param.value)))"""
-    step_definition = f"""concat_ws(', ',
-        {settings},
-        transform({conditions}, node -> {spelled("node")}),
-        IF(step.name = 'Project', {names("step.output")}, NULL))"""
-    scan_definition = f"concat_ws(', ', {names('scan.output')})"
-    column_definition = f"concat_ws(': ', {spelled(attribute_node('id'))}, {attribute('id')}.dataType)"
-    return evaluated_once(
-        plans,
-        elements=f"""concat(
-            transform(scans, scan -> {element("operation", "'Scan'", scan_definition)}),
-            transform(reachable_steps, step -> {element("operation", "step.name", step_definition)}),
-            transform(written, id -> {element("column", f"{attribute('id')}.name", column_definition)})
-        )""",
+    ordered = ordered_groups(versions, ["dataset"], ["first_run"])
+    return ordered.with_earlier(n_older=total("1")).rows.selectExpr(
+        "dataset",
+        "int(n_older + 1) AS version_no",
+        "first_run.plan_id AS first_plan_id",
+        "n_runs",
+        "first_run.ts AS first_ts",
+        "last_ts",
+        "first_run.plan_key",
     )
-
-
-def _with_slots(elements: str, key: str) -> str:
-    """SQL that gives each `element` a unique `id`: its key, and how often that key came before."""
-    repeats = f"size(filter({matches('by_key', 'keyed.id')}, other -> other.pos < keyed.pos))"
-    slotted = f"""transform(all_keyed, keyed ->
-        struct(concat({repeats}, ' ', keyed.id) AS id, keyed.element))"""
-    all_keyed = f"""transform({elements}, (element, pos) ->
-        struct({key} AS id, pos AS pos, element AS element))"""
-    return let("all_keyed", all_keyed, let("by_key", indexed("all_keyed"), slotted))

@@ -87,7 +87,9 @@ def load_daily_views(views: DataFrame, domains: DataFrame, path: str, batch_name
     again, also after a failure, changes nothing.
     """
     if not re.fullmatch(r"[\w.-]+", batch_name):
-        raise ValueError(f"A batch name holds only letters, digits, '_', '.' and '-': {batch_name!r}")
+        raise ValueError(
+            f"A batch name holds only letters, digits, '_', '.' and '-': {batch_name!r}"
+        )
     table = _daily_views_table(views.sparkSession, path)
     dated = busy_pages_with_sites(views, domains).selectExpr(
         "*", "CAST(view_hour AS DATE) AS view_date", f"{month_text('view_hour')} AS view_month"

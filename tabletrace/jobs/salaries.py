@@ -16,7 +16,8 @@ from tabletrace.sources.filesystem import required_path
 STAFF_TYPES = {"dept_id": "bigint", "salary": "int"}
 
 STAFF_VIEW = "staff"
-SALARY_TOTALS_SQL = f"SELECT sum(Salary) AS total_sal, dept_name FROM {STAFF_VIEW} GROUP BY dept_name"
+SALARY_TOTALS_SQL = f"""
+    SELECT sum(Salary) AS total_sal, dept_name FROM {STAFF_VIEW} GROUP BY dept_name"""
 
 
 def with_departments(employees: DataFrame, departments: DataFrame) -> DataFrame:
@@ -39,7 +40,12 @@ def staff(employees: DataFrame, departments: DataFrame) -> DataFrame:
 def staff_listing(employees: DataFrame, departments: DataFrame, org_name: str) -> DataFrame:
     """The staff with both department keys, each row tagged with the organisation's name."""
     listing = with_departments(employees, departments).selectExpr(
-        "name", "gender", "employee.dept_id AS emp_dept_id", "department.dept_id", "dept_name", "salary"
+        "name",
+        "gender",
+        "employee.dept_id AS emp_dept_id",
+        "department.dept_id",
+        "dept_name",
+        "salary",
     )
     return listing.withColumn("org_name", F.lit(org_name))
 

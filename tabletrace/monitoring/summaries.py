@@ -71,6 +71,10 @@ def duration_outliers(
         timed.join(join_side(medians), "dataset")
         .where(f"duration_ns > {float(factor)!r} * median")
         .selectExpr(
-            "plan_id", "dataset", "duration_ns", "median AS median_ns", "duration_ns / median AS ratio"
+            "plan_id",
+            "dataset",
+            "duration_ns",
+            "median AS median_ns",
+            "duration_ns / median AS ratio",
         )
     )

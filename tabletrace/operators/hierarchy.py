@@ -58,7 +58,13 @@ def _subtrees(nodes: DataFrame) -> tuple[DataFrame, bool]:
         )
         lesser = "coalesce(above.least_above < least_above, false)"
         own = state.join(broadcast_if_small(above, seen["n_bytes"]), "ancestor", "left").selectExpr(
-            *("node", "parent", "amount", "n_children", "n_beneath", "depth", "total"),
+            "node",
+            "parent",
+            "amount",
+            "n_children",
+            "n_beneath",
+            "depth",
+            "total",
             "above.ancestor",
             "least(least_above, above.least_above) AS least_above",
             f"IF({lesser}, above.steps_to_least + {span}, steps_to_least) AS steps_to_least",

@@ -105,7 +105,9 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     rows, seen = checkpointed_with(rows, n_bytes=byte_count(rows))
     if fits_one_task(rows, seen["n_bytes"]):
         return OrderedGroups(rows.selectExpr("*", "0 AS _slice"), keys, order, False)
-    ranged = rows.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice")
+    ranged = rows.repartitionByRange(*keys, *order).selectExpr(
+        "*", "spark_partition_id() AS _slice"
+    )
     return OrderedGroups(checkpointed(ranged), keys, order, True)
 
 

@@ -9,7 +9,7 @@ _SMALL_BYTES_PER_CORE = 3 * 1024 * 1024
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out by `key` to a fixed number of tasks, which adaptive execution will not merge."""
+    """Deal rows out by `key` to a fixed number of tasks, which Spark will not merge."""
     spark = rows.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
@@ -25,7 +25,7 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
 
 
 def by_partition(rows: DataFrame, partition_column: str) -> DataFrame:
-    """Arrange rows for a partitioned write: one file for a small partition, many for a large one."""
+    """Arrange rows for a partitioned write: one file per partition unless it is large."""
     if is_small(rows):
         return spread(rows, partition_column)
     return rows.hint("rebalance", partition_column)

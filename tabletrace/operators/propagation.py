@@ -86,7 +86,9 @@ def solve_linear(bases: DataFrame, weights: DataFrame, tolerance: float) -> Data
         )
         own = values.selectExpr("node", "base", "base AS value", "value AS previous")
         sums = {name: f"sum({name})" for name in ("weight", "base", "value", "previous")}
-        state = grouped(taken.unionByName(own, allowMissingColumns=True), ["node", "origin"], **sums)
+        state = grouped(
+            taken.unionByName(own, allowMissingColumns=True), ["node", "origin"], **sums
+        )
 
 
 def _spread(

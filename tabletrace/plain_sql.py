@@ -33,7 +33,9 @@ def with_dependencies(statement: str) -> str:
     collect(statement)
     if not tables:
         return statement
-    definitions = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in tables.items())
+    definitions = ",\n".join(
+        f"{table} AS MATERIALIZED (\n{text})" for table, text in tables.items()
+    )
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
 
 

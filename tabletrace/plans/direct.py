@@ -46,7 +46,9 @@ def _origin(attr_id: str) -> str:
     renames = matches("rename_index", "current", "target_attr_id")
 
     def visit(current: str) -> str:
-        return let("current", current, f"struct(current AS id, {renames}.source_attr_id AS earlier)")
+        return let(
+            "current", current, f"struct(current AS id, {renames}.source_attr_id AS earlier)"
+        )
 
     is_start = "size(place.earlier) = 0"
     end = iterate("place", visit(attr_id), is_start, visit("place.earlier[0]"), "n_renames")

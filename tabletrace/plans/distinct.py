@@ -32,14 +32,16 @@ def per_run(runs: DataFrame, plans: DataFrame, *results: str) -> DataFrame:
         f"{_digest(_WITHOUT_ID)} AS plan_key",
         f"regexp_extract(plan_json, {_LEADING_ID}, 2) AS document_id",
     )
-    rows = keyed.dropDuplicates(["plan_id"]).join(plans.selectExpr("plan_key", *results), "plan_key")
+    rows = keyed.dropDuplicates(["plan_id"]).join(
+        plans.selectExpr("plan_key", *results), "plan_key"
+    )
     if "plan_json" in rows.columns:
         rows = rows.selectExpr("* EXCEPT (plan_json)", f"{_WITH_OWN_ID} AS plan_json")
     return rows.drop("document_id")
 
 
 def rows_per_run(runs: DataFrame, plans: DataFrame, structs: str) -> DataFrame:
-    """`plan_id` and the fields of each entry that the SQL array `structs` has for the run's plan."""
+    """`plan_id` and the fields of each entry in the SQL array `structs` of the run's plan."""
     return per_run(runs, plans, f"{structs} AS entries").selectExpr("plan_id", "inline(entries)")
 
 

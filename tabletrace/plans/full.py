@@ -121,7 +121,8 @@ def upstream(nodes: str) -> str:
 
 def sources(nodes: str) -> str:
     """SQL for the `(source_column, source_dataset)` of those `nodes` that are scanned."""
-    attr_ids = f"transform(filter({nodes}, node -> {is_attribute('node')}), node -> {id_of('node')})"
+    attribute_nodes = f"filter({nodes}, node -> {is_attribute('node')})"
+    attr_ids = f"transform({attribute_nodes}, node -> {id_of('node')})"
     return scanned_sources(flat_map(attr_ids, "attr_id", matches("scan_index", "attr_id")))
 
 
@@ -147,7 +148,12 @@ def comparable(source_entries: str) -> str:
     return distinct_structs(f"transform({known}, source -> {column})")
 
 
+# The nodes behind the written attribute `id`, and its distinct sources or else one null.
 _COLUMN_TRACE = upstream(f"array({attribute_node('id')})")
+_COLUMN_SOURCES = let(
+    "found", sources(_COLUMN_TRACE), "IF(size(found) > 0, array_distinct(found), array(NULL))"
+)
+
 WRITTEN_NODES = f"transform(written, id -> {attribute_node('id')})"
 
 # The comparable sources of all written columns together.
@@ -158,7 +164,7 @@ FULL_LINEAGE = flat_map(
     "written",
     "(id, pos)",
     f"""transform(
-        {let("found", sources(_COLUMN_TRACE), "IF(size(found) > 0, array_distinct(found), array(NULL))")},
+        {_COLUMN_SOURCES},
         source -> named_struct(
             'pos', pos,
             'source_column', source.source_column,

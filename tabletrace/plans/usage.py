@@ -51,7 +51,7 @@ def condition_lineage(runs: DataFrame) -> DataFrame:
 
 
 def unused_source_columns(runs: DataFrame) -> DataFrame:
-    """`(dataset, column_name, n_runs, last_read)`: columns that are scanned but that no run uses."""
+    """`(dataset, column_name, n_runs, last_read)`: columns that are scanned but never used."""
     needed = f"concat({WRITTEN_NODES}, {', '.join(_CONDITION_NODES.values())})"
     read = comparable(scanned_sources("flatten(scan_index)"))
     plans = evaluated_once(
@@ -59,7 +59,9 @@ def unused_source_columns(runs: DataFrame) -> DataFrame:
     )
     columns = (
         per_run(runs, plans, "used", f"{except_structs(read, 'used')} AS unused")
-        .selectExpr("ts", "size(used) AS n_used", "posexplode(concat(used, unused)) AS (pos, source)")
+        .selectExpr(
+            "ts", "size(used) AS n_used", "posexplode(concat(used, unused)) AS (pos, source)"
+        )
         .selectExpr("source.*", "ts", "pos < n_used AS is_used")
     )
     usage = grouped(
@@ -86,7 +88,9 @@ def join_key_usage(runs: DataFrame) -> DataFrame:
     plans = evaluated_once(plans, equalities=f"filter({within_conditions}, call -> {is_equality})")
     sides = f"transform(equality.inputs, side -> {comparable(sources(upstream('array(side)')))})"
     pair = "named_struct('a', least(one, other), 'b', greatest(one, other))"
-    pairs = let("sides", sides, flat_map("sides[0]", "one", f"transform(sides[1], other -> {pair})"))
+    pairs = let(
+        "sides", sides, flat_map("sides[0]", "one", f"transform(sides[1], other -> {pair})")
+    )
     plans = evaluated_once(plans, compared=flat_map("equalities", "equality", pairs))
     joins = per_run(runs, plans, f"{distinct_structs('compared')} AS pairs")
     uses = joins.selectExpr("app_name", "inline(pairs)").selectExpr(

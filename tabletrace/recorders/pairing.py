@@ -14,7 +14,9 @@ from tabletrace.scratch import checkpointed
 from tabletrace.sources.filesystem import required_path
 
 VERDICT_COLUMNS = ("application_id", "seq", "plan_id", "verdict", "plan_seq")
-VERDICT_SCHEMA = "application_id STRING, seq BIGINT, plan_id STRING, verdict STRING, plan_seq BIGINT"
+VERDICT_SCHEMA = (
+    "application_id STRING, seq BIGINT, plan_id STRING, verdict STRING, plan_seq BIGINT"
+)
 
 
 def judged_messages(messages: DataFrame, *carried: str) -> DataFrame:

@@ -65,8 +65,14 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs in the stored archive files, compacted into one table."""
     table = run_log.compact_archive(_files(spark, data_dir), scratch_folder(spark, "compacted"))
     return table.select(
-        *("plan_id", "application_id", "run_ts", "run_date"),
-        *("application", "target_dataset", "file_path", "n_copies"),
+        "plan_id",
+        "application_id",
+        "run_ts",
+        "run_date",
+        "application",
+        "target_dataset",
+        "file_path",
+        "n_copies",
     )
 
 

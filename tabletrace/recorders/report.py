@@ -16,7 +16,7 @@ UNKNOWN = "-1"
 
 
 def report_lines(lineage: DataFrame) -> DataFrame:
-    """`(plan_id, pos, line)` for rows of column lineage. Lines are for people: nothing is quoted."""
+    """`(plan_id, pos, line)` for rows of column lineage. Nothing in a line is quoted."""
     fields = ", ".join(f"coalesce({name}, '{UNKNOWN}')" for name in REPORT_FIELDS)
     return lineage.selectExpr("plan_id", "pos", f"concat_ws(',', {fields}) AS line")
 

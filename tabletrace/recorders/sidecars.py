@@ -50,7 +50,11 @@ def write_sidecars(
         judged_messages(targeted, "sent_at", "output_source")
         .where("kind = 'event'")
         .selectExpr(
-            *("application_id", "seq", "plan_id", "plan_seq", "sent_at"),
+            "application_id",
+            "seq",
+            "plan_id",
+            "plan_seq",
+            "sent_at",
             f"IF(verdict = 'paired', {dataset_of('last_plan.output_source')}, NULL) AS dataset",
             f"{reason} AS reason",
         )
@@ -136,6 +140,6 @@ def _sidecar_texts(winners: DataFrame, messages: DataFrame) -> DataFrame:
     event_member = f"""IF(
         {parse_object("event_json", "STRUCT<planId: STRING>")} IS NOT NULL,
         concat('"executionEvent":', event_json, '}}'),
-        substring(to_json(struct(event_json AS executionEvent), map('ignoreNullFields', 'false')), 2))"""
+        substring(to_json(map('executionEvent', event_json)), 2))"""
     text = f"""concat('{{"executionPlan":', plan_json, ',', {event_member})"""
     return both.selectExpr("dataset", f"{text} AS file_text")

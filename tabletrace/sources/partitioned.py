@@ -15,7 +15,7 @@ from tabletrace.sources.filesystem import exists, matches_any, required_path, to
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """An ordinary partitioned folder, with one writer at a time and plain words as partition values.
+    """A partitioned folder with one writer at a time, and plain words as partition values.
 
     Spark swaps partitions one by one, so a job that dies while it commits can lose some. New
     contents are therefore first written to a hidden staging folder, and a swap that did not finish

@@ -15,7 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tabletrace.functions.times import day_text, epoch_micros
 from tabletrace.operators.columns import grouped, last_per_key
 from tabletrace.operators.joins import join_side
-from tabletrace.recorders.pairing import VERDICT_COLUMNS, VERDICT_SCHEMA, judged_messages, with_payload
+from tabletrace.recorders.pairing import (
+    VERDICT_COLUMNS,
+    VERDICT_SCHEMA,
+    judged_messages,
+    with_payload,
+)
 from tabletrace.scratch import checkpointed
 from tabletrace.sources.partitioned import PartitionedTable
 from tabletrace.sources.tables import SCHEMAS
@@ -78,7 +83,11 @@ def start_alerts(
     # An event just after midnight is also filed under the day before, whose plans it may confirm.
     earliest_plan = f"IF(kind = 'event', sent_at - INTERVAL {micros} MICROSECONDS, sent_at)"
     calls = messages.where("kind = 'plan' OR (kind = 'event' AND plan_id IS NOT NULL)").selectExpr(
-        *("application_id", "seq", "kind", "plan_id", "sent_at"),
+        "application_id",
+        "seq",
+        "kind",
+        "plan_id",
+        "sent_at",
         f"explode(array_distinct(array({day_text('sent_at')}, {day_text(earliest_plan)}))) AS day",
     )
 
@@ -136,7 +145,9 @@ def _without_confirmed_plans(calls: DataFrame, deadline_micros: int) -> DataFram
     )
     confirmed = f"(last_here >= time OR first_next <= time + {deadline_micros}) IS TRUE"
     plans = timed.where("kind = 'plan'").join(checkpointed(nearest), keys, "left")
-    return plans.where(f"NOT ({confirmed})").select(*calls.columns).union(calls.where("kind = 'event'"))
+    return plans.where(f"NOT ({confirmed})").select(*calls.columns).union(
+        calls.where("kind = 'event'")
+    )
 
 
 def _message_log(spark: SparkSession, path: str) -> DataFrame:

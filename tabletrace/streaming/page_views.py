@@ -64,7 +64,9 @@ def start_hourly_totals(
     table = _hourly_table(views.sparkSession, folder)
 
     def update_totals(changed: DataFrame, _: int) -> None:
-        table.merge(changed, lambda rows: last_per_key(rows, ["hour_start", "domain_code"], ["n_rows"]))
+        table.merge(
+            changed, lambda rows: last_per_key(rows, ["hour_start", "domain_code"], ["n_rows"])
+        )
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{folder}/set_aside", batch_id)

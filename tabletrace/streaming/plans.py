@@ -47,7 +47,11 @@ def start_resolver(
 
     def resolve(batch: DataFrame, batch_id: int) -> None:
         targeted = parsed_runs(batch).selectExpr(
-            "plan_id", "ts", "plan_json", "dataset", "IF(dataset IS NULL, plan_id, NULL) AS reject_id"
+            "plan_id",
+            "ts",
+            "plan_json",
+            "dataset",
+            "IF(dataset IS NULL, plan_id, NULL) AS reject_id",
         )
         with cached(last_per_key(targeted, ["dataset", "reject_id"], RUN_ORDER)) as latest:
             rejects = latest.where("dataset IS NULL").select("plan_id", "ts", "plan_json")
@@ -91,7 +95,12 @@ def start_file_index(files: DataFrame, folder: str, interval: str | None = None)
 
     def index(batch: DataFrame, batch_id: int) -> None:
         entries = stored_entries(batch).selectExpr(
-            *("plan_id", "shape", "modified_at", "file_path", "entry_no", "target_dataset"),
+            "plan_id",
+            "shape",
+            "modified_at",
+            "file_path",
+            "entry_no",
+            "target_dataset",
             "IF(plan_id IS NULL, coalesce(rejected_text, plan_json), NULL) AS entry_text",
         )
         with cached(entries):
@@ -120,7 +129,9 @@ def read_file_index(spark: SparkSession, folder: str) -> DataFrame:
         "first_entry.target_dataset",
         "first_entry.file_path AS first_file",
         "first_entry.modified_at AS first_seen",
-        *("n_entries", "n_files", "has_event"),
+        "n_entries",
+        "n_files",
+        "has_event",
     )
 
 

@@ -57,8 +57,13 @@ class Tracker:
     def __exit__(self, *_exception: object) -> None:
         self.flush()
 
-    def tracked(self, write: Callable[..., None], job_name: str | None = None) -> Callable[..., None]:
-        """Wrap a function `write(rows, path, ...)`. The job is named after the session by default."""
+    def tracked(
+        self, write: Callable[..., None], job_name: str | None = None
+    ) -> Callable[..., None]:
+        """Wrap a function `write(rows, path, ...)` that writes all of the rows it is given.
+
+        The runs are named `job_name`, by default after the Spark application.
+        """
         if not self._recorders:
             return write
 
@@ -67,7 +72,12 @@ class Tracker:
             plan_id = self._note_plan(rows, path, job_name or self._spark.sparkContext.appName)
             counted, started = Observation(), time.monotonic_ns()
             try:
-                write(rows.observe(counted, F.count("*").alias("numOutputRows")), path, *args, **options)
+                write(
+                    rows.observe(counted, F.count("*").alias("numOutputRows")),
+                    path,
+                    *args,
+                    **options,
+                )
             except Exception as error:
                 self._note_event(plan_id, started, error=repr(error))
                 raise
@@ -112,7 +122,9 @@ class Tracker:
 
     def _note_message(self, kind: str, plan_id: str, payload: str) -> None:
         application_id, now = self._spark.sparkContext.applicationId, _now()
-        self._messages.append((application_id, next(_message_numbers), kind, plan_id, now, now, payload))
+        self._messages.append(
+            (application_id, next(_message_numbers), kind, plan_id, now, now, payload)
+        )
 
 
 def _now() -> datetime:

@@ -75,7 +75,9 @@ class OddData:
         names = ["alias", "alias", "equalto", "equalto", "add"]
         functions = [
             {"id": expr_id}
-            | self.holey(name=self.pick(names), childRefs=self.refs(self.pick([0, 1, 1, 2, 2, 2, 3])))
+            | self.holey(
+                name=self.pick(names), childRefs=self.refs(self.pick([0, 1, 1, 2, 2, 2, 3]))
+            )
             for expr_id in EXPRESSION_IDS[:4]
         ]
         constants = [{"id": EXPRESSION_IDS[4], "value": self.pick(["1", "it's", None])}]
@@ -113,7 +115,17 @@ class OddData:
             sort_keys=self.chance(0.3),
             ensure_ascii=self.chance(0.5),
         )
-        damaged = [None, "", "null", "7", text[:-1], f"{text} x", f"{text}}}", f"[{text}]", repr(value)]
+        damaged = [
+            None,
+            "",
+            "null",
+            "7",
+            text[:-1],
+            f"{text} x",
+            f"{text}}}",
+            f"[{text}]",
+            repr(value),
+        ]
         return text if self.chance(0.88) else self.pick(damaged)
 
     def repeated(self, rows: list) -> list:
@@ -134,7 +146,9 @@ class OddData:
         runs, messages = [], []
         for number in range(260):
             plan_id, launch = f"p{number}", self.pick(["hot", "hot", "b", "c", f"solo{number}"])
-            job, label = self.pick(["A Job", "a job", "B\xa0Job"]), self.pick([None, "", "  ", "\t", " x"])
+            job, label = self.pick(["A Job", "a job", "B\xa0Job"]), self.pick(
+                [None, "", "  ", "\t", " x"]
+            )
             text = self.text(self.plan(plan_id))
             runs.append((plan_id, job, label, launch, self.time(), self.time(), text))
             kinds = self.pick([["plan", "event"]] * 4 + [self.some(["plan", "event", "Plan"], 4)])
@@ -146,7 +160,12 @@ class OddData:
         return self.repeated(runs), self.repeated(messages)
 
     def archive_entry(self) -> dict:
-        times = ["2025-03-09 02:30:00.45", "2025-02-07 00:00:00.0", "2025-02-30 00:00:00.1", "today"]
+        times = [
+            "2025-03-09 02:30:00.45",
+            "2025-02-07 00:00:00.0",
+            "2025-02-30 00:00:00.1",
+            "today",
+        ]
         return self.holey(
             lineage=self.plan(self.pick(["s1", "s2", "s3"])),
             application=self.pick(NAMES),
@@ -169,7 +188,16 @@ class OddData:
 
     def csv_lines(self) -> list:
         numbers = ["", '""', "007", "+7", "-1", '"12"', "2147483647"]
-        others = ["2147483648", "9223372036854775808", "1.50", "1.", " 7", '"1,5"', r'"a \"b\""', "٣"]
+        others = [
+            "2147483648",
+            "9223372036854775808",
+            "1.50",
+            "1.",
+            " 7",
+            '"1,5"',
+            r'"a \"b\""',
+            "٣",
+        ]
         rows = []
         for number in range(24):
             feed, width = self.pick([("employees", 7), ("page_views", 4)])
@@ -178,7 +206,9 @@ class OddData:
                 fields = self.random.choices(pool, k=self.pick([width] * 5 + [1, width + 1]))
                 blank = line_no > 1 and self.chance(0.1)
                 text = self.pick(["", "  "]) if blank else ",".join(fields)
-                rows.append((f"in/{number}.csv", line_no, feed, f"H{text}" if line_no == 1 else text))
+                rows.append(
+                    (f"in/{number}.csv", line_no, feed, f"H{text}" if line_no == 1 else text)
+                )
         return rows
 
     def business_tables(self) -> dict[str, list]:

@@ -125,7 +125,11 @@ def test_totals_beneath(spark, with_loops):
         steps = [step for step, _ in found]
         known = [amount for _, amount in found if amount is not None]
         if found:
-            expected.append((node, steps.count(1), len(found), max(steps), sum(known) if known else None))
+            expected.append(
+                (node, steps.count(1), len(found), max(steps), sum(known) if known else None)
+            )
 
     rows = [(node, parent, amounts[node]) for node, parent in parents.items()]
-    assert_rows(totals_beneath(spark.createDataFrame(rows, "node INT, parent INT, amount INT")), expected)
+    assert_rows(
+        totals_beneath(spark.createDataFrame(rows, "node INT, parent INT, amount INT")), expected
+    )

@@ -7,8 +7,9 @@ import json
 import pytest
 
 from tabletrace.history import queries
+from tabletrace.history.changes import plan_changes
 from tabletrace.history.current import CurrentLineage
-from tabletrace.history.versions import plan_changes, plan_versions
+from tabletrace.history.versions import plan_versions
 from tabletrace.plain_sql import duckdb_sql
 from tests.support import (
     assert_matches_sql,
@@ -38,7 +39,9 @@ def test_versions_compare_json_values(spark):
         spark,
         version(a=1, b='"x":null'),
         version(a=1, b=""),
-        json.dumps(version(z=None, b='"x":null', y=None, a=1.0, A=None), indent=1, ensure_ascii=False),
+        json.dumps(
+            version(z=None, b='"x":null', y=None, a=1.0, A=None), indent=1, ensure_ascii=False
+        ),
         version(a=[1, None], b=""),
         version(A=None, B=None, a=1, b="") | {"id": "another", "note": 1},
     )
@@ -59,7 +62,9 @@ def test_changes_are_explained_by_content_and_not_by_id(spark):
         return json.dumps(plan("out", *kept, functions=functions, constants={"#limit": limit}))
 
     second = version("20", "x z", sort=True)
-    rows = successive_runs(spark, version("10", "x y", sort=False), second, second.replace("o2", "o9"))
+    rows = successive_runs(
+        spark, version("10", "x y", sort=False), second, second.replace("o2", "o9")
+    )
     assert_rows(
         plan_changes(rows).drop("dataset", "plan_id", "previous_plan_id", "ts"),
         [

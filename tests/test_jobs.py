@@ -15,7 +15,8 @@ from tests.support import assert_rows, at, lines_in, write_file
 # The people and their pay are made up for the test.
 EMPLOYEES = (
     "emp_id,NAME,Dept_Id,gender,Salary\r\n"
-    "1,Ada,1,F,2000000000\r\n2,Bo,1,,2000000000\r\n3,Cy,2,M,-1\r\n4,Di,9,F,5\r\n5,Ed,,M,6\r\n6,Fi,3,F,\r\n"
+    "1,Ada,1,F,2000000000\r\n2,Bo,1,,2000000000\r\n3,Cy,2,M,-1\r\n"
+    "4,Di,9,F,5\r\n5,Ed,,M,6\r\n6,Fi,3,F,\r\n"
 )
 DEPARTMENTS = 'dept_name,dept_id\n"Ports, North",1\n Mills ,2\nMines,2\nYards,3\nIdle,4\n'
 VIEWS = (
@@ -67,11 +68,27 @@ def test_inferred_types(spark, tmp_path):
 
 
 def test_text_survives_csv(spark, tmp_path):
-    texts = [" a ", "a,b", '"', 'a"b', "\\", 'a\\"', "a,\\", "a,\\\\b", "#a", "a\nb", "a\r\nb", "a\rb", "数"]
+    texts = [
+        " a ",
+        "a,b",
+        '"',
+        'a"b',
+        "\\",
+        'a\\"',
+        "a,\\",
+        "a,\\\\b",
+        "#a",
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "数",
+    ]
     rows = [(one, other) for one in [*texts, None] for other in texts]
     write_csv(spark.createDataFrame(rows, "one STRING, other STRING"), str(tmp_path / "out"))
     columns = {"one": "string", "other": "string"}
-    assert_rows(read_csv_columns(spark, str(tmp_path / "out"), columns, record_end=RECORD_END), rows)
+    assert_rows(
+        read_csv_columns(spark, str(tmp_path / "out"), columns, record_end=RECORD_END), rows
+    )
 
 
 def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):
@@ -89,10 +106,16 @@ def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):
 
 def test_late_views_correct_stored_days_and_reloads_change_nothing(spark, tmp_path):
     def views(*hours):
-        return local_table(spark, "page_views", [("en", "t", 20, 2000, h, at(days=9)) for h in hours])
+        return local_table(
+            spark, "page_views", [("en", "t", 20, 2000, h, at(days=9)) for h in hours]
+        )
 
     domains = local_table(spark, "domain_codes", [("en", "English")])
-    batches = {"01": views(at(days=-40), at(days=-1), None), "1": views(at(days=-1)), "none": views()}
+    batches = {
+        "01": views(at(days=-40), at(days=-1), None),
+        "1": views(at(days=-1)),
+        "none": views(),
+    }
     path = str(tmp_path / "daily")
     for name in ("01", "1", "none", "01"):
         page_views.load_daily_views(batches[name], domains, path, name)

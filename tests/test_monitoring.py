@@ -22,7 +22,9 @@ from tests.support import (
 
 def exact(data_dir: str, uses: str, sql: str) -> list[tuple]:
     with duckdb_over(data_dir) as connection:
-        return connection.sql(with_dependencies(f"-- uses: {uses}\n{sql}" if uses else sql)).fetchall()
+        return connection.sql(
+            with_dependencies(f"-- uses: {uses}\n{sql}" if uses else sql)
+        ).fetchall()
 
 
 def assert_close_counts(estimated, true_rows: list[tuple]) -> None:
@@ -38,12 +40,15 @@ def test_pages_per_domain(spark, large_data_dir):
 
 
 def test_empty_titles_count_and_null_titles_do_not(spark):
-    views = spark.createDataFrame([(None, ""), ("a", None)], "domain_code STRING, page_title STRING")
+    views = spark.createDataFrame(
+        [(None, ""), ("a", None)], "domain_code STRING, page_title STRING"
+    )
     assert_rows(estimates.pages_per_domain(views), [(None, 1, 1), ("a", 1, 0)])
 
 
 def test_dataset_readers(spark, data_dir):
-    sql = """SELECT input, date_trunc('week', ts)::DATE AS week, count(*), count(DISTINCT application_id)
+    sql = """SELECT input, date_trunc('week', ts)::DATE AS week,
+                    count(*), count(DISTINCT application_id)
              FROM run_inputs GROUP BY GROUPING SETS ((input, week), (input))"""
     estimated = queries.approx_dataset_readers(spark, data_dir)
     assert_close_counts(estimated, exact(data_dir, "run_inputs", sql))
@@ -64,7 +69,9 @@ def test_hot_source_columns(spark, data_dir):
     sql = "SELECT (dataset, column_name), count(*) FROM written_sources GROUP BY 1"
     uses = dict(exact(data_dir, "written_sources", sql))
     margin = 0.001 * sum(uses.values())
-    found = {row[:2]: row[2] for row in queries.approx_hot_source_columns(spark, data_dir).collect()}
+    found = {
+        row[:2]: row[2] for row in queries.approx_hot_source_columns(spark, data_dir).collect()
+    }
     assert found.keys() >= {column for column, count in uses.items() if count >= 2 * margin}
     assert all(uses[column] >= margin for column in found)
     assert found == pytest.approx({column: uses[column] for column in found}, abs=margin)
@@ -75,7 +82,9 @@ def test_failure_risk_ranks_unseen_runs_and_is_calibrated(spark, large_data_dir)
     assert scored.risk.between(0, 1).all()
     labelled = scored.dropna()
     failed = labelled.failed.astype(bool)
-    assert numpy.greater.outer(labelled.risk[failed].values, labelled.risk[~failed].values).mean() > 0.75
+    assert numpy.greater.outer(
+        labelled.risk[failed].values, labelled.risk[~failed].values
+    ).mean() > 0.75
     assert labelled.risk.mean() == pytest.approx(failed.mean(), abs=0.03)
 
 

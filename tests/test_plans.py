@@ -27,7 +27,10 @@ TOTALS = plan(
     "totals",
     step("o1", "Repartition", "o2", "dept_name total_sal", numPartitions=1),
     step(
-        *("o2", "Aggregate", "o3", "dept_name total_sal"),
+        "o2",
+        "Aggregate",
+        "o3",
+        "dept_name total_sal",
         groupingExpressions=refs("dept_name"),
         aggregateExpressions=refs("dept_name #total"),
     ),
@@ -86,7 +89,9 @@ def renaming_plan(width: int, depth: int) -> dict:
         "out",
         *(project(f"o{n}", f"o{n - 1}", names("#", n), names("c", n)) for n in levels),
         scan("o0", ["in"], names("c", 0)),
-        functions=[call(f"#{n}_{c}", "alias", f"c{n - 1}_{c}") for n in levels for c in range(width)],
+        functions=[
+            call(f"#{n}_{c}", "alias", f"c{n - 1}_{c}") for n in levels for c in range(width)
+        ],
     )
 
 
@@ -192,7 +197,15 @@ def test_runs_that_differ_only_in_id_share_one_plan(spark):
 def test_unreadable_documents_are_set_aside_with_their_text(spark, tmp_path):
     # The damage is made up for the test.
     sound = json.dumps(copy_plan("in", "out"))
-    damaged = [None, "", sound[:-1], f"{sound} x", f"[{sound}]", sound.replace('"', "'"), '{"id":"a"}']
+    damaged = [
+        None,
+        "",
+        sound[:-1],
+        f"{sound} x",
+        f"[{sound}]",
+        sound.replace('"', "'"),
+        '{"id":"a"}',
+    ]
     rejects = [(f"bad{number}", text) for number, text in enumerate(damaged)]
     rows = runs_table(spark, run("good", sound), *(run(*reject) for reject in rejects * 2))
     lineage = direct.resolve_plans(rows, str(tmp_path / "rejects"))

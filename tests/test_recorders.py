@@ -44,7 +44,9 @@ def test_a_missing_path_is_refused(spark, record, path):
 
 def test_archive_keeps_whole_plans_once(spark, tmp_path):
     document = copy_plan("in", "out") | {"vendor": {"note": "line\nbreak", "size": 1.50}}
-    first = run("p1", json.dumps(document, indent=2), datetime(2025, 3, 9, 2, 30, 7, 45_999), label=" ")
+    first = run(
+        "p1", json.dumps(document, indent=2), datetime(2025, 3, 9, 2, 30, 7, 45_999), label=" "
+    )
     # The cut document is made up for the test.
     second = run("p2", '{"id": "p2",\n "oper', label="nightly")
     folder = tmp_path / "archive"
@@ -86,7 +88,11 @@ def test_pruning_removes_only_expired_runs(spark, tmp_path):
 def test_snapshot_is_replaced(spark, tmp_path):
     path = str(tmp_path / "snapshot")
     snapshot.write_snapshot(messages_table(spark, message(1, "plan", "old", launch="gone")), path)
-    later = [message(1, "plan", "p1", "{}"), message(2, "plan", None, " {\n"), message(3, "event", "x")]
+    later = [
+        message(1, "plan", "p1", "{}"),
+        message(2, "plan", None, " {\n"),
+        message(3, "event", "x"),
+    ]
     snapshot.write_snapshot(messages_table(spark, *later), path)
     assert_rows(snapshot.read_snapshot(spark, path), [("app-7", 2, None, " {\n")])
 
@@ -112,18 +118,26 @@ def test_pairing_agrees_with_taking_messages_one_by_one(spark):
 
 
 def test_pairs_are_delivered_with_both_payloads(spark, tmp_path):
-    rows = [message(1, "plan", "p", "P"), message(2, "event", "q", "Q"), message(3, "event", "p", "E")]
+    rows = [
+        message(1, "plan", "p", "P"),
+        message(2, "event", "q", "Q"),
+        message(3, "event", "p", "E"),
+    ]
     pairs, rejects = str(tmp_path / "pairs"), str(tmp_path / "rejects")
     pairing.deliver_pairs(messages_table(spark, *rows, *rows), pairs, rejects)
     assert_rows(spark.read.parquet(pairs).select("seq", "plan_json", "event_json"), [(3, "P", "E")])
-    assert_rows(spark.read.parquet(rejects).select("verdict", "event_json"), [("plan_mismatch", "Q")])
+    assert_rows(
+        spark.read.parquet(rejects).select("verdict", "event_json"), [("plan_mismatch", "Q")]
+    )
 
 
 def test_a_sidecar_lies_beside_its_data_without_being_read_as_data(spark, tmp_path):
     dataset = tmp_path / "my lake" / "sales"
     write_file(dataset / "part-0.csv", "1\n")
     for targets in ([str(dataset)], ["elsewhere", f"{dataset}/"]):
-        sidecars.write_sidecars(messages_table(spark, *confirmed_writes(*targets)), str(dataset.parent))
+        sidecars.write_sidecars(
+            messages_table(spark, *confirmed_writes(*targets)), str(dataset.parent)
+        )
     assert json.loads((dataset / stored.SIDECAR_NAME).read_text()) == {
         "executionPlan": copy_plan("in", f"{dataset}/", plan_id="p1"),
         "executionEvent": {"planId": "p1"},
@@ -134,7 +148,18 @@ def test_a_sidecar_lies_beside_its_data_without_being_read_as_data(spark, tmp_pa
 
 
 def test_sidecars_stay_beneath_the_root_and_never_collide(spark, tmp_path):
-    accepted = ["s3://a/b", "hdfs:///a/b", "/a/b", "a/b", "a//b", "a/./b", "s3@a/b", "C:\\a", "", "é" * 200]
+    accepted = [
+        "s3://a/b",
+        "hdfs:///a/b",
+        "/a/b",
+        "a/b",
+        "a//b",
+        "a/./b",
+        "s3@a/b",
+        "C:\\a",
+        "",
+        "é" * 200,
+    ]
     refused = ["../up", "s3://a/../../b", "a/.."]
     rows = [*confirmed_writes(*accepted, *refused), message(99, "event", "unknown")]
     root = tmp_path / "deep" / "root"
@@ -164,7 +189,11 @@ def test_report_job_reads_all_three_shapes(spark, tmp_path):
     write_file(folder / "runs/cut +1%.json", '[{"lineage": {')
     for _ in range(2):
         report.run_report_job(spark, str(folder), str(output))
-    assert lines_in(output) == ["-1,x, in ,x,out", "p,x,in,x,x/y", r'p1,"größe\"","a, b","größe\"",out']
+    assert lines_in(output) == [
+        "-1,x, in ,x,out",
+        "p,x,in,x,x/y",
+        r'p1,"größe\"","a, b","größe\"",out',
+    ]
     assert_rows(
         spark.read.parquet(str(output / "_rejected/entries")),
         [
@@ -177,7 +206,9 @@ def test_report_job_reads_all_three_shapes(spark, tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 def test_appending_leaves_the_log_as_it_was(spark, tmp_path):
     document = copy_plan("in", "out") | {"vendor": [1, None]}
-    files = local_table(spark, "lineage_files", [("a", START, json.dumps([{"lineage": document}] * 2))])
+    files = local_table(
+        spark, "lineage_files", [("a", START, json.dumps([{"lineage": document}] * 2))]
+    )
     log = tmp_path / "log"
     run_log.append_stored_files(files, str(log))
     before = {part: part.read_bytes() for part in log.glob("part-*")}
@@ -186,7 +217,9 @@ def test_appending_leaves_the_log_as_it_was(spark, tmp_path):
 
     assert before == {part: part.read_bytes() for part in before}
     entries = sorted(run_log.read_log(spark, str(log)).collect())
-    assert [(entry.log_pos, entry.plan_id) for entry in entries] == list(enumerate("ppabb", start=1))
+    assert [(entry.log_pos, entry.plan_id) for entry in entries] == list(
+        enumerate("ppabb", start=1)
+    )
     assert all(json.loads(entry.plan_json) == document for entry in entries)
 
 
@@ -197,6 +230,8 @@ def test_compaction_keeps_whole_plans_by_date(spark, tmp_path):
     files = local_table(spark, "lineage_files", [("b", START, text), ("a", at(days=1), text)])
     for _ in range(2):
         table = run_log.compact_archive(files, str(tmp_path / "table"))
-    assert_rows(table.select("run_date", "file_path", "n_copies"), [("20250102", "a", 4), (None, "a", 2)])
+    assert_rows(
+        table.select("run_date", "file_path", "n_copies"), [("20250102", "a", 4), (None, "a", 2)]
+    )
     (kept,) = spark.read.parquet(str(tmp_path / "table/run_date=20250102")).collect()
     assert json.loads(kept.plan_json) == document

@@ -37,7 +37,9 @@ def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, tmp_pa
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(PartitionedTable, "overwrite_partitions", die_after_dropping_the_old_partition)
+        patch.setattr(
+            PartitionedTable, "overwrite_partitions", die_after_dropping_the_old_partition
+        )
         add(table, (2, "a"))
     add(table, (3, "b"))
     assert_rows(table.read(), [(1, "a"), (2, "a"), (3, "b")])

@@ -57,7 +57,9 @@ def test_archive_holds_each_run_once(spark, feed):
 def test_resolver_keeps_the_latest_run_of_each_dataset(spark, feed):
     first = [run("a2", copy_plan("in", "a"), at(days=2)), run("b1", copy_plan("in", "b"))]
     second = [run("a1", copy_plan("in", "a", "y z")), run("b2", plan("b"), at(days=1))]
-    folder = feed("plan_runs", plans.start_resolver, first, [*second, run("c", "{"), run("d", None)])
+    folder = feed(
+        "plan_runs", plans.start_resolver, first, [*second, run("c", "{"), run("d", None)]
+    )
     assert_rows(plans.read_resolved(spark, folder), [("a", "a2", 0, "x", "x", "in")])
     rejects = spark.read.parquet(f"{folder}/rejected").select("plan_id", "plan_json")
     assert_rows(rejects, [("c", "{"), ("d", None)])
@@ -83,7 +85,9 @@ def test_index_counts_each_file_once(spark, tmp_path):
     for name, content in arrivals.items():
         write_file(source / name, content)
         run_twice(
-            lambda: plans.start_file_index(watch_stored_files(spark, str(source)), str(output)), output
+            lambda: plans.start_file_index(
+                watch_stored_files(spark, str(source)), str(output)
+            ), output
         )
     index = plans.read_file_index(spark, str(output)).drop("first_seen")
     assert_rows(index, [("p", "first", f"file:{source}/runs/a.json", 3, 2, True)])
@@ -113,7 +117,9 @@ def test_alerts_are_withdrawn_by_events_sent_in_time(spark, feed):
         None: sent,
     }
     sent_plans = [message(seq, "plan", name, sent_at=sent) for seq, name in enumerate(answers)]
-    sent_events = [message(9 + n, "event", name, None, answers[name]) for n, name in enumerate(answers)]
+    sent_events = [
+        message(9 + n, "event", name, None, answers[name]) for n, name in enumerate(answers)
+    ]
     folder = feed("recorder_messages", events.start_alerts, sent_plans)
     assert events.read_alerts(spark, folder).count() == len(answers)
     assert events.read_alerts(spark, folder, sent_before=sent).count() == 0

@@ -26,14 +26,18 @@ def command(spark, *arguments) -> None:
     options.run(spark, options)
 
 
+def recording_tables(spark, folder):
+    values = {"spark.tabletrace.recorders": "tables", "spark.tabletrace.tables.path": str(folder)}
+    return settings(spark, values)
+
+
 def audit(spark, folder):
     return write_audit(load_runs(spark, folder), load_table(spark, folder, "recorder_messages"))
 
 
 def test_salary_job_records_its_lineage(spark, tmp_path):
     inputs = write_file(tmp_path / "e.csv", EMPLOYEES), write_file(tmp_path / "d.csv", DEPARTMENTS)
-    tracking = {"spark.tabletrace.recorders": "tables", "spark.tabletrace.tables.path": str(tmp_path)}
-    with settings(spark, tracking):
+    with recording_tables(spark, tmp_path):
         command(spark, "salary-totals", *inputs, tmp_path / "totals")
 
     columns = ("target_column", "lower(source_column)", "source_dataset", "failed", "rows_written")
@@ -60,12 +64,16 @@ def test_every_recorder_sees_both_writes_of_the_page_view_job(spark, tmp_path, c
         "sidecar.path": tmp_path,
         **{f"{name}.path": tmp_path / name for name in ("archive", "snapshot", "report")},
     }
-    with settings(spark, {f"spark.tabletrace.{key}": str(value) for key, value in tracking.items()}):
+    with settings(
+        spark, {f"spark.tabletrace.{key}": str(value) for key, value in tracking.items()}
+    ):
         command(spark, "page-views", *inputs, tmp_path / "enriched", tmp_path / "counts")
 
     assert lines_in(tmp_path / "counts") == ["11", "20", "30"]
     archived = read_archive(spark, str(tmp_path / "archive")).select("application", "dataset")
-    assert_rows(archived, [("nightly", f"file:{tmp_path}/{name}") for name in ("enriched", "counts")])
+    assert_rows(
+        archived, [("nightly", f"file:{tmp_path}/{name}") for name in ("enriched", "counts")]
+    )
     sidecar = json.loads((tmp_path / "counts" / SIDECAR_NAME).read_text())
     assert sidecar["executionEvent"]["extra"]["writeMetrics"] == {"numOutputRows": 3}
     (latest,) = read_snapshot(spark, str(tmp_path / "snapshot")).collect()
@@ -97,7 +105,9 @@ def test_a_failing_recorder_fails_the_job_only_if_required(spark, tmp_path):
         job(required=True)
 
 
-@pytest.mark.parametrize(("recorders", "complaint"), [("archive", "archive.path"), ("tape", "tape")])
+@pytest.mark.parametrize(
+    ("recorders", "complaint"), [("archive", "archive.path"), ("tape", "tape")]
+)
 def test_incomplete_settings_are_refused(spark, recorders, complaint):
     with settings(spark, {"spark.tabletrace.recorders": recorders}):
         with pytest.raises(ValueError, match=complaint):
@@ -105,8 +115,7 @@ def test_incomplete_settings_are_refused(spark, recorders, complaint):
 
 
 def test_commands_for_queries_and_streams(spark, tmp_path):
-    tracking = {"spark.tabletrace.recorders": "tables", "spark.tabletrace.tables.path": str(tmp_path)}
-    with settings(spark, tracking):
+    with recording_tables(spark, tmp_path):
         command(spark, "copy", write_file(tmp_path / "v.csv", VIEWS), tmp_path / "copy")
     command(spark, "query", "dataset_catalog", tmp_path, "--output", tmp_path / "catalog")
     roles = spark.read.parquet(str(tmp_path / "catalog")).select("dataset_role")
