@@ -16,7 +16,7 @@ from tabletrace.recorders.pairing import judged_messages
 from tabletrace.recorders.stored import SIDECAR_NAME, archive_entries
 from tabletrace.scratch import checkpointed
 from tabletrace.sources.filesystem import qualified, required_path
-from tabletrace.sources.whole_files import write_whole_files
+from tabletrace.sources.text_files import write_whole_files
 
 _SIDECAR_SCHEMA = """STRUCT<
     executionPlan: STRUCT<operations: STRUCT<write: STRUCT<outputSource: STRING>>>,

@@ -7,13 +7,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletrace.functions.json_text import parse_entries
 from tabletrace.functions.times import parse_recorded_time
 from tabletrace.operators.columns import evaluated_once
 from tabletrace.operators.parallelism import spread_if_small
-from tabletrace.sources.whole_files import read_whole_files, watch_whole_files
+from tabletrace.sources.text_files import read_text_files, watch_text_files
 
 # Spark's readers skip a folder whose name starts with `_`, so a sidecar is never read as data.
 SIDECAR_FOLDER = "_lineage"
@@ -32,15 +35,21 @@ ENTRY_COLUMNS = (
 
 
 def read_stored_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`(file_path, modified_at, file_text)` for all files beneath `folder`, sidecars included."""
-    return read_whole_files(spark, folder, hidden_name=SIDECAR_FOLDER)
+    """`(file_path, modified_at, file_text)` for all that recorders stored beneath `folder`.
+
+    The archive and snapshot recorders of this library put many runs into one `part-*` file. Each of
+    those counts as a file of its own, with a suffix to the path. Other `part-*` files are data.
+    """
+    return _stored_files(partial(read_text_files, spark, folder, SIDECAR_FOLDER))
 
 
 def watch_stored_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """`read_stored_files` as a stream, in which each new file occurs once."""
-    return watch_whole_files(spark, folder, SIDECAR_FOLDER, files_per_batch=files_per_batch)
+    return _stored_files(
+        partial(watch_text_files, spark, folder, SIDECAR_FOLDER, files_per_batch=files_per_batch)
+    )
 
 
 def stored_entries(files: DataFrame) -> DataFrame:
@@ -109,6 +118,18 @@ def load_stored_files(files: DataFrame, table_path: str) -> DataFrame:
     return files.sparkSession.read.schema(entries.schema).parquet(table_path)
 
 
+def _stored_files(read: Callable[..., DataFrame]) -> DataFrame:
+    is_part = "startswith(file_name, 'part-')"
+    files = read(whole=True).where(f"NOT {is_part}").drop("file_name")
+    lines = read(whole=False).where(f"{is_part} AND file_name RLIKE '[.](txt|json)$'")
+    record = """IF(
+        contains(file_text, ',"lineage":'), file_text, get_json_object(file_text, '$.plan_json'))"""
+    records = lines.selectExpr(
+        "concat(file_path, '#', md5(file_text))", "modified_at", f"{record} AS file_text"
+    )
+    return files.union(records.where("file_text IS NOT NULL"))
+
+
 def _text_at(path: str) -> str:
     return f"try_variant_get(entry, {path}, 'STRING')"
 

@@ -1,4 +1,4 @@
-"""Small files that are read or written whole, one per row."""
+"""Text files as rows that know their path, and rows as files with a given path."""
 
 from __future__ import annotations
 
@@ -9,46 +9,48 @@ from urllib.parse import quote
 import pyarrow
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tabletrace.functions.times import from_instant
 from tabletrace.sources.filesystem import matches_any, qualified
 
 
-def read_whole_files(spark: SparkSession, folder: str, hidden_name: str | None = None) -> DataFrame:
-    """`(file_path, modified_at, file_text)` for every file beneath `folder`.
+def read_text_files(spark: SparkSession, folder: str, hidden_name: str, whole: bool) -> DataFrame:
+    """`(file_path, modified_at, file_text, file_name)` for each file, or line, beneath `folder`.
 
-    Spark skips folders whose name starts with `_` or `.` unless a path names them. Those called
-    `hidden_name` are included, at any depth.
+    Spark skips folders whose name starts with `_` unless a path names them. Those called
+    `hidden_name` are included, at any depth. A filter on `file_name` spares reading a file.
     """
-    paths = [folder]
-    if hidden_name and hidden_name.startswith(("_", ".")):
-        depths = (folder.rstrip("/") + "/*" * depth for depth in count())
-        for parents in takewhile(lambda pattern: matches_any(spark, pattern), depths):
-            if matches_any(spark, f"{parents}/{hidden_name}"):
-                paths.append(f"{parents}/{hidden_name}")
-    return _described(spark.read.text(paths, wholetext=True, recursiveFileLookup=True))
+    depths = (folder.rstrip("/") + "/*" * depth for depth in count())
+    parents = takewhile(lambda pattern: matches_any(spark, pattern), depths)
+    hidden = (f"{pattern}/{hidden_name}" for pattern in parents)
+    paths = [folder, *(pattern for pattern in hidden if matches_any(spark, pattern))]
+    return _described(spark.read.text(paths, wholetext=whole, recursiveFileLookup=True))
 
 
-def watch_whole_files(
+def watch_text_files(
     spark: SparkSession,
     folder: str,
     hidden_name: str,
-    hidden_depth: int = 12,
+    whole: bool,
     files_per_batch: int | None = None,
+    hidden_depth: int = 12,
 ) -> DataFrame:
-    """The stream of files that appear beneath `folder`, with the columns of `read_whole_files`.
+    """`read_text_files` as a stream of the files that appear.
 
     A stream's path is fixed at its start, so folders called `hidden_name` are found only down to
     `hidden_depth` levels.
     """
     hidden = ",".join("*/" * depth + hidden_name for depth in range(hidden_depth + 1))
     pattern = f"{folder.rstrip('/')}/{{[^_.]*,{hidden}}}"
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Copied files keep their old modification time, and must not be skipped for it.
-    reader = reader.option("maxFileAge", "36500d")
-    return _described(reader.text(pattern, wholetext=True, recursiveFileLookup=True))
+    reader = file_stream_reader(spark, files_per_batch)
+    return _described(reader.text(pattern, wholetext=whole, recursiveFileLookup=True))
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file, even one that was copied in with an old time on it."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def write_whole_files(files: DataFrame, root: str) -> None:
@@ -86,4 +88,5 @@ def _described(files: DataFrame) -> DataFrame:
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
         f"{from_instant('_metadata.file_modification_time')} AS modified_at",
         "value AS file_text",
+        "_metadata.file_name",
     )

@@ -9,16 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabletrace.sources.filesystem import exists, required_path
 from tabletrace.sources.tables import SCHEMAS
+from tabletrace.sources.text_files import file_stream_reader
 
 
 def watch_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear in `folder`, oldest first, with the schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return file_stream_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
 
 
 def start(

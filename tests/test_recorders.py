@@ -53,7 +53,7 @@ def test_archive_keeps_whole_plans_once(spark, tmp_path):
     archive.archive_runs(runs_table(spark, first, first), str(folder), "logs/")
     archive.archive_runs(runs_table(spark, first, second), str(folder), "logs")
 
-    unreadable, readable = map(json.loads, lines_in(folder))
+    readable, unreadable = sorted(map(json.loads, lines_in(folder)), key=lambda r: r["planId"])
     assert readable["lineage"] == document
     assert readable["application"] == readable["applicationId"] == "app-7"
     assert (readable["timestamp"], readable["runDate"]) == ("2025-03-09 02:30:07.045", "20250309")
@@ -203,6 +203,25 @@ def test_report_job_reads_all_three_shapes(spark, tmp_path):
     )
 
 
+def test_what_the_recorders_write_can_be_loaded_again(spark, tmp_path):
+    runs = [run(name, copy_plan("in", "out", plan_id=name)) for name in ("a", "b")]
+    messages = messages_table(spark, *confirmed_writes(str(tmp_path / "sales")))
+    write_file(tmp_path / "sales/part-0.json", {"price": 1})
+    archive.archive_runs(runs_table(spark, *runs), str(tmp_path / "archive"))
+    snapshot.write_snapshot(messages, str(tmp_path / "snapshot"))
+    sidecars.write_sidecars(messages, str(tmp_path))
+    entries = stored.stored_entries(stored.read_stored_files(spark, str(tmp_path)))
+    assert_rows(
+        entries.select("shape", "plan_id", "run_ts"),
+        [
+            ("archive", "a", START),
+            ("archive", "b", START),
+            ("snapshot", "p0", None),
+            ("sidecar", "p0", None),
+        ],
+    )
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_appending_leaves_the_log_as_it_was(spark, tmp_path):
     document = copy_plan("in", "out") | {"vendor": [1, None]}
