@@ -60,7 +60,7 @@ def checked_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         WHEN size(fields) != {len(schema)} THEN 'field_count'
         WHEN {" OR ".join(bad_numbers)} THEN 'bad_number'
         ELSE 'ok' END"""
-    data_lines = spread_if_small(lines.where(_IS_DATA_LINE), "line_no")
+    data_lines = spread_if_small(lines.where(_IS_DATA_LINE))
     split = evaluated_once(data_lines, fields=split_fields("line_text"))
     return evaluated_once(split, status=status).selectExpr(
         "file_path", "line_no", "line_text", "status", *values
@@ -85,7 +85,7 @@ def column_types(lines: DataFrame) -> DataFrame:
 
     A file whose own type equals a wider feed type is one of those that widen the column.
     """
-    lines = spread_if_small(lines.where(f"line_no = 1 OR ({_IS_DATA_LINE})"), "line_no")
+    lines = spread_if_small(lines.where(f"line_no = 1 OR ({_IS_DATA_LINE})"))
     fields = lines.selectExpr(
         "file_path",
         "feed",

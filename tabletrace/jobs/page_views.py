@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,13 +104,14 @@ def load_daily_views(views: DataFrame, domains: DataFrame, path: str, batch_name
         total_bytes="sum(total_response_size)",
     )
     batch_totals, months = table.prepare(batch_totals.withColumn("batch", F.lit(batch_name)))
-    ledger = PartitionedTable(
-        table.spark, f"{path}/_ledger/totals", f"{_TOTALS_SCHEMA}, batch STRING", "batch"
+    if not months:
+        return
+    ledger = replace(table, path=f"{path}/_ledger/totals")
+    batch_totals.write.option("partitionOverwriteMode", "dynamic").parquet(
+        ledger.path, mode="overwrite", partitionBy=["view_month", "batch"]
     )
-    ledger.overwrite_partitions(batch_totals)
     sums = {name: f"sum({name})" for name in ("n_rows", "total_views", "total_bytes")}
-    touched = ledger.read().where(F.col("view_month").isin(months))
-    table.overwrite_partitions(grouped(touched, keys, **sums))
+    table.overwrite_partitions(grouped(ledger.read(months), keys, **sums))
 
 
 def read_daily_views(spark: SparkSession, path: str) -> DataFrame:

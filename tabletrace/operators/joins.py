@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tabletrace.jvm import broadcast_threshold
 from tabletrace.scratch import checkpointed_with
 
 _VARIABLE_WIDTH = (ArrayType, BinaryType, MapType, StringType, StructType)
@@ -35,7 +36,7 @@ def byte_count(rows: DataFrame) -> str:
 
 def fits_one_task(rows: DataFrame, n_bytes: int) -> bool:
     """Whether rows that measure `n_bytes` are within their session's broadcast threshold."""
-    return n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return n_bytes <= broadcast_threshold(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:

@@ -4,36 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Below this many stored bytes per core, Spark's file splits leave most of the cores idle.
-_SMALL_BYTES_PER_CORE = 3 * 1024 * 1024
+from tabletrace.jvm import input_bytes
 
+# Spark reads an input below this size with a handful of tasks at most.
+SMALL_INPUT_BYTES = 24 * 1024 * 1024
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out by `key` to a fixed number of tasks, which Spark will not merge."""
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to a fixed number of tasks, which Spark will not merge; evenly if no keys."""
     spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores if is_small(rows) else max(cores, shuffle_tasks), key)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(cores, partitions) if _is_small(rows) else max(cores, partitions)
+    return rows.repartition(tasks, *keys)
 
 
-def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """`spread` a small table; a large one already has enough file splits.
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """`spread` a small input; a large one already has enough file splits.
 
     JSON and CSV text compress so well that a single split can hold many seconds of parsing.
     """
-    return spread(rows, key) if is_small(rows) else rows
+    return spread(rows) if _is_small(rows) else rows
 
 
 def by_partition(rows: DataFrame, partition_column: str) -> DataFrame:
     """Arrange rows for a partitioned write: one file per partition unless it is large."""
-    if is_small(rows):
+    if _is_small(rows):
         return spread(rows, partition_column)
     return rows.hint("rebalance", partition_column)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind `rows` are known to be too small to occupy the cluster."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return sum(int(str(size)) for size in sizes) < cores * _SMALL_BYTES_PER_CORE
+def _is_small(rows: DataFrame) -> bool:
+    return input_bytes(rows) < SMALL_INPUT_BYTES

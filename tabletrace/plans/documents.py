@@ -61,7 +61,7 @@ def readable_plans(rows: DataFrame, *parts: str) -> DataFrame:
 
 def parsed_runs(runs: DataFrame, *parts: str) -> DataFrame:
     """`parsed_plans` for every row of a table of runs, on all cores even if the table is small."""
-    return parsed_plans(spread_if_small(runs, "plan_id"), *parts)
+    return parsed_plans(spread_if_small(runs), *parts)
 
 
 def readable_runs(runs: DataFrame, *parts: str) -> DataFrame:

@@ -39,7 +39,7 @@ def write_sidecars(
     if not name.startswith(("_", ".")) or {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"A sidecar name is a relative path that starts with '_' or '.': {name!r}")
     targeted = evaluated_once(
-        spread_if_small(messages, "plan_id"),
+        spread_if_small(messages),
         output_source=f"IF(kind = 'plan', {output_source_of('payload_json')}, NULL)",
     )
     reason = f"""CASE

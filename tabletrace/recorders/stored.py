@@ -58,7 +58,7 @@ def stored_entries(files: DataFrame) -> DataFrame:
     An entry with a readable plan has that whole plan in `plan_json`. Any other has the shape
     `rejected`, and nothing but `rejected_text`.
     """
-    entries = spread_if_small(files, "file_path").selectExpr(
+    entries = spread_if_small(files).selectExpr(
         "file_path",
         "modified_at",
         f"""inline(transform({parse_entries("file_text")}, (entry, entry_no) -> named_struct(

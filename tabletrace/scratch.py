@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 import tempfile
 import uuid
@@ -13,6 +12,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletrace.jvm import observed_metrics, without_size_estimate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,17 +36,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and continue from a reliable copy."""
     shared_folder(rows.sparkSession)
-    return _without_size_estimate(rows.checkpoint())
+    return without_size_estimate(rows.checkpoint())
 
 
 def checkpointed_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and evaluate SQL aggregates over them in the same pass."""
     metrics = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
     observed = rows.observe("checkpoint", *metrics)
-    stored = checkpointed(observed)
-    # An `Observation` would wait for a listener event, and a busy cluster may drop those.
-    values = observed._jdf.queryExecution().observedMetrics().apply("checkpoint")
-    return stored, json.loads(values.json())
+    return checkpointed(observed), observed_metrics(observed, "checkpoint")
 
 
 @contextmanager
@@ -56,16 +54,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _without_size_estimate(rows: DataFrame) -> DataFrame:
-    """Make Spark choose joins on `rows` by their measured size.
-
-    A checkpoint inherits the size estimate of its plan. That estimate ignores exploded arrays,
-    which risks an oversized broadcast, and is squared by every self-join, so that planning a loop
-    ends up multiplying numbers with millions of digits.
-    """
-    spark, dataset = rows.sparkSession, rows._jdf
-    stored = dataset.logicalPlan().rdd()
-    fresh = spark._jsparkSession.internalCreateDataFrame(stored, dataset.schema(), False)
-    return DataFrame(fresh, spark)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tabletrace.jvm import hadoop_location
+
 
 def required_path(path: str | None, purpose: str) -> str:
     """Refuse a missing or blank path before any work is done."""
@@ -14,29 +16,23 @@ def required_path(path: str | None, purpose: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    filesystem, location = locate(spark, path)
+    filesystem, location = hadoop_location(spark, path)
     return filesystem.exists(location)
 
 
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches a file or folder."""
-    filesystem, location = locate(spark, pattern)
+    filesystem, location = hadoop_location(spark, pattern)
     return bool(filesystem.globStatus(location))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    filesystem, location = locate(spark, path)
+    filesystem, location = hadoop_location(spark, path)
     filesystem.createNewFile(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark resolves it, with scheme and authority."""
-    filesystem, location = locate(spark, path)
+    filesystem, location = hadoop_location(spark, path)
     return filesystem.makeQualified(location).toString()
-
-
-def locate(spark: SparkSession, path: str):
-    """Hadoop's `FileSystem` and `Path` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

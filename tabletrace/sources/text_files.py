@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tabletrace.functions.times import from_instant
+from tabletrace.operators.parallelism import spread
 from tabletrace.sources.filesystem import matches_any, qualified
 
 
@@ -74,7 +75,8 @@ def write_whole_files(files: DataFrame, root: str) -> None:
                 filesystem.move(unfinished, path)
             yield pyarrow.record_batch({"n_files": [batch.num_rows]})
 
-    written = files.select("relative_path", "file_text").mapInArrow(write_partition, "n_files LONG")
+    files = spread(files.select("relative_path", "file_text"), "relative_path")
+    written = files.mapInArrow(write_partition, "n_files LONG")
     written.write.save(format="noop", mode="overwrite")
 
 

@@ -9,12 +9,13 @@ from tabletrace.functions.times import day_text
 from tabletrace.history.current import DEFAULT_BUCKETS, CurrentLineage
 from tabletrace.history.runs import RUN_ORDER
 from tabletrace.operators.columns import grouped, last_per_key
+from tabletrace.operators.parallelism import spread
 from tabletrace.plans.direct import with_lineage
 from tabletrace.plans.documents import output_source_of, parsed_runs
 from tabletrace.recorders.archive import archive_runs
 from tabletrace.recorders.snapshot import SNAPSHOT_SCHEMA, latest_plans
 from tabletrace.recorders.stored import stored_entries
-from tabletrace.scratch import cached
+from tabletrace.scratch import cached, checkpointed
 from tabletrace.sources.partitioned import PartitionedTable
 from tabletrace.streaming.runner import start, write_batch
 
@@ -44,6 +45,7 @@ def start_resolver(
     Unreadable documents go to `<folder>/rejected`.
     """
     table = CurrentLineage(runs.sparkSession, f"{folder}/lineage", buckets)
+    rejects_path = f"{folder}/rejected"
 
     def resolve(batch: DataFrame, batch_id: int) -> None:
         targeted = parsed_runs(batch).selectExpr(
@@ -53,10 +55,11 @@ def start_resolver(
             "dataset",
             "IF(dataset IS NULL, plan_id, NULL) AS reject_id",
         )
-        with cached(last_per_key(targeted, ["dataset", "reject_id"], RUN_ORDER)) as latest:
-            rejects = latest.where("dataset IS NULL").select("plan_id", "ts", "plan_json")
-            write_batch(rejects, f"{folder}/rejected", batch_id)
-            table.merge(with_lineage(latest.where("dataset IS NOT NULL").drop("dataset")))
+        # Each reject is a group of its own, so one pass keeps them all and the latest other runs.
+        kept = checkpointed(last_per_key(targeted, ["dataset", "reject_id"], RUN_ORDER))
+        documents = ("plan_id", "ts", "plan_json")
+        write_batch(kept.where("dataset IS NULL").select(*documents), rejects_path, batch_id)
+        table.merge(with_lineage(spread(kept.where("dataset IS NOT NULL").select(*documents))))
 
     return start(runs, resolve, folder, interval)
 

@@ -7,6 +7,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+from tabletrace.jvm import items, logical_plan
+
 # The parameters of Spark's operations that lineage depends on. Each holds expressions.
 _EXPRESSION_LISTS = {
     "Project": ("projectList",),
@@ -17,7 +19,7 @@ _EXPRESSION_LISTS = {
 def plan_document(rows: DataFrame, output_source: str, plan_id: str) -> dict[str, Any]:
     """The plan of writing `rows`, taken from Spark's analysis of them. No data is read."""
     capture = _Capture()
-    root = capture.operation(rows._jdf.queryExecution().analyzed())
+    root = capture.operation(logical_plan(rows))
     return {
         "id": plan_id,
         "operations": {
@@ -42,8 +44,8 @@ class _Capture:
         self.attributes: dict[int, dict] = {}
 
     def operation(self, node: JavaObject) -> str:
-        children = [self.operation(child) for child in _items(node.children())]
-        output = [self._attribute(column) for column in _items(node.output())]
+        children = [self.operation(child) for child in items(node.children())]
+        output = [self._attribute(column) for column in items(node.output())]
         entry = {"id": f"op-{len(self.scans) + len(self.steps) + 1}", "output": output}
         if children:
             step = {"name": node.nodeName(), "childIds": children, "params": self._params(node)}
@@ -55,11 +57,11 @@ class _Capture:
     def _params(self, node: JavaObject) -> dict[str, Any]:
         name = node.nodeName()
         params: dict[str, Any] = {
-            parameter: [self._ref(item) for item in _items(getattr(node, parameter)())]
+            parameter: [self._ref(item) for item in items(getattr(node, parameter)())]
             for parameter in _EXPRESSION_LISTS.get(name, ())
         }
         if name in ("Filter", "Join"):
-            for condition in _items(node.expressions()):
+            for condition in items(node.expressions()):
                 params["condition"] = self._ref(condition)
         if name == "Join":
             params["joinType"] = node.joinType().toString()
@@ -79,7 +81,7 @@ class _Capture:
         name = expression.nodeName()
         if name == "AttributeReference":
             return {"__attrId": self._attribute(expression)}
-        children = [self._ref(child) for child in _items(expression.children())]
+        children = [self._ref(child) for child in items(expression.children())]
         if name == "AggregateExpression" and len(children) == 1:
             return children[0]
         expr_id = f"expr-{len(self.functions) + len(self.constants)}"
@@ -96,8 +98,4 @@ def _input_paths(leaf: JavaObject) -> list[str]:
     relation = leaf.relation()
     if relation.getClass().getSimpleName() != "HadoopFsRelation":
         return []
-    return [path.toString() for path in _items(relation.location().rootPaths())]
-
-
-def _items(sequence: JavaObject) -> list[JavaObject]:
-    return [sequence.apply(index) for index in range(sequence.size())]
+    return [path.toString() for path in items(relation.location().rootPaths())]
