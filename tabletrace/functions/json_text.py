@@ -12,8 +12,8 @@ _STRICT_OPTIONS = """map(
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def parse_object(text: str, schema: str) -> str:
-    """`text` as a struct of type `schema`, or null unless it is one well-formed JSON object.
+def parse_strictly(text: str, schema: str) -> str:
+    """`text` as a value of type `schema`, or null unless it is one well-formed JSON value.
 
     On its own, `from_json` salvages parts of a broken document and ignores trailing text. So the
     document goes into an envelope whose last member proves that the parser got through it. The few
@@ -29,14 +29,18 @@ def parse_object(text: str, schema: str) -> str:
     )
 
 
-def parse_entries(text: str) -> str:
-    """The elements of a JSON array as variants. Any other text is one entry, null if malformed."""
-    envelope = f"""try_parse_json(concat('{{"document":', {text}, ',"complete":true}}'))"""
-    entries = """coalesce(
-        try_variant_get(json, '$.document', 'ARRAY<VARIANT>'),
-        array(try_variant_get(json, '$.document')))"""
-    complete = "try_variant_get(json, '$.complete', 'BOOLEAN')"
-    return let("json", envelope, f"IF({complete}, {entries}, array(NULL))")
+def split_entries(text: str) -> str:
+    """The text of each element of a JSON array. Any other text, even malformed, is one entry.
+
+    Reading elements as strings is quick, but unquotes those that are strings. One of them could
+    then pass for an object, though only if the text has escapes.
+    """
+    exact = f"transform({parse_strictly(text, 'ARRAY<VARIANT>')}, element -> to_json(element))"
+    elements = f"""CASE
+        WHEN NOT {text} RLIKE r'^\\s*\\[' THEN NULL
+        WHEN contains({text}, chr(92)) THEN {exact}
+        ELSE {parse_strictly(text, "ARRAY<STRING>")} END"""
+    return f"coalesce({elements}, array({text}))"
 
 
 def fingerprint(variant: str) -> str:

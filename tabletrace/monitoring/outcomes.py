@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.json_text import parse_object
+from tabletrace.functions.json_text import parse_strictly
 from tabletrace.operators.columns import evaluated_once, grouped
 
 _EVENT_SCHEMA = """STRUCT<
@@ -18,7 +18,7 @@ def with_event_fields(messages: DataFrame) -> DataFrame:
 
     All three are null for a plan and for a broken payload. A duration must be positive.
     """
-    event = f"IF(kind = 'event', {parse_object('payload_json', _EVENT_SCHEMA)}, NULL)"
+    event = f"IF(kind = 'event', {parse_strictly('payload_json', _EVENT_SCHEMA)}, NULL)"
     return evaluated_once(messages, event=event).selectExpr(
         "* EXCEPT (event)",
         "IF(event IS NULL, NULL, event.error IS NOT NULL) AS failed",

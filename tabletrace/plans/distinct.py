@@ -8,17 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tabletrace.functions.arrays import let
 from tabletrace.operators.parallelism import spread
 
-# The id of a document that starts with it. Any other document is simply not shared.
-_LEADING_ID = r"""r'^(\{\s*"id"\s*:\s*)"([\w-]*)"'"""
-_WITHOUT_ID = f"""regexp_replace(plan_json, {_LEADING_ID}, '$1""')"""
-_WITH_OWN_ID = f"""regexp_replace(plan_json, {_LEADING_ID}, concat('$1"', document_id, '"'))"""
+# A document that starts with its id opens with `{"id":"<id>`. Others are simply not shared.
+_UP_TO_FOURTH_QUOTE = """substring_index(plan_json, '"', 4)"""
+_OPENING = rf"""regexp_extract({_UP_TO_FOURTH_QUOTE}, r'^\{{\s*"id"\s*:\s*"[\w-]*\z', 0)"""
+_BLANK_OPENING = """'{"id":"'"""
 
 
 def distinct_plans(runs: DataFrame) -> DataFrame:
     """`(plan_key, plan_json)` for the distinct documents, with their ids blanked."""
-    documents = runs.selectExpr(f"{_WITHOUT_ID} AS plan_json").distinct()
+    documents = runs.selectExpr(f"{_reopened(_BLANK_OPENING)} AS plan_json").distinct()
     return spread(documents.selectExpr(f"{_digest('plan_json')} AS plan_key", "*"), "plan_key")
 
 
@@ -29,15 +30,15 @@ def per_run(runs: DataFrame, plans: DataFrame, *results: str) -> DataFrame:
     """
     keyed = runs.selectExpr(
         "* EXCEPT (plan_json)",
-        f"{_digest(_WITHOUT_ID)} AS plan_key",
-        f"regexp_extract(plan_json, {_LEADING_ID}, 2) AS document_id",
+        f"{_digest(_reopened(_BLANK_OPENING))} AS plan_key",
+        f"{_OPENING} AS own_opening",
     )
     rows = keyed.dropDuplicates(["plan_id"]).join(
         plans.selectExpr("plan_key", *results), "plan_key"
     )
     if "plan_json" in rows.columns:
-        rows = rows.selectExpr("* EXCEPT (plan_json)", f"{_WITH_OWN_ID} AS plan_json")
-    return rows.drop("document_id")
+        rows = rows.selectExpr("* EXCEPT (plan_json)", f"{_reopened('own_opening')} AS plan_json")
+    return rows.drop("own_opening")
 
 
 def rows_per_run(runs: DataFrame, plans: DataFrame, structs: str) -> DataFrame:
@@ -45,5 +46,11 @@ def rows_per_run(runs: DataFrame, plans: DataFrame, structs: str) -> DataFrame:
     return per_run(runs, plans, f"{structs} AS entries").selectExpr("plan_id", "inline(entries)")
 
 
+def _reopened(opening: str) -> str:
+    """`plan_json` with another opening. Cutting bytes spares decoding the whole document."""
+    rest = "string(substring(binary(plan_json), length(opening) + 1))"
+    return let("opening", _OPENING, f"IF(opening = '', plan_json, concat({opening}, {rest}))")
+
+
 def _digest(text: str) -> str:
     return f"coalesce(unhex(sha2({text}, 256)), X'')"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tabletrace.functions.arrays import or_empty
-from tabletrace.functions.json_text import parse_object
+from tabletrace.functions.json_text import parse_strictly
 from tabletrace.functions.paths import dataset_of
 from tabletrace.operators.columns import evaluated_once
 from tabletrace.operators.parallelism import spread_if_small
@@ -45,7 +45,7 @@ def parsed_plans(rows: DataFrame, *parts: str, text: str = "plan_json") -> DataF
     a well-formed JSON object that says where it writes.
     """
     write = "plan.operations.write"
-    return evaluated_once(rows, plan=parse_object(text, _schema(parts))).selectExpr(
+    return evaluated_once(rows, plan=parse_strictly(text, _schema(parts))).selectExpr(
         "* EXCEPT (plan)",
         f"{write}.outputSource AS output_source",
         f"{dataset_of(f'{write}.outputSource')} AS dataset",
@@ -71,7 +71,7 @@ def readable_runs(runs: DataFrame, *parts: str) -> DataFrame:
 
 def output_source_of(text: str) -> str:
     """SQL for the path that a plan document writes; null if the plan is unreadable."""
-    return f"{parse_object(text, _schema(()))}.operations.write.outputSource"
+    return f"{parse_strictly(text, _schema(()))}.operations.write.outputSource"
 
 
 def one_per_run(plans: DataFrame, *columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletrace.functions.json_text import parse_object
+from tabletrace.functions.json_text import parse_strictly
 from tabletrace.functions.paths import dataset_of, has_parent_segment
 from tabletrace.functions.times import epoch_millis
 from tabletrace.operators.columns import evaluated_once, grouped, last_per_key
@@ -106,7 +106,7 @@ def audit_sidecars(files: DataFrame, name: str = SIDECAR_NAME) -> DataFrame:
     """
     sidecars = evaluated_once(
         files.where(F.col("file_path").endswith(f"/{name}")),
-        content=parse_object("file_text", _SIDECAR_SCHEMA),
+        content=parse_strictly("file_text", _SIDECAR_SCHEMA),
     ).selectExpr(
         "file_path",
         f"left(file_path, length(file_path) - {len(name) + 1}) AS dataset",
@@ -138,7 +138,7 @@ def _sidecar_texts(winners: DataFrame, messages: DataFrame) -> DataFrame:
         event_json="first(payload_json) FILTER (WHERE kind = 'event')",
     )
     event_member = f"""IF(
-        {parse_object("event_json", "STRUCT<planId: STRING>")} IS NOT NULL,
+        {parse_strictly("event_json", "STRUCT<planId: STRING>")} IS NOT NULL,
         concat('"executionEvent":', event_json, '}}'),
         substring(to_json(map('executionEvent', event_json)), 2))"""
     text = f"""concat('{{"executionPlan":', plan_json, ',', {event_member})"""

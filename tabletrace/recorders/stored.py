@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabletrace.functions.json_text import parse_entries
+from tabletrace.functions.json_text import parse_strictly, split_entries
 from tabletrace.functions.times import parse_recorded_time
 from tabletrace.operators.columns import evaluated_once
 from tabletrace.operators.parallelism import spread_if_small
@@ -33,6 +33,12 @@ ENTRY_COLUMNS = (
     "run_ts",
 )
 
+# An entry's members as text, and the id and target of each plan that it may hold.
+_MEMBERS_SCHEMA = """STRUCT<lineage: STRING, executionPlan: STRING,
+    application: STRING, applicationId: STRING, timestamp: STRING>"""
+_HEAD = "id: STRING, operations: STRUCT<write: STRUCT<outputSource: STRING>>"
+_HEADS_SCHEMA = f"STRUCT<lineage: STRUCT<{_HEAD}>, executionPlan: STRUCT<{_HEAD}>, {_HEAD}>"
+
 
 def read_stored_files(spark: SparkSession, folder: str) -> DataFrame:
     """`(file_path, modified_at, file_text)` for all that recorders stored beneath `folder`.
@@ -59,42 +65,34 @@ def stored_entries(files: DataFrame) -> DataFrame:
     `rejected`, and nothing but `rejected_text`.
     """
     entries = spread_if_small(files).selectExpr(
-        "file_path",
-        "modified_at",
-        f"""inline(transform({parse_entries("file_text")}, (entry, entry_no) -> named_struct(
-            'entry_no', entry_no,
-            'entry', entry,
-            'malformed_text', IF(entry IS NULL, file_text, NULL))))""",
+        "file_path", "modified_at", f"posexplode({split_entries('file_text')}) AS (entry_no, entry)"
     )
     entries = evaluated_once(
-        entries, archived=_text_at("'$.lineage'"), beside_data=_text_at("'$.executionPlan'")
+        entries,
+        members=parse_strictly("entry", _MEMBERS_SCHEMA),
+        heads=parse_strictly("entry", _HEADS_SCHEMA),
     )
-    plan = _by_shape("'$.lineage'", "'$.executionPlan'", "'$'")
-    entries = evaluated_once(
-        entries, target_dataset=_text_at(f"concat({plan}, '.operations.write.outputSource')")
+    head = _by_shape("heads.lineage", "heads.executionPlan", "struct(heads.id, heads.operations)")
+    shape = _by_shape("'archive'", "'sidecar'", "'snapshot'")
+    plan_json = _by_shape("members.lineage", "members.executionPlan", "entry")
+    entries = entries.selectExpr(
+        "*",
+        f"({head}).operations.write.outputSource AS target_dataset",
+        f"IF(target_dataset IS NULL, 'rejected', {shape}) AS shape",
+        "IF(shape = 'archive', members, NULL) AS stamps",
     )
-    found = _by_shape("'archive'", "'sidecar'", "'snapshot'")
-    entries = entries.selectExpr("*", f"IF(target_dataset IS NULL, 'rejected', {found}) AS shape")
-
-    def if_accepted(sql: str) -> str:
-        return f"IF(shape != 'rejected', {sql}, NULL)"
-
-    def stamp(name: str) -> str:
-        return f"IF(shape = 'archive', {_text_at(repr(f'$.{name}'))}, NULL)"
-
-    plan_id = _text_at(f"concat({plan}, '.id')")
     return entries.selectExpr(
         "file_path",
         "entry_no",
         "shape",
-        f"{if_accepted(plan_id)} AS plan_id",
+        f"IF(shape = 'rejected', NULL, ({head}).id) AS plan_id",
         "target_dataset",
-        f"{stamp('application')} AS application",
-        f"{stamp('applicationId')} AS application_id",
-        f"{parse_recorded_time(stamp('timestamp'))} AS run_ts",
+        "stamps.application",
+        "stamps.applicationId AS application_id",
+        f"{parse_recorded_time('stamps.timestamp')} AS run_ts",
         "modified_at",
-        f"{if_accepted('coalesce(archived, beside_data, to_json(entry))')} AS plan_json",
-        "IF(shape = 'rejected', coalesce(to_json(entry), malformed_text), NULL) AS rejected_text",
+        f"IF(shape = 'rejected', NULL, {plan_json}) AS plan_json",
+        "IF(shape = 'rejected', entry, NULL) AS rejected_text",
     )
 
 
@@ -130,12 +128,8 @@ def _stored_files(read: Callable[..., DataFrame]) -> DataFrame:
     return files.union(records.where("file_text IS NOT NULL"))
 
 
-def _text_at(path: str) -> str:
-    return f"try_variant_get(entry, {path}, 'STRING')"
-
-
 def _by_shape(archive: str, sidecar: str, snapshot: str) -> str:
     return f"""CASE
-        WHEN archived IS NOT NULL THEN {archive}
-        WHEN beside_data IS NOT NULL THEN {sidecar}
+        WHEN members.lineage IS NOT NULL THEN {archive}
+        WHEN members.executionPlan IS NOT NULL THEN {sidecar}
         ELSE {snapshot} END"""

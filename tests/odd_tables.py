@@ -177,6 +177,8 @@ class OddData:
         files = {}
         for number in range(60):
             entries = [self.archive_entry(), self.archive_entry(), self.plan("s4"), None, 3, [1]]
+            quoted = json.dumps(self.plan("s5"))
+            entries += [quoted, {"lineage": quoted}, self.plan("s6") | {"executionPlan": 0}]
             files[f"runs/{number}.json"] = self.pick([self.some(entries, 4), *entries[:3]])
         for number in range(60):
             plan = self.plan(f"s{number}")
