@@ -1 +1,5 @@
-"""Building blocks for Spark SQL expressions. Each takes and returns SQL text."""
+"""Building blocks for Spark SQL expressions. Each takes and returns SQL text.
+
+Text rather than `Column` objects, because every operation on a column is a call into the JVM:
+tracing a plan takes hundreds of them, which would cost seconds before a job even starts.
+"""

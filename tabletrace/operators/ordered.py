@@ -113,9 +113,10 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number all rows in `order` without gaps. Rows that tie are numbered in any order."""
-    # The tie-breaker lets a range boundary fall within a large group of equal rows.
+    # The tie-breaker lets a range boundary fall within a large group of equal rows. It depends on
+    # row order, so it is checkpointed before a retried task could assign it differently.
     ranged = (
-        rows.withColumn("_tie", F.monotonically_increasing_id())
+        checkpointed(rows.withColumn("_tie", F.monotonically_increasing_id()))
         .repartitionByRange(*order, "_tie")
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id")

@@ -84,6 +84,7 @@ def _prefix_postings(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, i
     """
     members = sets.selectExpr("id", "is_asking", "explode(tokens) AS token")
     frequencies = join_side(grouped(members, ["token"], frequency="count(1)"))
+    # Each list is one input set again, now in order of frequency.
     ranked = grouped(
         members.join(frequencies, "token"),
         ["id", "is_asking"],
