@@ -6,7 +6,6 @@ from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabletrace.operators.columns import grouped
 from tabletrace.operators.joins import broadcast_if_small, byte_count, join_side
@@ -21,22 +20,6 @@ def totals_beneath(nodes: DataFrame) -> DataFrame:
     Lines may loop; no node is beneath itself. `depth` is the distance of the farthest node beneath
     and `total` sums the amounts beneath.
     """
-    subtrees, has_loops = _subtrees(nodes)
-    totals = subtrees.where("NOT on_loop AND n_beneath > 0").select(
-        "node", "n_children", "n_beneath", "depth", "total"
-    )
-    return totals.unionByName(_loop_totals(subtrees)) if has_loops else totals
-
-
-def _subtrees(nodes: DataFrame) -> tuple[DataFrame, bool]:
-    """Totals by pointer doubling. They are right for all nodes but those marked `on_loop`.
-
-    Before each pass a node knows the totals of everything less than `span` steps beneath it, and
-    its ancestor `span` steps up. It hands the totals to that ancestor, which doubles the span. In
-    the end only nodes on a loop still receive anything. `least_above` tracks the least ancestor
-    and its distance, which on a loop name the loop and give a position on it. Nodes that neither
-    hand up nor receive any more are left out of later passes.
-    """
     state = nodes.selectExpr(
         "node",
         "nullif(parent, node) AS parent",
@@ -48,72 +31,90 @@ def _subtrees(nodes: DataFrame) -> tuple[DataFrame, bool]:
         "0L AS n_beneath",
         "0L AS depth",
         "bigint(NULL) AS total",
+        "true AS received",
     )
     state, seen = checkpointed_with(state, receivers="count(1)", n_bytes=byte_count(state))
-    finished = []
+    parts = []
     for doubling in count():
-        span, receivers = 2**doubling, seen["receivers"]
-        above = state.selectExpr(
-            "node AS ancestor", "struct(ancestor, least_above, steps_to_least) AS above"
-        )
-        lesser = "coalesce(above.least_above < least_above, false)"
-        own = state.join(broadcast_if_small(above, seen["n_bytes"]), "ancestor", "left").selectExpr(
-            "node",
-            "parent",
-            "amount",
-            "n_children",
-            "n_beneath",
-            "depth",
-            "total",
-            "above.ancestor",
-            "least(least_above, above.least_above) AS least_above",
-            f"IF({lesser}, above.steps_to_least + {span}, steps_to_least) AS steps_to_least",
-            f"{lesser} AS found_lesser",
-        )
-        handed_up = state.where("ancestor IS NOT NULL").selectExpr(
-            "ancestor AS node",
-            f"{int(span == 1)}L AS n_children",
-            "n_beneath + 1 AS n_beneath",
-            f"depth + {span} AS depth",
-            "coalesce(try_add(total, amount), total, amount) AS total",
-            "true AS on_loop",
-        )
-        kept = ("parent", "amount", "ancestor", "least_above", "steps_to_least", "found_lesser")
-        merged = grouped(
-            own.unionByName(handed_up, allowMissingColumns=True),
-            ["node"],
-            **{name: f"max({name})" for name in (*kept, "depth")},
-            n_children="sum(n_children)",
-            n_beneath="try_sum(n_beneath)",
-            total="try_sum(total)",
-            on_loop="count(on_loop) > 0",
-        )
+        receivers = seen["receivers"]
         state, seen = checkpointed_with(
-            merged.where("least_above IS NOT NULL"),
+            _doubled(state, 2**doubling, seen["n_bytes"]),
             climbers="count(ancestor)",
-            receivers="count_if(on_loop)",
-            unsettled="count_if(on_loop AND found_lesser)",
-            n_bytes=byte_count(merged),
+            receivers="count_if(received)",
+            unsettled="count_if(received AND found_lesser)",
+            n_bytes=byte_count(state, "received"),
         )
         if not seen["climbers"]:
-            state = state.withColumn("on_loop", F.lit(False))
-            return reduce(DataFrame.union, finished, state), False
+            parts.append(state)
+            break
+        # Once the receivers stop dwindling, they are exactly the nodes on loops.
         if seen["receivers"] == receivers and not seen["unsettled"]:
-            return reduce(DataFrame.union, finished, state), True
-        finished.append(state.where("ancestor IS NULL AND NOT on_loop"))
-        state = state.where("ancestor IS NOT NULL OR on_loop")
+            parts += [state.where("NOT received"), _loop_totals(state)]
+            break
+        parts.append(state.where("ancestor IS NULL AND NOT received"))
+        state = state.where("ancestor IS NOT NULL OR received")
+    totals = (part.select("node", "n_children", "n_beneath", "depth", "total") for part in parts)
+    return reduce(DataFrame.union, totals).where("n_beneath > 0")
+
+
+def _doubled(state: DataFrame, span: int, receiver_bytes: int) -> DataFrame:
+    """One pass of pointer doubling.
+
+    Before it, a node knows the totals of everything less than `span` steps beneath it, and its
+    `ancestor` exactly `span` steps up. Handing the totals to that ancestor doubles the span.
+    `least_above` and `steps_to_least` track the least ancestor: on a loop, they name the loop and
+    give a position on it.
+    """
+    above = state.where("received").selectExpr(
+        "node AS ancestor", "struct(ancestor, least_above, steps_to_least) AS above"
+    )
+    lesser = "coalesce(above.least_above < least_above, false)"
+    own = state.join(broadcast_if_small(above, receiver_bytes), "ancestor", "left").selectExpr(
+        "node",
+        "parent",
+        "amount",
+        "n_children",
+        "n_beneath",
+        "depth",
+        "total",
+        "above.ancestor",
+        "least(least_above, above.least_above) AS least_above",
+        f"IF({lesser}, above.steps_to_least + {span}, steps_to_least) AS steps_to_least",
+        f"{lesser} AS found_lesser",
+    )
+    handed_up = state.where("ancestor IS NOT NULL").selectExpr(
+        "ancestor AS node",
+        f"{int(span == 1)}L AS n_children",
+        "n_beneath + 1 AS n_beneath",
+        f"depth + {span} AS depth",
+        "coalesce(try_add(total, amount), total, amount) AS total",
+        "true AS received",
+    )
+    kept = ("parent", "amount", "ancestor", "least_above", "steps_to_least", "found_lesser")
+    # Sums keep growing on a loop and may overflow there, but `_loop_totals` does not use those.
+    merged = grouped(
+        own.unionByName(handed_up, allowMissingColumns=True),
+        ["node"],
+        **{name: f"max({name})" for name in (*kept, "depth")},
+        n_children="sum(n_children)",
+        n_beneath="try_sum(n_beneath)",
+        total="try_sum(total)",
+        received="count(received) > 0",
+    )
+    # What was handed to an unknown parent met no row of its own.
+    return merged.where("least_above IS NOT NULL")
 
 
 def _loop_totals(subtrees: DataFrame) -> DataFrame:
     """A node on a loop has beneath it the whole loop and every tree that hangs on the loop."""
-    members = subtrees.where("on_loop").selectExpr(
+    members = subtrees.where("received").selectExpr(
         "node",
         "struct(least_above AS loop, steps_to_least AS place, n_children, amount) AS member",
         "1L AS size",
         "0L AS height",
         "amount AS total",
     )
-    branches = subtrees.where("NOT on_loop AND ancestor IS NOT NULL").selectExpr(
+    branches = subtrees.where("NOT received AND ancestor IS NOT NULL").selectExpr(
         "parent AS node",
         "n_beneath + 1 AS size",
         "depth + 1 AS height",

@@ -24,14 +24,14 @@ def join_side(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(rows, seen["n_bytes"])
 
 
-def byte_count(rows: DataFrame) -> str:
-    """The SQL aggregate that measures `rows` for `broadcast_if_small`."""
+def byte_count(rows: DataFrame, condition: str = "true") -> str:
+    """The SQL aggregate that measures those `rows` that meet `condition`."""
     sizes = [f"{_BYTES_PER_FIELD * len(rows.schema)}L"] + [
         f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
         for field in rows.schema
         if isinstance(field.dataType, _VARIABLE_WIDTH)
     ]
-    return f"coalesce(sum({' + '.join(sizes)}), 0)"
+    return f"coalesce(sum(IF({condition}, {' + '.join(sizes)}, 0)), 0)"
 
 
 def fits_one_task(rows: DataFrame, n_bytes: int) -> bool:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletrace.operators.columns import grouped
-from tabletrace.operators.joins import byte_count, fits_one_task
+from tabletrace.operators.joins import byte_count, fits_one_task, join_side
 from tabletrace.scratch import checkpointed, checkpointed_with
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -48,12 +48,15 @@ def greatest(value: str) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices by `ordered_groups`."""
+    """Rows cut into slices by `ordered_groups`.
+
+    `borders` lists the first and last group of each slice; it is None if there is only one slice.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_several_slices: bool
+    borders: DataFrame | None
 
     @property
     def rows(self) -> DataFrame:
@@ -65,12 +68,12 @@ class OrderedGroups:
         keys, order = ", ".join(self.keys), ", ".join(self.order)
         window = f"OVER (PARTITION BY _slice, {keys} ORDER BY {order} {_EARLIER_ROWS})"
         rows = self.sliced
-        if self.has_several_slices:
+        if self.borders is not None:
             rows = rows.join(F.broadcast(self._handed_on(folds)), ["_slice", *self.keys], "left")
         added = []
         for name, fold in folds.items():
             near = f"{fold.over_window.format(value=fold.value)} {window}"
-            far = f"_far_{name}" if self.has_several_slices else "NULL"
+            far = f"_far_{name}" if self.borders is not None else "NULL"
             added.append(f"{fold.combined.format(near=near, far=far)} AS {name}")
         kept = [f"`{name}`" for name in self.sliced.columns]
         return replace(self, sliced=rows.selectExpr(*kept, *added))
@@ -87,9 +90,11 @@ class OrderedGroups:
             f"{fold.over_window.format(value=f'_part_{name}')} {window} AS _far_{name}"
             for name, fold in folds.items()
         ]
+        slice_and_keys = ["_slice", *self.keys]
+        at_borders = self.sliced.join(self.borders, slice_and_keys, "left_semi")
         return (
-            grouped(self.sliced, ["_slice", *self.keys], **parts)
-            .selectExpr("_slice", *self.keys, *inherited, f"count(1) {window} AS _earlier_slices")
+            grouped(at_borders, slice_and_keys, **parts)
+            .selectExpr(*slice_and_keys, *inherited, f"count(1) {window} AS _earlier_slices")
             .where("_earlier_slices > 0")
             .drop("_earlier_slices")
         )
@@ -104,11 +109,14 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     rows, seen = checkpointed_with(rows, n_bytes=byte_count(rows))
     if fits_one_task(rows, seen["n_bytes"]):
-        return OrderedGroups(rows.selectExpr("*", "0 AS _slice"), keys, order, False)
+        return OrderedGroups(rows.selectExpr("*", "0 AS _slice"), keys, order, None)
     ranged = rows.repartitionByRange(*keys, *order).selectExpr(
         "*", "spark_partition_id() AS _slice"
     )
-    return OrderedGroups(checkpointed(ranged), keys, order, True)
+    sliced, group = checkpointed(ranged), f"struct({', '.join(keys)})"
+    borders = grouped(sliced, ["_slice"], ends=f"array(min({group}), max({group}))")
+    borders = join_side(borders.selectExpr("_slice", "inline(ends)"))
+    return OrderedGroups(sliced, keys, order, borders)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import let
 from tabletrace.operators.parallelism import spread
 
 # A document that starts with its id opens with `{"id":"<id>`. Others are simply not shared.
@@ -48,8 +47,8 @@ def rows_per_run(runs: DataFrame, plans: DataFrame, structs: str) -> DataFrame:
 
 def _reopened(opening: str) -> str:
     """`plan_json` with another opening. Cutting bytes spares decoding the whole document."""
-    rest = "string(substring(binary(plan_json), length(opening) + 1))"
-    return let("opening", _OPENING, f"IF(opening = '', plan_json, concat({opening}, {rest}))")
+    rest = f"string(substring(binary(plan_json), length({_OPENING}) + 1))"
+    return f"IF({_OPENING} = '', plan_json, concat({opening}, {rest}))"
 
 
 def _digest(text: str) -> str:
