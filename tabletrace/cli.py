@@ -7,7 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tabletrace.catalogue import QUERIES
 from tabletrace.jobs.csv_intake import run_copy_job
@@ -152,8 +152,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job over files as they arrive, resuming where it last stopped."""
     source, output, interval = options.input, options.output, options.interval
 
-    def watch(table: str):
-        return watch_table(spark, f"{source}/{table}.parquet", table, options.files_per_batch)
+    def watch(table: str) -> DataFrame:
+        # As a pattern, the path may name a single file as well as a folder.
+        return watch_table(spark, f"{source}/{{{table}}}.parquet", table, options.files_per_batch)
 
     if options.job == "page-views":
         domains = load_table(spark, source, "domain_codes")

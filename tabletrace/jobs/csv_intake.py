@@ -38,7 +38,9 @@ def run_copy_job(
     types = infer_types(spark, input_path, names or header_names(spark, input_path))
     # A double holds only about 15 digits, so other numbers keep their text.
     lossless = {name: "string" if kind == "double" else kind for name, kind in types.items()}
-    write(read_csv_columns(spark, input_path, lossless, header=True), output_path)
+    rows = read_csv_columns(spark, input_path, lossless, header=True)
+    # The resolver starts from a projection, so without one a tracked copy would report nothing.
+    write(rows.select("*"), output_path)
 
 
 def checked_lines(lines: DataFrame, schema: StructType) -> DataFrame:

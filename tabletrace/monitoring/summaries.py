@@ -12,16 +12,16 @@ from tabletrace.operators.ordered import exact_medians
 from tabletrace.plans.distinct import distinct_plans, per_run
 from tabletrace.plans.documents import one_per_run, parsed_runs, readable_runs
 from tabletrace.plans.full import FULL_LINEAGE, traced_plans
-from tabletrace.recorders.pairing import judged_messages
+from tabletrace.recorders.pairing import assessed_messages
 from tabletrace.scratch import checkpointed
 
 
 def application_summary(messages: DataFrame) -> DataFrame:
     """Per application, how many plans were confirmed, failed or left open, and events rejected."""
-    judged = judged_messages(with_event_fields(messages), "sent_at", "failed")
+    assessed = assessed_messages(with_event_fields(messages), "sent_at", "failed")
     is_plan, is_pair = "kind = 'plan'", "verdict = 'paired'"
     return grouped(
-        judged,
+        assessed,
         ["application_id"],
         n_plans=f"count_if({is_plan})",
         n_paired=f"count_if({is_pair})",

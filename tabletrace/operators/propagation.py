@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tabletrace.operators.columns import grouped
+from tabletrace.operators.columns import aliased, grouped
 from tabletrace.operators.joins import broadcast_if_small, byte_count
 from tabletrace.scratch import checkpointed_with
 
@@ -29,23 +29,23 @@ def all_origins(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         improved = "NOT min(hops) <=> min(hops) FILTER (WHERE NOT is_new)"
         return grouped(rows, ["node", "origin", "is_link"], hops="min(hops)", is_new=improved)
 
-    return _spread(edges, seeds, reduce)
+    return _propagate(edges, seeds, reduce)
 
 
 def nearest_origin(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """`(node, origin, hops)` for the closest seed that reaches a node, the least one on a tie."""
-    return _spread(edges, seeds, _best_by("hops, origin"))
+    return _propagate(edges, seeds, _best_by("hops, origin"))
 
 
 def least_origin(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """`(node, origin)` for the least seed that reaches a node."""
-    return _spread(edges, seeds, _best_by("hops, origin"), edge_length=0).drop("hops")
+    return _propagate(edges, seeds, _best_by("hops, origin"), edge_length=0).drop("hops")
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
     """`(node, hops)`: the longest path that ends in each node. The graph must have no cycle."""
     seeds = edges.selectExpr("source AS node").distinct()
-    farthest = _spread(edges, seeds, _best_by("hops, origin"), edge_length=-1)
+    farthest = _propagate(edges, seeds, _best_by("hops, origin"), edge_length=-1)
     return farthest.selectExpr("node", "-hops AS hops")
 
 
@@ -66,38 +66,49 @@ def solve_linear(bases: DataFrame, weights: DataFrame, tolerance: float) -> Data
             rising=f"count_if(value - previous > {tolerance!r} * value)",
             n_bytes=byte_count(state),
         )
-        values = state.where("origin IS NULL")
         if not (seen["links"] and seen["rising"]):
-            return values.select("node", "value")
-        # A node's own value has a null origin, so it ranks first and its first link second.
-        offers = _ranked(state, MAX_INHERITED_LINKS + 1).where("NOT is_hub OR place <= 2")
-        offers = offers.selectExpr(
-            "node AS via",
-            "IF(is_hub AND place = 2, node, origin) AS origin",
-            "IF(is_hub AND place = 2, 1, weight) AS weight",
-            "IF(is_hub, 0, 1) * base AS base",
-            "value",
-        )
-        links = state.where("origin IS NOT NULL")
-        links = links.selectExpr("node", "origin AS via", "weight AS share")
-        taken = broadcast_if_small(links, seen["n_bytes"]).join(offers, "via")
-        taken = taken.selectExpr(
-            "node", "origin", *(f"share * {name} AS {name}" for name in ("weight", "base", "value"))
-        )
-        own = values.selectExpr("node", "base", "base AS value", "value AS previous")
-        sums = {name: f"sum({name})" for name in ("weight", "base", "value", "previous")}
-        state = grouped(
-            taken.unionByName(own, allowMissingColumns=True), ["node", "origin"], **sums
-        )
+            return state.where("origin IS NULL").select("node", "value")
+        state = _substituted(state, seen["n_bytes"])
 
 
-def _spread(
+def _substituted(state: DataFrame, n_bytes: int) -> DataFrame:
+    """One pass of `solve_linear`: insert each node's equation into the equations that use it.
+
+    A hub's equation is not inserted. It lends only its present value, and its readers keep their
+    link to it.
+    """
+    # A node's own value has a null origin, so it ranks first and its first link second.
+    offers = _ranked(state, MAX_INHERITED_LINKS + 1).where("NOT is_hub OR place <= 2")
+    offers = offers.selectExpr(
+        "node AS via",
+        "IF(is_hub AND place = 2, node, origin) AS origin",
+        "IF(is_hub AND place = 2, 1, weight) AS weight",
+        "IF(is_hub, 0, 1) * base AS base",
+        "value",
+    )
+    links = state.where("origin IS NOT NULL").selectExpr("node", "origin AS via", "weight AS share")
+    weighted = aliased({name: f"share * {name}" for name in ("weight", "base", "value")})
+    taken = broadcast_if_small(links, n_bytes).join(offers, "via")
+    own = state.where("origin IS NULL")
+    terms = taken.selectExpr("node", "origin", *weighted).unionByName(
+        own.selectExpr("node", "base", "base AS value", "value AS previous"),
+        allowMissingColumns=True,
+    )
+    sums = {name: f"sum({name})" for name in ("weight", "base", "value", "previous")}
+    return grouped(terms, ["node", "origin"], **sums)
+
+
+def _propagate(
     edges: DataFrame,
     seeds: DataFrame,
     reduce: Callable[[DataFrame], DataFrame],
     edge_length: int = 1,
 ) -> DataFrame:
-    """Spread the seeds' labels until none improves. Labels and links share one table."""
+    """Pass the seeds' labels on until none improves.
+
+    Labels and links share one table. A label says that the seed `origin` reaches `node` in `hops`;
+    a link says that whatever reaches `origin` reaches `node` `hops` later.
+    """
     labels = seeds.selectExpr("node", "node AS origin", "false AS is_link", "0 AS hops")
     links = edges.where("source != target").selectExpr(
         "target AS node", "source AS origin", "true AS is_link", f"{edge_length} AS hops"

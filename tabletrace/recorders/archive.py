@@ -71,20 +71,7 @@ def archive_runs(runs: DataFrame, folder: str, key_folder: str | None = None) ->
         # Copies of a run share its time, so only the dates in this batch can hold one.
         dates = table.partitions_of(stamped_runs(runs))
         new = new.join(_parsed(table.read(dates)), "plan_id", "left_anti")
-    new = evaluated_once(
-        with_archive_key(new, key_folder or folder), output_source=output_source_of("plan_json")
-    )
-    new = new.selectExpr(
-        "*",
-        f"{epoch_micros('ts')} AS epoch_micros",
-        f"{dataset_of('output_source')} AS dataset",
-        "IF(output_source IS NULL, plan_json, NULL) AS unreadable_text",
-    )
-    members = ", ".join(f"'{member}', {column}" for member, (column, _) in _MEMBERS.items())
-    plan = f"IF(output_source IS NULL, 'null', {on_one_line('plan_json')})"
-    stamps = let("json", f"to_json(named_struct({members}))", "left(json, length(json) - 1)")
-    record = f"concat({stamps}, '{_PLAN_MEMBER}', {plan}, '}}')"
-    table.append(new.selectExpr(f"{record} AS value", "run_date"))
+    table.append(_as_lines(with_archive_key(new, key_folder or folder)))
 
 
 def read_archive(
@@ -101,6 +88,8 @@ def prune_archive(spark: SparkSession, folder: str, retention: timedelta) -> Dat
     is `current` while it is the last write of its dataset, and else `expired`. Only dates with an
     expired run are rewritten, and the lines of their other runs are copied as they are.
     """
+    if retention < timedelta(0):
+        raise ValueError("The retention period must not be negative.")
     table = _table(spark, folder)
     table.recover()
     runs = _parsed(table.read()).select("plan_id", "dataset", "epoch_micros", "run_date")
@@ -130,6 +119,21 @@ def _table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, folder, "value STRING, run_date STRING", "run_date", "text")
 
 
+def _as_lines(runs: DataFrame) -> DataFrame:
+    """`(value, run_date)`: each stamped and named run as one line of JSON."""
+    runs = evaluated_once(runs, output_source=output_source_of("plan_json")).selectExpr(
+        "*",
+        f"{epoch_micros('ts')} AS epoch_micros",
+        f"{dataset_of('output_source')} AS dataset",
+        "IF(output_source IS NULL, plan_json, NULL) AS unreadable_text",
+    )
+    members = ", ".join(f"'{member}', {column}" for member, (column, _) in _MEMBERS.items())
+    unclosed = let("json", f"to_json(named_struct({members}))", "left(json, length(json) - 1)")
+    plan = f"IF(output_source IS NULL, 'null', {on_one_line('plan_json')})"
+    record = f"concat({unclosed}, '{_PLAN_MEMBER}', {plan}, '}}')"
+    return runs.selectExpr(f"{record} AS value", "run_date")
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
     """The archive's lines as `value`, with a column for each member."""
     schema = ", ".join(f"{member} {sql_type}" for member, (_, sql_type) in _MEMBERS.items())

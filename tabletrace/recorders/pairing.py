@@ -19,7 +19,7 @@ VERDICT_SCHEMA = (
 )
 
 
-def judged_messages(messages: DataFrame, *carried: str) -> DataFrame:
+def assessed_messages(messages: DataFrame, *carried: str) -> DataFrame:
     """The distinct plans and events, with their key columns and those named in `carried`.
 
     An event's `verdict` is `paired`, `plan_mismatch` or `no_pending_plan`. `plan_seq` is the `seq`
@@ -47,7 +47,7 @@ def judged_messages(messages: DataFrame, *carried: str) -> DataFrame:
 
 def event_verdicts(messages: DataFrame) -> DataFrame:
     """`VERDICT_COLUMNS` for every distinct event. Payloads are not read."""
-    return judged_messages(messages).where("kind = 'event'").select(*VERDICT_COLUMNS)
+    return assessed_messages(messages).where("kind = 'event'").select(*VERDICT_COLUMNS)
 
 
 def payloads(messages: DataFrame, kind: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tabletrace.operators.columns import evaluated_once, grouped, last_per_key
 from tabletrace.operators.joins import join_side
 from tabletrace.operators.parallelism import spread_if_small
 from tabletrace.plans.documents import output_source_of
-from tabletrace.recorders.pairing import judged_messages
+from tabletrace.recorders.pairing import assessed_messages
 from tabletrace.recorders.stored import SIDECAR_NAME, archive_entries
 from tabletrace.scratch import checkpointed
 from tabletrace.sources.filesystem import qualified, required_path
@@ -47,7 +47,7 @@ def write_sidecars(
         WHEN dataset IS NULL THEN 'unreadable_plan'
         WHEN {has_parent_segment("dataset")} THEN 'refused_path' END"""
     events = checkpointed(
-        judged_messages(targeted, "sent_at", "output_source")
+        assessed_messages(targeted, "sent_at", "output_source")
         .where("kind = 'event'")
         .selectExpr(
             "application_id",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from tabletrace.jvm import hadoop_location
@@ -26,10 +28,17 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def set_flag(spark: SparkSession, path: str, value: bool) -> None:
+    """Store a yes or no as a file that is one byte long or empty."""
+    filesystem, location = hadoop_location(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.writeBytes("1" if value else "")
+
+
+def is_flag_set(spark: SparkSession, path: str) -> bool:
+    """What `set_flag` last stored; false if it never did."""
     filesystem, location = hadoop_location(spark, path)
-    filesystem.createNewFile(location)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).getLen() > 0
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabletrace.operators.parallelism import by_partition
 from tabletrace.scratch import checkpointed_with
-from tabletrace.sources.filesystem import exists, matches_any, required_path, touch
+from tabletrace.sources.filesystem import is_flag_set, matches_any, required_path, set_flag
 
 
 @dataclass(frozen=True)
@@ -87,6 +87,7 @@ class PartitionedTable:
             self.overwrite_partitions(rows)
             return
         rows.write.parquet(self._staging, mode="overwrite")
+        set_flag(self.spark, self._unpublished, True)
         self._publish(self.spark.read.schema(rows.schema).parquet(self._staging))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -95,17 +96,20 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish a replacement that was staged but not completely published."""
-        staged = exists(self.spark, f"{self._staging}/_SUCCESS")
-        if staged and not exists(self.spark, f"{self._staging}/_PUBLISHED"):
+        if is_flag_set(self.spark, self._unpublished):
             self._publish(self.spark.read.parquet(self._staging))
 
     @property
     def _staging(self) -> str:
         return f"{self.path}/_staging/rows"
 
+    @property
+    def _unpublished(self) -> str:
+        return f"{self.path}/_staging/unpublished"
+
     def _publish(self, staged: DataFrame) -> None:
         self.overwrite_partitions(staged)
-        touch(self.spark, f"{self._staging}/_PUBLISHED")
+        set_flag(self.spark, self._unpublished, False)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         by_partition(rows, self.partition_column).write.save(

@@ -18,7 +18,7 @@ from tabletrace.operators.joins import join_side
 from tabletrace.recorders.pairing import (
     VERDICT_COLUMNS,
     VERDICT_SCHEMA,
-    judged_messages,
+    assessed_messages,
     with_payload,
 )
 from tabletrace.scratch import checkpointed
@@ -39,11 +39,11 @@ def start_pairing(messages: DataFrame, folder: str, interval: str | None = None)
     spark = messages.sparkSession
     table = _verdict_table(spark, folder)
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def revise(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{folder}/messages", batch_id)
         new = _message_log(spark, f"{folder}/messages/batch_id={batch_id}")
         affected = _affected_messages(_message_log(spark, f"{folder}/messages"), new)
-        verdicts = judged_messages(affected, "sent_at").where("kind = 'event'")
+        verdicts = assessed_messages(affected, "sent_at").where("kind = 'event'")
         table.merge(
             verdicts.selectExpr(
                 *VERDICT_COLUMNS, f"{batch_id}L AS batch_id", f"{day_text('sent_at')} AS day"
@@ -51,7 +51,7 @@ def start_pairing(messages: DataFrame, folder: str, interval: str | None = None)
             lambda rows: last_per_key(rows, ["application_id", "seq"], ["batch_id"]),
         )
 
-    return start(messages.where("kind IN ('plan', 'event')"), judge, folder, interval)
+    return start(messages.where("kind IN ('plan', 'event')"), revise, folder, interval)
 
 
 def read_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,7 @@ def _affected_messages(log: DataFrame, new: DataFrame) -> DataFrame:
     """The stretch of each application's log in which `new` messages can change a verdict.
 
     A plan resets what an application waits for. So the stretch starts at the last plan before the
-    first new message, and the older history of a long-lived application is not judged again.
+    first new message, and the older history of a long-lived application is left alone.
     """
     touched = join_side(grouped(new, ["application_id"], first_new="min(seq)"))
     starts = grouped(

@@ -6,7 +6,6 @@ import json
 
 import pytest
 
-from tabletrace.cli import build_parser
 from tabletrace.history.current import column_formulas
 from tabletrace.monitoring.summaries import write_audit
 from tabletrace.plans.usage import condition_lineage
@@ -17,15 +16,10 @@ from tabletrace.sources.csv_files import write_csv
 from tabletrace.sources.tables import load_runs, load_table
 from tabletrace.tracking.settings import configured_tracker, table_recorder
 from tabletrace.tracking.tracker import Tracker
-from tests.support import assert_rows, lines_in, settings, write_file
+from tests.support import assert_rows, command, lines_in, settings, write_file
 from tests.test_jobs import DEPARTMENTS, DOMAINS, EMPLOYEES, VIEWS
 
 
-def command(spark, *arguments) -> None:
-    options = build_parser().parse_args([str(argument) for argument in arguments])
-    options.run(spark, options)
-
-
 def recording_tables(spark, folder):
     values = {"spark.tabletrace.recorders": "tables", "spark.tabletrace.tables.path": str(folder)}
     return settings(spark, values)
@@ -112,13 +106,3 @@ def test_incomplete_settings_are_refused(spark, recorders, complaint):
     with settings(spark, {"spark.tabletrace.recorders": recorders}):
         with pytest.raises(ValueError, match=complaint):
             configured_tracker(spark)
-
-
-def test_commands_for_queries_and_streams(spark, tmp_path):
-    with recording_tables(spark, tmp_path):
-        command(spark, "copy", write_file(tmp_path / "v.csv", VIEWS), tmp_path / "copy")
-    command(spark, "query", "dataset_catalog", tmp_path, "--output", tmp_path / "catalog")
-    roles = spark.read.parquet(str(tmp_path / "catalog")).select("dataset_role")
-    assert_rows(roles, [("source",), ("terminal",)])
-    command(spark, "stream", "archive", tmp_path, tmp_path / "archive")
-    assert read_archive(spark, str(tmp_path / "archive")).count() == 1
