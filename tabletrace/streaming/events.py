@@ -7,6 +7,8 @@ revises only the days that it concerns.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,10 @@ from tabletrace.streaming.runner import read_batches, start, write_batch
 
 CONFIRMATION_DEADLINE = timedelta(minutes=10)
 
+_EXTENT_SCHEMA = (
+    "application_id STRING, first_seq BIGINT, last_seq BIGINT, outer_plans ARRAY<BIGINT>, "
+    "batch BIGINT"
+)
 _WATCH_SCHEMA = (
     "application_id STRING, seq BIGINT, kind STRING, plan_id STRING, sent_at TIMESTAMP_NTZ, "
     "day STRING"
@@ -36,13 +42,12 @@ _WATCH_SCHEMA = (
 
 def start_pairing(messages: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the verdict on every event in `<folder>/verdicts`, and all messages in `messages`."""
-    spark = messages.sparkSession
-    table = _verdict_table(spark, folder)
+    log = _MessageLog(messages.sparkSession, folder)
+    table = _verdict_table(messages.sparkSession, folder)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{folder}/messages", batch_id)
-        new = _message_log(spark, f"{folder}/messages/batch_id={batch_id}")
-        affected = _affected_messages(_message_log(spark, f"{folder}/messages"), new)
+        log.add(batch, batch_id)
+        affected = log.affected_by(batch_id)
         verdicts = assessed_messages(affected, "sent_at").where("kind = 'event'")
         table.merge(
             verdicts.selectExpr(
@@ -61,7 +66,7 @@ def read_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted pairs with `plan_json` and `event_json`."""
-    log = _message_log(spark, f"{folder}/messages")
+    log = _MessageLog(spark, folder).read()
     pairs = read_verdicts(spark, folder).where("verdict = 'paired'")
     return with_payload(with_payload(pairs, log, "event"), log, "plan")
 
@@ -109,19 +114,53 @@ def read_alerts(spark: SparkSession, folder: str, sent_before: datetime | None =
     return alerts.select("application_id", "seq", "plan_id", "sent_at")
 
 
-def _affected_messages(log: DataFrame, new: DataFrame) -> DataFrame:
-    """The stretch of each application's log in which `new` messages can change a verdict.
+@dataclass(frozen=True)
+class _MessageLog:
+    """All messages by batch, and for each batch the *extent* of every application's `seq` in it."""
 
-    A plan resets what an application waits for. So the stretch starts at the last plan before the
-    first new message, and the older history of a long-lived application is left alone.
-    """
-    touched = join_side(grouped(new, ["application_id"], first_new="min(seq)"))
-    starts = grouped(
-        log.join(touched, "application_id").where("seq <= first_new"),
-        ["application_id"],
-        start="coalesce(max(seq) FILTER (WHERE kind = 'plan'), max(seq))",
-    )
-    return log.join(join_side(starts), "application_id").where("seq >= start")
+    spark: SparkSession
+    folder: str
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{self.folder}/messages", batch_id)
+        plan_seq = "IF(kind = 'plan', seq, NULL)"
+        extents = grouped(
+            self.read([batch_id]),
+            ["application_id"],
+            first_seq="min(seq)",
+            last_seq="max(seq)",
+            outer_plans=f"array(min({plan_seq}), max({plan_seq}))",
+            batch=f"{batch_id}L",
+        )
+        write_batch(extents, f"{self.folder}/extents", batch_id)
+
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        schema = SCHEMAS["recorder_messages"]
+        return read_batches(self.spark, f"{self.folder}/messages", schema, batch_ids)
+
+    def affected_by(self, batch_id: int) -> DataFrame:
+        """The stretch of each application's messages in which a batch can change a verdict.
+
+        A plan resets what an application waits for, so the stretch may start at any plan before the
+        batch's first message. Only the batches that reach into a stretch are read.
+        """
+        touched = self._extents([batch_id]).selectExpr("application_id", "first_seq AS first_new")
+        earlier_plan = "max(array_max(filter(outer_plans, seq -> seq <= first_new)))"
+        # An application has one extent per batch, however many messages it sent.
+        stretches = grouped(
+            self._extents().join(touched, "application_id"),
+            ["application_id"],
+            start=f"coalesce({earlier_plan}, min(first_new))",
+            extents="collect_list(struct(batch, last_seq))",
+        )
+        reaching = "filter(extents, extent -> extent.last_seq >= start).batch AS batches"
+        stretches = join_side(stretches.selectExpr("application_id", "start", reaching))
+        needed = stretches.selectExpr("explode(batches) AS batch").distinct().collect()
+        messages = self.read(row.batch for row in needed)
+        return messages.join(stretches.drop("batches"), "application_id").where("seq >= start")
+
+    def _extents(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        return read_batches(self.spark, f"{self.folder}/extents", _EXTENT_SCHEMA, batch_ids)
 
 
 def _without_confirmed_plans(calls: DataFrame, deadline_micros: int) -> DataFrame:
@@ -150,10 +189,6 @@ def _without_confirmed_plans(calls: DataFrame, deadline_micros: int) -> DataFram
     )
 
 
-def _message_log(spark: SparkSession, path: str) -> DataFrame:
-    return read_batches(spark, path, SCHEMAS["recorder_messages"])
-
-
 def _verdict_table(spark: SparkSession, folder: str) -> PartitionedTable:
     schema = f"{VERDICT_SCHEMA}, batch_id BIGINT, day STRING"
     return PartitionedTable(spark, f"{folder}/verdicts", schema, "day")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -48,7 +48,12 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows that `write_batch` has put at `path`."""
-    paths = [path] if exists(spark, path) else []
+def read_batches(
+    spark: SparkSession, path: str, schema: str, batch_ids: Iterable[int] | None = None
+) -> DataFrame:
+    """The rows that `write_batch` has put at `path`, for the given batches or for all."""
+    if batch_ids is None:
+        paths = [path] if exists(spark, path) else []
+    else:
+        paths = [f"{path}/batch_id={batch_id}" for batch_id in batch_ids]
     return spark.read.schema(schema).parquet(*paths).drop("batch_id")

@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabletrace.recorders.archive import read_archive
+from tabletrace.recorders.pairing import event_verdicts
 from tabletrace.recorders.stored import SIDECAR_NAME, watch_stored_files
 from tabletrace.sources.tables import local_table
 from tabletrace.streaming import events, page_views, plans
 from tabletrace.streaming.runner import await_all, watch_table, write_batch
-from tests.support import START, assert_rows, at, copy_plan, message, plan, run, write_file
+from tests.support import (
+    START,
+    assert_rows,
+    at,
+    copy_plan,
+    message,
+    messages_table,
+    plan,
+    run,
+    write_file,
+)
 
 
 def run_twice(start, output: Path) -> None:
@@ -107,6 +119,20 @@ def test_late_messages_overturn_earlier_verdicts(spark, feed):
     assert_rows(events.read_pairs(spark, folder).select("plan_json", "event_json"), [("B", "E")])
 
 
+def test_pairing_of_shuffled_batches_equals_pairing_at_once(spark, feed):
+    random = Random(8)
+    rows = [
+        message(seq, random.choice(["plan", "event", "event"]), random.choice("ab"), launch=launch)
+        for launch in map(str, range(40))
+        for seq in range(12)
+    ]
+    arriving = random.sample(rows, len(rows)) + rows[::7]
+    batches = (arriving[start::3] for start in range(3))
+    folder = feed("recorder_messages", events.start_pairing, *batches)
+    at_once = event_verdicts(messages_table(spark, *rows)).collect()
+    assert_rows(events.read_verdicts(spark, folder), map(tuple, at_once))
+
+
 def test_alerts_are_withdrawn_by_events_sent_in_time(spark, feed):
     sent = at(minutes=-3)
     answers = {
