@@ -36,7 +36,7 @@ def plan_changes(runs: DataFrame) -> DataFrame:
     sides = successions.selectExpr(
         *_SUCCESSION, "stack(2, previous_plan_key, -1, plan_key, 1) AS (plan_key, weight)"
     )
-    elements = _elements(spread(plans.join(sides, "plan_key", "left_semi"), "plan_key"))
+    elements = _elements(spread(plans.join(sides, "plan_key", "left_semi")))
 
     named = [*_SUCCESSION, "element_kind", "element"]
     surpluses = grouped(

@@ -6,14 +6,15 @@ from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabletrace.operators.columns import grouped
-from tabletrace.operators.joins import broadcast_if_small, byte_count, join_side
+from tabletrace.operators.joins import broadcast_if_small, byte_count, fits_one_task, join_side
 from tabletrace.operators.propagation import least_origin
 from tabletrace.scratch import checkpointed, checkpointed_with
 
 # How many steps from either end one pass of `_without_dead_ends` cuts. It affects speed only.
-_DEAD_END_STEPS = 3
+_DEAD_END_STEPS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -101,11 +102,12 @@ def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
         if not 0 < seen["n_edges"] < n_before / 2:
             return edges, seen["n_edges"]
         n_before, kept = seen["n_edges"], edges
+        is_small = fits_one_task(edges, seen["n_bytes"])
         for near, far in (("source", "target"), ("target", "source")):
             continued = edges
             for _ in range(_DEAD_END_STEPS):
-                ends = continued.selectExpr(f"{far} AS {near}").distinct()
-                ends = broadcast_if_small(ends, seen["n_bytes"])
+                ends = continued.selectExpr(f"{far} AS {near}")
+                ends = F.broadcast(ends) if is_small else join_side(ends.distinct())
                 continued = edges.join(ends, near, "left_semi")
             kept = kept.join(ends, near, "left_semi")
         edges = kept

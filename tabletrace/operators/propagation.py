@@ -15,8 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tabletrace.operators.columns import aliased, grouped
-from tabletrace.operators.joins import broadcast_if_small, byte_count
-from tabletrace.scratch import checkpointed_with
+from tabletrace.operators.joins import broadcast_if_small, byte_count, fits_one_task
+from tabletrace.scratch import checkpointed, checkpointed_with
 
 # A node with more links than this is a hub. The value affects speed only, never results.
 MAX_INHERITED_LINKS = 16
@@ -86,6 +86,9 @@ def _substituted(state: DataFrame, n_bytes: int) -> DataFrame:
         "IF(is_hub, 0, 1) * base AS base",
         "value",
     )
+    if not fits_one_task(state, n_bytes):
+        # Coming straight from the window, the join could not split a node with many readers.
+        offers = checkpointed(offers)
     links = state.where("origin IS NOT NULL").selectExpr("node", "origin AS via", "weight AS share")
     weighted = aliased({name: f"share * {name}" for name in ("weight", "base", "value")})
     taken = broadcast_if_small(links, n_bytes).join(offers, "via")

@@ -19,7 +19,8 @@ _BLANK_OPENING = """'{"id":"'"""
 def distinct_plans(runs: DataFrame) -> DataFrame:
     """`(plan_key, plan_json)` for the distinct documents, with their ids blanked."""
     documents = runs.selectExpr(f"{_reopened(_BLANK_OPENING)} AS plan_json").distinct()
-    return spread(documents.selectExpr(f"{_digest('plan_json')} AS plan_key", "*"), "plan_key")
+    # Not by key: the join in `per_run` would reuse that layout, and could not split a hot plan.
+    return spread(documents).selectExpr(f"{_digest('plan_json')} AS plan_key", "*")
 
 
 def per_run(runs: DataFrame, plans: DataFrame, *results: str) -> DataFrame:

@@ -46,6 +46,13 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return write_odd_tables(spark, tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test as it is, and again `as_if_large`."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make a few rows take the paths of large data: several partitions and no broadcast."""

@@ -67,6 +67,7 @@ def test_longest_paths(spark):
     assert_rows(propagation.longest_paths(edge_table(spark, forward)), longest.items())
 
 
+@pytest.mark.usefixtures("either_size")
 def test_linear_system(spark):
     fan_out = Counter(source for source, _ in EDGES)
     weights = [(source, target, 0.85 / fan_out[source]) for source, target in EDGES]
@@ -90,6 +91,7 @@ def test_connected_components(spark):
     assert_rows(connected_components(edge_table(spark)), expected)
 
 
+@pytest.mark.usefixtures("either_size")
 def test_strong_components(spark):
     reach = {node: distances(node) for node in NODES}
     groups = {node: [other for other in reach[node] if node in reach[other]] for node in NODES}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from tabletrace.catalogue import QUERIES
 from tabletrace.operators.joins import join_side
-from tests.support import settings
+from tabletrace.plans.direct import column_lineage
+from tests.support import copy_plan, settings
 
 
 @pytest.fixture
@@ -44,3 +47,19 @@ def test_a_join_side_is_broadcast_only_if_it_measures_small(spark, explain, n_ro
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         side = join_side(spark.range(n_rows).selectExpr("id", "repeat('x', 100) AS text"))
         assert ("Broadcast" in explain(spark.range(10**6).join(side, "id"))) == is_broadcast
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_runs_of_a_hot_plan_are_split_between_tasks(spark, explain):
+    text = json.dumps(copy_plan("in", "%s"))
+    runs = spark.range(20_000).selectExpr(
+        "md5(string(id)) AS plan_id", f"format_string('{text}', IF(id < 50, id, 0)) AS plan_json"
+    )
+    tiny_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, tiny_partitions):
+        lineage = column_lineage(runs)
+        assert len(lineage.collect()) == 20_000
+        assert "skew=true" in explain(lineage)
