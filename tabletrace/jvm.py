@@ -53,6 +53,16 @@ def without_size_estimate(checkpoint: DataFrame) -> DataFrame:
     return DataFrame(fresh, spark)
 
 
+def release_shuffles(computed: DataFrame) -> None:
+    """Free the shuffle files of rows that have been stored, without waiting for a collection."""
+    computed._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+
+
+def hadoop_setting(spark: SparkSession, key: str) -> str | None:
+    """A value of the session's Hadoop configuration."""
+    return spark._jsparkSession.sessionState().newHadoopConf().get(key)
+
+
 def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's `FileSystem` and `Path` objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletrace.jvm import observed_metrics, without_size_estimate
+from tabletrace.jvm import observed_metrics, release_shuffles, without_size_estimate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +39,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return without_size_estimate(rows.checkpoint())
 
 
+def checkpointed_alone(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows`, and free at once the disk that the shuffles behind them took."""
+    stored = checkpointed(rows)
+    release_shuffles(rows)
+    return stored
+
+
 def checkpointed_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and evaluate SQL aggregates over them in the same pass."""
     metrics = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())

@@ -3,10 +3,22 @@
 from __future__ import annotations
 
 from contextlib import closing
+from urllib.parse import quote
 
+import pyarrow
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from tabletrace.jvm import hadoop_location
+from tabletrace.jvm import hadoop_location, hadoop_setting
+
+# PyArrow's options for S3, and the Hadoop settings that mean the same.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
 
 
 def required_path(path: str | None, purpose: str) -> str:
@@ -28,6 +40,13 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file from this process."""
+    filesystem, location = hadoop_location(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(content)
+
+
 def set_flag(spark: SparkSession, path: str, value: bool) -> None:
     """Store a yes or no as a file that is one byte long or empty."""
     filesystem, location = hadoop_location(spark, path)
@@ -45,3 +64,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark resolves it, with scheme and authority."""
     filesystem, location = hadoop_location(spark, path)
     return filesystem.makeQualified(location).toString()
+
+
+def task_filesystem(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """A file system that Python tasks can use, and `path` within it.
+
+    The endpoint and credentials for S3 come from the Hadoop configuration. A store that PyArrow
+    cannot open is refused here, before any task runs.
+    """
+    uri = qualified(spark, path)
+    scheme, _, location = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + location.lstrip("/")
+    if scheme in ("s3", "s3a"):
+        location = location.lstrip("/")
+        bucket = location.partition("/")[0]
+        options = {
+            option: hadoop_setting(spark, f"fs.s3a.bucket.{bucket}.{key}")
+            or hadoop_setting(spark, f"fs.s3a.{key}")
+            for option, key in _S3_SETTINGS.items()
+        }
+        return fs.S3FileSystem(**{key: value for key, value in options.items() if value}), location
+    try:
+        return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+    except (pyarrow.ArrowException, OSError) as error:
+        raise ValueError(f"Tasks cannot write single files to {uri}: {error}") from error
