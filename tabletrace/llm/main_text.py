@@ -31,13 +31,14 @@ _NEWTON_STEPS = 100
 
 
 def fit_block_weights(
-    pages: DataFrame, max_pages: int = 2000, max_blocks: int = 20_000, firmness: float = 0.02
+    pages: DataFrame, max_pages: int = 2000, max_blocks: int = 20_000, firmness: float = 0.2
 ) -> tuple[float, ...]:
     """Learn the shape of content from the blocks whose markup tells what they are.
 
     That carries over to pages without such markup. The sample is chosen by hash: about `max_pages`
     pages, and at most `max_blocks` of their blocks. `firmness` pulls the weights towards
-    `DEFAULT_WEIGHTS`, which are returned if no block is marked.
+    `DEFAULT_WEIGHTS`, which are returned if no block is marked. Without that pull, marked comments
+    would teach that long paragraphs are boilerplate.
     """
     step = -(-pages.count() // max_pages) or 1
     sample = pages.select("html").where(F.pmod(F.xxhash64("html"), F.lit(step)) == 0)
