@@ -36,7 +36,7 @@ _BLOCKS_PER_TASK = 1 << 22
 _TEXT_BYTES_PER_COLUMN_BLOCK = 4 << 20
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_DOCUMENT = {"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary()}
+_DOCUMENT = dict.fromkeys(("doc_id", "text_hash", "size"), pa.int64()) | {"digest": pa.binary()}
 # Each row block also sends itself one cell with its documents and its repeated entries.
 _CELL = pa.schema(
     {
@@ -71,7 +71,9 @@ def incidence_rows(documents: DataFrame, n_words: int, percent: int) -> DataFram
     n_column_blocks = 2 * n_tasks + n_bytes // _TEXT_BYTES_PER_COLUMN_BLOCK
     cell_schema = from_arrow_schema(_CELL).toDDL()
     # A task that runs again must cut the same row blocks, in whatever order its rows arrive.
-    ordered = texts.sortWithinPartitions("doc_id", "text")
+    ordered = texts.withColumn("text_hash", F.xxhash64("text")).sortWithinPartitions(
+        "doc_id", "text_hash"
+    )
     return (
         map_batches(ordered, partial(_cells, n_words, n_column_blocks), cell_schema)
         .groupBy("column_block")
@@ -125,12 +127,12 @@ def _cells(
             entries = np.sort(np.concatenate(sets) & ~_ROW_MASK | rows)
             starts, n_rows = _runs(entries >> _ROW_BITS)
 
-            ids = batch["doc_id"][part].to_pylist()
+            keys = [batch[name][part].to_pylist() for name in ("doc_id", "text_hash")]
             own_cell = {
                 "row_block": row_block,
                 "column_block": -1 - row_block,
                 "entries": entries[np.repeat(n_rows > 1, n_rows)].tobytes(),
-                "documents": list(zip(ids, sizes, map(xxh3_128_digest, sets), strict=True)),
+                "documents": list(zip(*keys, sizes, map(xxh3_128_digest, sets), strict=True)),
             }
             yield pa.RecordBatch.from_pylist([own_cell], _CELL)
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletrace.llm.batches import offsets_of, quoted, unpacked
+from tabletrace.llm.batches import offsets_of, unpacked, whole_text
 from tabletrace.llm.incidence import COLUMN_TYPE, incidence_rows
 from tabletrace.llm.tiles import link_blocks, link_groups, with_blocks
 from tabletrace.operators.columns import grouped
@@ -36,7 +36,7 @@ _CELLS_AT_ONCE = 1 << 21
 def jaccard_groups(
     documents: DataFrame, n_words: int = 5, percent: int = 80, block_rows: int = 1024
 ) -> DataFrame:
-    """`(doc_id, n_shingles, component_id, n_links)` for every row of `documents`.
+    """`(doc_id, n_shingles, component_id, n_links, text_hash)` for every row of `documents`.
 
     A document's set holds its distinct runs of `n_words` words, with A-Z in lower case; a shorter
     text is one such run. Two documents link if their intersection is at least `percent` of their
@@ -45,8 +45,8 @@ def jaccard_groups(
 
     A text that is null or has no word links with nothing. Texts of any length are read in full.
     Repeated rows are each returned and link with each other; rows with one id and different texts
-    are each compared by their own text. A row with a null id links with nothing and has a null
-    component. No rows give no rows, and other columns are ignored.
+    are each compared by their own text, and told apart by `text_hash`. A row with a null id links
+    with nothing and has a null component. No rows give no rows, and other columns are ignored.
     """
     if n_words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need a word, and the similarity must be 1 to 100 percent.")
@@ -71,24 +71,27 @@ def jaccard_groups(
         "size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
         "coalesce(n_links, 0) AS n_links",
+        "text_hash",
     )
 
 
 def drop_near_duplicates(documents: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """`documents` with all their columns, but only the one with the least id from each group.
 
-    An id names one document: of several rows with a kept id, the one with the least text stays.
-    Rows with a null id belong to no group and all stay.
+    Of rows with the same id and text, one stays. Rows with a null id belong to no group and all
+    stay, as do texts without a word.
     """
     groups = jaccard_groups(documents, n_words, percent)
-    leaders = groups.where("doc_id = component_id").select("doc_id")
-    whole = documents.select("doc_id", F.struct(*map(quoted, documents.columns)).alias("document"))
-    first_rows = (
-        whole.join(leaders, "doc_id", "left_semi")
-        .selectExpr("*", "row_number() OVER (PARTITION BY doc_id ORDER BY document.text) AS place")
-        .where("place = 1")
+    whole = documents.where("doc_id IS NOT NULL").select(
+        "doc_id",
+        F.xxhash64(whole_text("text")).alias("text_hash"),
+        F.struct("*").alias("document"),
     )
-    return first_rows.select("document.*").union(documents.where("doc_id IS NULL"))
+    # A window rather than an aggregate, so that the texts are shuffled and sorted only once.
+    place = "row_number() OVER (PARTITION BY doc_id, text_hash ORDER BY text_hash) AS place"
+    leaders = whole.join(groups.where("doc_id = component_id"), ["doc_id", "text_hash"], "semi")
+    once = leaders.selectExpr("document", place).where("place = 1")
+    return once.select("document.*").union(documents.where("doc_id IS NULL"))
 
 
 def overlap_counts(left: pa.Array, right: pa.Array) -> np.ndarray:
