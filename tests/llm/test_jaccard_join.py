@@ -64,14 +64,14 @@ def test_groups_and_link_counts_equal_all_pairs(spark, as_if_large, n_words, per
     ]
     random.Random(0).shuffle(texts)
     groups = jaccard_groups(documents(spark, texts), n_words, percent, block_rows)
-    assert_rows(groups, all_pairs(texts, n_words, percent))
+    assert_rows(groups.drop("text_hash"), all_pairs(texts, n_words, percent))
 
 
 def test_null_and_repeated_ids_and_clashing_names(spark):
     rows = [(None, "a b"), (3, "a b"), (3, "a b"), (3, "c"), (2, "A  b"), (5, None), (5, None)]
     rows = with_clashes(table(spark, rows), "size", "component_id", "document", "place")
     assert_rows(
-        jaccard_groups(rows),
+        jaccard_groups(rows).drop("text_hash"),
         [(None, 1, None, 0), (2, 1, 2, 2), (3, 1, 3, 0), *[(3, 1, 2, 2), (5, 0, 5, 0)] * 2],
     )
     kept = drop_near_duplicates(rows)
