@@ -8,7 +8,7 @@ from tabletrace.functions.arrays import first_match, flat_map, indexed, let
 from tabletrace.functions.paths import dataset_of
 from tabletrace.operators.columns import last_per_key
 from tabletrace.operators.parallelism import spread
-from tabletrace.plans.documents import one_per_run, readable_runs
+from tabletrace.plans.documents import one_per_run, readable_plans
 from tabletrace.plans.structure import attribute
 
 RUN_ORDER = ("ts", "plan_id")
@@ -40,7 +40,7 @@ def typed_columns(attr_ids: str) -> str:
 def dataset_runs(runs: DataFrame) -> DataFrame:
     """`(plan_id, app_name, application_id, ts, dataset, inputs)`, once per readable run."""
     return one_per_run(
-        readable_runs(runs, "scans"),
+        readable_plans(runs, "scans"),
         "app_name",
         "application_id",
         "ts",
@@ -51,7 +51,7 @@ def dataset_runs(runs: DataFrame) -> DataFrame:
 
 def current_inputs(runs: DataFrame) -> DataFrame:
     """`(dataset, plan_id, ts, inputs)` of each dataset's current run."""
-    reads = readable_runs(runs, "scans").selectExpr(
+    reads = readable_plans(runs, "scans").selectExpr(
         "dataset", "plan_id", "ts", f"{INPUTS} AS inputs"
     )
     return last_per_key(reads, ["dataset"], RUN_ORDER)
@@ -59,5 +59,5 @@ def current_inputs(runs: DataFrame) -> DataFrame:
 
 def current_runs(runs: DataFrame) -> DataFrame:
     """`(plan_id, ts, plan_json)` of the current runs, so that only those need to be traced."""
-    plans = readable_runs(runs).select("dataset", "plan_id", "ts", "plan_json")
+    plans = readable_plans(runs).select("dataset", "plan_id", "ts", "plan_json")
     return spread(last_per_key(plans, ["dataset"], RUN_ORDER).drop("dataset"), "plan_id")

@@ -22,12 +22,6 @@ def logical_plan(rows: DataFrame) -> JavaObject:
     return rows._jdf.queryExecution().analyzed()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind `rows`. An input of unknown size counts as huge."""
-    leaves = items(logical_plan(rows).collectLeaves())
-    return sum(int(str(leaf.stats().sizeInBytes())) for leaf in leaves)
-
-
 def broadcast_threshold(spark: SparkSession) -> int:
     """The setting `spark.sql.autoBroadcastJoinThreshold` in bytes."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -10,13 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletrace.operators.columns import grouped
-from tabletrace.operators.joins import byte_count, fits_one_task, join_side
+from tabletrace.operators.columns import evaluated_once, grouped
+from tabletrace.operators.joins import join_side
+from tabletrace.operators.parallelism import shuffle_partitions
 from tabletrace.scratch import checkpointed, checkpointed_with
 
+_MAX_SLICES = 10_000
+_SAMPLE_PER_SLICE = 20
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -48,15 +51,12 @@ def greatest(value: str) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices by `ordered_groups`.
-
-    `borders` lists the first and last group of each slice; it is None if there is only one slice.
-    """
+    """Rows cut into slices by `ordered_groups`, and those of them whose group lies on a cut."""
 
     sliced: DataFrame
+    divided: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    borders: DataFrame | None
 
     @property
     def rows(self) -> DataFrame:
@@ -64,78 +64,69 @@ class OrderedGroups:
         return self.sliced.drop("_slice")
 
     def with_earlier(self, **folds: Fold) -> OrderedGroups:
-        """Add, for each row, folds over all rows that precede it in its group."""
+        """Add, for each row, folds over all rows that precede it in its group.
+
+        Chained calls share one shuffle and sort, and each window runs once. A later fold may use
+        the columns added here; in what it hands on from a slice, they have their last value there.
+        """
         keys, order = ", ".join(self.keys), ", ".join(self.order)
-        window = f"OVER (PARTITION BY _slice, {keys} ORDER BY {order} {_EARLIER_ROWS})"
-        rows = self.sliced
-        if self.borders is not None:
-            rows = rows.join(F.broadcast(self._handed_on(folds)), ["_slice", *self.keys], "left")
-        added = []
+        in_slice = f"OVER (PARTITION BY _slice, {keys} ORDER BY {order} {_EARLIER_ROWS})"
+        over_slices = f"OVER (PARTITION BY {keys} ORDER BY _slice {_EARLIER_ROWS})"
+        parts, inherited, at_rows, at_ends = {}, [], [], []
         for name, fold in folds.items():
-            near = f"{fold.over_window.format(value=fold.value)} {window}"
-            far = f"_far_{name}" if self.borders is not None else "NULL"
-            added.append(f"{fold.combined.format(near=near, far=far)} AS {name}")
+            part, far = f"_part_{name}", f"_far_{name}"
+            near = f"{fold.over_window.format(value=fold.value)} {in_slice}"
+            parts[part] = fold.over_slice.format(value=fold.value, order=order)
+            inherited.append(f"{fold.over_window.format(value=part)} {over_slices} AS {far}")
+            at_rows.append(f"{fold.combined.format(near=near, far=far)} AS {name}")
+            at_ends.append(f"{fold.combined.format(near=part, far=far)} AS {name}")
+
+        # Only the first and the last group of a slice can lie on a cut: two rows per slice.
+        place = ["_slice", *self.keys]
+        summaries = F.broadcast(grouped(self.divided, place, **parts).selectExpr("*", *inherited))
         kept = [f"`{name}`" for name in self.sliced.columns]
-        return replace(self, sliced=rows.selectExpr(*kept, *added))
-
-    def _handed_on(self, folds: dict[str, Fold]) -> DataFrame:
-        """What a slice's first group inherits from earlier slices: at most one row per slice."""
-        keys, order = ", ".join(self.keys), ", ".join(self.order)
-        parts = {
-            f"_part_{name}": fold.over_slice.format(value=fold.value, order=order)
-            for name, fold in folds.items()
-        }
-        window = f"OVER (PARTITION BY {keys} ORDER BY _slice {_EARLIER_ROWS})"
-        inherited = [
-            f"{fold.over_window.format(value=f'_part_{name}')} {window} AS _far_{name}"
-            for name, fold in folds.items()
-        ]
-        slice_and_keys = ["_slice", *self.keys]
-        at_borders = self.sliced.join(self.borders, slice_and_keys, "left_semi")
-        return (
-            grouped(at_borders, slice_and_keys, **parts)
-            .selectExpr(*slice_and_keys, *inherited, f"count(1) {window} AS _earlier_slices")
-            .where("_earlier_slices > 0")
-            .drop("_earlier_slices")
+        return replace(
+            self,
+            sliced=self.sliced.join(summaries, place, "left").selectExpr(*kept, *at_rows),
+            divided=self.divided.join(summaries, place, "left").selectExpr(*kept, *at_ends),
         )
 
 
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Prepare `rows` for running values. Keys are never null, and `order` is unique within a key.
 
-    The slices are Spark's range partitions. They come from a sample, so they are checkpointed:
-    every later step, and every retry, has to see the same ones. Rows that measure only a few
-    megabytes in all need no slices.
+    The cuts are constants of the plan, so every step and every retry sees the same slices.
     """
-    rows, seen = checkpointed_with(rows, n_bytes=byte_count(rows))
-    if fits_one_task(rows, seen["n_bytes"]):
-        return OrderedGroups(rows.selectExpr("*", "0 AS _slice"), keys, order, None)
-    ranged = rows.repartitionByRange(*keys, *order).selectExpr(
-        "*", "spark_partition_id() AS _slice"
-    )
-    sliced, group = checkpointed(ranged), f"struct({', '.join(keys)})"
-    borders = grouped(sliced, ["_slice"], ends=f"array(min({group}), max({group}))")
-    borders = join_side(borders.selectExpr("_slice", "inline(ends)"))
-    return OrderedGroups(sliced, keys, order, borders)
+    rows, seen = checkpointed_with(rows, n_rows="count(1)")
+    group = f"struct({', '.join(keys)})"
+    place = f"struct({group} AS _group, {', '.join(order)})"
+    n_slices = min(shuffle_partitions(rows), _MAX_SLICES)
+    steps = ", ".join(str(1 << power) for power in reversed(range(n_slices.bit_length())))
+    bisected = f"""aggregate(
+        array({steps}), 0, (n, step) -> IF(get(_cuts, n + step - 1) <= {place}, n + step, n))"""
+    with_cuts = rows.withColumn("_cuts", _cuts(rows, seen["n_rows"], place, n_slices))
+    sliced = evaluated_once(with_cuts, _slice=bisected)
+    is_divided = f"get(_cuts, _slice - 1)._group = {group} OR get(_cuts, _slice)._group = {group}"
+    return OrderedGroups(sliced.drop("_cuts"), sliced.where(is_divided).drop("_cuts"), keys, order)
+
+
+def _cuts(rows: DataFrame, n_rows: int, place: str, n_slices: int) -> Column:
+    """A sorted array of the places at which slices begin. The sample affects only their balance."""
+    share = min(_SAMPLE_PER_SLICE * n_slices / max(n_rows, 1), 1.0)
+    evenly = f"""array_compact(transform(
+        sequence(1L, {n_slices}), n -> get(places, int(n * size(places) DIV {n_slices}))))"""
+    sample = rows.sample(share, seed=0).selectExpr(f"sort_array(collect_list({place})) AS places")
+    text = sample.selectExpr(f"to_json({evenly})").first()[0]
+    return F.sort_array(F.from_json(F.lit(text), sample.schema[0].dataType))
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number all rows in `order` without gaps. Rows that tie are numbered in any order."""
-    # The tie-breaker lets a range boundary fall within a large group of equal rows. It depends on
-    # row order, so it is checkpointed before a retried task could assign it differently.
-    ranged = (
-        checkpointed(rows.withColumn("_tie", F.monotonically_increasing_id()))
-        .repartitionByRange(*order, "_tie")
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id")
-    )
-    sliced = checkpointed(ranged)
-    # One row per slice, so the running sum and the broadcast are tiny at any scale.
-    offsets = grouped(sliced, ["_slice"], _size="count(1)", _first_id="min(_id)").selectExpr(
-        "_slice", "sum(_size) OVER (ORDER BY _slice) - _size - _first_id AS _offset"
-    )
-    return sliced.join(F.broadcast(offsets), "_slice").selectExpr(
-        f"_id + _offset + {first:d} AS {name}", *(f"`{column}`" for column in rows.columns)
+    # The tie-breaker lets a cut fall within a large group of equal rows.
+    together = rows.selectExpr("*", "0 AS _all", "monotonically_increasing_id() AS _tie")
+    counted = ordered_groups(together, ["_all"], [*order, "_tie"]).with_earlier(_before=total("1"))
+    return counted.rows.selectExpr(
+        f"_before + {first:d} AS {name}", *(f"`{column}`" for column in rows.columns)
     )
 
 
@@ -143,10 +134,11 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
     """`(key, n_values, median)` over non-null values; an even count averages the middle two."""
     counts = grouped(rows.where(f"{value} IS NOT NULL"), [key, value], copies="count(1)")
     groups = ordered_groups(counts, [key], [value])
-    sizes = checkpointed(grouped(groups.rows, [key], n_values="sum(copies)"))
+    sizes = join_side(grouped(groups.rows, [key], n_values="sum(copies)"))
     middle = (
         groups.with_earlier(smaller=total("copies"))
         .rows.join(sizes, key)
         .where("2 * smaller <= n_values AND n_values <= 2 * (smaller + copies)")
     )
-    return grouped(middle, [key, "n_values"], median=f"avg({value})")
+    # Grouping straight after the join would keep Spark from splitting a hot key in it.
+    return grouped(checkpointed(middle), [key, "n_values"], median=f"avg({value})")

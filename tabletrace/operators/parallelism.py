@@ -1,38 +1,20 @@
-"""Spreading rows over tasks where their size in bytes understates the work that they cause."""
+"""Arranging rows for work that their size in bytes understates, and for partitioned writes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.jvm import input_bytes
 
-# Spark reads an input below this size with a handful of tasks at most.
-SMALL_INPUT_BYTES = 24 * 1024 * 1024
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks after a shuffle in the session of `rows`."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to a fixed number of tasks, which Spark will not merge; evenly if no keys."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(cores, partitions) if _is_small(rows) else max(cores, partitions)
-    return rows.repartition(tasks, *keys)
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """`spread` a small input; a large one already has enough file splits.
-
-    JSON and CSV text compress so well that a single split can hold many seconds of parsing.
-    """
-    return spread(rows) if _is_small(rows) else rows
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def by_partition(rows: DataFrame, partition_column: str) -> DataFrame:
     """Arrange rows for a partitioned write: one file per partition unless it is large."""
-    if _is_small(rows):
-        return spread(rows, partition_column)
     return rows.hint("rebalance", partition_column)
-
-
-def _is_small(rows: DataFrame) -> bool:
-    return input_bytes(rows) < SMALL_INPUT_BYTES

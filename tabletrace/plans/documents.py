@@ -13,7 +13,6 @@ from tabletrace.functions.arrays import or_empty
 from tabletrace.functions.json_text import parse_strictly
 from tabletrace.functions.paths import dataset_of
 from tabletrace.operators.columns import evaluated_once
-from tabletrace.operators.parallelism import spread_if_small
 
 _IDS = "ARRAY<STRING>"
 _REF = "STRUCT<__attrId: STRING, __exprId: STRING>"
@@ -59,16 +58,6 @@ def readable_plans(rows: DataFrame, *parts: str) -> DataFrame:
     return parsed_plans(rows, *parts).where("output_source IS NOT NULL")
 
 
-def parsed_runs(runs: DataFrame, *parts: str) -> DataFrame:
-    """`parsed_plans` for every row of a table of runs, on all cores even if the table is small."""
-    return parsed_plans(spread_if_small(runs), *parts)
-
-
-def readable_runs(runs: DataFrame, *parts: str) -> DataFrame:
-    """`parsed_runs` without the unreadable ones."""
-    return parsed_runs(runs, *parts).where("output_source IS NOT NULL")
-
-
 def output_source_of(text: str) -> str:
     """SQL for the path that a plan document writes; null if the plan is unreadable."""
     return f"{parse_strictly(text, _schema(()))}.operations.write.outputSource"
@@ -79,6 +68,11 @@ def one_per_run(plans: DataFrame, *columns: str) -> DataFrame:
     return plans.selectExpr("plan_id", *columns).dropDuplicates(["plan_id"])
 
 
+def entries_per_run(plans: DataFrame, structs: str) -> DataFrame:
+    """`plan_id` and the fields of each entry in the SQL array `structs`, once per run."""
+    return plans.selectExpr("plan_id", f"inline({structs})").distinct()
+
+
 def _schema(parts: tuple[str, ...]) -> str:
     members = {"operations": {"write": f"STRUCT<outputSource: STRING, childIds: {_IDS}>"}}
     for part in parts:

@@ -29,7 +29,9 @@ def assessed_messages(messages: DataFrame, *carried: str) -> DataFrame:
         "application_id", "seq", "kind", "plan_id", *carried
     )
     plan = f"IF(kind = 'plan', struct({', '.join(('seq', 'plan_id', *carried))}), NULL)"
-    confirmation = "IF(kind = 'event' AND plan_id = last_plan.plan_id, last_plan.seq, NULL)"
+    # Later slices need to know only whether the last plan of a slice was confirmed after it came.
+    confirms = "kind = 'event' AND plan_id = last_plan.plan_id AND seq > last_plan.seq"
+    confirmation = f"IF({confirms}, last_plan.seq, NULL)"
     history = (
         ordered_groups(calls.distinct(), ["application_id"], ["seq"])
         .with_earlier(last_plan=latest(plan))

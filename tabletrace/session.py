@@ -15,7 +15,8 @@ DEFAULT_SETTINGS = {
     # Split the partitions of a hot join key even when that costs a later step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text compresses so well that even a table of a few megabytes is worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Let Spark drop the checkpoints of finished iterations.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs plan many small queries: keep their compiled code, and describe them briefly.
