@@ -9,24 +9,27 @@ _STRICT_OPTIONS = """map(
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'misfit')"""
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_strictly(text: str, schema: str) -> str:
     """`text` as a value of type `schema`, or null unless it is one well-formed JSON value.
 
     On its own, `from_json` salvages parts of a broken document and ignores trailing text. So the
-    document goes into an envelope whose last member proves that the parser got through it. The few
-    documents that do not fit the schema are parsed again, to tell odd types from broken syntax.
+    document goes into an envelope as the first of exactly two members. The second is named by a
+    hash of the text, so it proves that the document ended where the text does. The few documents
+    that do not fit the schema are parsed again, to tell odd types from broken syntax.
     """
-    envelope = f"""concat('{{"document":', {text}, ',"complete":true}}')"""
-    envelope_schema = f"document {schema}, complete BOOLEAN, misfit STRING"
-    well_formed = f"json.complete AND (json.misfit IS NULL OR try_parse_json({text}) IS NOT NULL)"
-    return let(
+    envelope = f"""concat('{{"members":{{"document":', {text}, ',"', seal, '":null}}}}')"""
+    envelope_schema = f"members MAP<STRING, {schema}>, misfit STRING"
+    well_formed = f"""map_keys(json.members) = array('document', seal)
+        AND (json.misfit IS NULL OR try_parse_json({text}) IS NOT NULL)"""
+    opened = let(
         "json",
         f"from_json({envelope}, '{envelope_schema}', {_STRICT_OPTIONS})",
-        f"IF({well_formed}, json.document, NULL)",
+        f"IF({well_formed}, json.members['document'], NULL)",
     )
+    return let("seal", f"string(xxhash64({text}))", opened)
 
 
 def split_entries(text: str) -> str:
@@ -44,15 +47,19 @@ def split_entries(text: str) -> str:
 
 
 def fingerprint(variant: str) -> str:
-    """A digest of a JSON value that ignores layout, escapes, member order and null members.
+    """A digest of a JSON value's `canonical_text`."""
+    return f"unhex(sha2({canonical_text(variant)}, 256))"
+
+
+def canonical_text(variant: str) -> str:
+    """A JSON value as text that ignores layout, escapes, member order and null members.
 
     Variants print with sorted members and uniform escapes. The pattern then drops each null member
     with one comma; it consumes strings whole, so it never matches inside one.
     """
-    null_members = f",{_STRING}:null|{_STRING}:null,?"
-    stripped = f"regexp_replace(text, r'{null_members}|({_STRING})', '$1')"
-    canonical = let("text", f"to_json({variant})", f"IF(contains(text, ':null'), {stripped}, text)")
-    return f"unhex(sha2({canonical}, 256))"
+    null_members = f",{JSON_STRING}:null|{JSON_STRING}:null,?"
+    stripped = f"regexp_replace(text, r'{null_members}|({JSON_STRING})', '$1')"
+    return let("text", f"to_json({variant})", f"IF(contains(text, ':null'), {stripped}, text)")
 
 
 def on_one_line(json: str) -> str:

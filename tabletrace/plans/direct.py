@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tabletrace.functions.arrays import first_match, flat_map, indexed, iterate, let, matches
 from tabletrace.operators.columns import evaluated_once
 from tabletrace.plans.distinct import distinct_plans, per_run, rows_per_run
-from tabletrace.plans.documents import LINEAGE_PARTS, parsed_plans, readable_plans
+from tabletrace.plans.documents import LINEAGE_PARTS, entries_per_run, parsed_plans, readable_plans
 from tabletrace.plans.structure import (
     ATTRIBUTE_INDEX,
     REACHABLE_STEPS,
@@ -86,8 +86,8 @@ def expression_inputs(runs: DataFrame) -> DataFrame:
     """`(plan_id, expr_id, attr_id)`: the last attribute that each function takes directly."""
     inputs = f"""transform(functions, function ->
         named_struct('expr_id', function.id, 'attr_id', {_direct_input("function")}))"""
-    plans = readable_plans(distinct_plans(runs), "functions")
-    return rows_per_run(runs, plans, f"filter({inputs}, input -> input.attr_id IS NOT NULL)")
+    plans = readable_plans(runs, "functions")
+    return entries_per_run(plans, f"filter({inputs}, input -> input.attr_id IS NOT NULL)")
 
 
 def projection_edges(runs: DataFrame) -> DataFrame:

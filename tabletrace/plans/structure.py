@@ -15,7 +15,7 @@ from tabletrace.functions.arrays import (
 )
 from tabletrace.operators.columns import evaluated_once
 from tabletrace.plans.distinct import distinct_plans, rows_per_run
-from tabletrace.plans.documents import readable_plans
+from tabletrace.plans.documents import entries_per_run, readable_plans
 
 _SCAN_OUTPUTS = flat_map(
     "scans", "(scan, scan_no)", "transform(scan.output, id -> struct(id AS id, scan_no AS scan_no))"
@@ -70,9 +70,8 @@ def paired(refs: str, outputs: str, body: str) -> str:
 
 def attribute_names(runs: DataFrame) -> DataFrame:
     """`(plan_id, attr_id, name)`: the column name behind every attribute id."""
-    plans = evaluated_once(readable_plans(distinct_plans(runs), "attributes"), **ATTRIBUTE_INDEX)
-    return rows_per_run(
-        runs,
+    plans = evaluated_once(readable_plans(runs, "attributes"), **ATTRIBUTE_INDEX)
+    return entries_per_run(
         plans,
         f"""transform(
             array_compact(array_distinct(attributes.id)),
@@ -82,9 +81,8 @@ def attribute_names(runs: DataFrame) -> DataFrame:
 
 def source_columns(runs: DataFrame) -> DataFrame:
     """`(plan_id, attr_id, source_dataset)`: the file that each scanned attribute is read from."""
-    return rows_per_run(
-        runs,
-        evaluated_once(readable_plans(distinct_plans(runs), "scans"), **SCAN_INDEX),
+    return entries_per_run(
+        evaluated_once(readable_plans(runs, "scans"), **SCAN_INDEX),
         f"""transform(
             array_compact(array_distinct({flat_map("scans", "scan", "scan.output")})),
             id -> named_struct('attr_id', id, 'source_dataset', {scanned_file("id")}))""",
@@ -93,9 +91,8 @@ def source_columns(runs: DataFrame) -> DataFrame:
 
 def output_columns(runs: DataFrame) -> DataFrame:
     """`(plan_id, pos, attr_id, target_dataset)`: what each write takes from the step below it."""
-    return rows_per_run(
-        runs,
-        readable_plans(distinct_plans(runs), "steps"),
+    return entries_per_run(
+        readable_plans(runs, "steps"),
         f"""transform({WRITTEN_BY_STEP}, (id, pos) ->
             named_struct('pos', pos, 'attr_id', id, 'target_dataset', output_source))""",
     )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
 from tabletrace.catalogue import QUERIES
 from tabletrace.operators.joins import join_side
 from tabletrace.plans.direct import column_lineage
+from tabletrace.recorders.pairing import event_verdicts
+from tabletrace.sources.tables import load_table
 from tests.support import copy_plan, settings
 
 
@@ -63,3 +66,24 @@ def test_the_runs_of_a_hot_plan_are_split_between_tasks(spark, explain):
         lineage = column_lineage(runs)
         assert len(lineage.collect()) == 20_000
         assert "skew=true" in explain(lineage)
+
+
+@pytest.mark.parametrize(
+    "name", ["attribute_names", "expression_inputs", "source_columns", "output_columns"]
+)
+def test_the_parts_of_plans_need_one_scan_and_one_shuffle(spark, data_dir, explain, name):
+    nodes = re.findall(r"^\(\d+\) (\w+)", explain(QUERIES[name](spark, data_dir)), re.MULTILINE)
+    assert (nodes.count("Scan"), nodes.count("Exchange")) == (1, 1)
+
+
+@pytest.mark.usefixtures("either_size")
+def test_pairing_shuffles_its_rows_once_and_runs_each_window_once(spark, data_dir, explain):
+    plan = explain(event_verdicts(load_table(spark, data_dir, "recorder_messages")))
+    nodes = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    unaggregated = [
+        below
+        for further, below, node in zip(nodes, nodes[1:], nodes[2:], strict=False)
+        if node == "Exchange" and "Aggregate" not in further + below
+    ]
+    assert len(unaggregated) == 1
+    assert len(re.findall(r"windowspecdefinition\(_slice", plan)) == 2

@@ -95,6 +95,30 @@ def renaming_plan(width: int, depth: int) -> dict:
     )
 
 
+def test_the_parts_of_a_plan(spark):
+    document = plan(
+        "out/",
+        project("o1", "o2", "#last y #nested surplus", "a y b"),
+        project("unreached", "o2", "x", "c"),
+        scan("o2", ["first", "second"], "x y"),
+        scan("o3", ["later"], "y"),
+        functions=[call("#last", "add", "x y #nested"), call("#nested", "alias", "#last")],
+    )
+    document["attributes"].append({"id": "x", "name": "renamed"})
+    rows = runs_table(spark, run("p", document), run("p", document), run("q", None))
+    names = [("x", "renamed"), *zip("aybc", "aybc", strict=True)]
+    assert_rows(structure.attribute_names(rows).drop("plan_id"), names)
+    assert_rows(direct.expression_inputs(rows), [("p", "#last", "y")])
+    assert_rows(structure.source_columns(rows), [("p", "x", "first"), ("p", "y", "later")])
+    assert_rows(structure.output_columns(rows), [("p", *pair, "out/") for pair in enumerate("ayb")])
+    edges = direct.projection_edges(rows).drop("plan_id")
+    assert_rows(edges, [("o1", 0, "y", "a"), ("o1", 1, "y", "y"), ("o1", 2, None, "b")])
+
+
+def test_coverage_counts_what_each_trace_follows_to_a_file(runs):
+    assert_rows(usage.lineage_coverage(runs), [("Daily Load", 5, 9, 3, 7, 4, 1 / 3)])
+
+
 def test_resolver_follows_only_renames(runs):
     assert_rows(
         links(direct.column_lineage(runs)),
@@ -202,6 +226,10 @@ def test_unreadable_documents_are_set_aside_with_their_text(spark, tmp_path):
         "",
         sound[:-1],
         f"{sound} x",
+        sound + ',"x":1',
+        sound + ',"x":{}',
+        f'{sound},"document":{sound}',
+        sound + "}}",
         f"[{sound}]",
         sound.replace('"', "'"),
         '{"id":"a"}',
