@@ -110,33 +110,47 @@ def _propagate(
     """Pass the seeds' labels on until none improves.
 
     Labels and links share one table. A label says that the seed `origin` reaches `node` in `hops`;
-    a link says that whatever reaches `origin` reaches `node` `hops` later.
+    a link says that whatever reaches `origin` reaches `node` `hops` later. A label crosses a link
+    only if one of the two is new. Once no link touches a node, its labels are final: they stay in
+    the checkpoint that holds them, and are not shuffled or written again.
     """
     labels = seeds.selectExpr("node", "node AS origin", "false AS is_link", "0 AS hops")
     links = edges.where("source != target").selectExpr(
         "target AS node", "source AS origin", "true AS is_link", f"{edge_length} AS hops"
     )
     state = labels.union(links).selectExpr("*", "true AS is_new")
+    finished = []
     while True:
         state, seen = checkpointed_with(
             state,
             links="count_if(is_link)",
             improved="count_if(is_new AND NOT is_link)",
-            n_bytes=byte_count(state),
+            link_bytes=byte_count(state, "is_link"),
         )
         labels, links = state.where("NOT is_link"), state.where("is_link")
         if not (seen["links"] and seen["improved"]):
+            for part in finished:
+                labels = labels.unionByName(part)
             return labels.select("node", "origin", "hops")
+
+        ends = links.selectExpr("explode(array(node, origin)) AS node")
+        ends = broadcast_if_small(ends, seen["link_bytes"])
+        finished.append(labels.join(ends, "node", "left_anti"))
+        labels = labels.join(ends, "node", "left_semi")
         # A hub offers one empty link to itself, which leaves its readers' links as they are.
         onward = _ranked(links, MAX_INHERITED_LINKS).where("NOT is_hub OR place = 1")
-        offers = labels.selectExpr("node AS via", "origin", "is_link", "hops AS further").union(
-            onward.selectExpr("node", "IF(is_hub, node, origin)", "is_link", "IF(is_hub, 0, hops)")
+        onward = onward.selectExpr(
+            "node", "IF(is_hub, node, origin)", "is_link", "IF(is_hub, 0, hops)", "NOT is_hub"
         )
+        offers = labels.union(onward).toDF("via", "origin", "is_link", "further", "is_new")
+        readers = links.selectExpr("node", "origin AS via", "hops", "is_new AS is_new_link")
         taken = (
-            broadcast_if_small(links.selectExpr("node", "origin AS via", "hops"), seen["n_bytes"])
+            broadcast_if_small(readers, seen["link_bytes"])
             .join(offers, "via")
-            .where("node != origin")
-            .selectExpr("node", "origin", "is_link", "hops + further AS hops", "true AS is_new")
+            .where("node != origin AND (is_link OR is_new OR is_new_link)")
+            .selectExpr(
+                "node", "origin", "is_link", "hops + further AS hops", "is_new OR NOT is_link AS is_new"
+            )
         )
         state = reduce(taken.union(labels.selectExpr("node", "origin", "is_link", "hops", "false")))
 

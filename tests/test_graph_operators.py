@@ -11,6 +11,7 @@ import pytest
 from tabletrace.operators import propagation
 from tabletrace.operators.components import connected_components, strong_components
 from tabletrace.operators.hierarchy import totals_beneath
+from tabletrace.scratch import checkpointed_with
 from tests.support import assert_rows
 
 
@@ -53,6 +54,28 @@ def test_all_origins(spark):
     assert_rows(propagation.all_origins(edge_table(spark), seed_table(spark)), REACHED)
 
 
+def test_finished_labels_leave_the_state_in_a_chain_of_hubs(spark, monkeypatch):
+    hubs = range(100, 900, 100)
+    feeders = {(hub + n, hub) for hub in hubs for n in range(1, 20)}
+    readers = {(100, 1000 + n) for n in range(200)}
+    edges = feeders | readers | {(hub, hub + 100) for hub in hubs}
+    seeds = [(source,) for source, _ in feeders]
+    sizes = []
+
+    def measured(rows, **aggregates):
+        stored, seen = checkpointed_with(rows, n_rows="count(1)", **aggregates)
+        sizes.append(seen["n_rows"])
+        return stored, seen
+
+    monkeypatch.setattr(propagation, "checkpointed_with", measured)
+    reached = propagation.all_origins(edge_table(spark, edges), spark.createDataFrame(seeds, "node INT"))
+    expected = [(n, seed, hops) for (seed,) in seeds for n, hops in distances(seed, edges).items()]
+    assert_rows(reached, expected)
+    # Most labels are those of the first hub's readers. One pass holds them, and more follow it.
+    (largest,) = (number for number, size in enumerate(sizes) if size > len(expected) / 2)
+    assert largest < len(sizes) - 2
+
+
 def test_nearest_origin(spark):
     farthest_first = sorted(REACHED, key=lambda row: (row[2], row[1]), reverse=True)
     nearest = {row[0]: row for row in farthest_first}.values()
