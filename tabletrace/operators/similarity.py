@@ -1,16 +1,27 @@
-"""Finding, for each set, one other set that is nearly the same. The search is exact."""
+"""Finding, for each set, one other set that is nearly the same.
+
+Sets are compared only if a band of their min-hashes agrees (Broder, 1997), and then exactly. So a
+partner is never false, and sets that merely draw on the same few tokens hardly ever meet.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
+from tabletrace.functions.arrays import let
 from tabletrace.operators.columns import grouped, last_per_key
 from tabletrace.operators.joins import join_side
 from tabletrace.scratch import checkpointed, checkpointed_with
 
-# The sets that hold a token are dealt into chunks of about this many, and each pass searches this
+# The chance that no band of two sets agrees, when they are just similar enough.
+MISS_RATE = 0.001
+_BAND_HIT_RATE = 0.15
+
+# The sets that share a band are dealt into chunks of about this many, and each pass searches this
 # many times more chunks than the one before. Both values affect speed only.
 SETS_PER_CHUNK = 32
 CHUNK_GROWTH = 8
@@ -20,7 +31,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """`(id, partner, similarity)` for every set with a Jaccard similarity of `threshold` or more.
 
     `sets` is `(id, tokens)`, with unique ids and non-empty arrays of distinct tokens. Equal sets
-    are matched by their digest, and only one of them takes part in the search.
+    are matched by their digest, so they are never missed, and only one of them is searched.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1.")
@@ -38,35 +49,58 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return equal
 
 
-def _search(sets: DataFrame, threshold: Fraction):
+def band_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """`(id, is_asking, size, band, n_sets)` for each band that a set has in common with others."""
+    n_hashes = max(round(math.log(_BAND_HIT_RATE, min(threshold, 0.95))), 1)
+    n_bands = math.ceil(math.log(MISS_RATE, 1 - min(threshold, 0.95) ** n_hashes))
+    least = "array_min(transform(hashes, token -> xxhash64(token, band, draw)))"
+    bands = f"""transform(sequence(1, {n_bands}), band ->
+        xxhash64(transform(sequence(1, {n_hashes}), draw -> {least})))"""
+    hashed = let("hashes", "transform(tokens, token -> xxhash64(token))", bands)
+    postings = checkpointed(
+        _sharing_enough(sets, threshold).selectExpr(
+            "id", "is_asking", "size(tokens) AS size", f"explode({hashed}) AS band"
+        )
+    )
+    buckets = grouped(postings, ["band"], n_sets="count(1)").where("n_sets > 1")
+    return postings.join(join_side(buckets), "band")
+
+
+def _sharing_enough(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Leave out the sets with too many tokens of their own to resemble any other."""
+    members = sets.selectExpr("id", "explode(tokens) AS token")
+    holders = grouped(members, ["token"], n_holders="count(1)", id="min(id)")
+    own = grouped(holders.where("n_holders = 1"), ["id"], n_own="count(1)")
+    over, under = threshold.numerator, threshold.denominator
+    return sets.join(own, "id", "left").where(
+        f"{under} * (size(tokens) - coalesce(n_own, 0)) >= {over}L * size(tokens)"
+    )
+
+
+def _search(sets: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
     """Yield the matches of each pass. A set stops asking once it has a partner.
 
-    So in a large family of near copies each set is compared with a few others, not with all.
+    So in a large family of near copies each set is compared with a few others, not with all. A set
+    without a partner goes through the whole of each of its buckets.
     """
-    postings, last_chunk = _prefix_postings(sets, threshold)
-    over, under = threshold.numerator, threshold.denominator
-    needed = _ceiling(f"{over} * (size + partner_size)", over + under)
-    sizes = f"sequence({_ceiling(f'{over} * size', under)}, {under} * size DIV {over})"
-    asks = (
-        postings.where("is_asking")
-        .selectExpr("id", "token", "size", "rest", "n_chunks", f"explode({sizes}) AS partner_size")
-        .where(f"{needed} <= rest AND {needed} < greatest(size, partner_size)")
+    postings = band_postings(sets, threshold).selectExpr(
+        "*", f"ceil(n_sets / {SETS_PER_CHUNK}) AS n_chunks"
     )
+    postings, seen = checkpointed_with(postings, n_chunks="coalesce(max(n_chunks), 0)")
+    asks = postings.where("is_asking")
     offers = postings.selectExpr(
-        "token",
-        "size AS partner_size",
-        "pmod(xxhash64(id), n_chunks) AS chunk",
-        "id AS partner",
-        "rest AS partner_rest",
+        "band", "pmod(xxhash64(id), n_chunks) AS chunk", "id AS partner", "size AS partner_size"
     )
+    sizes_allow = f"""{threshold.denominator}L * least(size, partner_size)
+        >= {threshold.numerator}L * greatest(size, partner_size)"""
     start, stop = 0, CHUNK_GROWTH
-    while start <= last_chunk:
+    while start < seen["n_chunks"]:
         chunks = f"explode(sequence({start}, least({stop}, n_chunks) - 1)) AS chunk"
         candidates = (
             asks.where(f"n_chunks > {start}")
             .selectExpr("*", chunks)
-            .join(offers, ["token", "partner_size", "chunk"])
-            .where(f"id != partner AND {needed} <= partner_rest")
+            .join(offers, ["band", "chunk"])
+            .where(f"id != partner AND {sizes_allow}")
             .select("id", "partner")
             .distinct()
         )
@@ -76,38 +110,6 @@ def _search(sets: DataFrame, threshold: Fraction):
         start, stop = stop, stop * CHUNK_GROWTH
 
 
-def _prefix_postings(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, int]:
-    """The rarest tokens of each set, of which any two similar sets must share one.
-
-    `rest` counts a set's tokens from this one on, which bounds the overlap of two sets whose first
-    shared token this is (prefix and position filters; Xiao, Wang, Lin and Yu, 2008).
-    """
-    members = sets.selectExpr("id", "is_asking", "explode(tokens) AS token")
-    frequencies = join_side(grouped(members, ["token"], frequency="count(1)"))
-    # Each list is one input set again, now in order of frequency.
-    ranked = grouped(
-        members.join(frequencies, "token"),
-        ["id", "is_asking"],
-        size="count(1)",
-        rarest_first="sort_array(collect_list(struct(frequency, token)))",
-    )
-    shared = _ceiling(f"{threshold.numerator} * size", threshold.denominator)
-    prefix = f"slice(rarest_first, 1, int(size - {shared} + 1))"
-    postings = ranked.selectExpr("*", f"posexplode({prefix}) AS (pos, entry)").selectExpr(
-        "id",
-        "is_asking",
-        "size",
-        "size - pos AS rest",
-        "entry.token",
-        f"{_ceiling('entry.frequency', SETS_PER_CHUNK)} AS n_chunks",
-        "entry.frequency",
-    )
-    postings, seen = checkpointed_with(
-        postings.where("frequency > 1"), last_chunk="coalesce(max(n_chunks), 0) - 1"
-    )
-    return postings, seen["last_chunk"]
-
-
 def _best_matches(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     compared = (
         candidates.join(sets.select("id", "tokens"), "id")
@@ -122,7 +124,3 @@ def _best_matches(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -
     similar = compared.where(f"{threshold.denominator} * shared >= {threshold.numerator} * either")
     scored = similar.selectExpr("id", "partner", "shared / either AS similarity")
     return last_per_key(scored, ["id"], ["similarity", "partner"])
-
-
-def _ceiling(dividend: str, divisor: int) -> str:
-    return f"(({dividend} + {divisor - 1}) DIV {divisor})"

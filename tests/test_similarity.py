@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from tabletrace.graph.queries import redundant_datasets
-from tabletrace.operators.similarity import similar_sets
+from tabletrace.operators.similarity import band_postings, similar_sets
 from tabletrace.plain_sql import with_dependencies
 from tests.support import duckdb_over
 
@@ -39,6 +39,14 @@ def test_similar_sets(spark, threshold):
     assert_finds_every_partner(found.collect(), sets, threshold)
 
 
+def test_sets_that_only_draw_on_the_same_tokens_are_hardly_compared(spark):
+    random, tokens = Random(1), [f"t{number}" for number in range(60)]
+    rows = [(n, random.sample(tokens, 15), True) for n in range(2000)]
+    sets = spark.createDataFrame(rows, "id INT, tokens ARRAY<STRING>, is_asking BOOLEAN")
+    n_pairs = band_postings(sets, Fraction(4, 5)).selectExpr("sum(n_sets - 1) / 2").first()[0]
+    assert n_pairs < len(rows)
+
+
 def test_redundant_datasets(spark, data_dir):
     sql = with_dependencies(
         "-- uses: written_sources, ordered_runs\n"
