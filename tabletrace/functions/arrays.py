@@ -96,3 +96,32 @@ def reaches_loop(start: str, successors: Callable[[str], str], n_inner: str) ->
         "ends", start, "size(ends) = 0", f"array_distinct({successors('ends')})", n_inner
     )
     return f"size({ends}) > 0"
+
+
+def node_digests(nodes: str) -> str:
+    """For each node `(id, label, inputs)` of a graph, a digest of the tree that it unfolds to.
+
+    Each node is hashed once, however large that tree is. A node with an empty label stands for its
+    only input. The digest is null if a null label, an unknown id or a loop can be reached.
+    """
+    linked = """transform(graph, node -> struct(
+        node.label, transform(node.inputs, id -> int(array_position(ids, id)) - 1) AS places))"""
+    digest = let(
+        "taken",
+        "transform(node.places, place -> get(known.digests, place))",
+        """CASE
+            WHEN exists(taken, digest -> digest IS NULL) THEN NULL
+            WHEN node.label = '' THEN get(taken, 0)
+            ELSE md5(concat(array_join(taken, ''), ':', node.label)) END""",
+    )
+    blank = "array_repeat(CAST(NULL AS STRING), size(linked))"
+    hashed = iterate(
+        "known",
+        f"struct({blank} AS digests, -1 AS n_before)",
+        "size(array_compact(known.digests)) IN (known.n_before, size(linked))",
+        f"""struct(
+            transform(linked, (node, own) -> coalesce(known.digests[own], {digest})) AS digests,
+            size(array_compact(known.digests)) AS n_before)""",
+        "size(linked)",
+    )
+    return let("graph", nodes, let("ids", "graph.id", let("linked", linked, f"{hashed}.digests")))

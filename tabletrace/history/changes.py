@@ -1,8 +1,10 @@
 """Explaining how each version of a job differs from the one before it.
 
 Ids mean nothing across plans, so a version is first described by its *elements*: every operation
-with its conditions and settings, and every written column with its formula and type. Elements that
-both versions have cancel out, and the remaining ones are paired by name.
+with its conditions and settings, and every written column with its formula and type. An expression
+that is used more than once is an element of its own, which others name with a digest, so no
+definition outgrows its plan. Elements that both versions have cancel out, and the remaining ones
+are paired by name.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from tabletrace.history.versions import numbered_versions
 from tabletrace.operators.columns import evaluated_once, grouped
 from tabletrace.operators.parallelism import spread
 from tabletrace.plans.distinct import distinct_plans
-from tabletrace.plans.formulas import formula, with_spellings
+from tabletrace.plans.formulas import formula_of_pieces, with_abbreviations, with_spellings
 from tabletrace.plans.full import attribute_node, nodes_of, traced_plans
 from tabletrace.plans.structure import attribute
 from tabletrace.scratch import checkpointed
@@ -79,10 +81,10 @@ def _successions(versions: DataFrame) -> DataFrame:
 
 
 def _elements(plans: DataFrame) -> DataFrame:
-    """`(plan_key, elements)` for the scans, reachable steps and written columns of each plan."""
-    plans = evaluated_once(
-        with_spellings(traced_plans(plans, "constants")), raw_steps=indexed(or_empty(_RAW_STEPS))
-    )
+    """`(plan_key, elements)` for the operations, columns and shared expressions of each plan."""
+    plans = with_abbreviations(with_spellings(traced_plans(plans, "constants")))
+    plans = evaluated_once(plans, raw_steps=indexed(or_empty(_RAW_STEPS)))
+    equation = f"concat(node.abbreviation, ' = ', {_written_out('node.pieces')})"
     typed_formula = f"concat_ws(': ', {_spelled(attribute_node('id'))}, {attribute('id')}.dataType)"
     scan = _element("operation", "'Scan'", f"concat_ws(', ', {_names('scan.output')})")
     step = _element("operation", "step.name", _step_definition())
@@ -90,7 +92,8 @@ def _elements(plans: DataFrame) -> DataFrame:
     elements = f"""concat(
         transform(scans, scan -> {scan}),
         transform(reachable_steps, step -> {step}),
-        transform(written, id -> {column}))"""
+        transform(written, id -> {column}),
+        transform(shared, node -> {_element("expression", "node.name", equation)}))"""
     return plans.selectExpr("plan_key", f"{elements} AS elements")
 
 
@@ -112,7 +115,11 @@ def _element(kind: str, name: str, definition: str) -> str:
 
 
 def _spelled(node: str) -> str:
-    return f"coalesce({formula(node)}, '<loop>')"
+    return _written_out(f"array({node})")
+
+
+def _written_out(pieces: str) -> str:
+    return f"coalesce({formula_of_pieces(pieces)}, '<loop>')"
 
 
 def _names(attr_ids: str) -> str:

@@ -8,9 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import first_match, flat_map, indexed, iterate, reaches_loop
+from tabletrace.functions.arrays import (
+    first_match,
+    flat_map,
+    indexed,
+    iterate,
+    let,
+    node_digests,
+    reaches_loop,
+)
 from tabletrace.operators.columns import evaluated_once
-from tabletrace.plans.full import attribute_node, expression_node
+from tabletrace.plans.full import attribute_node, expression_node, id_of, is_attribute
+from tabletrace.plans.structure import attribute
 
 
 def with_spellings(plans: DataFrame) -> DataFrame:
@@ -34,10 +43,52 @@ def with_spellings(plans: DataFrame) -> DataFrame:
     return evaluated_once(plans, spellings=indexed(spellings))
 
 
+def with_abbreviations(plans: DataFrame) -> DataFrame:
+    """Make formulas name each computed node that is used twice or more, rather than repeat it.
+
+    No formula is then longer than its plan. Such a node is spelled `<name>#<digest>`, and listed
+    in the added column `shared` with its `name`, that `abbreviation` and its own `pieces`.
+    """
+    uses = "sort_array(flatten(filter(derivations, made -> made.kind != 'Union').inputs))"
+    reused = let("uses", uses, "filter(uses, (node, place) -> node = get(uses, place + 1))")
+    computed = "filter(derivations, made -> made.kind != 'Union').id"
+    plans = evaluated_once(
+        plans,
+        reused=f"array_intersect({reused}, {computed})",
+        spelled="array_union(flatten(spellings).id, flatten(derivations.inputs))",
+    )
+    node = """struct(
+        node AS id,
+        array_join(filter(pieces, piece -> startswith(piece, 't')), '') AS label,
+        filter(pieces, piece -> NOT startswith(piece, 't')) AS inputs)"""
+    pieces = f"{first_match('spellings', 'node')}.pieces"
+    known = f"transform(coalesce({pieces}, array(NULL)), piece -> coalesce(piece, 't?'))"
+    digests = node_digests(f"transform(spelled, node -> {let('pieces', known, node)})")
+    plans = evaluated_once(plans, digests=f"IF(size(reused) > 0, {digests}, NULL)")
+
+    function = first_match("derivation_index", "node")
+    name = f"IF({is_attribute('node')}, {attribute(id_of('node'))}.name, {function}.name)"
+    digest = "coalesce(left(digests[int(array_position(spelled, node)) - 1], 12), 'loop')"
+    entry = f"""struct(
+        node AS id, name AS name, concat(name, '#', {digest}) AS abbreviation, {pieces} AS pieces)"""
+    entry = let("name", f"coalesce({name}, '?')", entry)
+    plans = evaluated_once(plans, shared=f"transform(reused, node -> {entry})")
+    short = "transform(shared, node -> struct(node.id, array('t' || node.abbreviation) AS pieces))"
+    return evaluated_once(
+        plans.withColumnRenamed("spellings", "in_full"),
+        spellings=indexed(f"concat({short}, flatten(in_full))"),
+    )
+
+
 def formula(node: str) -> str:
     """SQL for a node's formula, null if it would never end. Unknown parts are question marks."""
+    return formula_of_pieces(f"array({node})")
+
+
+def formula_of_pieces(start: str) -> str:
+    """SQL for the formula that an array of pieces spells."""
     spelling = f"{first_match('spellings', 'piece')}.pieces"
-    start, depth = f"array({node})", "size(derivations) + 2"
+    depth = "size(derivations) + 2"
     endless = reaches_loop(start, lambda pieces: flat_map(pieces, "piece", spelling), depth)
     further = f"IF(startswith(piece, 't'), array(piece), coalesce({spelling}, array('t?')))"
     finished = "forall(pieces, piece -> startswith(piece, 't'))"
