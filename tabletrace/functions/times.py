@@ -56,11 +56,11 @@ def epoch_micros(time: str) -> str:
     return f"(({time} - {_EPOCH}) DIV INTERVAL '0.000001' SECOND)"
 
 
-def to_instant(time: str) -> str:
-    """The point in time that a zoneless UTC timestamp stands for, as watermarks need it."""
-    return f"timestamp_micros({epoch_micros(time)})"
+def hour_start(time: str) -> str:
+    """The time cut to its hour."""
+    return f"({time} - INTERVAL '0.000001' SECOND * pmod({epoch_micros(time)}, 3600000000))"
 
 
-def from_instant(instant: str) -> str:
-    """The inverse of `to_instant`."""
-    return f"({_EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({instant}))"
+def from_epoch_micros(micros: str) -> str:
+    """The inverse of `epoch_micros`."""
+    return f"({_EPOCH} + INTERVAL '0.000001' SECOND * {micros})"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabletrace.operators.parallelism import spread
 from tabletrace.plans.direct import with_lineage
 from tabletrace.recorders.stored import read_stored_files, rejected_entries, stored_entries
 from tabletrace.scratch import cached
@@ -21,9 +22,9 @@ def report_lines(lineage: DataFrame) -> DataFrame:
     return lineage.selectExpr("plan_id", "pos", f"concat_ws(',', {fields}) AS line")
 
 
-def write_report_lines(lines: DataFrame, report_path: str) -> None:
-    """Replace the folder `report_path` with the lines as UTF-8 text."""
-    lines.select("line").write.mode("overwrite").text(required_path(report_path, "report path"))
+def write_report_lines(lines: DataFrame, report_path: str, mode: str = "overwrite") -> None:
+    """Write the lines as UTF-8 text; by default they replace the folder `report_path`."""
+    lines.select("line").write.mode(mode).text(required_path(report_path, "report path"))
 
 
 def run_report_job(
@@ -40,7 +41,8 @@ def write_csv_report(files: DataFrame, report_path: str, reject_path: str | None
     Unreadable files and entries go to `reject_path`, by default a hidden folder in the report.
     """
     report_path = required_path(report_path, "report path")
-    resolved = with_lineage(stored_entries(files)).select(
+    # One file may hold a long log, and tracing a plan costs far more than shuffling it.
+    resolved = with_lineage(spread(stored_entries(files))).select(
         "file_path", "entry_no", "shape", "rejected_text", "plan_id", "lineage"
     )
     with cached(resolved):

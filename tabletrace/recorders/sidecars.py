@@ -10,12 +10,11 @@ from tabletrace.functions.paths import dataset_of, has_parent_segment
 from tabletrace.functions.times import epoch_millis
 from tabletrace.operators.columns import evaluated_once, grouped, last_per_key
 from tabletrace.operators.joins import join_side
-from tabletrace.operators.parallelism import spread_if_small
 from tabletrace.plans.documents import output_source_of
 from tabletrace.recorders.pairing import assessed_messages
 from tabletrace.recorders.stored import SIDECAR_NAME, archive_entries
 from tabletrace.scratch import checkpointed
-from tabletrace.sources.filesystem import qualified, required_path
+from tabletrace.sources.filesystem import qualified, required_path, task_filesystem
 from tabletrace.sources.text_files import write_whole_files
 
 _SIDECAR_SCHEMA = """STRUCT<
@@ -32,14 +31,16 @@ def write_sidecars(
     """Write each dataset's last confirmed plan, with its event, to `<dataset>/<name>`.
 
     Paths come from the plans and are not trusted, so nothing is written outside `root`; see
-    `folder_beneath`. Rejected events and paths with a `..` go to `reject_path` with a `reason`, by
-    default to a hidden folder in the root. Returns `(sidecar_path, application_id, seq, plan_id)`.
+    `folder_beneath`. Rejected events, paths with a `..` and sidecars that clash with another file
+    go to `reject_path` with a `reason`, by default to a hidden folder in the root. Returns
+    `(sidecar_path, application_id, seq, plan_id)` for the sidecars that were written.
     """
     root = required_path(root, "sidecar root").rstrip("/")
+    task_filesystem(messages.sparkSession, root)
     if not name.startswith(("_", ".")) or {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"A sidecar name is a relative path that starts with '_' or '.': {name!r}")
     targeted = evaluated_once(
-        spread_if_small(messages),
+        messages,
         output_source=f"IF(kind = 'plan', {output_source_of('payload_json')}, NULL)",
     )
     reason = f"""CASE
@@ -59,19 +60,22 @@ def write_sidecars(
             f"{reason} AS reason",
         )
     )
-    events.where("reason IS NOT NULL").write.parquet(
-        reject_path or f"{root}/_rejected/events", mode="overwrite"
-    )
-    winners = join_side(
-        last_per_key(
-            events.where("reason IS NULL"), ["dataset"], ["sent_at", "seq", "application_id"]
-        )
-    )
     suffix = F.lit(f"/{name}")
     folder = folder_beneath("dataset", [qualified(messages.sparkSession, root), root])
-    files = _sidecar_texts(winners, messages).withColumn("relative_path", F.concat(folder, suffix))
-    write_whole_files(files, root)
-    return winners.select(
+    winners = last_per_key(
+        events.where("reason IS NULL"), ["dataset"], ["sent_at", "seq", "application_id"]
+    )
+    winners = join_side(winners.withColumn("relative_path", F.concat(folder, suffix)))
+    # A dataset at or beneath the place of a sidecar gives way to it, whichever is written first.
+    is_within_sidecar = F.col("relative_path").contains(f"/{name}/")
+    blocked = write_whole_files(_sidecar_texts(winners.where(~is_within_sidecar), messages), root)
+    clashes = winners.join(blocked, "relative_path").unionByName(winners.where(is_within_sidecar))
+    rejects = clashes.drop("relative_path").withColumn("reason", F.lit("clashing_path"))
+    rejects.unionByName(events.where("reason IS NOT NULL")).write.parquet(
+        reject_path or f"{root}/_rejected/events", mode="overwrite"
+    )
+    written = winners.where(~is_within_sidecar).join(blocked, "relative_path", "left_anti")
+    return written.select(
         F.concat("dataset", suffix).alias("sidecar_path"), "application_id", "seq", "plan_id"
     )
 
@@ -81,14 +85,14 @@ def folder_beneath(dataset: str, root_spellings: list[str]) -> Column:
 
     A dataset within the root gets its own folder. Any other is mirrored: `s3://lake/sales` becomes
     `s3@lake/sales`, `/data/sales` becomes `@/data/sales` and `sales` becomes `@sales`. Characters
-    and segments that would let two datasets share a folder are escaped.
+    and segments that would let two datasets share a folder, or look like a sidecar, are escaped.
     """
     escaped = dataset
     for character in "%@\0":
         escaped = f"replace({escaped}, chr({ord(character)}), '%{ord(character):02X}')"
     marked = f"regexp_replace({escaped}, '^(?:([A-Za-z][A-Za-z0-9+.-]*)://)?', '$1@')"
     mirrored = f"""array_join(transform(split(replace({marked}, ':', '%3A'), '/'), segment -> CASE
-        WHEN segment IN ('', '.') THEN concat('%', segment)
+        WHEN segment = '' OR left(segment, 1) IN ('_', '.') THEN concat('%', segment)
         WHEN octet_length(segment) > {_MAX_NAME_BYTES} THEN concat('%-', sha2(segment, 256))
         ELSE segment END), '/')"""
     folder = F.expr(mirrored)
@@ -129,11 +133,13 @@ def audit_sidecars(files: DataFrame, name: str = SIDECAR_NAME) -> DataFrame:
 
 
 def _sidecar_texts(winners: DataFrame, messages: DataFrame) -> DataFrame:
-    """`(dataset, file_text)`. An event that is not a JSON object is kept as a string."""
-    wanted = winners.selectExpr("dataset", "application_id", "explode(array(plan_seq, seq)) AS seq")
+    """`(relative_path, file_text)`. An event that is not a JSON object is kept as a string."""
+    wanted = winners.selectExpr(
+        "relative_path", "application_id", "explode(array(plan_seq, seq)) AS seq"
+    )
     both = grouped(
         messages.join(wanted, ["application_id", "seq"]),
-        ["dataset"],
+        ["relative_path"],
         plan_json="first(payload_json) FILTER (WHERE kind = 'plan')",
         event_json="first(payload_json) FILTER (WHERE kind = 'event')",
     )
@@ -142,4 +148,4 @@ def _sidecar_texts(winners: DataFrame, messages: DataFrame) -> DataFrame:
         concat('"executionEvent":', event_json, '}}'),
         substring(to_json(map('executionEvent', event_json)), 2))"""
     text = f"""concat('{{"executionPlan":', plan_json, ',', {event_member})"""
-    return both.selectExpr("dataset", f"{text} AS file_text")
+    return both.selectExpr("relative_path", f"{text} AS file_text")

@@ -7,20 +7,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+import json
+from collections.abc import Iterator, Sequence
+from io import BufferedReader
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletrace.functions.json_text import parse_strictly, split_entries
 from tabletrace.functions.times import parse_recorded_time
 from tabletrace.operators.columns import evaluated_once
-from tabletrace.operators.parallelism import spread_if_small
-from tabletrace.sources.text_files import read_text_files, watch_text_files
+from tabletrace.sources.text_files import BOOKKEEPING, list_files, read_files
 
 # Spark's readers skip a folder whose name starts with `_`, so a sidecar is never read as data.
-SIDECAR_FOLDER = "_lineage"
-SIDECAR_NAME = f"{SIDECAR_FOLDER}/lineage.json"
+SIDECAR_NAME = "_lineage/lineage.json"
+
+# A larger file that is not JSON is data. It is rejected by its path, without a copy of its text.
+_MAX_QUOTED_BYTES = 1 << 20
 
 ENTRY_COLUMNS = (
     "file_path",
@@ -40,22 +43,21 @@ _HEAD = "id: STRING, operations: STRUCT<write: STRUCT<outputSource: STRING>>"
 _HEADS_SCHEMA = f"STRUCT<lineage: STRUCT<{_HEAD}>, executionPlan: STRUCT<{_HEAD}>, {_HEAD}>"
 
 
-def read_stored_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`(file_path, modified_at, file_text)` for all that recorders stored beneath `folder`.
+def read_stored_files(
+    spark: SparkSession, folder: str, ignored: Sequence[str] = BOOKKEEPING
+) -> DataFrame:
+    """`(file_path, modified_at, file_text)` for every file beneath `folder` that is not `ignored`.
 
-    The archive and snapshot recorders of this library put many runs into one `part-*` file. Each of
-    those counts as a file of its own, with a suffix to the path. Other `part-*` files are data.
+    The archive and snapshot recorders of this library put many runs into one file, a line each.
+    Such a file is known by its content, and each line counts as a file, with `#<line>` added to
+    the path. Whatever holds no plan is returned too, for `stored_entries` to reject.
     """
-    return _stored_files(partial(read_text_files, spark, folder, SIDECAR_FOLDER))
+    return read_listed_files(list_files(spark, folder, ignored), folder)
 
 
-def watch_stored_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """`read_stored_files` as a stream, in which each new file occurs once."""
-    return _stored_files(
-        partial(watch_text_files, spark, folder, SIDECAR_FOLDER, files_per_batch=files_per_batch)
-    )
+def read_listed_files(listing: DataFrame, folder: str) -> DataFrame:
+    """`read_stored_files` for some of the rows of `list_files`."""
+    return read_files(listing, folder, _stored_texts)
 
 
 def stored_entries(files: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def stored_entries(files: DataFrame) -> DataFrame:
     An entry with a readable plan has that whole plan in `plan_json`. Any other has the shape
     `rejected`, and nothing but `rejected_text`.
     """
-    entries = spread_if_small(files).selectExpr(
+    entries = files.selectExpr(
         "file_path", "modified_at", f"posexplode({split_entries('file_text')}) AS (entry_no, entry)"
     )
     entries = evaluated_once(
@@ -116,16 +118,35 @@ def load_stored_files(files: DataFrame, table_path: str) -> DataFrame:
     return files.sparkSession.read.schema(entries.schema).parquet(table_path)
 
 
-def _stored_files(read: Callable[..., DataFrame]) -> DataFrame:
-    is_part = "startswith(file_name, 'part-')"
-    files = read(whole=True).where(f"NOT {is_part}").drop("file_name")
-    lines = read(whole=False).where(f"{is_part} AND file_name RLIKE '[.](txt|json)$'")
-    record = """IF(
-        contains(file_text, ',"lineage":'), file_text, get_json_object(file_text, '$.plan_json'))"""
-    records = lines.selectExpr(
-        "concat(file_path, '#', md5(file_text))", "modified_at", f"{record} AS file_text"
-    )
-    return files.union(records.where("file_text IS NOT NULL"))
+def _stored_texts(stream: BufferedReader, size: int) -> Iterator[tuple[str, str | None]]:
+    is_large = size > _MAX_QUOTED_BYTES
+    if is_large and stream.peek().decode("utf-8-sig", "replace").lstrip()[:1] not in "[{":
+        yield "", None
+        return
+    first_line = stream.readline()
+    members = _members(first_line)
+    if {"archiveKey", "lineage"} <= members.keys() or {"application_id", "seq"} <= members.keys():
+        for number, line in enumerate(chain([first_line], stream), start=1):
+            if line.strip():
+                plan = None if "archiveKey" in members else _members(line).get("plan_json")
+                yield f"#{number}", plan if isinstance(plan, str) else _decoded(line.rstrip())
+    elif is_large and members and stream.peek().strip():
+        yield "", None
+    else:
+        yield "", _decoded(first_line + stream.read())
+
+
+def _members(line: bytes) -> dict:
+    """The members of a line that is one JSON object; none for any other."""
+    try:
+        value = json.loads(_decoded(line))
+    except (ValueError, RecursionError):
+        return {}
+    return value if isinstance(value, dict) else {}
+
+
+def _decoded(content: bytes) -> str:
+    return content.decode("utf-8-sig", "replace")
 
 
 def _by_shape(archive: str, sidecar: str, snapshot: str) -> str:

@@ -47,11 +47,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file; none if it is missing."""
+    filesystem, location = hadoop_location(spark, path)
+    if not filesystem.exists(location):
+        return b""
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def set_flag(spark: SparkSession, path: str, value: bool) -> None:
     """Store a yes or no as a file that is one byte long or empty."""
-    filesystem, location = hadoop_location(spark, path)
-    with closing(filesystem.create(location)) as stream:
-        stream.writeBytes("1" if value else "")
+    write_bytes(spark, path, b"1" if value else b"")
 
 
 def is_flag_set(spark: SparkSession, path: str) -> bool:

@@ -1,94 +1,152 @@
-"""Text files as rows that know their path, and rows as files with a given path."""
+"""Listing, reading and writing single files from executors.
+
+Spark's readers skip names that start with `_` or `.`, and its writers choose their own names.
+Recorders' files may have any name, so tasks handle them through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
 import uuid
-from itertools import count, takewhile
-from urllib.parse import quote
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from fnmatch import fnmatchcase
+from functools import partial
+from io import BufferedReader
 
 import pyarrow
-import pyarrow.fs
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
-from tabletrace.functions.times import from_instant
+from tabletrace.functions.times import from_epoch_micros
 from tabletrace.operators.parallelism import spread
-from tabletrace.sources.filesystem import matches_any, qualified
-
-
-def read_text_files(spark: SparkSession, folder: str, hidden_name: str, whole: bool) -> DataFrame:
-    """`(file_path, modified_at, file_text, file_name)` for each file, or line, beneath `folder`.
-
-    Spark skips folders whose name starts with `_` unless a path names them. Those called
-    `hidden_name` are included, at any depth. A filter on `file_name` spares reading a file.
-    """
-    depths = (folder.rstrip("/") + "/*" * depth for depth in count())
-    parents = takewhile(lambda pattern: matches_any(spark, pattern), depths)
-    hidden = (f"{pattern}/{hidden_name}" for pattern in parents)
-    paths = [folder, *(pattern for pattern in hidden if matches_any(spark, pattern))]
-    return _described(spark.read.text(paths, wholetext=whole, recursiveFileLookup=True))
-
-
-def watch_text_files(
-    spark: SparkSession,
-    folder: str,
-    hidden_name: str,
-    whole: bool,
-    files_per_batch: int | None = None,
-    hidden_depth: int = 12,
-) -> DataFrame:
-    """`read_text_files` as a stream of the files that appear.
-
-    A stream's path is fixed at its start, so folders called `hidden_name` are found only down to
-    `hidden_depth` levels.
+from tabletrace.scratch import checkpointed, checkpointed_with
+from tabletrace.sources.filesystem import qualified, task_filesystem
+from tabletrace.workers import Batches, map_batches
+
+LISTING = "relative_path STRING, size BIGINT, modified_micros BIGINT"
+
+# What Spark and this library keep beside their output: markers, checksums and unfinished work.
+BOOKKEEPING = (
+    "_SUCCESS",
+    ".*.crc",
+    ".*.tmp",
+    "_temporary",
+    ".spark-staging-*",
+    "_staging",
+    "_progress",
+    "_rejected",
+)
+
+# Given an open file and its size, yields its texts, each with a suffix for the file's path.
+FileReader = Callable[[BufferedReader, int], Iterator[tuple[str, str | None]]]
+
+# A task hands back the folders that it has not opened once it has seen this many entries.
+_ENTRIES_PER_TASK = 10_000
+_BYTES_PER_BATCH = 8 << 20
+_ENTRY = pyarrow.schema(
+    {"relative_path": pyarrow.string(), "size": pyarrow.int64(), "modified_micros": pyarrow.int64()}
+)
+_TEXT = pyarrow.schema(
+    {"file_path": pyarrow.string(), "micros": pyarrow.int64(), "file_text": pyarrow.string()}
+)
+
+
+def list_files(spark: SparkSession, folder: str, ignored: Sequence[str] = BOOKKEEPING) -> DataFrame:
+    """`LISTING` for every file beneath `folder`, at any depth, unless `ignored` has its name.
+
+    Tasks walk the tree. Folders that one of them leaves over are dealt out again to all.
     """
-    hidden = ",".join("*/" * depth + hidden_name for depth in range(hidden_depth + 1))
-    pattern = f"{folder.rstrip('/')}/{{[^_.]*,{hidden}}}"
-    reader = file_stream_reader(spark, files_per_batch)
-    return _described(reader.text(pattern, wholetext=whole, recursiveFileLookup=True))
-
-
-def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that takes every new file, even one that was copied in with an old time on it."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def write_whole_files(files: DataFrame, root: str) -> None:
-    """Write each `(relative_path, file_text)` row as a UTF-8 file beneath `root`, from executors.
-
-    Spark's writers choose their own file names, so tasks write these through Arrow's file systems.
-    A file is moved into place once it is complete, which makes a repeated task harmless.
+    walk = partial(_walk, *task_filesystem(spark, folder), ignored, _ENTRIES_PER_TASK)
+    folders, files = spark.sql("SELECT '' AS relative_path"), None
+    while True:
+        entries, seen = checkpointed_with(
+            map_batches(folders, walk, LISTING), n_folders="count_if(size IS NULL)"
+        )
+        found = entries.where("size IS NOT NULL")
+        files = found if files is None else files.union(found)
+        if not seen["n_folders"]:
+            return files
+        folders = spread(entries.where("size IS NULL"), "relative_path")
+
+
+def read_files(listing: DataFrame, folder: str, read: FileReader) -> DataFrame:
+    """`(file_path, modified_at, file_text)` for the texts that `read` finds in listed files."""
+    spark = listing.sparkSession
+    read_all = partial(_read, *task_filesystem(spark, folder), qualified(spark, folder), read)
+    schema = "file_path STRING, micros BIGINT, file_text STRING"
+    texts = map_batches(spread(listing, "relative_path"), read_all, schema)
+    return texts.selectExpr("file_path", f"{from_epoch_micros('micros')} AS modified_at", "file_text")
+
+
+def write_whole_files(files: DataFrame, root: str) -> DataFrame:
+    """Write each `(relative_path, file_text)` row as a UTF-8 file beneath `root`.
+
+    Returns the `relative_path` of those that could not be written because a file stands where they
+    need a folder, or the reverse. A file is moved into place once it is complete, which makes a
+    repeated task harmless.
     """
-    root_uri = arrow_uri(files.sparkSession, root)
-
-    def write_partition(batches):
-        filesystem, base = pyarrow.fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for row in batch.to_pylist():
-                path = f"{base}/{row['relative_path']}"
-                folder = path.rpartition("/")[0]
-                unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-                filesystem.create_dir(folder)
-                with filesystem.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(row["file_text"].encode("utf-8"))
-                filesystem.move(unfinished, path)
-            yield pyarrow.record_batch({"n_files": [batch.num_rows]})
-
-    files = spread(files.select("relative_path", "file_text"), "relative_path")
-    written = files.mapInArrow(write_partition, "n_files LONG")
-    written.write.save(format="noop", mode="overwrite")
-
-
-def arrow_uri(spark: SparkSession, path: str) -> str:
-    """The URI under which Arrow's file systems find one of Spark's paths."""
-    return quote(qualified(spark, path), safe="/:@").replace("s3a://", "s3://", 1)
-
-
-def _described(files: DataFrame) -> DataFrame:
-    return files.selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-        f"{from_instant('_metadata.file_modification_time')} AS modified_at",
-        "value AS file_text",
-        "_metadata.file_name",
-    )
+    write = partial(_write, *task_filesystem(files.sparkSession, root))
+    dealt = spread(files.select("relative_path", "file_text"), "relative_path")
+    return checkpointed(map_batches(dealt, write, "relative_path STRING"))
+
+
+def _walk(
+    filesystem: FileSystem, root: str, ignored: Sequence[str], budget: int, batches: Batches
+) -> Batches:
+    waiting = deque(path for batch in batches for path in batch["relative_path"].to_pylist())
+    while waiting and budget > 0:
+        folder, files = waiting.popleft(), []
+        for entry in filesystem.get_file_info(FileSelector(root + folder)):
+            budget -= 1
+            if any(fnmatchcase(entry.base_name, pattern) for pattern in ignored):
+                continue
+            path = f"{folder}/{entry.base_name}"
+            if entry.type == FileType.Directory:
+                waiting.append(path)
+            else:
+                values = path, entry.size or 0, entry.mtime_ns // 1000
+                files.append(dict(zip(_ENTRY.names, values, strict=True)))
+        yield pyarrow.RecordBatch.from_pylist(files, _ENTRY)
+    yield pyarrow.RecordBatch.from_pylist([{"relative_path": path} for path in waiting], _ENTRY)
+
+
+def _read(filesystem: FileSystem, root: str, uri: str, read: FileReader, batches: Batches) -> Batches:
+    rows, n_bytes = [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        path, micros = file["relative_path"], file["modified_micros"]
+        with BufferedReader(filesystem.open_input_file(root + path)) as stream:
+            for suffix, text in read(stream, file["size"]):
+                rows.append({"file_path": uri + path + suffix, "micros": micros, "file_text": text})
+                n_bytes += len(path) + len(text or "")
+                if n_bytes >= _BYTES_PER_BATCH:
+                    yield pyarrow.RecordBatch.from_pylist(rows, _TEXT)
+                    rows, n_bytes = [], 0
+    yield pyarrow.RecordBatch.from_pylist(rows, _TEXT)
+
+
+def _write(filesystem: FileSystem, root: str, batches: Batches) -> Batches:
+    for batch in batches:
+        is_blocked = [
+            not _replace(filesystem, f"{root}/{row['relative_path']}", row["file_text"])
+            for row in batch.to_pylist()
+        ]
+        yield batch.select(["relative_path"]).filter(is_blocked)
+
+
+def _replace(filesystem: FileSystem, path: str, text: str) -> bool:
+    """Whether the file could be put in place. Any trouble but a clash of names is raised."""
+    folder = path.rpartition("/")[0]
+    try:
+        filesystem.create_dir(folder)
+    except OSError:
+        above = [path[:end] for end, character in enumerate(path) if end and character == "/"]
+        if any(entry.is_file for entry in filesystem.get_file_info(above)):
+            return False
+        raise
+    if filesystem.get_file_info(path).type == FileType.Directory:
+        return False
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_output_stream(unfinished, compression=None) as stream:
+        stream.write(text.encode("utf-8"))
+    filesystem.move(unfinished, path)
+    return True

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 
 from tabletrace.recorders import archive, pairing, report, run_log, sidecars, snapshot, stored
+from tabletrace.sources import text_files
 from tabletrace.sources.tables import local_table
 from tests.support import (
     START,
@@ -218,6 +219,7 @@ def test_what_the_recorders_write_can_be_loaded_again(spark, tmp_path):
             ("archive", "b", START),
             ("snapshot", "p0", None),
             ("sidecar", "p0", None),
+            ("rejected", None, None),
         ],
     )
 
@@ -254,3 +256,40 @@ def test_compaction_keeps_whole_plans_by_date(spark, tmp_path):
     )
     (kept,) = spark.read.parquet(str(tmp_path / "table/run_date=20250102")).collect()
     assert json.loads(kept.plan_json) == document
+
+
+def test_no_file_is_passed_over_for_its_name_or_depth(spark, tmp_path):
+    names = ["part-loader_1.json", "_nightly_1.json", ".hidden.json", "a/" * 40 + "_meta/l.json"]
+    for name in names:
+        write_file(tmp_path / name, [{"lineage": copy_plan("in", "out")}])
+    # The cut file and the large data files are made up for the test.
+    others = {"part-cut.json": '[{"lineage": {', "a.csv": "1,2\n" * 10**6, "b.json": '{"x":1}\n' * 10**6}
+    for name, text in others.items():
+        write_file(tmp_path / name, text)
+    entries = stored.stored_entries(stored.read_stored_files(spark, str(tmp_path)))
+    assert_rows(
+        entries.selectExpr(f"replace(file_path, 'file:{tmp_path}/')", "shape", "rejected_text"),
+        [(name, "archive", None) for name in names]
+        + [("part-cut.json", "rejected", others["part-cut.json"])]
+        + [("a.csv", "rejected", None), ("b.json", "rejected", None)],
+    )
+
+
+def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path, monkeypatch):
+    paths = [f"/{a}/{b}/{c}.json" for a in "xyz" for b in "xyz" for c in "xy"]
+    for path in paths:
+        write_file(tmp_path / path[1:], "")
+    monkeypatch.setattr(text_files, "_ENTRIES_PER_TASK", 3)
+    assert_rows(text_files.list_files(spark, str(tmp_path)).select("relative_path"), zip(paths))
+
+
+def test_a_clashing_sidecar_is_set_aside(spark, tmp_path):
+    write_file(tmp_path / "file", "")
+    write_file(tmp_path / "folder" / stored.SIDECAR_NAME / "x", "")
+    clashing = [f"{tmp_path}/{name}" for name in (f"a/{stored.SIDECAR_NAME}", "file", "folder")]
+    accepted = [f"{tmp_path}/a", "outside", f"outside/{stored.SIDECAR_NAME}"]
+    messages = messages_table(spark, *confirmed_writes(*clashing, *accepted))
+    written = sidecars.write_sidecars(messages, str(tmp_path)).select("sidecar_path")
+    assert_rows(written, [(f"{dataset}/{stored.SIDECAR_NAME}",) for dataset in accepted])
+    rejects = spark.read.parquet(str(tmp_path / "_rejected/events")).select("dataset", "reason")
+    assert_rows(rejects, [(dataset, "clashing_path") for dataset in clashing])
