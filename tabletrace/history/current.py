@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,17 +12,12 @@ from tabletrace.operators.columns import last_per_key
 from tabletrace.plans.formulas import formula, with_spellings
 from tabletrace.plans.full import FULL_LINEAGE, attribute_node, traced_plans
 from tabletrace.plans.structure import attribute
-from tabletrace.sources.partitioned import PartitionedTable
-
-# Datasets are hashed into this many partitions, and a batch rewrites those that it touches. A large
-# table wants more. The count of an existing table must not change.
-DEFAULT_BUCKETS = 8
+from tabletrace.sources.layered import LayeredTable
 
 _TABLE_SCHEMA = """
     dataset STRING, plan_id STRING, ts TIMESTAMP_NTZ,
     lineage ARRAY<STRUCT<pos: INT, source_column: STRING, source_dataset: STRING,
-                         target_column: STRING, target_dataset: STRING>>,
-    bucket INT"""
+                         target_column: STRING, target_dataset: STRING>>"""
 
 
 def column_formulas(runs: DataFrame) -> DataFrame:
@@ -46,7 +42,6 @@ class CurrentLineage:
 
     spark: SparkSession
     path: str
-    buckets: int = DEFAULT_BUCKETS
 
     def load(self, runs: DataFrame) -> None:
         """Merge the full lineage of a batch of runs."""
@@ -54,11 +49,7 @@ class CurrentLineage:
 
     def merge(self, resolved: DataFrame) -> None:
         """Merge readable runs that already have their `dataset` and `lineage`."""
-        bucket = f"int(pmod(xxhash64(dataset), {self.buckets:d})) AS bucket"
-        self._table.merge(
-            resolved.selectExpr("dataset", "plan_id", "ts", "lineage", bucket),
-            lambda rows: last_per_key(rows, ["dataset"], RUN_ORDER),
-        )
+        self._table.add(resolved.select("dataset", "plan_id", "ts", "lineage"))
 
     def read(self) -> DataFrame:
         """`(dataset, plan_id, ts, pos, target_column, source_column, source_dataset)`."""
@@ -67,5 +58,6 @@ class CurrentLineage:
         return rows.select(*run, "pos", "target_column", "source_column", "source_dataset")
 
     @property
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path, _TABLE_SCHEMA, "bucket")
+    def _table(self) -> LayeredTable:
+        latest = partial(last_per_key, keys=["dataset"], order=RUN_ORDER)
+        return LayeredTable(self.spark, self.path, _TABLE_SCHEMA, latest)

@@ -63,20 +63,6 @@ class PartitionedTable:
         if touched:
             self.replace_partitions(combine(self.read(touched).unionByName(batch)))
 
-    def merge_by_key(
-        self, batch: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """`merge` into a table with one row per key, in which a key keeps its first partition.
-
-        If partitions are days, a batch of mostly new keys thus rewrites only the last few. Of the
-        other days, only the key column is read.
-        """
-        self.recover()
-        column = self.partition_column
-        homes = self.read().selectExpr(key, f"{column} AS _home")
-        placed = batch.join(homes, key, "left").withColumn(column, F.coalesce("_home", column))
-        self.merge(placed.drop("_home"), combine)
-
     def append(self, rows: DataFrame) -> None:
         """Add files to the partitions of `rows`."""
         self._write(rows, "append")

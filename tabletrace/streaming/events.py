@@ -1,8 +1,8 @@
 """Recorder messages as a stream: pairing plans with events, and alerts for unconfirmed plans.
 
 A message may arrive days late and overturn an earlier conclusion, so no watermark could ever make
-one final. Conclusions therefore live in stored tables, by the day the message was sent, and a batch
-revises only the days that it concerns.
+one final. Conclusions therefore live in stored tables, and a batch revises only those that it
+concerns.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,10 +21,11 @@ from tabletrace.operators.joins import join_side
 from tabletrace.recorders.pairing import (
     VERDICT_COLUMNS,
     VERDICT_SCHEMA,
-    assessed_messages,
+    event_verdicts,
     with_payload,
 )
-from tabletrace.scratch import checkpointed
+from tabletrace.scratch import checkpointed, checkpointed_with
+from tabletrace.sources.layered import LayeredTable
 from tabletrace.sources.partitioned import PartitionedTable
 from tabletrace.sources.tables import SCHEMAS
 from tabletrace.streaming.runner import read_batches, start, write_batch
@@ -31,8 +33,8 @@ from tabletrace.streaming.runner import read_batches, start, write_batch
 CONFIRMATION_DEADLINE = timedelta(minutes=10)
 
 _EXTENT_SCHEMA = (
-    "application_id STRING, first_seq BIGINT, last_seq BIGINT, outer_plans ARRAY<BIGINT>, "
-    "batch BIGINT"
+    "application_id STRING, first_batch BIGINT, last_batch BIGINT, last_seq BIGINT, "
+    "first_plan BIGINT, last_plan BIGINT"
 )
 _WATCH_SCHEMA = (
     "application_id STRING, seq BIGINT, kind STRING, plan_id STRING, sent_at TIMESTAMP_NTZ, "
@@ -42,19 +44,13 @@ _WATCH_SCHEMA = (
 
 def start_pairing(messages: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the verdict on every event in `<folder>/verdicts`, and all messages in `messages`."""
-    log = _MessageLog(messages.sparkSession, folder)
+    log = MessageLog(messages.sparkSession, folder)
     table = _verdict_table(messages.sparkSession, folder)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         log.add(batch, batch_id)
-        affected = log.affected_by(batch_id)
-        verdicts = assessed_messages(affected, "sent_at").where("kind = 'event'")
-        table.merge(
-            verdicts.selectExpr(
-                *VERDICT_COLUMNS, f"{batch_id}L AS batch_id", f"{day_text('sent_at')} AS day"
-            ),
-            lambda rows: last_per_key(rows, ["application_id", "seq"], ["batch_id"]),
-        )
+        verdicts = event_verdicts(log.affected_by(batch_id))
+        table.add(verdicts.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
     return start(messages.where("kind IN ('plan', 'event')"), revise, folder, interval)
 
@@ -66,7 +62,7 @@ def read_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted pairs with `plan_json` and `event_json`."""
-    log = _MessageLog(spark, folder).read()
+    log = MessageLog(spark, folder).read()
     pairs = read_verdicts(spark, folder).where("verdict = 'paired'")
     return with_payload(with_payload(pairs, log, "event"), log, "plan")
 
@@ -115,8 +111,8 @@ def read_alerts(spark: SparkSession, folder: str, sent_before: datetime | None =
 
 
 @dataclass(frozen=True)
-class _MessageLog:
-    """All messages by batch, and for each batch the *extent* of every application's `seq` in it."""
+class MessageLog:
+    """All messages by batch, and *extents*: how far an application's `seq` got in some batches."""
 
     spark: SparkSession
     folder: str
@@ -127,12 +123,13 @@ class _MessageLog:
         extents = grouped(
             self.read([batch_id]),
             ["application_id"],
-            first_seq="min(seq)",
+            first_batch=f"{batch_id}L",
+            last_batch=f"{batch_id}L",
             last_seq="max(seq)",
-            outer_plans=f"array(min({plan_seq}), max({plan_seq}))",
-            batch=f"{batch_id}L",
+            first_plan=f"min({plan_seq})",
+            last_plan=f"max({plan_seq})",
         )
-        write_batch(extents, f"{self.folder}/extents", batch_id)
+        self._extents.add(extents, batch_id)
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         schema = SCHEMAS["recorder_messages"]
@@ -144,23 +141,38 @@ class _MessageLog:
         A plan resets what an application waits for, so the stretch may start at any plan before the
         batch's first message. Only the batches that reach into a stretch are read.
         """
-        touched = self._extents([batch_id]).selectExpr("application_id", "first_seq AS first_new")
-        earlier_plan = "max(array_max(filter(outer_plans, seq -> seq <= first_new)))"
-        # An application has one extent per batch, however many messages it sent.
-        stretches = grouped(
-            self._extents().join(touched, "application_id"),
-            ["application_id"],
-            start=f"coalesce({earlier_plan}, min(first_new))",
-            extents="collect_list(struct(batch, last_seq))",
+        touched = grouped(self.read([batch_id]), ["application_id"], first_new="min(seq)")
+        earlier_plan = "array_max(filter(array(first_plan, last_plan), seq -> seq <= first_new))"
+        start = f"coalesce(max({earlier_plan}) OVER (PARTITION BY application_id), first_new)"
+        extents = self._extents.read_layers().join(touched, "application_id")
+        reaching, seen = checkpointed_with(
+            extents.selectExpr("*", f"{start} AS start").where("last_seq >= start"),
+            spans="collect_set(array(first_batch, last_batch))",
         )
-        reaching = "filter(extents, extent -> extent.last_seq >= start).batch AS batches"
-        stretches = join_side(stretches.selectExpr("application_id", "start", reaching))
-        needed = stretches.selectExpr("explode(batches) AS batch").distinct().collect()
-        messages = self.read(row.batch for row in needed)
-        return messages.join(stretches.drop("batches"), "application_id").where("seq >= start")
+        needed = {batch for first, last in seen["spans"] for batch in range(first, last + 1)}
+        stretches = join_side(reaching.select("application_id", "start").distinct())
+        return self.read(needed).join(stretches, "application_id").where("seq >= start")
+
+    @property
+    def _extents(self) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.folder}/extents", _EXTENT_SCHEMA, _thinned)
 
-    def _extents(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        return read_batches(self.spark, f"{self.folder}/extents", _EXTENT_SCHEMA, batch_ids)
+
+def _thinned(extents: DataFrame) -> DataFrame:
+    """Merge each application's extents of about the same age, which leaves logarithmically few.
+
+    A late message then costs a small multiple of the batches by which it is late.
+    """
+    age = "max(last_batch) OVER (PARTITION BY application_id) - first_batch + 1"
+    return grouped(
+        extents.selectExpr("*", f"floor(log2({age})) AS age_class"),
+        ["application_id", "age_class"],
+        first_batch="min(first_batch)",
+        last_batch="max(last_batch)",
+        last_seq="max(last_seq)",
+        first_plan="min(first_plan)",
+        last_plan="max(last_plan)",
+    ).drop("age_class")
 
 
 def _without_confirmed_plans(calls: DataFrame, deadline_micros: int) -> DataFrame:
@@ -189,9 +201,9 @@ def _without_confirmed_plans(calls: DataFrame, deadline_micros: int) -> DataFram
     )
 
 
-def _verdict_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    schema = f"{VERDICT_SCHEMA}, batch_id BIGINT, day STRING"
-    return PartitionedTable(spark, f"{folder}/verdicts", schema, "day")
+def _verdict_table(spark: SparkSession, folder: str) -> LayeredTable:
+    latest = partial(last_per_key, keys=["application_id", "seq"], order=["batch_id"])
+    return LayeredTable(spark, f"{folder}/verdicts", f"{VERDICT_SCHEMA}, batch_id BIGINT", latest)
 
 
 def _watch_table(spark: SparkSession, folder: str) -> PartitionedTable:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabletrace.functions.times import from_instant, month_text, to_instant
+from tabletrace.functions.times import hour_start
 from tabletrace.jobs.page_views import enriched_views
-from tabletrace.operators.columns import last_per_key
+from tabletrace.operators.columns import grouped
 from tabletrace.scratch import cached
-from tabletrace.sources.partitioned import PartitionedTable
+from tabletrace.sources.layered import LayeredTable
 from tabletrace.streaming.runner import read_batches, start, write_batch
 
+_HOURLY_KEYS = ("hour_start", "domain_code")
 _HOURLY_SCHEMA = (
     "hour_start TIMESTAMP_NTZ, domain_code STRING, n_rows BIGINT, total_views BIGINT, "
-    "total_bytes BIGINT, month STRING"
+    "total_bytes BIGINT"
 )
 
 
@@ -39,48 +41,38 @@ def read_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_hourly_totals(
     views: DataFrame, folder: str, max_delay_hours: int = 48, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Keep totals per site and hour in `<folder>/totals`, from views that come in arrival order.
+) -> StreamingQuery:
+    """Keep totals per site and hour in `<folder>/totals`.
 
     A row without an hour, from the future or more than `max_delay_hours` late goes to
-    `<folder>/set_aside`. That test uses the row's own arrival time, so the result does not depend
-    on where batches end. The watermark only frees the state of hours that can no longer change.
+    `<folder>/set_aside`. That test uses the row's own arrival time, and each batch's totals are
+    added once. So the result does not depend on how rows are batched, nor on their order.
     """
     delay = f"INTERVAL {max_delay_hours:d} HOURS"
     on_time = f"(arrived_at BETWEEN view_hour AND view_hour + {delay}) IS TRUE"
-    totals = (
-        views.where(on_time)
-        .selectExpr("*", f"{to_instant('view_hour')} AS viewed_at")
-        .withWatermark("viewed_at", f"{max_delay_hours + 1} hours")
-        .groupBy(F.window("viewed_at", "1 hour"), "domain_code")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("count_views").alias("total_views"),
-            F.sum("total_response_size").alias("total_bytes"),
-        )
-        .selectExpr(f"{from_instant('window.start')} AS hour_start", "* EXCEPT (window)")
-        .selectExpr("*", f"{month_text('hour_start')} AS month")
-    )
     table = _hourly_table(views.sparkSession, folder)
 
-    def update_totals(changed: DataFrame, _: int) -> None:
-        table.merge(
-            changed, lambda rows: last_per_key(rows, ["hour_start", "domain_code"], ["n_rows"])
-        )
-
-    def set_aside(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{folder}/set_aside", batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            write_batch(batch.where(f"NOT ({on_time})"), f"{folder}/set_aside", batch_id)
+            totals = grouped(
+                batch.where(on_time).selectExpr("*", f"{hour_start('view_hour')} AS hour_start"),
+                _HOURLY_KEYS,
+                n_rows="count(1)",
+                total_views="sum(count_views)",
+                total_bytes="sum(total_response_size)",
+            )
+            table.add(totals, batch_id)
 
-    return [
-        start(totals, update_totals, folder, interval, "totals"),
-        start(views.where(f"NOT ({on_time})"), set_aside, folder, interval, "set_aside"),
-    ]
+    return start(views, count, folder, interval)
 
 
 def read_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """`(hour_start, domain_code, n_rows, total_views, total_bytes)`, open hours included."""
-    return _hourly_table(spark, folder).read().drop("month")
+    return _hourly_table(spark, folder).read()
 
 
-def _hourly_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{folder}/totals", _HOURLY_SCHEMA, "month")
+def _hourly_table(spark: SparkSession, folder: str) -> LayeredTable:
+    sums = {name: f"sum({name})" for name in ("n_rows", "total_views", "total_bytes")}
+    added_up = partial(grouped, keys=_HOURLY_KEYS, **sums)
+    return LayeredTable(spark, f"{folder}/totals", _HOURLY_SCHEMA, added_up)

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tabletrace.functions.times import day_text
-from tabletrace.history.current import DEFAULT_BUCKETS, CurrentLineage
+from tabletrace.history.current import CurrentLineage
 from tabletrace.history.runs import RUN_ORDER
 from tabletrace.operators.columns import grouped, last_per_key
 from tabletrace.operators.parallelism import spread
 from tabletrace.plans.direct import with_lineage
-from tabletrace.plans.documents import output_source_of, parsed_runs
+from tabletrace.plans.documents import output_source_of, parsed_plans
 from tabletrace.recorders.archive import archive_runs
 from tabletrace.recorders.snapshot import SNAPSHOT_SCHEMA, latest_plans
-from tabletrace.recorders.stored import stored_entries
+from tabletrace.recorders.stored import read_listed_files, stored_entries
 from tabletrace.scratch import cached, checkpointed
-from tabletrace.sources.partitioned import PartitionedTable
-from tabletrace.streaming.runner import start, write_batch
+from tabletrace.sources.layered import LayeredTable
+from tabletrace.sources.text_files import LISTING, list_files
+from tabletrace.streaming.runner import start, ticks, write_batch
 
 _INDEX_SCHEMA = """
     plan_id STRING,
     first_entry STRUCT<modified_at: TIMESTAMP_NTZ, file_path: STRING, entry_no: INT,
                        target_dataset: STRING>,
-    n_entries BIGINT, n_files BIGINT, has_event BOOLEAN, batch_id BIGINT, day STRING"""
+    n_entries BIGINT, n_files BIGINT, has_event BOOLEAN"""
 
 
 def start_archive(
@@ -37,18 +39,16 @@ def start_archive(
     return start(runs, lambda batch, _: archive_runs(batch, folder, key_folder), folder, interval)
 
 
-def start_resolver(
-    runs: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS, interval: str | None = None
-) -> StreamingQuery:
+def start_resolver(runs: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the resolver's lineage of each dataset's current run in `<folder>/lineage`.
 
     Unreadable documents go to `<folder>/rejected`.
     """
-    table = CurrentLineage(runs.sparkSession, f"{folder}/lineage", buckets)
+    table = CurrentLineage(runs.sparkSession, f"{folder}/lineage")
     rejects_path = f"{folder}/rejected"
 
     def resolve(batch: DataFrame, batch_id: int) -> None:
-        targeted = parsed_runs(batch).selectExpr(
+        targeted = parsed_plans(batch).selectExpr(
             "plan_id",
             "ts",
             "plan_json",
@@ -73,20 +73,16 @@ def start_snapshot(messages: DataFrame, folder: str, interval: str | None = None
     """Keep each application's latest plan, whole, in `<folder>/snapshot`."""
     table = _snapshot_table(messages.sparkSession, folder)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        plans = latest_plans(batch, f"{day_text('sent_at')} AS day").selectExpr(
-            "*", f"{output_source_of('plan_json')} AS target_dataset"
-        )
-        table.merge_by_key(
-            plans, "application_id", lambda rows: last_per_key(rows, ["application_id"], ["seq"])
-        )
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        target = f"{output_source_of('plan_json')} AS target_dataset"
+        table.add(latest_plans(batch).selectExpr("*", target), batch_id)
 
     return start(messages.where("kind = 'plan'"), upsert, folder, interval)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """`(application_id, seq, plan_id, plan_json, target_dataset)`."""
-    return _snapshot_table(spark, folder).read().drop("day")
+    return _snapshot_table(spark, folder).read()
 
 
 def start_file_index(files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -94,34 +90,26 @@ def start_file_index(files: DataFrame, folder: str, interval: str | None = None)
 
     Entries that are unreadable or have no plan id go to `<folder>/set_aside`.
     """
-    table = _index_table(files.sparkSession, folder)
+    return start(files, partial(_index_files, folder), folder, interval)
 
-    def index(batch: DataFrame, batch_id: int) -> None:
-        entries = stored_entries(batch).selectExpr(
-            "plan_id",
-            "shape",
-            "modified_at",
-            "file_path",
-            "entry_no",
-            "target_dataset",
-            "IF(plan_id IS NULL, coalesce(rejected_text, plan_json), NULL) AS entry_text",
-        )
-        with cached(entries):
-            write_batch(entries.where("plan_id IS NULL"), f"{folder}/set_aside", batch_id)
-            found = grouped(
-                entries.where("plan_id IS NOT NULL"),
-                ["plan_id"],
-                first_entry="min(struct(modified_at, file_path, entry_no, target_dataset))",
-                n_entries="count(1)",
-                n_files="count(DISTINCT file_path)",
-                has_event="bool_or(shape = 'sidecar')",
-            )
-            found = found.selectExpr(
-                "*", f"{batch_id}L AS batch_id", f"{day_text('first_entry.modified_at')} AS day"
-            )
-            table.merge_by_key(found, "plan_id", _add_to_index)
-
-    return start(files, index, folder, interval)
+
+def start_folder_index(
+    spark: SparkSession, source: str, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """`start_file_index` for the files that appear anywhere beneath the folder `source`.
+
+    Spark's own file source skips names that start with `_` or `.`, as sidecars do. So each batch
+    lists the tree, and notes in `<folder>/taken` which files are new before it reads them.
+    """
+    taken = LayeredTable(spark, f"{folder}/taken", f"{LISTING}, batch_id BIGINT", lambda rows: rows)
+
+    def take_new_files(_: DataFrame, batch_id: int) -> None:
+        new = list_files(spark, source).join(taken.read(), "relative_path", "left_anti")
+        taken.add(new.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        listed = taken.read().where(f"batch_id = {batch_id}")
+        _index_files(folder, read_listed_files(listed, source), batch_id)
+
+    return start(ticks(spark), take_new_files, folder, interval)
 
 
 def read_file_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,27 +126,42 @@ def read_file_index(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _add_to_index(rows: DataFrame) -> DataFrame:
-    """Add a batch's counts to the stored ones, unless these carry its id and so include them."""
-
-    def count(name: str) -> str:
-        return f"IF(min(batch_id) = max(batch_id), max({name}), sum({name}))"
-
-    return grouped(
-        rows,
-        ["plan_id", "day"],
-        first_entry="min(first_entry)",
-        n_entries=count("n_entries"),
-        n_files=count("n_files"),
-        has_event="bool_or(has_event)",
-        batch_id="max(batch_id)",
+def _index_files(folder: str, files: DataFrame, batch_id: int) -> None:
+    entries = stored_entries(files).selectExpr(
+        "plan_id",
+        "shape",
+        "modified_at",
+        "file_path",
+        "entry_no",
+        "target_dataset",
+        "IF(plan_id IS NULL, coalesce(rejected_text, plan_json), NULL) AS entry_text",
     )
+    with cached(entries):
+        write_batch(entries.where("plan_id IS NULL"), f"{folder}/set_aside", batch_id)
+        found = grouped(
+            entries.where("plan_id IS NOT NULL"),
+            ["plan_id"],
+            first_entry="min(struct(modified_at, file_path, entry_no, target_dataset))",
+            n_entries="count(1)",
+            n_files="count(DISTINCT file_path)",
+            has_event="bool_or(shape = 'sidecar')",
+        )
+        _index_table(files.sparkSession, folder).add(found, batch_id)
 
 
-def _snapshot_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    schema = f"{SNAPSHOT_SCHEMA}, target_dataset STRING, day STRING"
-    return PartitionedTable(spark, f"{folder}/snapshot", schema, "day")
+def _snapshot_table(spark: SparkSession, folder: str) -> LayeredTable:
+    schema = f"{SNAPSHOT_SCHEMA}, target_dataset STRING"
+    latest = partial(last_per_key, keys=["application_id"], order=["seq"])
+    return LayeredTable(spark, f"{folder}/snapshot", schema, latest)
 
 
-def _index_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{folder}/index", _INDEX_SCHEMA, "day")
+def _index_table(spark: SparkSession, folder: str) -> LayeredTable:
+    added_up = partial(
+        grouped,
+        keys=["plan_id"],
+        first_entry="min(first_entry)",
+        n_entries="sum(n_entries)",
+        n_files="sum(n_files)",
+        has_event="bool_or(has_event)",
+    )
+    return LayeredTable(spark, f"{folder}/index", _INDEX_SCHEMA, added_up)

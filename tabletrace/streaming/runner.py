@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tabletrace.sources.filesystem import exists, required_path
 from tabletrace.sources.tables import SCHEMAS
-from tabletrace.sources.text_files import file_stream_reader
 
 
 def watch_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear in `folder`, oldest first, with the schema of `table`."""
-    return file_stream_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(folder)
+    # A file counts as new even if it was copied in with an old time on it.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row in every batch, for a job that looks for its input itself."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
 
 def start(
@@ -24,25 +32,14 @@ def start(
     handle_batch: Callable[[DataFrame, int], None],
     folder: str,
     interval: str | None,
-    name: str = "main",
 ) -> StreamingQuery:
     """Run `handle_batch` every `interval`, or without one until the present input is used up."""
-    progress = f"{required_path(folder, 'output folder')}/_progress/{name}"
+    progress = f"{required_path(folder, 'output folder')}/_progress/main"
     writer = stream.writeStream.foreachBatch(handle_batch).outputMode("update")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=progress)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Append by giving each batch a folder of its own, which a repeat of the batch replaces."""
     rows.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")

@@ -98,3 +98,33 @@ def test_current_lineage_ignores_order_and_repeats_of_batches(spark, tmp_path):
     for batch in (newer, older, [], newer):
         table.load(runs_table(spark, *batch))
         assert_rows(table.read(), [("a", "a2", at(days=1), 0, "y", "y", "in")])
+
+
+def test_a_small_batch_leaves_the_files_of_other_datasets_alone(spark, tmp_path):
+    def batch(n_datasets: int, day: int):
+        rows = (run(f"{day}-{n}", copy_plan("in", f"d{n}"), at(days=day)) for n in range(n_datasets))
+        return runs_table(spark, *rows)
+
+    table = CurrentLineage(spark, str(tmp_path))
+    table.load(batch(2000, day=0))
+    before = set(tmp_path.rglob("part-*"))
+    table.load(batch(30, day=1))
+    after = set(tmp_path.rglob("part-*"))
+    assert before < after
+    assert spark.read.parquet(*map(str, after - before)).count() == 30
+    assert_rows(table.read().groupBy("ts").count(), [(at(days=0), 1970), (at(days=1), 30)])
+
+
+def test_a_doubling_chain_is_explained_in_the_size_of_its_plan(spark):
+    def version(first_function: str) -> dict:
+        steps = [project(f"o{n + 1}", f"o{n}", f"#{n}", f"x{n + 1}") for n in range(60)]
+        functions = [call(f"#{n}", "add" if n else first_function, f"x{n} x{n}") for n in range(60)]
+        return plan("out", *reversed(steps), scan("o0", ["in"], "x0"), functions=functions)
+
+    changes = plan_changes(successive_runs(spark, version("add"), version("times"))).collect()
+    assert {change.change_kind for change in changes} == {"altered"}
+    assert sorted(change.element for change in changes) == sorted(f"x{n}" for n in range(1, 61))
+    assert max(len(change.new_definition) for change in changes) < 70
+    (cause,) = (change for change in changes if change.element == "x1")
+    assert cause.old_definition.endswith(" = add(x0,x0)")
+    assert cause.new_definition.endswith(" = times(x0,x0)")

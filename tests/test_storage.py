@@ -1,13 +1,15 @@
-"""Partitioned tables and the shared scratch folder."""
+"""Partitioned and layered tables, and the shared scratch folder."""
 
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tabletrace.scratch import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from tabletrace.sources import layered
 from tabletrace.sources.partitioned import PartitionedTable
 from tests.support import assert_rows
 
@@ -45,6 +47,42 @@ def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, tmp_pa
     assert_rows(table.read(), [(1, "a"), (2, "a"), (3, "b")])
 
 
+def summed_table(spark, folder) -> layered.LayeredTable:
+    def add_up(rows):
+        return rows.groupBy("part").sum("value").toDF("part", "value")
+
+    return layered.LayeredTable(spark, str(folder), "part STRING, value BIGINT", add_up)
+
+
+def ones(spark, start: int, stop: int):
+    return spark.range(start, stop).selectExpr("string(id) AS part", "1L AS value")
+
+
+def test_layers_stay_few_and_a_repeated_batch_counts_once(spark, tmp_path):
+    table = summed_table(spark, tmp_path)
+    assert_rows(table.read(), [])
+    for batch in [*range(9), 8, 3]:
+        table.add(ones(spark, batch, batch + 2), batch)
+    assert_rows(table.read(), [(str(n), 1 if n in (0, 9) else 2) for n in range(10)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+
+
+def test_an_addition_that_dies_in_its_manifest_can_be_repeated(spark, tmp_path, monkeypatch):
+    table = summed_table(spark, tmp_path)
+    table.add(ones(spark, 0, 1), 0)
+
+    def write_half(_spark, path, content):
+        Path(path).write_bytes(content[:20])
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(layered, "write_bytes", write_half)
+        table.add(ones(spark, 0, 1), 1)
+    assert_rows(table.read(), [("0", 1)])
+    table.add(ones(spark, 0, 1), 1)
+    assert_rows(table.read(), [("0", 2)])
+
+
 def test_scratch_folders_lie_in_the_configured_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark, "x")
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")

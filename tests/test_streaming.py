@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from tabletrace.recorders.archive import read_archive
 from tabletrace.recorders.pairing import event_verdicts
-from tabletrace.recorders.stored import SIDECAR_NAME, watch_stored_files
+from tabletrace.recorders.stored import SIDECAR_NAME
 from tabletrace.sources.tables import local_table
 from tabletrace.streaming import events, page_views, plans
-from tabletrace.streaming.runner import await_all, watch_table, write_batch
+from tabletrace.streaming.runner import watch_table, write_batch
 from tests.support import (
     START,
     assert_rows,
@@ -31,8 +31,7 @@ from tests.support import (
 def run_twice(start, output: Path) -> None:
     """Run a stream, and again as if it had died before it could note its last batch as done."""
     for attempt in range(2):
-        started = start()
-        await_all(started if isinstance(started, list) else [started])
+        start().awaitTermination()
         if attempt == 0:
             for commits in output.glob("_progress/*/commits"):
                 last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
@@ -92,15 +91,11 @@ def test_index_counts_each_file_once(spark, tmp_path):
     entry = {"lineage": plan("first")}
     arrivals = {
         "runs/a.json": [entry, entry, {"lineage": plan("x", plan_id=None)}, 7],
-        f"data/sales/{SIDECAR_NAME}": {"executionPlan": plan("second")},
+        f"data/{'deep/' * 40}{SIDECAR_NAME}": {"executionPlan": plan("second")},
     }
     for name, content in arrivals.items():
         write_file(source / name, content)
-        run_twice(
-            lambda: plans.start_file_index(
-                watch_stored_files(spark, str(source)), str(output)
-            ), output
-        )
+        run_twice(lambda: plans.start_folder_index(spark, str(source), str(output)), output)
     index = plans.read_file_index(spark, str(output)).drop("first_seen")
     assert_rows(index, [("p", "first", f"file:{source}/runs/a.json", 3, 2, True)])
     assert_rows(spark.read.parquet(f"{output}/set_aside").select("entry_no"), [(2,), (3,)])
@@ -188,3 +183,21 @@ def test_hourly_totals_accept_rows_up_to_the_last_moment(spark, feed):
     assert_rows(totals, [(hour, "en", 2, 9, 4000), (deadline, "en", 1, None, 2000)])
     set_aside = spark.read.parquet(f"{folder}/set_aside").select("count_views")
     assert_rows(set_aside, [(4,), (16,), (32,)])
+
+
+def test_a_backfilled_row_that_was_on_time_is_counted(spark, feed):
+    now, long_ago = at(days=60), at(minutes=90)
+    batches = [view(1, now, now)], [view(2, now, now)], [view(4, long_ago, long_ago)]
+    folder = feed("page_views", page_views.start_hourly_totals, *batches)
+    totals = page_views.read_hourly_totals(spark, folder)
+    assert_rows(totals, [(now, "en", 2, 3, 4000), (at(hours=1), "en", 1, 4, 2000)])
+
+
+def test_a_batch_in_order_reads_few_of_the_earlier_ones(spark, tmp_path):
+    log = events.MessageLog(spark, str(tmp_path))
+    for batch in range(12):
+        rows = message(2 * batch, "event", f"p{batch - 1}"), message(2 * batch + 1, "plan", f"p{batch}")
+        log.add(messages_table(spark, *rows), batch)
+    affected = log.affected_by(11)
+    assert len({Path(file).parent for file in affected.inputFiles()}) <= 4
+    assert (22, "paired") in event_verdicts(affected).select("seq", "verdict").collect()
