@@ -1,4 +1,8 @@
-"""Describing the write of a DataFrame as a plan document."""
+"""Describing the write of a DataFrame as a plan document.
+
+Traces follow projections, aggregates and unions. So any other operation that makes columns, such
+as a window, a generator or a rollup, is described as a projection with its own name as `origin`.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +12,19 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from tabletrace.jvm import items, logical_plan
+from tabletrace.sources.filesystem import qualified
+
+# The function behind a column whose making Spark does not reveal; it takes all possible sources.
+UNTRACED = "untraced"
+
+_SCAN_ALIAS = "scan of "
+
+Reference = dict[str, str]
 
-# The parameters of Spark's operations that lineage depends on. Each holds expressions.
-_EXPRESSION_LISTS = {
-    "Project": ("projectList",),
-    "Aggregate": ("groupingExpressions", "aggregateExpressions"),
-}
+
+def as_scan_of(rows: DataFrame, path: str) -> DataFrame:
+    """Have plans show `rows` as the columns of the files at `path`, however they were parsed."""
+    return rows.alias(_SCAN_ALIAS + qualified(rows.sparkSession, path))
 
 
 def plan_document(rows: DataFrame, output_source: str, plan_id: str) -> dict[str, Any]:
@@ -29,6 +40,7 @@ def plan_document(rows: DataFrame, output_source: str, plan_id: str) -> dict[str
         },
         "attributes": list(capture.attributes.values()),
         "expressions": {"functions": capture.functions, "constants": capture.constants},
+        "untracedAttributes": capture.untraced,
         "systemInfo": {"name": "spark", "version": rows.sparkSession.version},
     }
 
@@ -42,30 +54,80 @@ class _Capture:
         self.functions: list[dict] = []
         self.constants: list[dict] = []
         self.attributes: dict[int, dict] = {}
+        self.untraced: list[str] = []
+        self._outputs: dict[str, list[str]] = {}
+        self._named_subqueries: dict[int, str] = {}
+        self._subqueries: list[str] = []
 
     def operation(self, node: JavaObject) -> str:
+        name = node.nodeName()
+        if name == "SubqueryAlias" and node.alias().startswith(_SCAN_ALIAS):
+            return self._add(self.scans, node, inputSources=[node.alias().removeprefix(_SCAN_ALIAS)])
         children = [self.operation(child) for child in items(node.children())]
-        output = [self._attribute(column) for column in items(node.output())]
-        entry = {"id": f"op-{len(self.scans) + len(self.steps) + 1}", "output": output}
-        if children:
-            step = {"name": node.nodeName(), "childIds": children, "params": self._params(node)}
-            self.steps.append(entry | step)
-        else:
-            self.scans.append(entry | {"inputSources": _input_paths(node)})
-        return entry["id"]
-
-    def _params(self, node: JavaObject) -> dict[str, Any]:
+        if name == "CTERelationRef" and node.cteId() in self._named_subqueries:
+            children = [self._named_subqueries[node.cteId()]]
+        if not children:
+            return self._add(self.scans, node, inputSources=_input_paths(node))
+
+        enclosing, self._subqueries = self._subqueries, []
+        params = self._params(node, [column for child in children for column in self._outputs[child]])
+        children, self._subqueries = children + self._subqueries, enclosing
+        shown = "Project" if "origin" in params else name
+        op_id = self._add(self.steps, node, name=shown, childIds=children, params=params)
+        if name == "CTERelationDef":
+            self._named_subqueries[node.id()] = op_id
+        return op_id
+
+    def _add(self, entries: list[dict], node: JavaObject, **members: Any) -> str:
+        op_id = f"op-{len(self._outputs) + 1}"
+        self._outputs[op_id] = [self._attribute(column) for column in items(node.output())]
+        entries.append({"id": op_id, "output": self._outputs[op_id], **members})
+        return op_id
+
+    def _params(self, node: JavaObject, offered: list[str]) -> dict[str, Any]:
         name = node.nodeName()
-        params: dict[str, Any] = {
-            parameter: [self._ref(item) for item in items(getattr(node, parameter)())]
-            for parameter in _EXPRESSION_LISTS.get(name, ())
-        }
+        if name == "Project":
+            return {"projectList": self._refs(node.projectList())}
+        if name == "Aggregate":
+            return {
+                "groupingExpressions": self._refs(node.groupingExpressions()),
+                "aggregateExpressions": self._refs(node.aggregateExpressions()),
+            }
         if name in ("Filter", "Join"):
-            for condition in items(node.expressions()):
-                params["condition"] = self._ref(condition)
-        if name == "Join":
-            params["joinType"] = node.joinType().toString()
-        return params
+            params = {"condition": condition for condition in self._refs(node.expressions())}
+            return params | ({"joinType": node.joinType().toString()} if name == "Join" else {})
+        output = [self._attribute(column) for column in items(node.output())]
+        if name == "Union" or (name != "Expand" and set(output) <= set(offered)):
+            return {}
+        return {"origin": name, "projectList": self._makers(node, output, offered)}
+
+    def _makers(self, node: JavaObject, output: list[str], offered: list[str]) -> list[Reference]:
+        """What makes each output column of an operation that is no projection."""
+        name = node.nodeName()
+        if name == "Expand":
+            alternatives = zip(*map(self._refs, items(node.projections())), strict=True)
+            return [self._call("expand", list(refs)) for refs in alternatives]
+        if name == "LateralJoin":
+            offered = offered + self._subquery(node.right().plan())
+        inputs = [{"__attrId": column} for column in offered]
+        if name == "CTERelationRef":
+            return inputs
+        made = dict(zip(offered, inputs, strict=True))
+        new = [column for column in output if column not in made]
+        if name == "Window":
+            made.update(zip(new, self._refs(node.windowExpressions()), strict=True))
+        elif name == "Generate":
+            made |= dict.fromkeys(new, self._ref(node.generator()))
+        elif new:
+            made |= dict.fromkeys(new, self._call(UNTRACED, inputs))
+            self.untraced += new
+        return [made[column] for column in output]
+
+    def _subquery(self, plan: JavaObject) -> list[str]:
+        """Describe a query within an expression as one more child of the present operation."""
+        op_id = self.operation(plan)
+        self._subqueries.append(op_id)
+        return self._outputs[op_id]
 
     def _attribute(self, column: JavaObject) -> str:
         key = column.exprId().id()
@@ -77,19 +139,37 @@ class _Capture:
             }
         return self.attributes[key]["id"]
 
-    def _ref(self, expression: JavaObject) -> dict[str, str]:
+    def _refs(self, expressions: JavaObject) -> list[Reference]:
+        return [self._ref(expression) for expression in items(expressions)]
+
+    def _ref(self, expression: JavaObject) -> Reference:
         name = expression.nodeName()
         if name == "AttributeReference":
             return {"__attrId": self._attribute(expression)}
-        children = [self._ref(child) for child in items(expression.children())]
+        if name == "OuterReference":
+            return self._ref(expression.e())
+        if name == "Literal":
+            self.constants.append({"id": self._next_expression_id(), "value": expression.toString()})
+            return {"__exprId": self.constants[-1]["id"]}
+        if name in ("ScalarSubquery", "ListQuery", "Exists"):
+            results = [{"__attrId": column} for column in self._subquery(expression.plan())]
+            # Whether a row exists depends on the columns that the search is given.
+            given = self._refs(expression.outerAttrs()) if name == "Exists" else []
+            return self._call(name.lower(), results + given)
+        if name == "WindowExpression":
+            # Like grouping, partitioning picks the rows that take part, and gives no values.
+            return self._call("over", [self._ref(expression.windowFunction())])
+        children = self._refs(expression.children())
         if name == "AggregateExpression" and len(children) == 1:
             return children[0]
-        expr_id = f"expr-{len(self.functions) + len(self.constants)}"
-        if name == "Literal":
-            self.constants.append({"id": expr_id, "value": expression.toString()})
-        else:
-            self.functions.append({"id": expr_id, "name": name.lower(), "childRefs": children})
-        return {"__exprId": expr_id}
+        return self._call(name.lower(), children)
+
+    def _call(self, name: str, arguments: list[Reference]) -> Reference:
+        self.functions.append({"id": self._next_expression_id(), "name": name, "childRefs": arguments})
+        return {"__exprId": self.functions[-1]["id"]}
+
+    def _next_expression_id(self) -> str:
+        return f"expr-{len(self.functions) + len(self.constants)}"
 
 
 def _input_paths(leaf: JavaObject) -> list[str]:

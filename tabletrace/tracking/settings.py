@@ -6,6 +6,7 @@ The settings are ordinary Spark properties, so they can come from `spark-default
 - `recorders`: a comma-separated list of `archive`, `snapshot`, `sidecar`, `report`, `tables` and
   `console`. Without it, nothing is tracked.
 - `<recorder>.path`: where that recorder stores its output; required for all but `console`.
+- `sidecar.name`: the sidecar's path within its dataset, if not the usual one.
 - `application`: an optional label for the runs.
 - `required`: `false` lets a job succeed although its lineage could not be recorded.
 """
@@ -21,6 +22,7 @@ from tabletrace.recorders.archive import archive_runs
 from tabletrace.recorders.report import report_lines, write_report_lines
 from tabletrace.recorders.sidecars import write_sidecars
 from tabletrace.recorders.snapshot import write_snapshot
+from tabletrace.recorders.stored import SIDECAR_NAME
 from tabletrace.sources.filesystem import required_path
 from tabletrace.tracking.tracker import Recorder, Tracker
 
@@ -37,14 +39,21 @@ def snapshot_recorder(path: str) -> Recorder:
     return lambda _, messages: write_snapshot(messages, path)
 
 
-def sidecar_recorder(root: str) -> Recorder:
-    """Leaves the plan and its event beside each dataset written beneath `root`."""
-    return lambda _, messages: write_sidecars(messages, root)
+def sidecar_recorder(root: str, name: str = SIDECAR_NAME) -> Recorder:
+    """Leaves the plan and its event at `name` within each dataset written beneath `root`."""
+    return lambda _, messages: write_sidecars(messages, root, name)
 
 
 def report_recorder(path: str) -> Recorder:
-    """Writes the lineage report of the tracked writes to `path`."""
-    return lambda runs, _: write_report_lines(report_lines(column_lineage(runs)), path)
+    """Replaces the report at `path` with the lineage of all the writes that it is told of."""
+    mode = "overwrite"
+
+    def record(runs: DataFrame, _messages: DataFrame) -> None:
+        nonlocal mode
+        write_report_lines(report_lines(column_lineage(runs)), path, mode)
+        mode = "append"
+
+    return record
 
 
 def table_recorder(data_dir: str) -> Recorder:
@@ -63,28 +72,26 @@ def console_recorder(runs: DataFrame, _messages: DataFrame) -> None:
         print(row.line)
 
 
-_STORING_RECORDERS = {
-    "archive": archive_recorder,
-    "snapshot": snapshot_recorder,
-    "sidecar": sidecar_recorder,
-    "report": report_recorder,
-    "tables": table_recorder,
-}
-
-
 def configured_tracker(spark: SparkSession, overrides: Mapping[str, str] | None = None) -> Tracker:
     """The tracker that the session's settings describe. `overrides` has keys without the prefix."""
 
     def setting(name: str) -> str:
         return (overrides or {}).get(name, spark.conf.get(f"{SETTING_PREFIX}.{name}", "")).strip()
 
+    storing = {
+        "archive": archive_recorder,
+        "snapshot": snapshot_recorder,
+        "sidecar": lambda root: sidecar_recorder(root, setting("sidecar.name") or SIDECAR_NAME),
+        "report": report_recorder,
+        "tables": table_recorder,
+    }
     recorders = []
     for name in setting("recorders").replace(",", " ").split():
         if name == "console":
             recorders.append(console_recorder)
-        elif name in _STORING_RECORDERS:
+        elif name in storing:
             path = required_path(setting(f"{name}.path"), f"setting {SETTING_PREFIX}.{name}.path")
-            recorders.append(_STORING_RECORDERS[name](path))
+            recorders.append(storing[name](path))
         else:
             raise ValueError(f"Unknown recorder {name!r} in {SETTING_PREFIX}.recorders.")
     required = setting("required").lower() != "false"

@@ -33,8 +33,9 @@ class Tracker:
     >>> with Tracker(spark, [archive_recorder("/lineage/runs")]) as tracker:
     ...     run_copy_job(spark, "/landing/views", "/clean/views", write=tracker.tracked(write_csv))
 
-    Notes are recorded on `flush` and when the block ends, also after a failed write. Unless
-    `required` is false, a recorder that fails makes the job fail.
+    Each write is recorded as soon as it has ended or failed. Unless `required` is false, a recorder
+    that fails makes the job fail. It alone is offered the same notes again after the next write
+    and when the block ends.
     """
 
     def __init__(
@@ -48,8 +49,8 @@ class Tracker:
         self._recorders = recorders
         self._application = application
         self._required = required
-        self._runs: list[tuple] = []
-        self._messages: list[tuple] = []
+        # For each recorder, the runs and the messages that it has yet to store.
+        self._backlogs: list[tuple[list[tuple], list[tuple]]] = [([], []) for _ in recorders]
 
     def __enter__(self) -> Tracker:
         return self
@@ -81,30 +82,39 @@ class Tracker:
             except Exception as error:
                 self._note_event(plan_id, started, error=repr(error))
                 raise
-            self._note_event(plan_id, started, metrics=counted.get)
+            else:
+                self._note_event(plan_id, started, metrics=counted.get)
+            finally:
+                self.flush()
 
         return tracked_write
 
     def flush(self) -> None:
-        """Hand everything noted so far to the recorders."""
-        if not self._runs:
-            return
-        runs = local_table(self._spark, "plan_runs", self._runs)
-        messages = local_table(self._spark, "recorder_messages", self._messages)
-        for record in self._recorders:
+        """Hand each recorder what it has not stored yet."""
+        failures = []
+        for record, (runs, messages) in zip(self._recorders, self._backlogs, strict=True):
+            if not runs:
+                continue
             try:
-                record(runs, messages)
-            except Exception:
-                if self._required:
-                    raise
+                record(
+                    local_table(self._spark, "plan_runs", runs),
+                    local_table(self._spark, "recorder_messages", messages),
+                )
+            except Exception as error:
                 _log.exception("Lineage was not recorded.")
-        self._runs, self._messages = [], []
+                failures.append(error)
+            else:
+                runs.clear()
+                messages.clear()
+        if failures and self._required:
+            raise failures[0]
 
     def _note_plan(self, rows: DataFrame, path: str, job_name: str) -> str:
         plan_id, now = str(uuid.uuid4()), _now()
         text = json.dumps(plan_document(rows, qualified(self._spark, path), plan_id))
         application_id = self._spark.sparkContext.applicationId
-        self._runs.append((plan_id, job_name, self._application, application_id, now, now, text))
+        for runs, _ in self._backlogs:
+            runs.append((plan_id, job_name, self._application, application_id, now, now, text))
         self._note_message("plan", plan_id, text)
         return plan_id
 
@@ -122,9 +132,9 @@ class Tracker:
 
     def _note_message(self, kind: str, plan_id: str, payload: str) -> None:
         application_id, now = self._spark.sparkContext.applicationId, _now()
-        self._messages.append(
-            (application_id, next(_message_numbers), kind, plan_id, now, now, payload)
-        )
+        message = (application_id, next(_message_numbers), kind, plan_id, now, now, payload)
+        for _, messages in self._backlogs:
+            messages.append(message)
 
 
 def _now() -> datetime:

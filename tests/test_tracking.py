@@ -11,7 +11,7 @@ from tabletrace.monitoring.summaries import write_audit
 from tabletrace.plans.usage import condition_lineage
 from tabletrace.recorders.archive import read_archive
 from tabletrace.recorders.snapshot import read_snapshot
-from tabletrace.recorders.stored import SIDECAR_NAME
+from tabletrace.recorders.stored import SIDECAR_NAME, read_stored_files, stored_entries
 from tabletrace.sources.csv_files import write_csv
 from tabletrace.sources.tables import load_runs, load_table
 from tabletrace.tracking.settings import configured_tracker, table_recorder
@@ -106,3 +106,55 @@ def test_incomplete_settings_are_refused(spark, recorders, complaint):
     with settings(spark, {"spark.tabletrace.recorders": recorders}):
         with pytest.raises(ValueError, match=complaint):
             configured_tracker(spark)
+
+
+def test_a_write_is_stored_at_once_and_only_a_failed_recorder_sees_it_again(spark, tmp_path):
+    offered = {"steady": [], "flaky": []}
+
+    def steady(runs, _messages):
+        offered["steady"].append(runs.count())
+
+    def flaky(runs, _messages):
+        offered["flaky"].append(runs.count())
+        if len(offered["flaky"]) == 1:
+            raise OSError("unreachable")
+
+    with Tracker(spark, [flaky, steady], required=False) as tracker:
+        tracker.tracked(write_csv)(spark.range(3), str(tmp_path / "first"))
+        assert offered["steady"] == [1]
+        tracker.tracked(write_csv)(spark.range(3), str(tmp_path / "second"))
+    assert offered == {"steady": [1, 1], "flaky": [1, 2]}
+
+
+def test_a_sidecar_with_a_name_of_its_own_is_read_back(spark, tmp_path):
+    chosen = {"recorders": "sidecar", "sidecar.path": str(tmp_path), "sidecar.name": "_meta/l.json"}
+    configured_tracker(spark, chosen).tracked(write_csv)(spark.range(3), str(tmp_path / "out"))
+    entries = stored_entries(read_stored_files(spark, str(tmp_path))).where("shape = 'sidecar'")
+    assert_rows(entries.select("file_path"), [(f"file:{tmp_path}/out/_meta/l.json",)])
+
+
+def test_sql_is_traced_through_windows_generators_rollups_and_subqueries(spark, tmp_path):
+    spark.sql("SELECT 1 AS a, 2 AS b, 3 AS c, 4 AS d, 5 AS e").write.parquet(str(tmp_path / "t"))
+    query = """
+        WITH named AS (SELECT a AS k, sum(b) AS s FROM t GROUP BY ROLLUP (a))
+        SELECT one.k AS rolled, two.s AS summed, sum(c) OVER (PARTITION BY d) AS windowed,
+               (SELECT max(e) FROM t) AS scalar, t.d IN (SELECT a FROM t) AS listed, beside, piece
+        FROM named one JOIN named two ON one.k = two.k JOIN t ON t.a = one.k,
+             LATERAL (SELECT t.e + 1 AS beside) LATERAL VIEW explode(array(t.b, t.c)) AS piece"""
+    script = write_file(tmp_path / "mixed.sql", query)
+    with recording_tables(spark, tmp_path):
+        command(spark, "sql", tmp_path / "out", script, "--table", f"t={tmp_path}/t")
+    sources = dict(rolled="a", summed="b", windowed="c", scalar="e", listed="ad", beside="e", piece="bc")
+    assert_rows(
+        audit(spark, str(tmp_path)).select("target_column", "source_column", "source_dataset"),
+        [(target, name, f"file:{tmp_path}/t") for target, names in sources.items() for name in names],
+    )
+    assert spark.read.parquet(str(tmp_path / "out/mixed")).count() == 2
+
+
+def test_a_column_made_by_opaque_code_is_marked_and_keeps_all_possible_sources(spark, tmp_path):
+    rows = spark.range(3).mapInPandas(lambda frames: frames, "id BIGINT")
+    Tracker(spark, [table_recorder(str(tmp_path))]).tracked(write_csv)(rows, str(tmp_path / "out"))
+    runs = load_runs(spark, str(tmp_path))
+    assert_rows(column_formulas(runs).select("formula"), [("untraced(id)",)])
+    assert len(json.loads(runs.first().plan_json)["untracedAttributes"]) == 1
