@@ -5,27 +5,42 @@ from __future__ import annotations
 # From narrowest to widest. A column takes the first type that fits all of its values.
 FIELD_TYPES = ("int", "bigint", "double", "string")
 
+# Amounts that may have a fraction are held exactly, with up to 20 digits and 18 places.
+EXACT_NUMBER = "decimal(38,18)"
+
 _FIELD = r'("(?:[^"\\]++|\\"?)*+"|[^,]*+),'
+_FIELD_WITH_DOUBLED_BACKSLASHES = r'(?s)("(?:[^"\\]++|\\.)*+"|[^,]*+),'
 _INTEGER = r"^[+-]?[0-9]+\z"
 _NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_SHORT_NUMBER = r"^[+-]?[0-9]+(\.[0-9]{1,18}0*)?\z"
 
 
-def split_fields(line: str) -> str:
-    """The unquoted fields of a line, however many there are. Empty fields are null."""
-    raw = f"""IF(
-        contains({line}, '"'),
-        regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1),
-        split({line}, ','))"""
-    unquoted = r"""IF(
+def split_fields(line: str, doubled_backslashes: bool = False) -> str:
+    r"""The unquoted fields of a line, however many there are. Empty fields are null.
+
+    Within quotes, `\"` is a quote. With `doubled_backslashes`, `\\` there is one backslash.
+    """
+    pattern = _FIELD_WITH_DOUBLED_BACKSLASHES if doubled_backslashes else _FIELD
+    escape = r'\\(["\\])' if doubled_backslashes else r'\\(")'
+    unquoted = f"""IF(
         startswith(field, '"') AND endswith(field, '"') AND field != '"',
-        replace(substring(field, 2, length(field) - 2), r'\"', '"'),
+        regexp_replace(substring(field, 2, length(field) - 2), r'{escape}', '$1'),
         field)"""
-    return f"""transform({raw}, field -> IF(field IN ('', '""'), NULL, {unquoted}))"""
+    return f"""IF(
+        contains({line}, '"'),
+        transform(
+            regexp_extract_all(concat({line}, ','), r'{pattern}', 1),
+            field -> IF(field IN ('', '""'), NULL, {unquoted})),
+        transform(split({line}, ','), field -> IF(field = '', NULL, field)))"""
+
 
+def parse_number(field: str, sql_type: str) -> str:
+    """The field as an integer type or `EXACT_NUMBER`; null unless that type holds it exactly.
 
-def parse_integer(field: str, sql_type: str) -> str:
-    """The field as `sql_type`; null unless it is an optional sign and digits within that type."""
-    return f"IF({field} RLIKE r'{_INTEGER}', try_cast({field} AS {sql_type}), NULL)"
+    An integer is an optional sign and digits; an exact number may add a point and digits.
+    """
+    pattern = _SHORT_NUMBER if sql_type == EXACT_NUMBER else _INTEGER
+    return f"IF({field} RLIKE r'{pattern}', try_cast({field} AS {sql_type}), NULL)"
 
 
 def type_rank(field: str) -> str:

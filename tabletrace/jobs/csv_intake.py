@@ -6,41 +6,55 @@ finding can name its line. Line 1 of each file is its header.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from tabletrace.functions.csv_text import parse_integer, split_fields, type_name, type_rank
-from tabletrace.operators.columns import evaluated_once, grouped
+from tabletrace.functions.csv_text import parse_number, split_fields, type_name, type_rank
+from tabletrace.operators.columns import evaluated_once, grouped, quoted
 from tabletrace.operators.joins import join_side
-from tabletrace.operators.parallelism import spread_if_small
 from tabletrace.scratch import cached, checkpointed
-from tabletrace.sources.csv_files import header_names, infer_types, read_csv_columns, write_csv
+from tabletrace.sources.csv_files import write_csv
+from tabletrace.sources.feeds import Feed, as_feed, feed_lines, field_names
 from tabletrace.sources.filesystem import required_path
+from tabletrace.tracking.capture import as_scan_of
 
 _IS_DATA_LINE = "line_no > 1 AND trim(line_text) != ''"
 
 
 def run_copy_job(
     spark: SparkSession,
-    input_path: str,
+    source: Feed | str,
     output_path: str,
-    names: Sequence[str] | None = None,
     write: Callable[..., None] = write_csv,
 ) -> None:
     """Rewrite CSV files without their headers and blank lines, and with integers spelled plainly.
 
-    Types are inferred over all files. `names` lists the columns to keep, by position; by default
-    they are those of the first header. Pass a tracked `write` to record the job's lineage.
+    Types are inferred over all files. Pass a tracked `write` to record the job's lineage.
     """
-    output_path = required_path(output_path, "output path")
-    types = infer_types(spark, input_path, names or header_names(spark, input_path))
+    feed, output_path = as_feed(source), required_path(output_path, "output path")
     # A double holds only about 15 digits, so other numbers keep their text.
-    lossless = {name: "string" if kind == "double" else kind for name, kind in types.items()}
-    rows = read_csv_columns(spark, input_path, lossless, header=True)
+    columns = [
+        f"CAST(get(_fields, {position}) AS {kind.replace('double', 'string')}) AS {quoted(name)}"
+        for position, (name, kind) in enumerate(infer_types(spark, feed).items())
+    ]
+    records = feed_lines(spark, feed).where("NOT _is_header").selectExpr(*columns)
     # The resolver starts from a projection, so without one a tracked copy would report nothing.
-    write(rows.select("*"), output_path)
+    write(as_scan_of(records, feed.path).select("*"), output_path)
+
+
+def infer_types(spark: SparkSession, feed: Feed) -> dict[str, str]:
+    """The narrowest of int, bigint, double and string that fits each column in all files.
+
+    Spark's own inference is not used because it takes `12,500`, `1d` and `NaN` for numbers and
+    rewrites whatever looks like a date.
+    """
+    names = field_names(spark, feed)
+    ranks = (type_rank(f"get(_fields, {position})") for position in range(len(names)))
+    data_lines = feed_lines(spark, feed).where("NOT _is_header")
+    widest = data_lines.selectExpr(*(type_name(f"max({rank})") for rank in ranks)).first()
+    return dict(zip(names, widest, strict=True))
 
 
 def checked_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -53,7 +67,7 @@ def checked_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     for position, column in enumerate(schema):
         value = field = f"fields[{position}]"
         if isinstance(column.dataType, IntegralType):
-            value = parse_integer(field, column.dataType.simpleString())
+            value = parse_number(field, column.dataType.simpleString())
             bad_numbers.append(f"({field} IS NOT NULL AND {value} IS NULL)")
         elif not isinstance(column.dataType, StringType):
             raise ValueError(f"Column {column.name} is neither an integer nor text.")
@@ -62,8 +76,7 @@ def checked_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         WHEN size(fields) != {len(schema)} THEN 'field_count'
         WHEN {" OR ".join(bad_numbers)} THEN 'bad_number'
         ELSE 'ok' END"""
-    data_lines = spread_if_small(lines.where(_IS_DATA_LINE))
-    split = evaluated_once(data_lines, fields=split_fields("line_text"))
+    split = evaluated_once(lines.where(_IS_DATA_LINE), fields=split_fields("line_text"))
     return evaluated_once(split, status=status).selectExpr(
         "file_path", "line_no", "line_text", "status", *values
     )
@@ -87,8 +100,7 @@ def column_types(lines: DataFrame) -> DataFrame:
 
     A file whose own type equals a wider feed type is one of those that widen the column.
     """
-    lines = spread_if_small(lines.where(f"line_no = 1 OR ({_IS_DATA_LINE})"))
-    fields = lines.selectExpr(
+    fields = lines.where(f"line_no = 1 OR ({_IS_DATA_LINE})").selectExpr(
         "file_path",
         "feed",
         "line_no = 1 AS is_header",

@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletrace.functions.csv_text import EXACT_NUMBER
 from tabletrace.functions.times import month_text
 from tabletrace.operators.columns import grouped
 from tabletrace.scratch import cached
-from tabletrace.sources.csv_files import read_csv, write_csv
+from tabletrace.sources.csv_files import read_lookup, write_csv
+from tabletrace.sources.feeds import Feed, as_feed, checked_feed, feed_records, write_bad_lines
 from tabletrace.sources.filesystem import required_path
 from tabletrace.sources.partitioned import PartitionedTable
 
-# The columns that the page-view job needs as numbers.
-VIEW_TYPES = {"count_views": "int", "total_response_size": "bigint"}
-
 # A page is busy if it is strictly above both.
 BUSY_RESPONSE_SIZE = 1000
 BUSY_VIEW_COUNT = 10
+_IS_BUSY = f"total_response_size > {BUSY_RESPONSE_SIZE} AND count_views > {BUSY_VIEW_COUNT}"
 
 NAMED_VIEWS_SQL = """
     SELECT v.count_views AS count, d.d_code, d.d_name AS domain
@@ -35,9 +35,7 @@ _TOTALS_SCHEMA = (
 
 def busy_pages(views: DataFrame) -> DataFrame:
     """The rows above both thresholds; a null in either column fails."""
-    return views.where(
-        f"total_response_size > {BUSY_RESPONSE_SIZE} AND count_views > {BUSY_VIEW_COUNT}"
-    )
+    return views.where(_IS_BUSY)
 
 
 def view_counts(views: DataFrame) -> DataFrame:
@@ -56,28 +54,47 @@ def enriched_views(views: DataFrame, domains: DataFrame) -> DataFrame:
     return busy_pages_with_sites(views, domains).select("count", "domain", "d_code")
 
 
+def checked_views(spark: SparkSession, feed: Feed) -> DataFrame:
+    """The lines of a page-view feed, as `checked_feed` gives them. Site codes stay text."""
+    numbers = {"count_views": "bigint", "total_response_size": EXACT_NUMBER}
+    return checked_feed(spark, feed, ["domain_code"], numbers)
+
+
+def write_outputs(
+    views: DataFrame,
+    domains: DataFrame,
+    enriched_path: str,
+    counts_path: str,
+    write: Callable[..., None] = write_csv,
+) -> None:
+    """Write `enriched_views`, and their counts alone, as CSV without headers."""
+    enriched = enriched_views(views, domains)
+    write(enriched, enriched_path)
+    write(enriched.select("count"), counts_path)
+
+
 def run_page_view_job(
     spark: SparkSession,
-    views_path: str,
+    views: Feed | str,
     domains_path: str,
     enriched_path: str,
     counts_path: str,
-    types: Mapping[str, str] | None = None,
-    record_end: str | None = None,
+    reject_path: str | None = None,
+    lookup_record_end: str | None = None,
     write: Callable[..., None] = write_csv,
 ) -> None:
-    """Write `enriched_views` of two CSV inputs, and their counts alone, as CSV without headers.
+    """`write_outputs` from two CSV inputs; the views are read once for all that is written.
 
-    The inputs are read once for both outputs. `types` and `record_end` are passed to `read_csv`.
-    Pass a tracked `write` to record the job's lineage.
+    A line with a spoilt number or the wrong number of fields counts with what is sound in it, and
+    is reported at `reject_path`, by default a hidden folder in the first output. Pass a tracked
+    `write` to record the job's lineage.
     """
     enriched_path = required_path(enriched_path, "path of the enriched output")
     counts_path = required_path(counts_path, "path of the counts output")
-    views = read_csv(spark, views_path, types, record_end)
-    domains = read_csv(spark, domains_path, types, record_end)
-    with cached(enriched_views(views, domains)) as enriched:
-        write(enriched, enriched_path)
-        write(enriched.select("count"), counts_path)
+    feed, domains = as_feed(views), read_lookup(spark, domains_path, lookup_record_end)
+    with cached(checked_views(spark, feed).where(f"{_IS_BUSY} OR _reason IS NOT NULL")) as lines:
+        write_outputs(feed_records(lines, feed), domains, enriched_path, counts_path, write)
+        write_bad_lines(lines, reject_path or f"{enriched_path}/_rejected/lines")
 
 
 def load_daily_views(views: DataFrame, domains: DataFrame, path: str, batch_name: str) -> None:

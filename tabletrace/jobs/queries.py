@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,7 +11,7 @@ from tabletrace.jobs import csv_intake, page_views, salaries
 from tabletrace.jobs.lookups import audit_lookup, sql_over_views
 from tabletrace.scratch import scratch_folder
 from tabletrace.sources.csv_files import RECORD_END, read_csv_columns, write_csv
-from tabletrace.sources.tables import SCHEMAS, arrival_batches, load_table
+from tabletrace.sources.tables import SCHEMAS, before_and_from, load_table
 
 
 def filter_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +105,13 @@ def manager_payroll_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.payroll_by_manager(load_table(spark, data_dir, "employees"))
 
 
-def daily_domain_views_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals per site name, loaded batch by batch into a stored table."""
+def daily_domain_views_upsert(
+    spark: SparkSession, data_dir: str, second_batch: date = date(2025, 3, 1)
+) -> DataFrame:
+    """Daily totals per site name, loaded into a stored table in two batches by arrival."""
     views, domains = _view_tables(spark, data_dir)
     path = scratch_folder(spark, "daily-views")
-    for number, batch in enumerate(arrival_batches(views)):
+    for number, batch in enumerate(before_and_from(views, "arrived_at", second_batch)):
         page_views.load_daily_views(batch, domains, path, batch_name=str(number))
     return page_views.read_daily_views(spark, path)
 

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabletrace.functions.csv_text import EXACT_NUMBER, parse_number
 from tabletrace.operators.columns import grouped, last_per_key
 from tabletrace.operators.hierarchy import totals_beneath
-from tabletrace.sources.csv_files import read_csv, write_csv
+from tabletrace.scratch import cached
+from tabletrace.sources.csv_files import read_lookup, write_csv
+from tabletrace.sources.feeds import Feed, as_feed, checked_feed, feed_records, write_bad_lines
 from tabletrace.sources.filesystem import required_path
 
-# The columns that the salary job needs as numbers.
-STAFF_TYPES = {"dept_id": "bigint", "salary": "int"}
-
 STAFF_VIEW = "staff"
 SALARY_TOTALS_SQL = f"""
     SELECT sum(Salary) AS total_sal, dept_name FROM {STAFF_VIEW} GROUP BY dept_name"""
@@ -55,27 +55,47 @@ def salary_totals(staff_rows: DataFrame, dimension: str = "dept_name") -> DataFr
     return grouped(staff_rows, [dimension], total_sal="sum(salary)")
 
 
+def checked_employees(spark: SparkSession, feed: Feed) -> DataFrame:
+    """The lines of a staff export, as `checked_feed` gives them. Salaries are never rounded."""
+    numbers = {"dept_id": "bigint", "salary": EXACT_NUMBER}
+    return checked_feed(spark, feed, ["name", "gender"], numbers)
+
+
+def read_departments(spark: SparkSession, path: str, record_end: str | None = None) -> DataFrame:
+    """The lookup with its names as text. An id that is no integer matches nobody."""
+    departments = read_lookup(spark, path, record_end)
+    return departments.withColumn("dept_id", F.expr(parse_number("dept_id", "bigint")))
+
+
+def write_totals(
+    employees: DataFrame, departments: DataFrame, path: str, write: Callable[..., None] = write_csv
+) -> None:
+    """Write `salary_totals` as one file, and offer the joined rows as the view `STAFF_VIEW`."""
+    staff_rows = staff(employees, departments)
+    staff_rows.createOrReplaceTempView(STAFF_VIEW)
+    write(salary_totals(staff_rows), path, header=True, single_file=True)
+
+
 def run_salary_job(
     spark: SparkSession,
-    employees_path: str,
+    employees: Feed | str,
     departments_path: str,
     output_path: str,
-    types: Mapping[str, str] | None = None,
-    record_end: str | None = None,
+    reject_path: str | None = None,
+    lookup_record_end: str | None = None,
     write: Callable[..., None] = write_csv,
 ) -> None:
     """Total salaries per department name from two CSV inputs into one CSV file with a header.
 
-    The joined rows remain available as the session view `STAFF_VIEW`. `types` and `record_end`
-    are passed to `read_csv`. Pass a tracked `write` to record the job's lineage.
+    A line with a spoilt number or the wrong number of fields counts with what is sound in it, and
+    is reported at `reject_path`, by default a hidden folder in the output. Pass a tracked `write`
+    to record the job's lineage.
     """
-    output_path = required_path(output_path, "output path")
-    staff_rows = staff(
-        read_csv(spark, employees_path, types, record_end),
-        read_csv(spark, departments_path, types, record_end),
-    )
-    staff_rows.createOrReplaceTempView(STAFF_VIEW)
-    write(salary_totals(staff_rows), output_path, header=True, single_file=True)
+    feed, output_path = as_feed(employees), required_path(output_path, "output path")
+    departments = read_departments(spark, departments_path, lookup_record_end)
+    with cached(checked_employees(spark, feed)) as lines:
+        write_totals(feed_records(lines, feed), departments, output_path, write)
+        write_bad_lines(lines, reject_path or f"{output_path}/_rejected/lines")
 
 
 def payroll_by_manager(employees: DataFrame) -> DataFrame:

@@ -2,42 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField
 
-from tabletrace.functions.csv_text import type_name, type_rank
+from tabletrace.operators.columns import quoted
 
 # What `write_csv` puts after each record.
 RECORD_END = "\n"
 
 # Spark's writer trims white space unless it is told not to.
-_DIALECT = {
+DIALECT = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] | None = None,
-    record_end: str | None = None,
-) -> DataFrame:
-    """Read files with a header.
+def read_lookup(spark: SparkSession, path: str, record_end: str | None = None) -> DataFrame:
+    """Read small files with a header as text. Quoted fields may hold line breaks.
 
-    `types` gives SQL types by column name, ignoring case; other columns are text. Without it the
-    types are inferred, which costs one more pass over the files. Every line is a record, unless
-    `record_end` names the text between records: then quoted fields may hold any line break, but a
-    file can no longer be split between tasks.
+    Those are kept exactly if `record_end` names the text between records. No file is split between
+    tasks, so large inputs should be read as a `Feed`.
     """
-    names = header_names(spark, path, record_end)
-    if types is None:
-        types = infer_types(spark, path, names, record_end)
-    by_name = {name.lower(): sql_type for name, sql_type in types.items()}
-    columns = {name: by_name.get(name.lower(), "string") for name in names}
-    return read_csv_columns(spark, path, columns, header=True, record_end=record_end)
+    return _reader(spark, record_end).csv(path, header=True, multiLine=True)
 
 
 def read_csv_columns(
@@ -48,42 +38,29 @@ def read_csv_columns(
     record_end: str | None = None,
 ) -> DataFrame:
     """Read fields by position into `columns`. Missing fields are null, surplus ones are dropped."""
-    schema = ", ".join(f"{_quoted(name)} {sql_type}" for name, sql_type in columns.items())
+    schema = ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in columns.items())
     return _reader(spark, record_end).csv(path, schema=schema, header=header)
 
 
-def header_names(spark: SparkSession, path: str, record_end: str | None = None) -> list[str]:
-    """The column names in the header of the first file."""
-    return _reader(spark, record_end).csv(path, header=True).columns
-
-
-def infer_types(
-    spark: SparkSession, path: str, names: Sequence[str], record_end: str | None = None
-) -> dict[str, str]:
-    """The narrowest of int, bigint, double and string that fits each column in all files.
-
-    Spark's own inference is not used because it takes `12,500`, `1d` and `NaN` for numbers and
-    rewrites whatever looks like a date.
-    """
-    text = read_csv_columns(spark, path, dict.fromkeys(names, "string"), True, record_end)
-    widest = text.selectExpr(*(type_name(f"max({type_rank(_quoted(name))})") for name in names))
-    return dict(zip(names, widest.first(), strict=True))
-
-
 def write_csv(rows: DataFrame, path: str, header: bool = False, single_file: bool = False) -> None:
-    """Replace the folder `path` with CSV files.
+    """Replace the folder `path` with CSV files. Decimals are written without trailing zeros.
 
     `single_file` is meant for small reports. It adds a shuffle rather than merging partitions, so
     that the work before the write keeps its parallelism.
     """
-    arranged = rows.repartition(1) if single_file else rows
-    arranged.write.csv(path, mode="overwrite", header=header, lineSep=RECORD_END, **_DIALECT)
+    plain = rows.select(*map(_without_trailing_zeros, rows.schema))
+    arranged = plain.repartition(1) if single_file else plain
+    arranged.write.csv(path, mode="overwrite", header=header, lineSep=RECORD_END, **DIALECT)
 
 
 def _reader(spark: SparkSession, record_end: str | None) -> DataFrameReader:
-    reader = spark.read.options(**_DIALECT)
+    reader = spark.read.options(**DIALECT)
     return reader.options(multiLine=True, lineSep=record_end) if record_end else reader
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _without_trailing_zeros(field: StructField) -> Column:
+    column = F.col(quoted(field.name))
+    if not (isinstance(field.dataType, DecimalType) and field.dataType.scale):
+        return column
+    text = F.format_number(column, field.dataType.scale)
+    return F.regexp_replace(text, r",|\.?0*$", "").alias(field.name)

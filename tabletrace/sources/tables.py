@@ -33,9 +33,6 @@ SCHEMAS = {
     "lineage_files": "file_path STRING, modified_at TIMESTAMP_NTZ, file_text STRING",
 }
 
-# Where the incremental queries divide a table into its first load and the next.
-BATCH_CUT = date(2025, 3, 1)
-
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with its declared schema."""
@@ -55,7 +52,7 @@ def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "plan_runs")
 
 
-def arrival_batches(table: DataFrame, cut: date = BATCH_CUT) -> tuple[DataFrame, DataFrame]:
-    """The rows that arrived before the day `cut`, and the rest."""
-    midnight = f"TIMESTAMP_NTZ '{cut.isoformat()}'"
-    return table.where(f"arrived_at < {midnight}"), table.where(f"arrived_at >= {midnight}")
+def before_and_from(table: DataFrame, time: str, day: date) -> tuple[DataFrame, DataFrame]:
+    """The rows whose column `time` lies before `day`, and the rest."""
+    is_earlier = f"{time} < TIMESTAMP_NTZ '{day.isoformat()}'"
+    return table.where(is_earlier), table.where(f"({is_earlier}) IS NOT TRUE")

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tabletrace.jobs import csv_intake, page_views, salaries
-from tabletrace.sources.csv_files import RECORD_END, read_csv, read_csv_columns, write_csv
+from tabletrace.sources.csv_files import RECORD_END, read_csv_columns, write_csv
+from tabletrace.sources.feeds import Feed, feed_lines, multiline_feed, write_multiline_feed
 from tabletrace.sources.tables import local_table
-from tests.support import assert_rows, at, lines_in, write_file
+from tests.support import assert_rows, at, command, lines_in, settings, write_file
 
 # The people and their pay are made up for the test.
 EMPLOYEES = (
@@ -26,12 +27,11 @@ VIEWS = (
 DOMAINS = "d_code,d_name\nen,English\nde,German\n,Nameless\n"
 
 
-@pytest.mark.parametrize("types", [None, salaries.STAFF_TYPES])
-def test_salary_job_replaces_its_output_with_one_file(spark, tmp_path, types):
+def test_salary_job_replaces_its_output_with_one_file(spark, tmp_path):
     output = tmp_path / "totals"
     write_file(output / "part-earlier.csv", "stale")
     inputs = write_file(tmp_path / "e.csv", EMPLOYEES), write_file(tmp_path / "d.csv", DEPARTMENTS)
-    salaries.run_salary_job(spark, *inputs, str(output), types)
+    salaries.run_salary_job(spark, *inputs, str(output))
     (part,) = output.glob("part-*")
     header, *lines = part.read_text().splitlines()
     assert header == "dept_name,total_sal"
@@ -61,9 +61,60 @@ def test_copy_job_decides_types_over_all_files(spark, tmp_path):
     ]
 
 
+def test_dirty_numbers_are_reported_and_never_rounded(spark, tmp_path):
+    salaries_given = ["950.50", "1", "3000000000", "n/a", '"12,500"', "0.0000001,surplus"]
+    lines = [f"{n},Ada,007,F,{salary}" for n, salary in enumerate(salaries_given)]
+    staff = write_file(tmp_path / "e.csv", "\n".join(["id,name,dept_id,gender,salary", *lines]))
+    departments = write_file(tmp_path / "d.csv", "dept_name,dept_id\n001,7\n")
+    command(spark, "salary-totals", staff, departments, tmp_path / "out")
+    assert lines_in(tmp_path / "out") == ["001,3000000951.5000001", "dept_name,total_sal"]
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "out/_rejected/lines")),
+        zip([f"file:{staff}"] * 3, lines[3:], ["bad_number"] * 2 + ["field_count"], strict=True),
+    )
+
+
+def test_each_raw_file_is_accounted_for(spark, tmp_path):
+    header = VIEWS.splitlines()[0]
+    write_file(tmp_path / "v/a.csv", f"{header}\n007,11,1000.01\n7,+12,70970.50\n7,n/a,5000\n\t\n")
+    write_file(tmp_path / "v/b.csv", header.upper())
+    inputs = (
+        write_file(tmp_path / "e.csv", EMPLOYEES),
+        write_file(tmp_path / "d.csv", DEPARTMENTS),
+        tmp_path / "v",
+        write_file(tmp_path / "codes.csv", "d_code,d_name\n7,Seven\n"),
+    )
+    for _ in range(2):
+        command(spark, "reconcile", *inputs, tmp_path / "out")
+    assert lines_in(tmp_path / "out/enriched") == ["11,,", "12,Seven,7"]
+    assert lines_in(tmp_path / "out/account") == [
+        f"employees,file:{tmp_path}/e.csv,6,0,7,2,4.000000009E9",
+        "feed,file_path,n_lines,n_bad,n_rows,n_unmatched,control_total",
+        f"page_views,file:{tmp_path}/v/a.csv,4,2,2,1,23.0",
+        f"page_views,file:{tmp_path}/v/b.csv,0,0,0,0,0.0",
+    ]
+    bad = spark.read.parquet(str(tmp_path / "out/bad_lines")).select("line_text", "reason")
+    assert_rows(bad, [("7,n/a,5000", "bad_number"), ("\t", "field_count")])
+
+
+def test_one_large_file_is_read_by_several_tasks_and_has_one_header(spark, tmp_path):
+    feed = Feed(write_file(tmp_path / "a.csv", "same,line\n" * 1000))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
+        lines = feed_lines(spark, feed).selectExpr("_is_header", "spark_partition_id() AS task")
+        counts = lines.selectExpr("count(1)", "count_if(_is_header)", "count(DISTINCT task)").first()
+    assert counts == (1000, 1, 10)
+
+
+def test_copy_job_keeps_backslashes_and_a_line_of_one_tab(spark, tmp_path):
+    source = write_file(tmp_path / "a.csv", 'w,x\n"x\\\\y, z","\\""\n\t\n')
+    csv_intake.run_copy_job(spark, source, str(tmp_path / "out"))
+    copied = read_csv_columns(spark, str(tmp_path / "out"), dict.fromkeys("wx", "string"))
+    assert_rows(copied, [("x\\\\y, z", '"'), ("\t", None)])
+
+
 def test_inferred_types(spark, tmp_path):
     path = write_file(tmp_path / "a.csv", "a,b.c,d,e,f\n1,1,1,1,\n-2,3000000000,2.5,NaN,\n")
-    kinds = [kind for _, kind in read_csv(spark, path).dtypes]
+    kinds = list(csv_intake.infer_types(spark, Feed(path)).values())
     assert kinds == ["int", "bigint", "double", "string", "string"]
 
 
@@ -90,6 +141,11 @@ def test_text_survives_csv(spark, tmp_path):
         read_csv_columns(spark, str(tmp_path / "out"), columns, record_end=RECORD_END), rows
     )
 
+    feed = multiline_feed(str(tmp_path / "feed"))
+    write_multiline_feed(spark.createDataFrame(rows, "one STRING, other STRING"), feed.path)
+    records = feed_lines(spark, feed).where("NOT _is_header")
+    assert_rows(records.selectExpr("_fields[0]", "_fields[1]"), rows)
+
 
 def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):
     texts = ["id,name", r'007,"a, \"b\""', "", "1", "1.0,x", "2147483648,x", ',""']
