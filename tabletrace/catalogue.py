@@ -13,10 +13,11 @@ from tabletrace.jobs import queries as jobs
 from tabletrace.monitoring import queries as monitoring
 from tabletrace.plans import queries as plans
 from tabletrace.recorders import queries as recorders
+from tabletrace.tracking import queries as tracking
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (jobs, plans, recorders, history, graph, monitoring)
+    for module in (jobs, plans, recorders, history, graph, monitoring, tracking)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -5,25 +5,29 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletrace.catalogue import QUERIES
 from tabletrace.jobs.csv_intake import run_copy_job
 from tabletrace.jobs.page_views import run_page_view_job
-from tabletrace.jobs.salaries import run_salary_job
+from tabletrace.jobs.reconciliation import Outputs, reconcile_feeds
+from tabletrace.jobs.salaries import read_departments, run_salary_job
 from tabletrace.recorders.archive import archive_runs, prune_archive
 from tabletrace.recorders.report import run_report_job
 from tabletrace.recorders.run_log import compact_archive
 from tabletrace.recorders.sidecars import write_sidecars
 from tabletrace.recorders.snapshot import write_snapshot
-from tabletrace.recorders.stored import SIDECAR_NAME, read_stored_files, watch_stored_files
+from tabletrace.recorders.stored import SIDECAR_NAME, read_stored_files
 from tabletrace.session import build_session
-from tabletrace.sources.csv_files import write_csv
+from tabletrace.sources.csv_files import read_lookup, write_csv
+from tabletrace.sources.feeds import Feed
 from tabletrace.sources.tables import load_runs, load_table
 from tabletrace.streaming import events, page_views, plans
-from tabletrace.streaming.runner import await_all, watch_table
+from tabletrace.streaming.runner import watch_table
+from tabletrace.tracking.scripts import SqlWrite, run_sql_script
 from tabletrace.tracking.settings import configured_tracker
 
 # Streams that need nothing but one table: name -> (table, function that starts the stream).
@@ -63,10 +67,17 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(path)
         return subparser
 
-    command("salary-totals", _salary_totals, "employees", "departments", "output")
-    command("page-views", _page_views, "views", "domains", "enriched", "counts")
+    for job in (
+        command("salary-totals", _salary_totals, "employees", "departments", "output"),
+        command("page-views", _page_views, "views", "domains", "enriched", "counts"),
+        command("report", _report, "folder", "report"),
+    ):
+        job.add_argument("--rejects", help="by default, the folder _rejected in the output")
+    command("reconcile", _reconcile, "employees", "departments", "views", "domains", "output")
     command("copy", _copy, "input", "output")
-    command("report", _report, "folder", "report").add_argument("--rejects")
+    script = command("sql", _sql, "output")
+    script.add_argument("files", nargs="+", type=Path, help="one query each, run in this order")
+    script.add_argument("--table", action="append", default=[], type=_setting, metavar="NAME=PATH")
     command("archive", _archive, "data_dir", "folder")
     command("prune", _prune, "folder").add_argument("--days", type=int, required=True)
     command("compact", _compact, "folder", "table")
@@ -80,12 +91,20 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("input", help="the folder of tables; for file-index, that of stored files")
     stream.add_argument("output")
     stream.add_argument("--interval", help="such as '1 minute'; by default, stop when caught up")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="for the jobs that read tables")
 
     listing = (f"  {name}: {inspect.getdoc(query)}" for name, query in QUERIES.items())
     query = command("query", _query, epilog="\n".join(["analyses:", *listing]))
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
+    query.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="PARAMETER=VALUE",
+        help="such as first_scored_day=2026-01-31, days=7 or names=iban,phone",
+    )
     query.add_argument("--output", help="a new Parquet folder; by default, print the first rows")
     return parser
 
@@ -95,22 +114,42 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _tracked(spark: SparkSession, job: Callable[..., None], *paths: str) -> None:
+def _tracked(spark: SparkSession, job: Callable[..., None], *paths: str | None) -> None:
     with configured_tracker(spark) as tracker:
         job(spark, *paths, write=tracker.tracked(write_csv))
 
 
 def _salary_totals(spark: SparkSession, options: argparse.Namespace) -> None:
     """Total salaries per department from two CSV inputs."""
-    _tracked(spark, run_salary_job, options.employees, options.departments, options.output)
+    paths = (options.employees, options.departments, options.output, options.rejects)
+    _tracked(spark, run_salary_job, *paths)
 
 
 def _page_views(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write busy pages with their site names, and their counts."""
-    paths = (options.views, options.domains, options.enriched, options.counts)
+    paths = (options.views, options.domains, options.enriched, options.counts, options.rejects)
     _tracked(spark, run_page_view_job, *paths)
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run both jobs on raw feeds, and write beside their outputs what each file contributed."""
+    outputs = Outputs(*(f"{options.output}/{name}" for name in Outputs._fields))
+    lookups = read_departments(spark, options.departments), read_lookup(spark, options.domains)
+    feeds = Feed(options.employees), Feed(options.views)
+    account = reconcile_feeds(spark, *feeds, *lookups, outputs)
+    write_csv(account, f"{options.output}/account", header=True, single_file=True)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run SQL files over Parquet tables, and write each result under the name of its file."""
+    inputs = {name: spark.read.parquet(path) for name, path in options.table}
+    writes = [
+        SqlWrite(file.stem, file.read_text(encoding="utf-8"), f"{options.output}/{file.stem}")
+        for file in options.files
+    ]
+    run_sql_script(spark, inputs, writes)
+
+
 def _copy(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite CSV files through their inferred types, without headers."""
     _tracked(spark, run_copy_job, options.input, options.output)
@@ -158,22 +197,32 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
     if options.job == "page-views":
         domains = load_table(spark, source, "domain_codes")
-        running = [page_views.start_enrichment(watch("page_views"), domains, output, interval)]
+        running = page_views.start_enrichment(watch("page_views"), domains, output, interval)
     elif options.job == "hourly-views":
         running = page_views.start_hourly_totals(watch("page_views"), output, interval=interval)
     elif options.job == "file-index":
-        files = watch_stored_files(spark, source, options.files_per_batch)
-        running = [plans.start_file_index(files, output, interval=interval)]
+        running = plans.start_folder_index(spark, source, output, interval)
     else:
         table, start = _TABLE_STREAMS[options.job]
-        running = [start(watch(table), output, interval=interval)]
-    await_all(running)
+        running = start(watch(table), output, interval=interval)
+    running.awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run an analysis over a folder of Parquet tables."""
-    result = QUERIES[options.name](spark, options.data_dir)
+    query = QUERIES[options.name]
+    result = query(spark, options.data_dir, **_arguments(query, dict(options.set)))
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
+
+
+def _arguments(query: Callable, texts: dict[str, str]) -> dict[str, object]:
+    """Convert each text to the type of the default value of its parameter."""
+    readers = {date: date.fromisoformat, int: int, str: str, tuple: lambda text: text.split(",")}
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    kinds = {parameter.name: type(parameter.default) for parameter in parameters}
+    if unknown := sorted(texts.keys() - kinds.keys()):
+        raise ValueError(f"{query.__name__} takes {sorted(kinds)}, not {unknown}.")
+    return {name: readers[kinds[name]](text) for name, text in texts.items()}

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabletrace.graph import columns, datasets, fallout
+from tabletrace.graph import columns, datasets, fallout, trail
 from tabletrace.sources.tables import load_runs, load_table
 
 PERSONAL_COLUMNS = ("name", "gender", "salary")
@@ -58,3 +58,8 @@ def failed_run_fallout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed runs, and all runs that built on their output."""
     messages = load_table(spark, data_dir, "recorder_messages")
     return fallout.failed_run_fallout(load_runs(spark, data_dir), messages)
+
+
+def dataset_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run whose output went into each dataset's present content."""
+    return trail.audit_trail(load_runs(spark, data_dir))

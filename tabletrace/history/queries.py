@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tabletrace.history import catalog, changes, current, drift, provenance, versions
+from tabletrace.history import catalog, changes, current, drift, provenance, repeats, versions
 from tabletrace.scratch import scratch_folder
-from tabletrace.sources.tables import arrival_batches, load_runs
+from tabletrace.sources.tables import before_and_from, load_runs
 
 
 def dataset_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +66,16 @@ def column_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.column_formulas(load_runs(spark, data_dir))
 
 
-def current_lineage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dataset's current column lineage, loaded batch by batch into a stored table."""
+def repeated_computations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joins and aggregations that several jobs compute alike from the same inputs."""
+    return repeats.repeated_computations(load_runs(spark, data_dir))
+
+
+def current_lineage_upsert(
+    spark: SparkSession, data_dir: str, second_batch: date = date(2025, 3, 1)
+) -> DataFrame:
+    """Each dataset's current column lineage, loaded into a stored table in two batches."""
     table = current.CurrentLineage(spark, scratch_folder(spark, "current-lineage"))
-    for batch in arrival_batches(load_runs(spark, data_dir)):
+    for batch in before_and_from(load_runs(spark, data_dir), "arrived_at", second_batch):
         table.load(batch)
     return table.read()

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabletrace.monitoring import estimates, models, summaries
 from tabletrace.scratch import scratch_folder
-from tabletrace.sources.tables import load_runs, load_table
+from tabletrace.sources.tables import before_and_from, load_runs, load_table
 
-# Models learn from the runs before this day and score the others.
+# Unless they are given another day, models learn from the runs before this one and score the others.
 FIRST_SCORED_DAY = date(2025, 3, 17)
 
 
@@ -51,17 +51,21 @@ def approx_hot_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.hot_source_columns(load_runs(spark, data_dir))
 
 
-def run_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_failure_model(
+    spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
+) -> DataFrame:
     """The risk of failure of later runs, learned from earlier ones."""
-    earlier, later = _split_features(spark, data_dir)
+    earlier, later = _split_features(spark, data_dir, first_scored_day)
     path = scratch_folder(spark, "failure-model")
     models.train_failure_model(earlier, path)
     return models.score_failure_risk(later, path)
 
 
-def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_duration_model(
+    spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
+) -> DataFrame:
     """The expected duration of later runs, learned from earlier ones."""
-    earlier, later = _split_features(spark, data_dir)
+    earlier, later = _split_features(spark, data_dir, first_scored_day)
     path = scratch_folder(spark, "duration-model")
     models.train_duration_model(earlier, path)
     return models.predict_durations(later, path)
@@ -76,7 +80,5 @@ def _runs_and_messages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return load_runs(spark, data_dir), load_table(spark, data_dir, "recorder_messages")
 
 
-def _split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    features = models.run_features(*_runs_and_messages(spark, data_dir))
-    midnight = f"TIMESTAMP_NTZ '{FIRST_SCORED_DAY.isoformat()}'"
-    return features.where(f"ts < {midnight}"), features.where(f"ts >= {midnight}")
+def _split_features(spark: SparkSession, data_dir: str, day: date) -> tuple[DataFrame, DataFrame]:
+    return before_and_from(models.run_features(*_runs_and_messages(spark, data_dir)), "ts", day)

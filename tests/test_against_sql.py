@@ -8,7 +8,7 @@ from tabletrace.catalogue import QUERIES
 from tabletrace.plain_sql import duckdb_sql
 from tests.support import assert_matches_sql
 
-# Their results are estimates, or leave a choice. They have tests of their own.
+# Their results are estimates, leave a choice or need recursion. They have tests of their own.
 WITHOUT_SQL = {
     "approx_dataset_readers",
     "approx_hot_source_columns",
@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     "plan_change_explanation",
     "plan_shape_clusters",
     "redundant_datasets",
+    "repeated_computations",
     "run_duration_model",
     "run_failure_model",
 }

@@ -9,6 +9,7 @@ from tabletrace.jobs.queries import left_join
 from tabletrace.recorders.archive import read_archive
 from tabletrace.recorders.snapshot import read_snapshot
 from tabletrace.recorders.stored import SIDECAR_NAME
+from tabletrace.sources.tables import load_runs
 from tabletrace.streaming.page_views import read_enriched
 from tabletrace.streaming.plans import read_file_index
 from tests.support import assert_rows, command, lines_in, settings, write_file
@@ -54,3 +55,12 @@ def test_help_lists_the_analyses(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["query", "--help"])
     assert "downstream_impact: All datasets that" in capsys.readouterr().out
+
+
+def test_an_analysis_takes_its_parameters(spark, data_dir, tmp_path):
+    arguments = ("query", "run_duration_model", data_dir, "--output", tmp_path / "out", "--set")
+    command(spark, *arguments, "first_scored_day=2025-03-28")
+    scored = spark.read.parquet(str(tmp_path / "out")).join(load_runs(spark, data_dir), "plan_id")
+    assert scored.selectExpr("string(date(min(ts)))").first()[0] == "2025-03-28"
+    with pytest.raises(ValueError, match="first_scored_day"):
+        command(spark, *arguments, "day=2025-03-28")
