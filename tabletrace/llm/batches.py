@@ -1,57 +1,23 @@
-"""Running this package's Python code on executors, over Arrow batches of bounded size."""
+"""Working on Arrow batches in slices of bounded size."""
 
 from __future__ import annotations
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabletrace.scratch import shared_folder
-from tabletrace.sources.filesystem import write_bytes
+from tabletrace.operators.columns import quoted
+from tabletrace.workers import supply_package
 
 # The text that a task works on at once. Its arrays take some tens of times as much memory.
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = (1 << 15) - 1
 
-_PACKAGE = Path(__file__).parents[1]
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def supply_package(spark: SparkSession) -> None:
-    """Make tabletrace importable on every executor, including those that start later."""
-    context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{shared_folder(spark)}/tabletrace-{uuid.uuid4().hex}.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _supplied.add(context)
-
-
-def map_batches(
-    rows: DataFrame,
-    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """`mapInArrow` for a function of this package."""
-    supply_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
-
 
 def whole_text(column: str) -> Column:
     """A text column with null read as empty, and bytes that are not UTF-8 as U+FFFD."""
@@ -80,11 +46,6 @@ def with_computed(
     return rows.select(*others, F.inline(F.array(computed(source))))
 
 
-def quoted(name: str) -> str:
-    """A column name that Spark takes literally, dots included."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def slices(values: pa.Array) -> Iterator[slice]:
     """Consecutive runs of texts or lists within the slice limits; a longer value stands alone."""
     if pa.types.is_list(values.type):

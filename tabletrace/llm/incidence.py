@@ -11,7 +11,6 @@ document is no hot key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import count, pairwise
 
@@ -24,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tabletrace.llm.batches import map_batches, offsets_of, packed, slices, unpacked, whole_text
+from tabletrace.llm.batches import offsets_of, packed, slices, unpacked, whole_text
 from tabletrace.llm.words import split_words
+from tabletrace.operators.parallelism import shuffle_partitions
+from tabletrace.workers import Batches, map_batches
 
 COLUMN_TYPE = "<u8"
 
@@ -67,8 +68,7 @@ def incidence_rows(documents: DataFrame, n_words: int, percent: int) -> DataFram
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_column_blocks = 2 * n_tasks + n_bytes // _TEXT_BYTES_PER_COLUMN_BLOCK
+    n_column_blocks = 2 * shuffle_partitions(texts) + n_bytes // _TEXT_BYTES_PER_COLUMN_BLOCK
     cell_schema = from_arrow_schema(_CELL).toDDL()
     # A task that runs again must cut the same row blocks, in whatever order its rows arrive.
     ordered = texts.withColumn("text_hash", F.xxhash64("text")).sortWithinPartitions(
@@ -114,8 +114,8 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cells(
-    n_words: int, n_column_blocks: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    n_words: int, n_column_blocks: int, batches: Batches
+) -> Batches:
     row_blocks = count(TaskContext.get().partitionId() * _BLOCKS_PER_TASK)
     block_width = (1 << (64 - _ROW_BITS)) // n_column_blocks << _ROW_BITS
     block_starts = np.arange(n_column_blocks, dtype=np.uint64) * np.uint64(block_width)

@@ -21,10 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletrace.llm.batches import map_batches, offsets_of, slices, whole_text, with_computed
+from tabletrace.llm.batches import offsets_of, slices, whole_text, with_computed
 from tabletrace.llm.scripts import N_SCRIPTS, NO_LETTER, script_table
 from tabletrace.llm.viterbi import best_labels
 from tabletrace.llm.words import split_words
+from tabletrace.workers import Batches, map_batches
 
 UNDETERMINED = "und"
 
@@ -131,8 +132,8 @@ class _Spelling:
 
 
 def _count_features(
-    languages: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    languages: list[str], batches: Batches
+) -> Batches:
     counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_N_FEATURES))
     for batch in batches:
         for language in batch["lang"].unique():

@@ -7,7 +7,6 @@ few blocks; any other vector is a block by itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 
@@ -16,12 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tabletrace.llm.batches import map_batches
 from tabletrace.llm.e8 import LatticeHash
 from tabletrace.llm.tiles import link_blocks, link_groups, with_blocks
 from tabletrace.operators.columns import grouped
 from tabletrace.operators.joins import join_side
 from tabletrace.scratch import checkpointed_alone, checkpointed_with
+from tabletrace.workers import Batches, map_batches
 
 _CROWD = 8
 _TABLES_FOR_CROWDS = 8
@@ -108,8 +107,8 @@ def _visits(vectors: DataFrame, key: str, lattice: LatticeHash) -> DataFrame:
 
 
 def _hash(
-    key: str, lattice: LatticeHash, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    key: str, lattice: LatticeHash, batches: Batches
+) -> Batches:
     for batch in batches:
         lengths = pc.list_value_length(batch["value"])
         for length in lengths.unique():

@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tabletrace.llm.batches import quoted
-from tabletrace.operators.columns import grouped
+from tabletrace.operators.columns import grouped, quoted
 from tabletrace.operators.joins import broadcast_if_small
 
 _STORED_SHARD, _STORED_SLOT = "tabletrace_shard", "tabletrace_slot"

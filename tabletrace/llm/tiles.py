@@ -10,7 +10,7 @@ is one row per item, so a large group of near copies never becomes a list of pai
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletrace.llm.batches import map_batches
 from tabletrace.operators.columns import grouped
 from tabletrace.operators.components import connected_components
 from tabletrace.operators.joins import join_side
 from tabletrace.scratch import checkpointed_alone
+from tabletrace.workers import Batches, map_batches
 
 # Given the `value` of the items of two blocks, tells which pairs are linked.
 Comparison = Callable[[pa.Array, pa.Array], np.ndarray]
@@ -68,7 +68,7 @@ def link_groups(items: DataFrame, links: DataFrame) -> DataFrame:
     return join_side(groups)
 
 
-def _link(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link(compare: Comparison, batches: Batches) -> Batches:
     for batch in batches:
         found = []
         for members, partners in zip(*batch.columns, strict=True):

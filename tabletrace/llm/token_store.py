@@ -8,7 +8,6 @@ therefore leave an unused file behind, but never a gap or a repeat.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -19,10 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletrace.llm.batches import SLICE_BYTES, SLICE_ROWS, map_batches, slices, whole_text
+from tabletrace.llm.batches import SLICE_BYTES, SLICE_ROWS, slices, whole_text
 from tabletrace.llm.plane_format import BIT_PLANES, BYTE_PLANES, PlaneReader, PlaneWriter
 from tabletrace.llm.token_ids import TextEncoder
+from tabletrace.operators.parallelism import spread
 from tabletrace.sources.filesystem import task_filesystem
+from tabletrace.workers import Batches, map_batches
 
 _MANIFEST = "task BIGINT, part BIGINT, name STRING, n_documents BIGINT, n_ids BIGINT"
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
@@ -72,8 +73,7 @@ def list_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """`(doc_id, start, ids)` for every stored document; `start` counts all ids before it."""
     read = partial(_read_files, *task_filesystem(spark, f"{folder}/ids"))
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = list_token_files(spark, folder).repartition(n_tasks)
+    files = spread(list_token_files(spark, folder))
     return map_batches(files, read, "doc_id BIGINT, start BIGINT, ids BINARY")
 
 
@@ -82,8 +82,8 @@ def _write_files(
     filesystem: FileSystem,
     root: str,
     settings: FileSettings,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
+    batches: Batches,
+) -> Batches:
     task = TaskContext.get().partitionId()
     documents = chain.from_iterable(
         zip(batch["doc_id"][part].to_pylist(), encoder(batch["text"][part]).to_pylist(), strict=True)
@@ -105,8 +105,8 @@ def _write_files(
 
 
 def _read_files(
-    filesystem: FileSystem, root: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    filesystem: FileSystem, root: str, batches: Batches
+) -> Batches:
     rows, n_bytes = [], 0
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
         with filesystem.open_input_file(f"{root}/{file['name']}") as stream:

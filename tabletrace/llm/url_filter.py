@@ -13,9 +13,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabletrace.llm.batches import quoted
 from tabletrace.llm.boosted_trees import fit_log_odds
-from tabletrace.operators.columns import aliased, evaluated_once, grouped
+from tabletrace.operators.columns import aliased, evaluated_once, grouped, quoted
 from tabletrace.operators.joins import join_side
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
