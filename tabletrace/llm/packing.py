@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabletrace.functions.arrays import let
 from tabletrace.llm.token_ids import ID_BYTES
 from tabletrace.operators.columns import grouped
 from tabletrace.scratch import checkpointed
@@ -154,8 +155,9 @@ def _cut(tokenised: DataFrame, capacity: int) -> DataFrame:
     if capacity < 1:
         raise ValueError("A sequence must hold at least one id.")
     size = capacity * ID_BYTES
-    parts = f"""transform(
-        sequence(0, (length(ids) - 1) DIV {size}), n -> substring(ids, 1 + n * {size}, {size}))"""
+    numbers = f"sequence(0, (length(whole) - 1) DIV {size})"
+    # Binding the ids once spares copying all of a long document for each of its pieces.
+    parts = let("whole", "ids", f"transform({numbers}, n -> substring(whole, 1 + n * {size}, {size}))")
     return (
         tokenised.where("length(ids) > 0")
         .selectExpr("doc_id", f"posexplode({parts}) AS (piece, ids)")
