@@ -13,7 +13,7 @@ from tabletrace.llm.compression_bands import QualityRules, fit_bands, judge_qual
 from tabletrace.llm.jaccard_join import drop_near_duplicates
 from tabletrace.llm.language_id import fit_languages, identify_languages
 from tabletrace.llm.packing import pack_documents
-from tabletrace.llm.queries import SEQUENCE_LENGTH, is_held_out, training_encoder
+from tabletrace.llm.queries import SEQUENCE_LENGTH, training_encoder
 from tabletrace.llm.tables import load_corpus_table
 from tabletrace.llm.token_ids import with_token_ids
 from tabletrace.scratch import scratch_folder
@@ -25,9 +25,12 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not mainly in one learnt language.
 
-    The model is learnt from the `lang` of these documents, so without any label none is kept.
+    The model is learnt from the `lang` of these documents. If they have no label to learn from,
+    all texts with a letter are kept.
     """
-    model = fit_languages(docs.where(~is_held_out()))
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(_beside_text(docs), model)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
