@@ -25,6 +25,8 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 1
 SEQUENCE_LENGTH = 4096
 N_SHARDS = 16
+# What a document weighs in a shard: the bytes of its text, and one for its end.
+SIZE = "coalesce(octet_length(text), 0) + 1L"
 URL_RULES = (
     Rule("allow", "org", "/"),
     Rule("block", "example.org", "/es/"),
@@ -104,7 +106,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshard the files of `documents` into shards of equal bytes, and read those back."""
-    size = F.expr("coalesce(octet_length(text), 0) + 1L")
+    size = F.expr(SIZE)
     old = table_layout(spark, table_path(data_dir, "documents"), N_SHARDS)
     new = reshard(spark, old, [1] * N_SHARDS, size, scratch_folder(spark, "shards")).layout
     return read_shards(spark, new).select(

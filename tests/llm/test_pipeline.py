@@ -9,7 +9,11 @@ import pytest
 
 import corpus_pipeline
 from tabletrace.llm import queries
+from tabletrace.llm.__main__ import main
+from tabletrace.llm.shard_layout import load_layout, read_shards
 from tabletrace.llm.tables import load_corpus_table
+from tabletrace.llm.token_ids import vocabulary_path
+from tabletrace.llm.token_store import read_token_store
 from tests.llm.corpora import edited, prose, table, with_clashes
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING"
@@ -43,6 +47,30 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def test_without_any_label_texts_with_a_letter_are_kept(spark, tmp_path):
+    docs = table(spark, [(1, "é", None), (2, "12", None), (3, None, None)], DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.collect() == [(1, "é", None)]
+
+
+def test_the_commands_write_their_outputs(spark, tmp_path):
+    source = f"{tmp_path}/documents.parquet"
+    table(spark, [(n, prose(n, 60)) for n in range(6)]).write.parquet(source)
+    tokenizer = ["--tokenizer", vocabulary_path(queries.WORD_VOCABULARY)]
+    main(["report", "compression_quality", str(tmp_path), f"{tmp_path}/report"], spark)
+    main(["pack", source, f"{tmp_path}/packed", *tokenizer], spark)
+    main(["store", source, f"{tmp_path}/store", *tokenizer], spark)
+    main(["reshard", source, f"{tmp_path}/two", "--shards", "2", "--plain"], spark)
+    main(["reshard", f"{tmp_path}/two", f"{tmp_path}/three", "--shards", "3"], spark)
+
+    assert spark.read.parquet(f"{tmp_path}/report").where("kept").count() == 6
+    (sequence,) = spark.read.parquet(f"{tmp_path}/packed").collect()
+    stored = {row.doc_id: row.ids for row in read_token_store(spark, f"{tmp_path}/store").collect()}
+    assert sequence.ids == b"".join(stored[doc_id] for doc_id in sequence.doc_ids)
+    shards = read_shards(spark, load_layout(spark, f"{tmp_path}/three"))
+    assert sorted(row.shard for row in shards.collect()) == [0, 0, 1, 1, 2, 2]
+
+
 def test_quality_rules_keep_the_good_sample_documents(spark, data_dir):
     judged = queries.compression_quality(spark, data_dir).where("NOT base_failed")
     labelled = judged.join(load_corpus_table(spark, data_dir, "labels"), "doc_id")
