@@ -10,17 +10,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tabletrace.llm.batches import packed, whole_text, with_computed
+from tabletrace.llm.batches import packed, unpacked, whole_text, with_computed
 from tabletrace.llm.words import WordCache, Words, split_words
 
 # Ids travel between operators as byte strings of little-endian unsigned 32-bit numbers.
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_SPACING_PROBE = " It's  one,\n\ttwo \x0b3\x0c4\r\n"
+_PUNCTUATION = ".,;:!?*#$%&)"
+_PROBE = " It's  One,\n\tTWO?! \x0b3.\x0cfour).\r\n"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -39,10 +41,10 @@ class TextEncoder:
         self._definition, self._end_id = spark.sparkContext.broadcast(definition), end_id
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        cache, ignores_spacing = _load(self._definition.value)
+        cache, takes_words = _load(self._definition.value)
         numbers = np.arange(len(texts) + 1)
-        words = split_words(texts) if ignores_spacing else Words(texts, numbers[:-1], numbers)
-        ids, bounds = cache.token_ids(words)
+        whole = Words(texts, numbers[:-1], numbers)
+        ids, bounds = _word_by_word(cache, texts) if takes_words else cache.token_ids(whole)
         return packed(np.insert(ids, bounds[1:], self._end_id), bounds + numbers)
 
 
@@ -52,11 +54,25 @@ def with_token_ids(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
     return with_computed(documents, source, lambda texts: {"ids": encoder(texts)}, "ids BINARY")
 
 
+def _word_by_word(cache: WordCache, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Encode each distinct word once, and a word of letters apart from its case and punctuation."""
+    words = split_words(texts)
+    stems = pc.ascii_rtrim(words.vocabulary, _PUNCTUATION)
+    is_plain = pc.utf8_is_alpha(stems)
+    lowered = pc.if_else(is_plain, pc.ascii_lower(words.vocabulary), words.vocabulary)
+    data, starts = unpacked(lowered, "u1")
+    cuts = np.repeat(starts, 2)[:-1]
+    cuts[1::2] += pc.if_else(is_plain, pc.binary_length(stems), 0).to_numpy()
+    halves = packed(data, cuts).cast(pa.string()).dictionary_encode()
+    pairs = Words(halves.dictionary, halves.indices.to_numpy(), 2 * np.arange(len(starts)))
+    return words.spelled_with(packed(*cache.token_ids(pairs)))
+
+
 @lru_cache(maxsize=1)
 def _load(definition: str) -> tuple[WordCache, bool]:
     """The tokenizer behind a cache, and whether it may be given a text word by word.
 
-    That holds if it drops white space, and saves nine tenths of its work on ordinary prose.
+    That holds if it drops white space and case, and saves nearly all of its work on prose.
     """
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -71,5 +87,5 @@ def _load(definition: str) -> tuple[WordCache, bool]:
             for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False)
         ]
 
-    by_words = b"".join(encode(_SPACING_PROBE.split()))
-    return WordCache(encode), encode([_SPACING_PROBE]) == [by_words]
+    cache = WordCache(encode)
+    return cache, encode([_PROBE]) == [_word_by_word(cache, pa.array([_PROBE]))[0].tobytes()]

@@ -29,6 +29,11 @@ class Words:
         dropped_before = np.searchsorted(np.flatnonzero(~kept), self.bounds)
         return Words(self.vocabulary, self.ids[kept], self.bounds - dropped_before)
 
+    def spelled_with(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids and each text's bounds among them, given the packed ids of each word."""
+        ids, starts = unpacked(encoded.cast(pa.large_binary()).take(self.ids), "<u4")
+        return ids, starts[self.bounds]
+
 
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters other than ASCII white space, in texts that are not null."""
@@ -56,5 +61,4 @@ class WordCache:
             self._n_bytes += _ENTRY_BYTES + len(vocabulary[index]) + len(ids)
         if self._n_bytes > self._max_bytes:
             self._known, self._n_bytes = {}, 0
-        ids, starts = unpacked(pa.array(encoded, pa.large_binary()).take(words.ids), "<u4")
-        return ids, starts[words.bounds]
+        return words.spelled_with(pa.array(encoded, pa.large_binary()))
