@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from enum import IntEnum
 
 import numpy as np
@@ -23,6 +23,7 @@ PRIOR_WEIGHTS = {
     "is_title": 4.0,
     "precedes_title": -3.0,
     "in_densest_element": 4.0,
+    "in_signed_post": -5.0,
     "claims_copyright": -3.5,
 }
 
@@ -42,9 +43,12 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|no|with|without|tag|category)[-_]\S*")
 _PARAGRAPH_TAGS = frozenset("blockquote p pre".split())
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
-# What an element gains from the text of its children, its grandchildren, and so on.
-_CREDIT_SHARES = (1.0, 0.6, 0.3)
-_TITLE_BONUS = 2.5
+# In the search for the densest element: the share of a group of like children's text that counts
+# for their parent, the factors for a title, an article tag and a signed post, and the amount of
+# text after which more counts half, since comments follow the article.
+_PARENT_SHARE = 0.6
+_TITLE_FACTOR, _ARTICLE_FACTOR, _POST_FACTOR = 4.0, 4.0, 0.1
+_FADING_CHARS = 1500
 
 
 class Mark(IntEnum):
@@ -60,6 +64,7 @@ def describe_blocks(page: Page) -> tuple[np.ndarray, np.ndarray]:
     """The features of each block, in the order of `PRIOR_WEIGHTS`, and its `Mark`."""
     outline = _Outline(page)
     in_densest, in_article = outline.beneath(outline.densest), outline.beneath(outline.article)
+    in_post = outline.in_signed_posts()
     features, marks = [], []
     for place, block in enumerate(page.blocks):
         owner = page.elements[page.elements[block.element].owner]
@@ -75,6 +80,7 @@ def describe_blocks(page: Page) -> tuple[np.ndarray, np.ndarray]:
                 place == outline.title,
                 place < outline.title,
                 in_densest[block.element],
+                in_post[block.element],
                 "©" in block.text and len(block.text) < 300,
             )
         )
@@ -106,6 +112,7 @@ class _Outline:
             flag and not self.is_boilerplate[block.element]
             for flag, block in zip(is_title, page.blocks, strict=True)
         ]
+        self._is_post = self._signed_posts()
         self.densest = self._densest(self._totals(is_title))
         self.article = self._article()
         self.title = self._title(is_title)
@@ -117,6 +124,15 @@ class _Outline:
             is_inside.append(number == top or is_inside[element.parent])
         return is_inside
 
+    def in_signed_posts(self) -> list[bool]:
+        """For each element, whether it lies in a signed post that is not the article itself."""
+        is_inside, number = list(self._is_post), self.densest
+        while number:
+            is_inside[number], number = False, self._elements[number].parent
+        for number, element in enumerate(self._elements):
+            is_inside[number] |= is_inside[element.parent]
+        return is_inside
+
     def _totals(self, amounts: list[int]) -> list[int]:
         """For each element, the sum of the amounts of all blocks within it."""
         totals = [0] * len(self._elements)
@@ -130,7 +146,8 @@ class _Outline:
         """A mark holds for everything within it, unless it wraps the title and most of the text."""
         is_marked, in_content, in_titled_article = [False], [False], [False]
         for number, element in enumerate(self._elements[1:], 1):
-            names, parent, is_article = self._names[number], element.parent, element.tag == "article"
+            names, parent = self._names[number], element.parent
+            is_article = element.tag == "article"
             marked = (
                 element.tag in _BOILERPLATE_TAGS
                 or not names.isdisjoint(_BOILERPLATE_WORDS)
@@ -144,18 +161,54 @@ class _Outline:
             in_titled_article.append(in_titled_article[parent] or (is_article and n_titles[number]))
         return is_marked
 
+    def _signed_posts(self) -> list[bool]:
+        """Elements of a few blocks without a heading that open with a linked name or a date."""
+        n_blocks = self._totals([1] * len(self._blocks))
+        n_headings = self._totals([self._elements[owner].tag in HEADINGS for owner in self._owners])
+        is_post, is_opened = [False] * len(self._elements), [False] * len(self._elements)
+        for block, number in zip(self._blocks, self._owners, strict=True):
+            signs = len(block.text) < 60 and (block.link_chars or re.search(r"\d", block.text))
+            while number and not is_opened[number]:
+                is_post[number] = bool(signs) and 1 < n_blocks[number] < 7 and not n_headings[number]
+                is_opened[number], number = True, self._elements[number].parent
+        return is_post
+
     def _densest(self, n_titles: list[int]) -> int:
-        n_blocks, credits = self._totals([1] * len(self._blocks)), Counter({0: 0.0})
+        credits = self._credits()
+        has_prose = self._totals([block.text.endswith(_SENTENCE_ENDS) for block in self._blocks])
+        # A title vouches for the least element that holds both it and a sentence.
+        is_headed = [
+            bool(n_titles[number] and has_prose[number]) and "header" not in names
+            for number, names in enumerate(self._names)
+        ]
+        has_headed_child = {e.parent for n, e in enumerate(self._elements) if is_headed[n]}
+        in_titled, in_article = [False], [False]
+        for number, element in enumerate(self._elements[1:], 1):
+            is_least = is_headed[number] and number not in has_headed_child
+            in_titled.append(is_least or in_titled[element.parent])
+            in_article.append(element.tag == "article" or in_article[element.parent])
+            credits[number] *= _TITLE_FACTOR ** in_titled[-1] * _ARTICLE_FACTOR ** in_article[-1]
+        return max(range(len(credits)), key=credits.__getitem__)
+
+    def _credits(self) -> list[float]:
+        """The plain text that each element holds directly, or through children that look alike."""
+        n_blocks, credits = self._totals([1] * len(self._blocks)), [0.0] * len(self._elements)
+        n_before = _FADING_CHARS
         for block, owner in zip(self._blocks, self._owners, strict=True):
             if not self.is_boilerplate[block.element]:
+                n_plain = len(block.text) - block.link_chars
                 holder = owner if n_blocks[owner] > 1 else self._elements[owner].parent
-                for share in _CREDIT_SHARES:
-                    bonus = _TITLE_BONUS if holder and n_titles[holder] else 1
-                    credits[holder] += share * bonus * (len(block.text) - block.link_chars)
-                    if not holder:
-                        break
-                    holder = self._elements[holder].parent
-        return max(credits, key=credits.get)
+                credits[holder] += math.log1p(n_plain / n_before)
+                n_before += n_plain
+        by_look: dict[int, Counter] = defaultdict(Counter)
+        for number, element in reversed(list(enumerate(self._elements))):
+            credits[number] += _PARENT_SHARE * max(by_look.pop(number, {}).values(), default=0)
+            if credits[number]:
+                credits[number] *= _POST_FACTOR ** self._is_post[number]
+                credits[number] *= 1 - self.link_chars[number] / self.chars[number]
+                look = element.tag, element.attributes.get("class")
+                by_look[element.parent][look] += credits[number]
+        return credits
 
     def _article(self) -> int:
         """The nearest `article` element around the densest one, or else the nearest marked one."""

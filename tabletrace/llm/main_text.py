@@ -2,8 +2,8 @@
 
 Each text block is a node. A logistic classifier prices both labels for it, and the difference of
 those costs is its capacity from the source or to the sink. Edges tie it to the block before it,
-the more firmly the closer they are in the element tree, and to the last block with the same
-parent. The cut keeps a short line amid an article and drops a stray sentence amid menus.
+the more firmly the closer they are in the element tree, and to the last block with the same tag
+and parent. The cut keeps a short line amid an article and drops a stray sentence amid menus.
 """
 
 from __future__ import annotations
@@ -78,15 +78,15 @@ def content_blocks(page: Page, weights: Sequence[float] = DEFAULT_WEIGHTS) -> li
 
 
 def _ties(page: Page) -> Iterator[tuple[int, int, int]]:
-    last_child: dict[int, int] = {}
+    last_alike: dict[tuple[int, str], int] = {}
     for place, block in enumerate(page.blocks):
         if place:
             # Siblings are two steps apart; every further step halves the tie.
             yield place - 1, place, _NEIGHBOUR_TIE >> max(block.distance - 2, 0)
-        parent = page.elements[page.elements[block.element].owner].parent
-        if parent in last_child:
-            yield last_child[parent], place, _SIBLING_TIE
-        last_child[parent] = place
+        owner = page.elements[page.elements[block.element].owner]
+        if (owner.parent, owner.tag) in last_alike:
+            yield last_alike[owner.parent, owner.tag], place, _SIBLING_TIE
+        last_alike[owner.parent, owner.tag] = place
 
 
 def _extract(weights: Sequence[float], sources: pa.Array) -> dict[str, pa.Array]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,14 +32,17 @@ ODD_TEXTS = [
 ]
 
 
+@cache
+def _vocabulary(language: str) -> tuple[list[str], list[float]]:
+    spelling, ranks = random.Random(language), range(1500)
+    words = [spelling.choices(SYLLABLES[language], k=1 + rank.bit_length() // 3) for rank in ranks]
+    return list(map("".join, words)), [1 / (rank + 8) for rank in ranks]
+
+
 def prose(seed: int, n_words: int, language: str = "north") -> str:
     """Sentences of words whose frequencies fall off like those of real ones."""
-    spelling, draw = random.Random(language), random.Random(seed)
-    vocabulary = [
-        "".join(spelling.choices(SYLLABLES[language], k=1 + rank.bit_length() // 3))
-        for rank in range(1500)
-    ]
-    words = draw.choices(vocabulary, [1 / (rank + 8) for rank in range(1500)], k=n_words)
+    draw = random.Random(seed)
+    words = draw.choices(*_vocabulary(language), k=n_words)
     return " ".join(word + "." * (draw.random() < 0.1) for word in words)
 
 

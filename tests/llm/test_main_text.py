@@ -35,6 +35,9 @@ LAYOUTS = {
         <div><h3>Others</h3><p>{y}</p><ul>{menu}</ul></div></div>
         <div><div><b>ann</b><p>{y}</p></div><div><b>bo</b><p>{x}</p></div></div>
         <div>&copy; {x}</div>""",
+    "long comments": """<div><div><h1>{title}</h1><p>{0}</p><p>{1}</p><div><a href="/">{x}</a></div>
+        <p>{2}</p></div><div><div><div><a href="/">ann</a></div><p>{long}</p></div>
+        <div><div>bo, 3 May</div><p>{long}</p></div></div></div>""",
     "table": """<form><table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{0}<br><br>{1}<br><br>{2}
         <tr><td colspan=2>&copy; {y}</table></form>""",
     "split": """<nav>{menu}</nav><article><h1>{title}</h1><section><p>{0}</p></section>
