@@ -8,7 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabletrace.functions.arrays import closure, first_match, flat_map, indexed, let, node_digests, or_empty
+from tabletrace.functions.arrays import (
+    closure,
+    first_match,
+    flat_map,
+    indexed,
+    let,
+    node_digests,
+    or_empty,
+)
 from tabletrace.functions.json_text import JSON_STRING, canonical_text
 from tabletrace.history.runs import current_runs, datasets_of
 from tabletrace.operators.columns import evaluated_once, grouped
@@ -59,7 +67,9 @@ def _operation_nodes() -> str:
     """The steps and then the scans of a plan, as `node_digests` takes them."""
     is_alias = "step.name = 'SubqueryAlias' AND size(step.childIds) = 1"
     step = f"""struct(
-        step.id, IF({is_alias}, '', {_step_label()}) AS label, {or_empty("step.childIds")} AS inputs)"""
+        step.id,
+        IF({is_alias}, '', {_step_label()}) AS label,
+        {or_empty("step.childIds")} AS inputs)"""
     scan_label = f"""to_json(array(
         sort_array({datasets_of("scan.inputSources")}),
         transform({or_empty("scan.output")}, id -> lower({attribute("id")}.name))))"""
@@ -77,12 +87,15 @@ def _step_label() -> str:
     nodes = f"""transform(reached, node ->
         struct(node AS id, {_expression_label("node")} AS label, {_arguments("node")} AS inputs))"""
     resolved = "transform(roots, root -> meanings[int(array_position(reached, root)) - 1])"
+    outline = f"regexp_replace(params, r'{_REFERENCE}', '@')"
     label = f"""IF(exists(resolved, digest -> digest IS NULL), NULL,
-        to_json(concat(array(step.name, regexp_replace(params, r'{_REFERENCE}', '@')), resolved)))"""
+        to_json(concat(array(step.name, {outline}), resolved)))"""
     params = canonical_text("try_parse_json(coalesce(raw_params[step_no], 'null'))")
     bindings = {
         "params": params,
-        "offered": flat_map(or_empty("step.childIds"), "child", output_of("child", "steps", "scans")),
+        "offered": flat_map(
+            or_empty("step.childIds"), "child", output_of("child", "steps", "scans")
+        ),
         "roots": roots,
         "reached": reached,
         "meanings": node_digests(nodes),
@@ -99,9 +112,10 @@ def _arguments(node: str) -> str:
 
 
 def _expression_label(node: str) -> str:
-    function, constant = (first_match(f"{kind}_index", id_of(node)) for kind in ("function", "constant"))
+    function = first_match("function_index", id_of(node))
+    constant = first_match("constant_index", id_of(node))
+    place = f"array_position(offered, {id_of(node)})"
     return f"""CASE
-        WHEN {is_attribute(node)} THEN IF(
-            array_contains(offered, {id_of(node)}), string(array_position(offered, {id_of(node)})), NULL)
+        WHEN {is_attribute(node)} THEN IF({place} > 0, string({place}), NULL)
         WHEN {function} IS NOT NULL THEN to_json(array('function', {function}.name))
         WHEN {constant} IS NOT NULL THEN to_json(array('constant', {constant}.value)) END"""

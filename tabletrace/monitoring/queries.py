@@ -10,7 +10,7 @@ from tabletrace.monitoring import estimates, models, summaries
 from tabletrace.scratch import scratch_folder
 from tabletrace.sources.tables import before_and_from, load_runs, load_table
 
-# Unless they are given another day, models learn from the runs before this one and score the others.
+# By default, models learn from the runs before this day and score the others.
 FIRST_SCORED_DAY = date(2025, 3, 17)
 
 

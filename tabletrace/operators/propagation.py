@@ -148,9 +148,8 @@ def _propagate(
             broadcast_if_small(readers, seen["link_bytes"])
             .join(offers, "via")
             .where("node != origin AND (is_link OR is_new OR is_new_link)")
-            .selectExpr(
-                "node", "origin", "is_link", "hops + further AS hops", "is_new OR NOT is_link AS is_new"
-            )
+            .selectExpr("node", "origin", "is_link", "hops + further", "is_new OR NOT is_link")
+            .toDF(*state.columns)
         )
         state = reduce(taken.union(labels.selectExpr("node", "origin", "is_link", "hops", "false")))
 

@@ -70,7 +70,7 @@ def with_abbreviations(plans: DataFrame) -> DataFrame:
     name = f"IF({is_attribute('node')}, {attribute(id_of('node'))}.name, {function}.name)"
     digest = "coalesce(left(digests[int(array_position(spelled, node)) - 1], 12), 'loop')"
     entry = f"""struct(
-        node AS id, name AS name, concat(name, '#', {digest}) AS abbreviation, {pieces} AS pieces)"""
+        node AS id, name AS name, name || '#' || {digest} AS abbreviation, {pieces} AS pieces)"""
     entry = let("name", f"coalesce({name}, '?')", entry)
     plans = evaluated_once(plans, shared=f"transform(reused, node -> {entry})")
     short = "transform(shared, node -> struct(node.id, array('t' || node.abbreviation) AS pieces))"

@@ -49,11 +49,12 @@ def write_multiline_feed(rows: DataFrame, path: str) -> None:
     """Replace the folder `path` with a `multiline_feed`, which Spark's CSV writer cannot make."""
     options = {option: str(value) for option, value in DIALECT.items()}
     header = F.to_csv(F.struct(*map(F.lit, rows.columns)), options)
-    record = F.to_csv(F.struct("*"), options)
-    opens_file = F.expr("monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
-    lines = rows.select(record.alias("record"), opens_file.alias("opens_file")).select(
-        F.explode(F.when(F.col("opens_file"), F.array(header, "record")).otherwise(F.array("record")))
+    records = rows.select(
+        F.to_csv(F.struct("*"), options).alias("record"),
+        F.expr("monotonically_increasing_id() = bigint(spark_partition_id()) << 33 AS opens_file"),
     )
+    texts = F.when(F.col("opens_file"), F.array(header, "record")).otherwise(F.array("record"))
+    lines = records.select(F.explode(texts))
     # Even a table without rows gets one file with its header.
     lines = lines.union(rows.sparkSession.sql("SELECT 1").select(header))
     lines.write.mode("overwrite").text(path, lineSep=multiline_feed(path).record_end)
@@ -124,7 +125,9 @@ def checked_feed(
 
 def feed_records(checked: DataFrame, feed: Feed) -> DataFrame:
     """The columns of the data lines of `checked_feed`, which tracking takes for the feed's own."""
-    records = checked.where("NOT _is_header").drop("_file_path", "_is_header", "_reason", "_bad_text")
+    records = checked.where("NOT _is_header").drop(
+        "_file_path", "_is_header", "_reason", "_bad_text"
+    )
     return as_scan_of(records, feed.path)
 
 

@@ -75,7 +75,9 @@ def read_files(listing: DataFrame, folder: str, read: FileReader) -> DataFrame:
     read_all = partial(_read, *task_filesystem(spark, folder), qualified(spark, folder), read)
     schema = "file_path STRING, micros BIGINT, file_text STRING"
     texts = map_batches(spread(listing, "relative_path"), read_all, schema)
-    return texts.selectExpr("file_path", f"{from_epoch_micros('micros')} AS modified_at", "file_text")
+    return texts.selectExpr(
+        "file_path", f"{from_epoch_micros('micros')} AS modified_at", "file_text"
+    )
 
 
 def write_whole_files(files: DataFrame, root: str) -> DataFrame:
@@ -110,7 +112,9 @@ def _walk(
     yield pyarrow.RecordBatch.from_pylist([{"relative_path": path} for path in waiting], _ENTRY)
 
 
-def _read(filesystem: FileSystem, root: str, uri: str, read: FileReader, batches: Batches) -> Batches:
+def _read(
+    filesystem: FileSystem, root: str, uri: str, read: FileReader, batches: Batches
+) -> Batches:
     rows, n_bytes = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
         path, micros = file["relative_path"], file["modified_micros"]

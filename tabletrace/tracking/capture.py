@@ -62,7 +62,9 @@ class _Capture:
     def operation(self, node: JavaObject) -> str:
         name = node.nodeName()
         if name == "SubqueryAlias" and node.alias().startswith(_SCAN_ALIAS):
-            return self._add(self.scans, node, inputSources=[node.alias().removeprefix(_SCAN_ALIAS)])
+            return self._add(
+                self.scans, node, inputSources=[node.alias().removeprefix(_SCAN_ALIAS)]
+            )
         children = [self.operation(child) for child in items(node.children())]
         if name == "CTERelationRef" and node.cteId() in self._named_subqueries:
             children = [self._named_subqueries[node.cteId()]]
@@ -70,7 +72,9 @@ class _Capture:
             return self._add(self.scans, node, inputSources=_input_paths(node))
 
         enclosing, self._subqueries = self._subqueries, []
-        params = self._params(node, [column for child in children for column in self._outputs[child]])
+        params = self._params(
+            node, [column for child in children for column in self._outputs[child]]
+        )
         children, self._subqueries = children + self._subqueries, enclosing
         shown = "Project" if "origin" in params else name
         op_id = self._add(self.steps, node, name=shown, childIds=children, params=params)
@@ -149,7 +153,9 @@ class _Capture:
         if name == "OuterReference":
             return self._ref(expression.e())
         if name == "Literal":
-            self.constants.append({"id": self._next_expression_id(), "value": expression.toString()})
+            self.constants.append(
+                {"id": self._next_expression_id(), "value": expression.toString()}
+            )
             return {"__exprId": self.constants[-1]["id"]}
         if name in ("ScalarSubquery", "ListQuery", "Exists"):
             results = [{"__attrId": column} for column in self._subquery(expression.plan())]
@@ -165,7 +171,9 @@ class _Capture:
         return self._call(name.lower(), children)
 
     def _call(self, name: str, arguments: list[Reference]) -> Reference:
-        self.functions.append({"id": self._next_expression_id(), "name": name, "childRefs": arguments})
+        self.functions.append(
+            {"id": self._next_expression_id(), "name": name, "childRefs": arguments}
+        )
         return {"__exprId": self.functions[-1]["id"]}
 
     def _next_expression_id(self) -> str:

@@ -64,7 +64,13 @@ TABLES = {
         message(6, "plan", "r2", sent_at=DAYS[2]),
     ],
     "lineage_files": [
-        ("log", DAYS[0], json.dumps([{"lineage": plan(name), "timestamp": "2025-03-01 00:00:00.5"} for name in "ab"])),
+        (
+            "log",
+            DAYS[0],
+            json.dumps(
+                [{"lineage": plan(name), "timestamp": "2025-03-01 00:00:00.5"} for name in "ab"]
+            ),
+        ),
         sidecar("a", "a/", START_MS + 5),
         sidecar("b", "b", START_MS + 4),
         sidecar("c", "c"),
@@ -156,7 +162,14 @@ EXPECTED = {
         ("20250305", "Load", 1, 1, 0, 1, 0, 1, 0),
         ("20250306", "Mart", 1, 1, 0, 1, 0, 1, 0),
     ],
-    "downstream_impact": [("raw", "a", 1), ("raw", "b", 2), ("raw", "c", 3), ("a", "b", 1), ("a", "c", 2), ("b", "c", 1)],
+    "downstream_impact": [
+        ("raw", "a", 1),
+        ("raw", "b", 2),
+        ("raw", "c", 3),
+        ("a", "b", 1),
+        ("a", "c", 2),
+        ("b", "c", 1),
+    ],
     "dependency_cycles": [("b", "b", 2), ("c", "b", 2)],
     "rebuild_order": [("raw", "raw", 0), ("a", "a", 1), ("b", "b", 2), ("c", "c", 3)],
     "lineage_components": [(name, "a", 4) for name in ("raw", "a", "b", "c")],
@@ -166,7 +179,9 @@ EXPECTED = {
         ("b", "y", "a", "y", 1),
         ("c", "y", "a", "y", 2),
     ],
-    "failed_run_fallout": [("r1", "b", 0, "r1", False), ("r2", "c", 1, "r1", True), ("r3", "b", 2, "r1", False)],
+    "failed_run_fallout": [
+        ("r1", "b", 0, "r1", False), ("r2", "c", 1, "r1", True), ("r3", "b", 2, "r1", False)
+    ],
     "dataset_audit_trail": [
         ("a", "r4", "a", DAYS[4], 0, False),
         ("b", "r5", "b", DAYS[5], 0, False),
@@ -182,7 +197,9 @@ EXPECTED = {
 def folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("by-hand")
     for name, rows in TABLES.items():
-        pyarrow.parquet.write_table(local_table(spark, name, rows).toArrow(), path / f"{name}.parquet")
+        pyarrow.parquet.write_table(
+            local_table(spark, name, rows).toArrow(), path / f"{name}.parquet"
+        )
     return str(path)
 
 
@@ -193,9 +210,13 @@ def test_query(spark, folder, name):
 
 def test_an_outlier_is_over_three_times_the_median_of_five_or_more_runs(spark):
     durations = {"a": [1, 2, 4, 6, 15, 16, 0], "b": [1, 1, 1, 99]}
-    timed = [(f"{name}{n}", name, ns) for name, own in durations.items() for n, ns in enumerate(own)]
+    timed = [
+        (f"{name}{n}", name, ns) for name, own in durations.items() for n, ns in enumerate(own)
+    ]
     runs = runs_table(spark, *(run(plan_id, plan(name)) for plan_id, name, _ in timed))
-    events = (message(seq, "event", row[0], {"durationNs": row[2]}) for seq, row in enumerate(timed))
+    events = (
+        message(seq, "event", row[0], {"durationNs": row[2]}) for seq, row in enumerate(timed)
+    )
     assert_rows(duration_outliers(runs, messages_table(spark, *events)), [("a5", "a", 16, 5, 3.2)])
 
 
@@ -209,7 +230,9 @@ def test_computations_are_alike_by_content_and_not_by_id(spark):
         if "o3" in children:
             operations.append(step("o3", "SubqueryAlias", "o1", "k v", alias="t"))
         functions = [call("#on", "equalto", arguments)]
-        return json.dumps(plan(target, *operations, functions=functions, constants={"#one": "1", "#two": "2"}))
+        return json.dumps(
+            plan(target, *operations, functions=functions, constants={"#one": "1", "#two": "2"})
+        )
 
     alike = [
         joining("plain"),

@@ -68,7 +68,9 @@ def test_finished_labels_leave_the_state_in_a_chain_of_hubs(spark, monkeypatch):
         return stored, seen
 
     monkeypatch.setattr(propagation, "checkpointed_with", measured)
-    reached = propagation.all_origins(edge_table(spark, edges), spark.createDataFrame(seeds, "node INT"))
+    reached = propagation.all_origins(
+        edge_table(spark, edges), spark.createDataFrame(seeds, "node INT")
+    )
     expected = [(n, seed, hops) for (seed,) in seeds for n, hops in distances(seed, edges).items()]
     assert_rows(reached, expected)
     # Most labels are those of the first hub's readers. One pass holds them, and more follow it.

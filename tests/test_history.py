@@ -102,7 +102,9 @@ def test_current_lineage_ignores_order_and_repeats_of_batches(spark, tmp_path):
 
 def test_a_small_batch_leaves_the_files_of_other_datasets_alone(spark, tmp_path):
     def batch(n_datasets: int, day: int):
-        rows = (run(f"{day}-{n}", copy_plan("in", f"d{n}"), at(days=day)) for n in range(n_datasets))
+        rows = (
+            run(f"{day}-{n}", copy_plan("in", f"d{n}"), at(days=day)) for n in range(n_datasets)
+        )
         return runs_table(spark, *rows)
 
     table = CurrentLineage(spark, str(tmp_path))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-import pytest
 from pyspark.sql.types import StructType
 
 from tabletrace.jobs import csv_intake, page_views, salaries
@@ -101,7 +100,9 @@ def test_one_large_file_is_read_by_several_tasks_and_has_one_header(spark, tmp_p
     feed = Feed(write_file(tmp_path / "a.csv", "same,line\n" * 1000))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
         lines = feed_lines(spark, feed).selectExpr("_is_header", "spark_partition_id() AS task")
-        counts = lines.selectExpr("count(1)", "count_if(_is_header)", "count(DISTINCT task)").first()
+        counts = lines.selectExpr(
+            "count(1)", "count_if(_is_header)", "count(DISTINCT task)"
+        ).first()
     assert counts == (1000, 1, 10)
 
 

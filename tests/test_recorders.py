@@ -263,7 +263,9 @@ def test_no_file_is_passed_over_for_its_name_or_depth(spark, tmp_path):
     for name in names:
         write_file(tmp_path / name, [{"lineage": copy_plan("in", "out")}])
     # The cut file and the large data files are made up for the test.
-    others = {"part-cut.json": '[{"lineage": {', "a.csv": "1,2\n" * 10**6, "b.json": '{"x":1}\n' * 10**6}
+    others = {
+        "part-cut.json": '[{"lineage": {', "a.csv": "1,2\n" * 10**6, "b.json": '{"x":1}\n' * 10**6
+    }
     for name, text in others.items():
         write_file(tmp_path / name, text)
     entries = stored.stored_entries(stored.read_stored_files(spark, str(tmp_path)))

@@ -196,7 +196,9 @@ def test_a_backfilled_row_that_was_on_time_is_counted(spark, feed):
 def test_a_batch_in_order_reads_few_of_the_earlier_ones(spark, tmp_path):
     log = events.MessageLog(spark, str(tmp_path))
     for batch in range(12):
-        rows = message(2 * batch, "event", f"p{batch - 1}"), message(2 * batch + 1, "plan", f"p{batch}")
+        rows = message(
+            2 * batch, "event", f"p{batch - 1}"
+        ), message(2 * batch + 1, "plan", f"p{batch}")
         log.add(messages_table(spark, *rows), batch)
     affected = log.affected_by(11)
     assert len({Path(file).parent for file in affected.inputFiles()}) <= 4

@@ -144,10 +144,16 @@ def test_sql_is_traced_through_windows_generators_rollups_and_subqueries(spark,
     script = write_file(tmp_path / "mixed.sql", query)
     with recording_tables(spark, tmp_path):
         command(spark, "sql", tmp_path / "out", script, "--table", f"t={tmp_path}/t")
-    sources = dict(rolled="a", summed="b", windowed="c", scalar="e", listed="ad", beside="e", piece="bc")
+    sources = dict(
+        rolled="a", summed="b", windowed="c", scalar="e", listed="ad", beside="e", piece="bc"
+    )
     assert_rows(
         audit(spark, str(tmp_path)).select("target_column", "source_column", "source_dataset"),
-        [(target, name, f"file:{tmp_path}/t") for target, names in sources.items() for name in names],
+        [
+            (target, name, f"file:{tmp_path}/t")
+            for target, names in sources.items()
+            for name in names
+        ],
     )
     assert spark.read.parquet(str(tmp_path / "out/mixed")).count() == 2
 
