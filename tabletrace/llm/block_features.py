@@ -169,7 +169,9 @@ class _Outline:
         for block, number in zip(self._blocks, self._owners, strict=True):
             signs = len(block.text) < 60 and (block.link_chars or re.search(r"\d", block.text))
             while number and not is_opened[number]:
-                is_post[number] = bool(signs) and 1 < n_blocks[number] < 7 and not n_headings[number]
+                is_post[
+                    number
+                ] = bool(signs) and 1 < n_blocks[number] < 7 and not n_headings[number]
                 is_opened[number], number = True, self._elements[number].parent
         return is_post
 

@@ -86,7 +86,7 @@ def encode_documents(documents: DataFrame, ranks_path: str, round_trip: bool = F
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add `decoded`, the text of `ids`.
 
-    A null list gives an empty text. A null or unknown id, and bytes that are not UTF-8, give U+FFFD.
+    A null list gives an empty text. Null or unknown ids and broken characters give U+FFFD.
     """
     ids = F.expr("transform(coalesce(ids, array()), id -> coalesce(try_cast(id AS INT), -1))")
     decode = partial(_decode, _shared_ranks(encoded, ranks_path))

@@ -47,7 +47,7 @@ def _nearest_even(points: np.ndarray) -> np.ndarray:
 class LatticeHash:
     """Each table projects a unit vector at random onto `n_lattices` copies of E8 of scale `width`.
 
-    The nearest lattice points name its home cell. It also probes the `n_probes` nearest other cells.
+    The nearest lattice points name its home cell. It also probes the `n_probes` next nearest.
     """
 
     width: float

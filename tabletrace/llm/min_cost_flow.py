@@ -8,7 +8,7 @@ _UNREACHED = 1 << 60
 
 
 def cheapest_shipments(supplies: np.ndarray, room: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """`[source, sink]` amounts that ship all `supplies`, at integer `costs[source, sink]` a unit."""
+    """`[source, sink]` amounts that ship all `supplies` at the least integer `costs` a unit."""
     supplies, room = np.array(supplies, np.int64), np.array(room, np.int64)
     if supplies.sum() > room.sum():
         raise ValueError(f"There is room for {room.sum()} of {supplies.sum()} bytes.")

@@ -157,7 +157,9 @@ def _cut(tokenised: DataFrame, capacity: int) -> DataFrame:
     size = capacity * ID_BYTES
     numbers = f"sequence(0, (length(whole) - 1) DIV {size})"
     # Binding the ids once spares copying all of a long document for each of its pieces.
-    parts = let("whole", "ids", f"transform({numbers}, n -> substring(whole, 1 + n * {size}, {size}))")
+    parts = let(
+        "whole", "ids", f"transform({numbers}, n -> substring(whole, 1 + n * {size}, {size}))"
+    )
     return (
         tokenised.where("length(ids) > 0")
         .selectExpr("doc_id", f"posexplode({parts}) AS (piece, ids)")
@@ -173,7 +175,8 @@ def _cut(tokenised: DataFrame, capacity: int) -> DataFrame:
 def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Add `rank` from 0. The n pieces of a length are numbered in about √n lots of √n pieces."""
     lot_counts = [(length, round(n**0.5)) for length, n in histogram.items()]
-    dealt = pieces.join(_small_table(pieces, lot_counts, ("length", "n_lots")), "length").selectExpr(
+    by_length = _small_table(pieces, lot_counts, ("length", "n_lots"))
+    dealt = pieces.join(by_length, "length").selectExpr(
         "*", "pmod(xxhash64(doc_id, piece, ids_crc32), n_lots) AS lot"
     )
     lots = grouped(dealt, ["length", "lot"], n="count(1)").selectExpr(

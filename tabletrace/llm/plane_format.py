@@ -122,7 +122,9 @@ class PlaneReader:
     def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """Each document's id, the place of its first token in the file, and its token ids."""
         bounds = pairwise(offsets_of(self._documents["n_ids"]).tolist())
-        for (doc_id, has_id, _), (start, stop) in zip(self._documents.tolist(), bounds, strict=True):
+        for (doc_id, has_id, _), (start, stop) in zip(
+            self._documents.tolist(), bounds, strict=True
+        ):
             yield doc_id if has_id else None, start, self.read(start, stop)
 
     def _read_chunk(self, number: int) -> np.ndarray:

@@ -148,7 +148,9 @@ def _destinations(by_shard: Mapping[int, list[Block]], flows: np.ndarray, spare:
     shortfalls = np.zeros(flows.shape[1], np.int64)
     for (shard, own), amounts in zip(by_shard.items(), flows, strict=True):
         ends, start = offsets_of([block.n_bytes for block in own]), 0
-        receivers = sorted(np.flatnonzero(amounts).tolist(), key=lambda new: new != shard) or [spare]
+        receivers = sorted(
+            np.flatnonzero(amounts).tolist(), key=lambda new: new != shard
+        ) or [spare]
         for receiver in receivers:
             wanted = ends[start] + amounts[receiver] + shortfalls[receiver]
             stop = start + int(np.abs(ends[start:] - wanted).argmin())

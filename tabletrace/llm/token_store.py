@@ -42,6 +42,10 @@ class FileSettings:
         if self.plane_bits not in (BIT_PLANES, BYTE_PLANES) or self.chunk_ids < 1:
             raise ValueError("A plane holds 1 or 8 bits of each id, and a chunk at least one id.")
 
+    def is_full(self, writer: PlaneWriter) -> bool:
+        """Whether the next document belongs in a new file."""
+        return writer.n_ids >= self.file_ids or writer.n_documents >= self.file_documents
+
 
 def write_token_store(
     documents: DataFrame, encoder: TextEncoder, folder: str, settings: FileSettings = FileSettings()
@@ -86,7 +90,9 @@ def _write_files(
 ) -> Batches:
     task = TaskContext.get().partitionId()
     documents = chain.from_iterable(
-        zip(batch["doc_id"][part].to_pylist(), encoder(batch["text"][part]).to_pylist(), strict=True)
+        zip(
+            batch["doc_id"][part].to_pylist(), encoder(batch["text"][part]).to_pylist(), strict=True
+        )
         for batch in batches
         for part in slices(batch["text"])
     )
@@ -97,7 +103,7 @@ def _write_files(
             writer = PlaneWriter(stream, settings.plane_bits, settings.chunk_ids)
             for doc_id, ids in chain([first], documents):
                 writer.add(doc_id, ids)
-                if writer.n_ids >= settings.file_ids or writer.n_documents >= settings.file_documents:
+                if settings.is_full(writer):
                     break
             writer.finish()
         sizes = {"n_documents": writer.n_documents, "n_ids": writer.n_ids}
@@ -111,7 +117,9 @@ def _read_files(
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
         with filesystem.open_input_file(f"{root}/{file['name']}") as stream:
             for doc_id, start, ids in PlaneReader(stream).documents():
-                rows.append({"doc_id": doc_id, "start": file["start"] + start, "ids": ids.tobytes()})
+                rows.append(
+                    {"doc_id": doc_id, "start": file["start"] + start, "ids": ids.tobytes()}
+                )
                 n_bytes += ids.nbytes
                 if n_bytes >= SLICE_BYTES or len(rows) >= SLICE_ROWS:
                     yield pa.RecordBatch.from_pylist(rows, _DOCUMENTS)

@@ -106,7 +106,9 @@ def fit_url_model(
     rate = f"(sum(label) + {_SUFFIX_SMOOTHING / 2}D) / (count(1) + {_SUFFIX_SMOOTHING})"
     tables = {
         suffix: join_side(
-            grouped(parts, [suffix], **{f"{suffix}_count": "count(1)", f"{suffix}_block_rate": rate})
+            grouped(
+                parts, [suffix], **{f"{suffix}_count": "count(1)", f"{suffix}_block_rate": rate}
+            )
         )
         for suffix in _SUFFIXES
     }

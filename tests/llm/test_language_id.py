@@ -15,7 +15,9 @@ LABELLED = "text STRING, lang STRING"
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(seed, 200, name), name) for name in SYLLABLES for seed in range(10)]
-    return fit_languages(table(spark, [*rows, (None, "north"), ("x", None), ("1", "none")], LABELLED))
+    return fit_languages(
+        table(spark, [*rows, (None, "north"), ("x", None), ("1", "none")], LABELLED)
+    )
 
 
 def identified(spark, model, texts):
@@ -36,7 +38,9 @@ def test_lanes_find_the_best_path_of_every_sequence(penalty, silence):
     scores = (random.integers(-20, 1, (3, 2560)) * (random.random(2560) >= silence)).astype("i4")
     starts = np.array([0, 1, 128, 130, 1900])
     labels = best_labels(scores, starts, penalty)
-    for own, path in zip(np.split(scores, starts[1:], 1), np.split(labels, starts[1:]), strict=True):
+    for own, path in zip(
+        np.split(scores, starts[1:], 1), np.split(labels, starts[1:]), strict=True
+    ):
         total = own[path, range(len(path))].sum() - penalty * np.count_nonzero(np.diff(path))
         assert total == best_total(own, penalty)
         assert (path == best_labels(own, np.array([0]), penalty)).all()
@@ -80,7 +84,9 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 
 def test_null_ids_repeats_clashing_names_and_no_rows(spark, model):
     text = prose(7, 30, "south")
-    rows = with_clashes(table(spark, [(None, text), (1, text), (1, text)]), "lang", "score", "spans")
+    rows = with_clashes(
+        table(spark, [(None, text), (1, text), (1, text)]), "lang", "score", "spans"
+    )
     assert [row.lang_pred for row in identify_languages(rows, model).collect()] == ["south"] * 3
     assert identify_languages(rows.limit(0), model).count() == 0
     assert identify_languages(rows, fit_languages(rows.limit(0))).first().lang_pred == "und"

@@ -62,7 +62,9 @@ def test_the_cut_is_the_cheapest_labelling():
         ties = [(*draw.sample(range(len(preferences)), 2), draw.randint(0, 6)) for _ in range(10)]
 
         def cost(labels, preferences=preferences, ties=ties):
-            own = sum(abs(p) for p, kept in zip(preferences, labels, strict=True) if kept != (p > 0))
+            own = sum(
+                abs(p) for p, kept in zip(preferences, labels, strict=True) if kept != (p > 0)
+            )
             return own + sum(weight for a, b, weight in ties if labels[a] != labels[b]), sum(labels)
 
         cheapest = min(product([False, True], repeat=len(preferences)), key=cost)
@@ -112,6 +114,8 @@ def test_null_empty_deep_repeated_and_no_pages(spark):
     pages = table(spark, [(None, source) for source in sources], "page_id BIGINT, html STRING")
     pages = with_clashes(pages, "text", "n_chars", "examples")
     extracted = extract_main_text(pages, fit_block_weights(pages))
-    assert [row.text for row in extracted.collect()] == [*[""] * 3, "\n".join([line] * 5000), line, line]
+    assert [row.text for row in extracted.collect()] == [
+        *[""] * 3, "\n".join([line] * 5000), line, line
+    ]
     assert fit_block_weights(pages.limit(0)) == DEFAULT_WEIGHTS
     assert extract_main_text(pages.limit(0)).count() == 0

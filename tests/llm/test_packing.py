@@ -68,7 +68,10 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(spark, vocabulary):
 def test_sequences_hold_every_id_once(spark, either_size):
     random_ids = np.random.default_rng(0)
     sizes = [1, 63, 64, 65, 128, 3000, *[20] * 90, *random_ids.integers(1, 100, 150)]
-    rows = [(n, random_ids.integers(1 << 32, size=size, dtype="<u4").tobytes()) for n, size in enumerate(sizes)]
+    rows = [
+        (n, random_ids.integers(1 << 32, size=size, dtype="<u4").tobytes())
+        for n, size in enumerate(sizes)
+    ]
     placed = pack_documents(table(spark, rows, TOKENISED), 64, keep_ids=True)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed).collect()}
 
@@ -84,7 +87,9 @@ def test_sequences_hold_every_id_once(spark, either_size):
 
 
 def test_nulls_repeats_clashing_names_and_no_rows(spark):
-    rows = table(spark, [(1, bytes(8)), (1, bytes(8)), (None, bytes(4)), (2, None), (3, b"")], TOKENISED)
+    rows = table(
+        spark, [(1, bytes(8)), (1, bytes(8)), (None, bytes(4)), (2, None), (3, b"")], TOKENISED
+    )
     placed = pack_documents(with_clashes(rows, "length", "rank", "offset", "piece"), 5)
     assert_rows(
         placed.select("doc_id", "length", "sequence_id", "offset"),

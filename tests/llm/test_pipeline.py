@@ -121,4 +121,6 @@ def test_sample_shards_differ_by_less_than_the_largest_document(spark, data_dir)
 def test_every_sample_row_has_one_result(spark, data_dir, query, name):
     given = load_corpus_table(spark, data_dir, name)
     key = given.columns[0]
-    assert sorted(query(spark, data_dir).select(key).collect()) == sorted(given.select(key).collect())
+    assert sorted(
+        query(spark, data_dir).select(key).collect()
+    ) == sorted(given.select(key).collect())

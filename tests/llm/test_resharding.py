@@ -48,7 +48,9 @@ def test_shipments_cost_as_little_as_the_best_assignment():
 def test_dear_routes_are_avoided():
     blocks = [Block(shard, slot, 1, 10) for shard in (0, 1) for slot in range(4)]
     zones = [0, 1, 1, 0]
-    moves = plan_transfers(blocks, [1] * 4, lambda old, new: (old != new) + 9 * (zones[old] != zones[new]))
+    moves = plan_transfers(
+        blocks, [1] * 4, lambda old, new: (old != new) + 9 * (zones[old] != zones[new])
+    )
     assert Counter((move.shard, move.new_shard) for move in moves) == {(0, 3): 2, (1, 2): 2}
 
 
@@ -60,19 +62,25 @@ def test_growing_and_shrinking_move_only_the_surplus(spark, tmp_path, either_siz
     total = sum(shard_sizes(spark, old, rows).values())
 
     grown = reshard(spark, old, [1] * 4, size(), str(tmp_path / "grown"))
-    assert shard_sizes(spark, grown.layout, rows) == pytest.approx(dict.fromkeys(range(4), total / 4), abs=150)
+    assert shard_sizes(spark, grown.layout, rows) == pytest.approx(
+        dict.fromkeys(range(4), total / 4), abs=150
+    )
     assert sum(move.n_bytes for move in grown.transfers) == pytest.approx(total / 4, abs=150)
     assert len(set(old.files) & set(grown.layout.files)) >= 6
 
     saved = load_layout(spark, str(tmp_path / "grown"))
     shrunk = reshard(spark, saved, [1, 0, 3], size(), str(tmp_path / "shrunk"), max_blocks=200)
-    assert shard_sizes(spark, shrunk.layout, rows) == pytest.approx({0: total / 4, 2: total * 3 / 4}, abs=600)
+    assert shard_sizes(spark, shrunk.layout, rows) == pytest.approx(
+        {0: total / 4, 2: total * 3 / 4}, abs=600
+    )
     assert sum(move.n_bytes for move in shrunk.transfers) == pytest.approx(total / 2, abs=600)
     assert sum(shard_sizes(spark, old, rows).values()) == total
 
 
 def test_balanced_shards_are_left_alone(spark, tmp_path):
-    table(spark, [(n, "x") for n in range(8)]).coalesce(1).repartition(2).write.parquet(f"{tmp_path}/in")
+    table(
+        spark, [(n, "x") for n in range(8)]
+    ).coalesce(1).repartition(2).write.parquet(f"{tmp_path}/in")
     old = table_layout(spark, f"{tmp_path}/in", 2)
     result = reshard(spark, old, [1, 1], size(), f"{tmp_path}/out")
     assert (result.layout, result.transfers) == (old, [])
@@ -82,5 +90,7 @@ def test_balanced_shards_are_left_alone(spark, tmp_path):
 def test_odd_rows_clashing_names_and_no_rows(spark, tmp_path, rows):
     clashing = with_clashes(table(spark, rows), "shard", "Slot", "size", "row", "uri", "_metadata")
     clashing.write.parquet(f"{tmp_path}/in")
-    result = reshard(spark, table_layout(spark, f"{tmp_path}/in", 1), [1] * 16, size(), f"{tmp_path}/out")
+    result = reshard(
+        spark, table_layout(spark, f"{tmp_path}/in", 1), [1] * 16, size(), f"{tmp_path}/out"
+    )
     assert set(shard_sizes(spark, result.layout, rows)) <= set(range(16))

@@ -58,7 +58,9 @@ def test_damage_is_noticed_and_stays_within_its_chunk():
 
 def test_a_store_holds_all_documents_in_order(spark, tmp_path, as_if_large):
     texts = [*ODD_TEXTS, *(prose(seed, 10 * seed) for seed in range(40))]
-    rows = [(20 - 3 * n, text) for n, text in enumerate(texts)] + [(None, "z"), *[(99, "twice")] * 2]
+    rows = [
+        (20 - 3 * n, text) for n, text in enumerate(texts)
+    ] + [(None, "z"), *[(99, "twice")] * 2]
     given = with_clashes(table(spark, rows), "tie", "ids", "start")
     settings = FileSettings(BIT_PLANES, chunk_ids=500, file_ids=3000)
     write_token_store(given, training_encoder(spark), str(tmp_path), settings)

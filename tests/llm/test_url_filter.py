@@ -70,7 +70,9 @@ def test_trees_judge_unseen_urls_without_python_and_yield_to_rules(spark, capsys
     judged.explain()
     assert not re.search("Python|Arrow|UDF", capsys.readouterr().out)
     overruled = judge_urls(unseen, [Rule("allow", "net", "/")], model).where("rule IS NOT NULL")
-    assert_rows(overruled.selectExpr("verdict", "block_probability > 0.5").distinct(), [("allow", True)])
+    assert_rows(
+        overruled.selectExpr("verdict", "block_probability > 0.5").distinct(), [("allow", True)]
+    )
 
 
 def test_null_long_repeated_and_no_urls(spark):
@@ -80,5 +82,7 @@ def test_null_long_repeated_and_no_urls(spark):
     for labelled in (apply_rules(pages, URL_RULES), table(spark, [], LABELLED)):
         model = fit_url_model(labelled)
         judged = judge_urls(pages, URL_RULES, model)
-        assert_rows(judged.select("verdict", "domain", "`a.b c`"), [("allow", "other", "other")] * 5)
+        assert_rows(
+            judged.select("verdict", "domain", "`a.b c`"), [("allow", "other", "other")] * 5
+        )
     assert judge_urls(pages.limit(0), URL_RULES, model).count() == 0
