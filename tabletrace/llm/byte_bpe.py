@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import base64
+import re
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from tabletrace.llm.words import WordCache, Words
 # The split pattern that goes with the rank files; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The characters with Unicode's property White_Space.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _IDS_AT_ONCE = 4096
 
 
@@ -35,7 +39,7 @@ class ByteBpe:
         unknown = "�".encode()
         self._tokens = pa.array([tokens.get(rank, unknown) for rank in range(max(tokens) + 2)])
         self._transducer = Transducer(ranks)
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
+        self._pieces = _split_pattern().findall
         self._cache = WordCache(self._encode_phrases, max_bytes=32 << 20)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -93,6 +97,28 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return with_computed(encoded, ids, decode, "decoded STRING")
 
 
+def _split_pattern() -> re.Pattern[str]:
+    """`SPLIT_PATTERN` with Arrow's letters and numbers, which are of tiktoken's Unicode version."""
+    codes = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
+    characters = pa.array(codes.astype("<u4").view("<U1"))
+
+    def ranges(is_member: pa.Array) -> str:
+        flags = is_member.to_numpy(zero_copy_only=False)
+        edges = np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+        return "".join(f"{chr(codes[start])}-{chr(codes[stop - 1])}" for start, stop in edges)
+
+    letters, numbers = ranges(pc.utf8_is_alpha(characters)), ranges(pc.utf8_is_numeric(characters))
+    classes = {
+        r"[^\s\p{L}\p{N}]": f"[^{_SPACE}{letters}{numbers}]",
+        r"\p{L}": f"[{letters}]",
+        r"\p{N}": f"[{numbers}]",
+        r"\s": f"[{_SPACE}]",
+        r"\S": f"[^{_SPACE}]",
+    }
+    named = "|".join(map(re.escape, classes))
+    return re.compile(re.sub(named, lambda name: classes[name[0]], SPLIT_PATTERN))
+
+
 def _shared_ranks(rows: DataFrame, ranks_path: str) -> Broadcast[bytes]:
     return rows.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 

@@ -42,6 +42,13 @@ def test_any_texts_encode_like_tiktoken_and_decode_to_themselves(name, texts):
     assert codec.decode(ids).to_pylist() == texts
 
 
+def test_letters_and_numbers_are_those_of_tiktoken():
+    codec, usual, _ = codecs(RANKS)
+    codes = [*range(0x1000), *range(0x2000, 0x2200), *range(0x11D00, 0x11E00), 0x2EBF0, 0x323B0]
+    text = "".join(f"{chr(code)}'s " for code in codes)
+    assert codec.encode(pa.array([text])).to_pylist() == [usual.encode_ordinary(text)]
+
+
 @pytest.mark.parametrize("max_arcs", [50, 100_000])
 def test_lookahead_stays_bounded_on_long_pieces(max_arcs):
     _, usual, ranks = codecs(RANKS)
