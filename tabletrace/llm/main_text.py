@@ -41,7 +41,7 @@ def fit_block_weights(
     would teach that long paragraphs are boilerplate.
     """
     step = -(-pages.count() // max_pages) or 1
-    sample = pages.select("html").where(F.pmod(F.xxhash64("html"), F.lit(step)) == 0)
+    sample = pages.select("html").where(F.pmod(F.xxhash64("html"), F.lit(step)) == 0).distinct()
     examples = (
         with_computed(sample, whole_text("html"), _examples, "examples ARRAY<ARRAY<DOUBLE>>")
         .selectExpr("xxhash64(html) AS page", "posexplode(examples) AS (place, example)")

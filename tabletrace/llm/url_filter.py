@@ -112,7 +112,10 @@ def fit_url_model(
         )
         for suffix in _SUFFIXES
     }
-    sample = examples.distinct().orderBy(F.xxhash64("url"), "label").limit(max_examples)
+    # Thinning first keeps every task from offering its own `max_examples` rows.
+    step = max(examples.count() // (2 * max_examples), 1)
+    thinned = examples.where(f"pmod(xxhash64(url), {step}) = 0").distinct()
+    sample = thinned.orderBy(F.xxhash64("url"), "label").limit(max_examples)
     described = url_features(apply_rules(sample, ()), tables)
     # One fixed order makes the trees independent of how the input was partitioned.
     described = described.repartition(1).sortWithinPartitions("url", "label")
