@@ -117,8 +117,7 @@ def _cells(
     n_words: int, n_column_blocks: int, batches: Batches
 ) -> Batches:
     row_blocks = count(TaskContext.get().partitionId() * _BLOCKS_PER_TASK)
-    block_width = (1 << (64 - _ROW_BITS)) // n_column_blocks << _ROW_BITS
-    block_starts = np.arange(n_column_blocks, dtype=np.uint64) * np.uint64(block_width)
+    block_width = np.uint64(-(-(1 << (64 - _ROW_BITS)) // n_column_blocks))
     for batch in batches:
         for part in slices(batch["text"]):
             row_block, sets = next(row_blocks), shingle_sets(batch["text"][part], n_words)
@@ -138,9 +137,9 @@ def _cells(
 
             counted = entries[starts] & ~_ROW_MASK | _IS_COUNT | n_rows.astype(np.uint64)
             sent = np.where(n_rows > 1, counted, entries[starts])
-            cuts = np.searchsorted(sent, block_starts)
-            used = np.flatnonzero(np.diff(cuts, append=len(sent)))
-            contents = packed(sent, np.append(cuts[used], len(sent)))
+            column_blocks = ((sent >> _ROW_BITS) // block_width).astype(np.int64)
+            cuts = np.flatnonzero(_is_first(column_blocks))
+            used, contents = column_blocks[cuts], packed(sent, np.append(cuts, len(sent)))
             blanks = [pa.nulls(len(used), _CELL.field(name).type) for name in _CELL.names[3:]]
             yield pa.record_batch([np.full(len(used), row_block), used, contents, *blanks], _CELL)
 
