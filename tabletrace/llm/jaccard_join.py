@@ -7,13 +7,15 @@ is computed block by block, and bounds that follow from set sizes discard nearly
 - two blocks meet only if the rarest n-grams of their rows do, and the rows' sizes are close enough;
 - a pair is linked only if its accumulated overlap reaches what its two sizes demand.
 
-Equal sets are multiplied once. N-grams are compared by hash: 64 bits for set sizes, 48 for
-overlaps, which miscounts by one in under a millionth of the pairs of 15,000-word documents.
+Equal sets are multiplied once. A crowd of near copies is first joined up along a tree of its
+blocks, and rows that this connects are not multiplied again, so its cost is linear. N-grams are
+compared by hash: 64 bits for set sizes, 48 for overlaps, which miscounts by one in under a
+millionth of the pairs of 15,000-word documents.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -23,8 +25,9 @@ from pyspark.sql import functions as F
 
 from tabletrace.llm.batches import offsets_of, unpacked, whole_text
 from tabletrace.llm.incidence import COLUMN_TYPE, incidence_rows
-from tabletrace.llm.tiles import link_blocks, link_groups, with_blocks
+from tabletrace.llm.tiles import link_blocks, link_groups, linked_nodes, with_blocks
 from tabletrace.operators.columns import grouped
+from tabletrace.operators.joins import join_side
 from tabletrace.scratch import checkpointed_alone
 
 _ENTRIES_PER_BLOCK_ROW = 256
@@ -34,14 +37,19 @@ _CELLS_AT_ONCE = 1 << 21
 
 
 def jaccard_groups(
-    documents: DataFrame, n_words: int = 5, percent: int = 80, block_rows: int = 1024
+    documents: DataFrame,
+    n_words: int = 5,
+    percent: int = 80,
+    count_links: bool = False,
+    block_rows: int = 1024,
 ) -> DataFrame:
-    """`(doc_id, n_shingles, component_id, n_links, text_hash)` for every row of `documents`.
+    """`(doc_id, n_shingles, component_id, text_hash)` for every row of `documents`.
 
     A document's set holds its distinct runs of `n_words` words, with A-Z in lower case; a shorter
     text is one such run. Two documents link if their intersection is at least `percent` of their
-    union. `component_id` is the least id that links lead to. No link is missed, and `block_rows`
-    only bounds the memory of a task.
+    union. `component_id` is the least id that links lead to. It is exact, and `block_rows`
+    only bounds the memory of a task. `count_links` adds `n_links`, the number of other rows that
+    each links with; for that, all blocks of a crowd of near copies have to be multiplied.
 
     A text that is null or has no word links with nothing. Texts of any length are read in full.
     Repeated rows are each returned and link with each other; rows with one id and different texts
@@ -61,17 +69,27 @@ def jaccard_groups(
         copies="count(1)",
     )
     sets = checkpointed_alone(sets)
-    placed = with_blocks(sets, f"greatest(1, size / {_ENTRIES_PER_BLOCK_ROW}) / {block_rows}")
-    items = placed.join(candidates.selectExpr("item", "struct(size, shared) AS value"), "item")
-    links = link_blocks(items, _meeting(placed, percent), partial(_are_similar, percent))
+    load = f"greatest(1, size / {_ENTRIES_PER_BLOCK_ROW}) / {block_rows}"
+    values = candidates.selectExpr("item", "struct(size, shared) AS value")
 
-    matched = candidates.join(link_groups(sets, links), "digest", "left")
+    def link(placed: DataFrame, block_pairs: DataFrame) -> DataFrame:
+        return link_blocks(placed.join(values, "item"), block_pairs, partial(_are_similar, percent))
+
+    placed, links = with_blocks(sets, load).selectExpr("*", "block AS side"), []
+    crowds = placed.where("parent IS NOT NULL")
+    if not count_links and not crowds.isEmpty():
+        branches = crowds.where("block != parent").selectExpr("block", "parent AS other")
+        links.append(link(crowds, branches.distinct()))
+        placed = _with_sides(sets, links[0], load)
+    links.append(link(placed, _meeting(placed, percent)))
+
+    matched = candidates.join(link_groups(sets, reduce(DataFrame.union, links)), "digest", "left")
     return matched.unionByName(rows.where(~can_match), allowMissingColumns=True).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
         "text_hash",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
     )
 
 
@@ -111,8 +129,8 @@ def overlap_counts(left: pa.Array, right: pa.Array) -> np.ndarray:
         overlaps += (left_panel @ right_panel.T).astype(np.int64)
 
     sparse = np.flatnonzero(~is_dense & (n_products > 0))
-    rounds = offsets_of(n_products[sparse])[:-1] // _CELLS_AT_ONCE
-    for start, stop in pairwise([*np.unique(rounds, return_index=True)[1], len(sparse)]):
+    portions = offsets_of(n_products[sparse])[:-1] // _CELLS_AT_ONCE
+    for start, stop in pairwise([*np.unique(portions, return_index=True)[1], len(sparse)]):
         part = sparse[start:stop]
         per_entry = np.repeat(part, n_left[part])
         firsts = np.repeat(left_rows[_ranges(left_starts[part], n_left[part])], n_right[per_entry])
@@ -121,13 +139,30 @@ def overlap_counts(left: pa.Array, right: pa.Array) -> np.ndarray:
     return overlaps
 
 
+def _with_sides(sets: DataFrame, links: DataFrame, load: str) -> DataFrame:
+    """Block the sets anew. A `side` is a large group that `links` connect, or else one block."""
+    known = sets.join(linked_nodes(links), "node", "left")
+    loads = grouped(known.where("group_id IS NOT NULL"), ["group_id"], load=f"sum({load})")
+    large = loads.where("load > 0.5").selectExpr("group_id", "xxhash64('side', group_id) AS side")
+    settled = known.withColumn("group_id", F.coalesce("group_id", "node")).join(
+        join_side(large), "group_id", "left"
+    )
+    regrouped = checkpointed_alone(settled.withColumn("family", F.coalesce("side", "family")))
+    return with_blocks(regrouped, load).withColumn("side", F.coalesce("side", "block"))
+
+
 def _meeting(sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of blocks that have a prefix column in common, in rows of comparable size."""
-    entries = sets.selectExpr("block", "size", "explode(prefix) AS ngram")
-    uses = grouped(entries, ["ngram", "block"], least="min(size)", most="max(size)")
+    """The pairs of blocks on different sides with a prefix column in rows of comparable size."""
+    entries = sets.selectExpr("side", "block", "size", "explode(prefix) AS ngram")
+    uses = grouped(entries, ["ngram", "side", "block"], least="min(size)", most="max(size)")
+    contested = grouped(entries, ["ngram"], is_contested="min(side) < max(side)")
+    uses = checkpointed_alone(uses.join(contested.where("is_contested"), "ngram", "semi"))
+    others = uses.toDF("ngram", "other_side", "other", "other_least", "other_most")
+    # Sides meet first, so that the blocks of one large side are never paired among themselves.
     return (
-        uses.join(uses.toDF("ngram", "other", "other_least", "other_most"), "ngram")
-        .where("block < other")
+        uses.join(others.select("ngram", "other_side").distinct(), "ngram")
+        .where("side < other_side")
+        .join(others, ["ngram", "other_side"])
         .where(f"100 * most >= {percent} * other_least AND 100 * other_most >= {percent} * least")
         .select("block", "other")
         .distinct()

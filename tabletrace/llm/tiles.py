@@ -16,11 +16,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabletrace.operators.columns import grouped
 from tabletrace.operators.components import connected_components
 from tabletrace.operators.joins import join_side
+from tabletrace.operators.parallelism import spread
 from tabletrace.scratch import checkpointed_alone
 from tabletrace.workers import Batches, map_batches
 
@@ -28,37 +28,57 @@ from tabletrace.workers import Batches, map_batches
 Comparison = Callable[[pa.Array, pa.Array], np.ndarray]
 
 _LINK_COLUMNS = ("item", "node", "root", "n_links")
+_RELAYS = 128
 
 
 def with_blocks(items: DataFrame, load: str) -> DataFrame:
-    """Add `block`. `load` is SQL for the share of a block that an item takes."""
+    """Add `block`. `load` is SQL for the share of a block that an item takes.
+
+    The blocks of a family that needs several form a binary tree; `parent` is null for the others.
+    """
     sizes = grouped(items, ["family"], n_blocks=f"ceil(sum({load}))")
-    split = items.join(join_side(sizes.where("n_blocks > 1")), "family", "left")
-    block = "xxhash64(family, pmod(xxhash64(item), coalesce(n_blocks, 1)))"
-    return split.withColumn("block", F.expr(block)).drop("n_blocks")
+    place = "pmod(xxhash64(item), n_blocks)"
+    return items.join(join_side(sizes.where("n_blocks > 1")), "family", "left").selectExpr(
+        "* EXCEPT (n_blocks)",
+        f"xxhash64(family, {place}) AS block",
+        f"IF(n_blocks > 1, xxhash64(family, {place} DIV 2), NULL) AS parent",
+    )
 
 
 def link_blocks(items: DataFrame, block_pairs: DataFrame, compare: Comparison) -> DataFrame:
     """Compare each block with itself, and the distinct `(block, other)` of `block_pairs`.
 
-    Every linked item of a tile gives a row `(item, node, root, n_links)`.
+    Every linked item of a tile gives a row `(item, node, root, n_links)`. A block may be empty.
     """
     blocks = grouped(items, ["block"], members="collect_list(struct(item, node, copies, value))")
-    others = blocks.selectExpr("block AS other", "members AS partners")
-    across = block_pairs.join(blocks, "block").join(others, "other").select("members", "partners")
+    # A block that meets very many is first copied to several tasks, which each serve a share.
+    wanted = checkpointed_alone(block_pairs).selectExpr(
+        "struct(block, other) AS tile",
+        f"stack(2, block, other % {_RELAYS}, other, block % {_RELAYS}) AS (block, relay)",
+    )
+    relayed = wanted.select("block", "relay").distinct().join(blocks, "block")
+    delivered = wanted.join(spread(relayed, "block", "relay"), ["block", "relay"])
+    halves = grouped(delivered, ["tile"], halves="collect_list(members)")
+    across = halves.where("size(halves) = 2").selectExpr("halves[0]", "halves[1]")
     within = blocks.where("size(members) > 1").selectExpr("members", "slice(members, 1, 0)")
+    tiles = across.union(within).toDF("members", "partners")
     schema = ", ".join(f"{name} BIGINT" for name in _LINK_COLUMNS)
-    return checkpointed_alone(map_batches(across.union(within), partial(_link, compare), schema))
+    return checkpointed_alone(map_batches(tiles, partial(_link, compare), schema))
+
+
+def linked_nodes(links: DataFrame) -> DataFrame:
+    """`(node, group_id, group_size)` for the nodes that `links` connect to another."""
+    edges = links.where("node != root").selectExpr("root AS source", "node AS target")
+    return connected_components(edges.distinct())
 
 
 def link_groups(items: DataFrame, links: DataFrame) -> DataFrame:
     """`(digest, n_links, component_id)` for the items that have a copy or a link."""
-    edges = links.where("node != root").selectExpr("root AS source", "node AS target").distinct()
     totals = grouped(links, ["item"], n_linked="sum(n_links)")
     groups = (
         items.join(totals, "item", "left")
         .where("copies > 1 OR n_linked > 0")
-        .join(connected_components(edges), "node", "left")
+        .join(linked_nodes(links), "node", "left")
         .selectExpr(
             "digest",
             "copies - 1 + coalesce(n_linked, 0) AS n_links",

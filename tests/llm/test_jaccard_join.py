@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tabletrace.llm.jaccard_join import drop_near_duplicates, jaccard_groups, overlap_counts
+from tabletrace.llm.tiles import link_blocks
 from tests.llm.corpora import (
     ODD_TEXTS,
     components,
@@ -46,7 +47,9 @@ def test_the_sparse_product_equals_the_dense_one(n_rows):
     assert (overlap_counts(*packed) == left.astype(int) @ right.T).all()
 
 
-@pytest.mark.parametrize(("n_words", "percent", "block_rows"), [(4, 85, 8), (5, 80, 1024), (1, 50, 16)])
+@pytest.mark.parametrize(
+    ("n_words", "percent", "block_rows"), [(4, 85, 8), (5, 80, 1024), (1, 50, 16)]
+)
 def test_groups_and_link_counts_equal_all_pairs(spark, as_if_large, n_words, percent, block_rows):
     base, passage, long = prose(1, 200), prose(2, 120), prose(3, 20_000)
     numbers = [f"w{n}" for n in range(400)]
@@ -63,15 +66,34 @@ def test_groups_and_link_counts_equal_all_pairs(spark, as_if_large, n_words, per
         edited(long, 0, 300),
     ]
     random.Random(0).shuffle(texts)
-    groups = jaccard_groups(documents(spark, texts), n_words, percent, block_rows)
-    assert_rows(groups.drop("text_hash"), all_pairs(texts, n_words, percent))
+    rows, expected = documents(spark, texts), all_pairs(texts, n_words, percent)
+    counted = jaccard_groups(rows, n_words, percent, count_links=True, block_rows=block_rows)
+    assert_rows(counted.drop("text_hash"), expected)
+    grouped = jaccard_groups(rows, n_words, percent, block_rows=block_rows)
+    assert_rows(grouped.drop("text_hash"), [row[:3] for row in expected])
+
+
+def test_a_crowd_of_near_copies_costs_about_one_tile_per_block(spark, monkeypatch):
+    n_tiles = []
+
+    def counting(items, block_pairs, compare):
+        n_tiles.append(block_pairs.count())
+        return link_blocks(items, block_pairs, compare)
+
+    monkeypatch.setattr("tabletrace.llm.jaccard_join.link_blocks", counting)
+    base = prose(1, 150)
+    groups = jaccard_groups(
+        documents(spark, (f"{base} copy{n}" for n in range(4000))), block_rows=20
+    )
+    assert_rows(groups.select("component_id"), [(0,)] * 4000)
+    assert sum(n_tiles) <= 4000 / 20
 
 
 def test_null_and_repeated_ids_and_clashing_names(spark):
     rows = [(None, "a b"), (3, "a b"), (3, "a b"), (3, "c"), (2, "A  b"), (5, None), (5, None)]
     rows = with_clashes(table(spark, rows), "size", "component_id", "document", "place")
     assert_rows(
-        jaccard_groups(rows).drop("text_hash"),
+        jaccard_groups(rows, count_links=True).drop("text_hash"),
         [(None, 1, None, 0), (2, 1, 2, 2), (3, 1, 3, 0), *[(3, 1, 2, 2), (5, 0, 5, 0)] * 2],
     )
     kept = drop_near_duplicates(rows)
