@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletrace.jobs import page_views, salaries
 from tabletrace.operators.columns import grouped
 from tabletrace.scratch import cached, checkpointed
-from tabletrace.sources.feeds import Feed, feed_records, write_bad_lines
+from tabletrace.sources.feeds import FILE_PATH, Feed, feed_records, write_bad_lines
 from tabletrace.sources.filesystem import required_path
 
 
@@ -56,17 +56,17 @@ def reconcile_feeds(
 
 def _account(feed: str, lines: DataFrame, rows: DataFrame, match: str, amount: str) -> DataFrame:
     """Lines and result rows are counted in one aggregation; a header keeps an empty file in."""
-    counted = lines.select("_file_path", "_is_header", "_reason").unionByName(
-        rows.selectExpr("_file_path", f"{match} IS NULL AS is_unmatched", f"{amount} AS amount"),
+    counted = lines.select("_file_uri", "_is_header", "_reason").unionByName(
+        rows.selectExpr("_file_uri", f"{match} IS NULL AS is_unmatched", f"{amount} AS amount"),
         allowMissingColumns=True,
     )
     account = grouped(
-        counted.selectExpr("*", f"'{feed}' AS feed", "_file_path AS file_path"),
-        ["feed", "file_path"],
+        counted,
+        ["_file_uri"],
         n_lines="count_if(NOT _is_header)",
         n_bad="count(_reason)",
         n_rows="count(is_unmatched)",
         n_unmatched="count_if(is_unmatched)",
         control_total="double(coalesce(sum(amount), 0))",
     )
-    return checkpointed(account)
+    return checkpointed(account.selectExpr(f"'{feed}' AS feed", FILE_PATH, "* EXCEPT (_file_uri)"))

@@ -20,6 +20,9 @@ from tabletrace.sources.csv_files import DIALECT
 from tabletrace.tracking.capture import as_scan_of
 from tabletrace.workers import supply_package
 
+# The path of a line's file, without the escapes of its URI.
+FILE_PATH = "url_decode(replace(_file_uri, '+', '%2B')) AS file_path"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -77,12 +80,12 @@ def field_names(spark: SparkSession, feed: Feed) -> list[str]:
 
 
 def feed_lines(spark: SparkSession, feed: Feed) -> DataFrame:
-    """`(_file_path, _line_text, _is_header, _fields)` for headers and lines that are not blank."""
+    """`(_file_uri, _line_text, _is_header, _fields)` for headers and lines that are not blank."""
     supply_package(spark)
     starts_file = F.arrow_udf(_starts_file, "boolean").asNondeterministic()
     opening = "IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0)"
     lines = _text(spark, feed).select(
-        F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS _file_path"),
+        F.col("_metadata.file_path").alias("_file_uri"),
         F.col("value").alias("_line_text"),
         starts_file(F.expr(opening)).alias("_is_header"),
     )
@@ -126,14 +129,14 @@ def checked_feed(
 def feed_records(checked: DataFrame, feed: Feed) -> DataFrame:
     """The columns of the data lines of `checked_feed`, which tracking takes for the feed's own."""
     records = checked.where("NOT _is_header").drop(
-        "_file_path", "_is_header", "_reason", "_bad_text"
+        "_file_uri", "_is_header", "_reason", "_bad_text"
     )
     return as_scan_of(records, feed.path)
 
 
 def write_bad_lines(checked: DataFrame, path: str) -> None:
     """Replace `path` with `(file_path, line_text, reason)` for the bad lines of `checked_feed`."""
-    bad = checked.where("_reason IS NOT NULL").select("_file_path", "_bad_text", "_reason")
+    bad = checked.where("_reason IS NOT NULL").selectExpr(FILE_PATH, "_bad_text", "_reason")
     bad.toDF("file_path", "line_text", "reason").write.parquet(path, mode="overwrite")
 
 

@@ -70,7 +70,10 @@ def list_files(spark: SparkSession, folder: str, ignored: Sequence[str] = BOOKKE
 
 
 def read_files(listing: DataFrame, folder: str, read: FileReader) -> DataFrame:
-    """`(file_path, modified_at, file_text)` for the texts that `read` finds in listed files."""
+    """`(file_path, modified_at, file_text)` for the texts that `read` finds in listed files.
+
+    A file that has gone since it was listed has a null text.
+    """
     spark = listing.sparkSession
     read_all = partial(_read, *task_filesystem(spark, folder), qualified(spark, folder), read)
     schema = "file_path STRING, micros BIGINT, file_text STRING"
@@ -106,7 +109,7 @@ def _walk(
             if entry.type == FileType.Directory:
                 waiting.append(path)
             else:
-                values = path, entry.size or 0, entry.mtime_ns // 1000
+                values = path, entry.size or 0, (entry.mtime_ns or 0) // 1000
                 files.append(dict(zip(_ENTRY.names, values, strict=True)))
         yield pyarrow.RecordBatch.from_pylist(files, _ENTRY)
     yield pyarrow.RecordBatch.from_pylist([{"relative_path": path} for path in waiting], _ENTRY)
@@ -118,16 +121,25 @@ def _read(
     rows, n_bytes = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
         path, micros = file["relative_path"], file["modified_micros"]
-        with BufferedReader(filesystem.open_input_file(root + path)) as stream:
-            for suffix, text in read(stream, file["size"]):
-                rows.append({"file_path": uri + path + suffix, "micros": micros, "file_text": text})
-                n_bytes += len(path) + len(text or "")
-                if n_bytes >= _BYTES_PER_BATCH:
-                    yield pyarrow.RecordBatch.from_pylist(rows, _TEXT)
-                    rows, n_bytes = [], 0
+        for suffix, text in _texts(filesystem, root + path, file["size"], read):
+            rows.append({"file_path": uri + path + suffix, "micros": micros, "file_text": text})
+            n_bytes += len(path) + len(text or "")
+            if n_bytes >= _BYTES_PER_BATCH:
+                yield pyarrow.RecordBatch.from_pylist(rows, _TEXT)
+                rows, n_bytes = [], 0
     yield pyarrow.RecordBatch.from_pylist(rows, _TEXT)
 
 
+def _texts(
+    filesystem: FileSystem, path: str, size: int, read: FileReader
+) -> Iterator[tuple[str, str | None]]:
+    try:
+        with BufferedReader(filesystem.open_input_file(path)) as stream:
+            yield from read(stream, size)
+    except FileNotFoundError:
+        yield "", None
+
+
 def _write(filesystem: FileSystem, root: str, batches: Batches) -> Batches:
     for batch in batches:
         is_blocked = [

@@ -285,6 +285,12 @@ def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path, monkeypatch):
     assert_rows(text_files.list_files(spark, str(tmp_path)).select("relative_path"), zip(paths))
 
 
+def test_a_file_that_has_gone_since_it_was_listed_is_rejected(spark, tmp_path):
+    listing = spark.createDataFrame([("/gone.json", 5, 0)], text_files.LISTING)
+    entries = stored.stored_entries(stored.read_listed_files(listing, str(tmp_path)))
+    assert_rows(stored.rejected_entries(entries), [(f"file:{tmp_path}/gone.json", 0, None)])
+
+
 def test_a_clashing_sidecar_is_set_aside(spark, tmp_path):
     write_file(tmp_path / "file", "")
     write_file(tmp_path / "folder" / stored.SIDECAR_NAME / "x", "")
