@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import struct
-from functools import lru_cache
-from itertools import batched
+from collections.abc import Sequence
+from functools import lru_cache, partial
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,9 @@ from tabletrace.llm.words import WordCache, Words, split_words
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
+_TEXTS_PER_CALL = 128
+# Letters that stay letters when they are normalised; `İ`, for one, leaves a combining dot.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]+$"
 _PUNCTUATION = ".,;:!?*#$%&)"
 _PROBE = " It's  One,\n\tTWO?! \x0b3.\x0cfour).\r\n"
 
@@ -58,7 +62,7 @@ def _word_by_word(cache: WordCache, texts: pa.Array) -> tuple[np.ndarray, np.nda
     """Encode each distinct word once, and a word of letters apart from its case and punctuation."""
     words = split_words(texts)
     stems = pc.ascii_rtrim(words.vocabulary, _PUNCTUATION)
-    is_plain = pc.utf8_is_alpha(stems)
+    is_plain = pc.match_substring_regex(stems, _PLAIN_WORD)
     lowered = pc.if_else(is_plain, pc.ascii_lower(words.vocabulary), words.vocabulary)
     data, starts = unpacked(lowered, "u1")
     cuts = np.repeat(starts, 2)[:-1]
@@ -79,13 +83,36 @@ def _load(definition: str) -> tuple[WordCache, bool]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[bytes]:
-        return [
-            struct.pack(f"<{len(encoding)}I", *encoding.ids)
-            for part in batched(texts, 4096)
-            for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False)
-        ]
-
-    cache = WordCache(encode)
-    return cache, encode([_PROBE]) == [_word_by_word(cache, pa.array([_PROBE]))[0].tobytes()]
+    is_word_end = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        is_word_end[
+            [n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)]
+        ] = True
+    cache = WordCache(partial(_encode_words, tokenizer, is_word_end))
+    if _encode_each(tokenizer, [_PROBE]) == [_word_by_word(cache, pa.array([_PROBE]))[0].tobytes()]:
+        return cache, True
+    return WordCache(partial(_encode_each, tokenizer)), False
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
+    return [
+        struct.pack(f"<{len(encoding)}I", *encoding.ids)
+        for part in batched(texts, _TEXTS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False)
+    ]
+
+
+def _encode_words(tokenizer: Tokenizer, is_word_end: np.ndarray, words: list[str]) -> list[bytes]:
+    """Encode many words of letters as one text, and part them at the tokens that end a word."""
+    groups = list(batched(filter(str.isalpha, words), _TEXTS_PER_CALL))
+    found: dict[str, bytes] = {}
+    for group, ids in zip(
+        groups, _encode_each(tokenizer, list(map(" ".join, groups))), strict=True
+    ):
+        ends = ID_BYTES * (1 + np.flatnonzero(is_word_end[np.frombuffer(ids, ID_TYPE)]))
+        if len(ends) == len(group):
+            parts = (ids[start:stop] for start, stop in pairwise([0, *ends.tolist()]))
+            found.update(zip(group, parts, strict=True))
+    others = [word for word in words if word not in found]
+    found.update(zip(others, _encode_each(tokenizer, others), strict=True))
+    return [found[word] for word in words]

@@ -43,8 +43,16 @@ def split_words(texts: pa.Array) -> Words:
     return words.where(pc.binary_length(words.vocabulary).to_numpy() > 0)
 
 
+def as_list(texts: pa.Array) -> list:
+    """Texts or byte strings as Python objects; several times faster than `to_pylist`."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordCache:
-    """Remembers the token ids of words, within `max_bytes`; it starts afresh when it is full."""
+    """Remembers the token ids of words, within `max_bytes`.
+
+    When it is full it forgets its newer half, since frequent words are the first to be met.
+    """
 
     def __init__(self, encode: Callable[[list], list[bytes]], max_bytes: int = 64 << 20) -> None:
         self._encode, self._max_bytes = encode, max_bytes
@@ -53,12 +61,17 @@ class WordCache:
 
     def token_ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in order, and the bounds of each text among them."""
-        vocabulary = words.vocabulary.to_pylist()
+        vocabulary = as_list(words.vocabulary)
         encoded = list(map(self._known.get, vocabulary))
         missing = [index for index, ids in enumerate(encoded) if ids is None]
         for index, ids in zip(missing, self._encode([vocabulary[i] for i in missing]), strict=True):
             encoded[index] = self._known[vocabulary[index]] = ids
             self._n_bytes += _ENTRY_BYTES + len(vocabulary[index]) + len(ids)
-        if self._n_bytes > self._max_bytes:
-            self._known, self._n_bytes = {}, 0
+        while self._n_bytes > self._max_bytes:
+            self._forget_newer_half()
         return words.spelled_with(pa.array(encoded, pa.large_binary()))
+
+    def _forget_newer_half(self) -> None:
+        for _ in range((len(self._known) + 1) // 2):
+            word, ids = self._known.popitem()
+            self._n_bytes -= _ENTRY_BYTES + len(word) + len(ids)

@@ -57,7 +57,9 @@ def test_the_plan_stays_small_for_any_number_of_pieces():
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_the_tokenizer_on_whole_texts(spark, vocabulary):
-    path, texts = vocabulary_path(vocabulary), [*ODD_TEXTS, prose(1, 300, "east"), prose(2, 3000)]
+    path, draw = vocabulary_path(vocabulary), random.Random(0)
+    jumbles = ["".join(draw.choices("aJsT'İé\u030c\xa0.!) \n0漢", k=200)) for _ in range(200)]
+    texts = [*ODD_TEXTS, *jumbles, prose(1, 300, "east"), prose(2, 3000)]
     tokenised = with_token_ids(documents(spark, texts), TextEncoder(spark, path, end_id=1))
     encode = Tokenizer.from_file(path).encode
     for row in tokenised.collect():
