@@ -84,7 +84,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that share 85% or more of their four-word shingles."""
-    return jaccard_groups(load_corpus_table(spark, data_dir, "documents"), n_words=4, percent=85)
+    documents = load_corpus_table(spark, data_dir, "documents")
+    return jaccard_groups(documents, n_words=4, percent=85).drop("text_hash")
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

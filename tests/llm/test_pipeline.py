@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 
+import duckdb
 import pytest
 
 import corpus_pipeline
@@ -14,7 +15,9 @@ from tabletrace.llm.shard_layout import load_layout, read_shards
 from tabletrace.llm.tables import load_corpus_table
 from tabletrace.llm.token_ids import vocabulary_path
 from tabletrace.llm.token_store import read_token_store
+from tabletrace.plain_sql import duckdb_sql
 from tests.llm.corpora import edited, prose, table, with_clashes
+from tests.support import assert_rows
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING"
 
@@ -92,6 +95,13 @@ def test_sample_pages_give_their_article_element(spark, data_dir):
         assert row.text == "\n".join(filter(None, blocks))
 
 
+def test_sample_groups_equal_those_of_a_join_of_all_shingles(spark, data_dir):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        expected = connection.sql(duckdb_sql("similar_documents")).fetchall()
+    assert_rows(queries.similar_documents(spark, data_dir), expected)
+
+
 def test_sample_sequences_are_nearly_full_and_agree_with_the_store(spark, data_dir):
     pieces = queries.packed_sequences(spark, data_dir)
     stored = queries.token_store_round_trip(spark, data_dir)
@@ -113,7 +123,6 @@ def test_sample_shards_differ_by_less_than_the_largest_document(spark, data_dir)
     ("query", "name"),
     [
         (queries.embedding_duplicates, "embeddings"),
-        (queries.similar_documents, "documents"),
         (queries.byte_bpe_round_trip, "documents"),
         (queries.url_verdicts, "pages"),
     ],
