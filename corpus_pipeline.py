@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and
 read again, so a lost executor never costs more than part of one stage.
+
+Every stage reads texts of any length in full, and gives no rows for no rows. The filters hand on
+rows unchanged, with any nulls and any further columns, whatever those are called. The first two
+judge each row alone, so repeated rows stay or go together until the third keeps one of them.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not mainly in one learnt language.
+    """Drop texts that are null or empty, have no letter, or are not mainly in one learnt language.
 
     The model is learnt from the `lang` of these documents. If they have no label to learn from,
     all texts with a letter are kept.
@@ -36,18 +40,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, very short, repetitive or noise."""
+    """Drop texts that are null, empty, under 50 words, repetitive or noise."""
     judged = judge_quality(_beside_text(docs), QualityRules(fit_bands(docs)))
     return judged.where("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id among documents that share 80% of their five-word shingles, and once."""
+    """Keep the least id among documents that share 80% of their five-word shingles.
+
+    Rows with a null id and texts without a word belong to no group, and stay.
+    """
     return drop_near_duplicates(docs, n_words=5, percent=80)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its sequence and offset; a null text is an empty one."""
+    """Give every piece of every document its sequence and offset.
+
+    A null or empty text is one piece, the end id. Rows with null or repeated ids are all packed,
+    and pieces of equal length are ordered by a hash.
+    """
     return pack_documents(with_token_ids(docs, training_encoder(spark)), SEQUENCE_LENGTH)
 
 
