@@ -33,9 +33,9 @@ def per_run(runs: DataFrame, plans: DataFrame, *results: str) -> DataFrame:
         f"{_digest(_reopened(_BLANK_OPENING))} AS plan_key",
         f"{_OPENING} AS own_opening",
     )
-    rows = keyed.dropDuplicates(["plan_id"]).join(
-        plans.selectExpr("plan_key", *results), "plan_key"
-    )
+    # Spark would judge a broadcast by the size of the files, which says little about the arrays.
+    analysed = plans.selectExpr("plan_key", *results).hint("merge")
+    rows = keyed.dropDuplicates(["plan_id"]).join(analysed, "plan_key")
     if "plan_json" in rows.columns:
         rows = rows.selectExpr("* EXCEPT (plan_json)", f"{_reopened('own_opening')} AS plan_json")
     return rows.drop("own_opening")
