@@ -83,11 +83,10 @@ def _load(definition: str) -> tuple[WordCache, bool]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    is_word_end = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+    vocabulary = tokenizer.get_vocab()
+    is_word_end = np.zeros(max(vocabulary.values()) + 1, bool)
     if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
-        is_word_end[
-            [n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)]
-        ] = True
+        is_word_end[list(vocabulary.values())] = [token.endswith(suffix) for token in vocabulary]
     cache = WordCache(partial(_encode_words, tokenizer, is_word_end))
     if _encode_each(tokenizer, [_PROBE]) == [_word_by_word(cache, pa.array([_PROBE]))[0].tobytes()]:
         return cache, True
