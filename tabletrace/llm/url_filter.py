@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from tabletrace.llm.boosted_trees import fit_log_odds
 from tabletrace.operators.columns import aliased, evaluated_once, grouped, quoted
-from tabletrace.operators.joins import join_side
+from tabletrace.operators.joins import broadcast_if_small, byte_count
+from tabletrace.scratch import checkpointed_with
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # A suffix is taken to have this many more labelled URLs, half of them blocked.
 _SUFFIX_SMOOTHING = 20
+_N_FOLDS = 5
+_FOLD = f"int(pmod(xxhash64('fold', url), {_N_FOLDS}))"
 
 
 def _count(text: str, pattern: str) -> str:
@@ -97,26 +100,19 @@ def fit_url_model(
     """Learn from rows with a `url` and a `verdict`; those without a verdict are left out.
 
     Suffix statistics cover all labelled rows. The trees are fitted on at most `max_examples`
-    distinct ones, chosen by hash. With no label the model allows everything.
+    distinct ones, chosen by hash. Each of these sees only the statistics of the other folds, or
+    the block rate of a rare domain would give its label away and nothing else would be learnt.
+    With no label the model allows everything.
     """
     examples = labelled.where("verdict IS NOT NULL").selectExpr(
         "url", "CAST(verdict = 'block' AS DOUBLE) AS label"
     )
-    parts = _with_parts(apply_rules(examples, ()))
-    rate = f"(sum(label) + {_SUFFIX_SMOOTHING / 2}D) / (count(1) + {_SUFFIX_SMOOTHING})"
-    tables = {
-        suffix: join_side(
-            grouped(
-                parts, [suffix], **{f"{suffix}_count": "count(1)", f"{suffix}_block_rate": rate}
-            )
-        )
-        for suffix in _SUFFIXES
-    }
+    tables, n_examples = _suffix_tables(examples)
     # Thinning first keeps every task from offering its own `max_examples` rows.
-    step = max(examples.count() // (2 * max_examples), 1)
+    step = max(n_examples // (2 * max_examples), 1)
     thinned = examples.where(f"pmod(xxhash64(url), {step}) = 0").distinct()
     sample = thinned.orderBy(F.xxhash64("url"), "label").limit(max_examples)
-    described = url_features(apply_rules(sample, ()), tables)
+    described = url_features(apply_rules(sample, ()), tables, without_fold=_FOLD)
     # One fixed order makes the trees independent of how the input was partitioned.
     described = described.repartition(1).sortWithinPartitions("url", "label")
     return UrlModel(tables, fit_log_odds(described, FEATURES, n_trees, depth))
@@ -142,15 +138,59 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel) -> Data
     )
 
 
-def url_features(located: DataFrame, suffix_tables: dict[str, DataFrame]) -> DataFrame:
-    """Add `FEATURES` to rows with a `url`, `host` and `path`. An unseen suffix tells nothing."""
+def url_features(
+    located: DataFrame, suffix_tables: dict[str, DataFrame], without_fold: str = "-1"
+) -> DataFrame:
+    """Add `FEATURES` to rows with a `url`, `host` and `path`. An unseen suffix tells nothing.
+
+    `without_fold` is SQL for the fold whose labels a row must not see; by default it sees all.
+    """
+
+    def total(by_fold: str) -> str:
+        folds = " + ".join(f"{by_fold}[{fold}]" for fold in range(_N_FOLDS))
+        return f"(coalesce({folds}, 0) - coalesce(get({by_fold}, {without_fold}), 0))"
+
+    n_urls = total("n_urls")
+    rate = f"({total('n_blocked')} + {_SUFFIX_SMOOTHING / 2}D) / ({n_urls} + {_SUFFIX_SMOOTHING})"
     described = _with_parts(located).selectExpr("*", *aliased(_LEXICAL_FEATURES))
     for suffix, table in suffix_tables.items():
-        unseen = {f"{suffix}_count": 0, f"{suffix}_block_rate": 0.5}
-        described = described.join(table, suffix, "left").fillna(unseen)
+        described = described.join(table, suffix, "left").selectExpr(
+            "* EXCEPT (n_urls, n_blocked)",
+            f"{n_urls} AS {suffix}_count",
+            f"{rate} AS {suffix}_block_rate",
+        )
     return described
 
 
+def _suffix_tables(examples: DataFrame) -> tuple[dict[str, DataFrame], int]:
+    """In one scan: each suffix's labelled and blocked URLs by fold, and the number of examples."""
+
+    def by_fold(condition: str) -> str:
+        counts = (f"count_if(fold = {fold} AND {condition})" for fold in range(_N_FOLDS))
+        return f"array({', '.join(counts)})"
+
+    kinds = ", ".join(f"'{kind}', {kind}" for kind in _SUFFIXES)
+    suffixes = _with_parts(apply_rules(examples, ())).selectExpr(
+        "label", f"{_FOLD} AS fold", f"stack({len(_SUFFIXES)}, {kinds}) AS (kind, suffix)"
+    )
+    counts = grouped(
+        suffixes, ["kind", "suffix"], n_urls=by_fold("true"), n_blocked=by_fold("label = 1")
+    )
+    counts, seen = checkpointed_with(
+        counts,
+        n_suffixes="coalesce(sum(aggregate(n_urls, 0L, (n, more) -> n + more)), 0)",
+        **{f"{kind}_bytes": byte_count(counts, f"kind = '{kind}'") for kind in _SUFFIXES},
+    )
+    tables = {
+        kind: broadcast_if_small(
+            counts.where(f"kind = '{kind}'").selectExpr(f"suffix AS {kind}", "n_urls", "n_blocked"),
+            seen[f"{kind}_bytes"],
+        )
+        for kind in _SUFFIXES
+    }
+    return tables, seen["n_suffixes"] // len(_SUFFIXES)
+
+
 def _with_parts(located: DataFrame) -> DataFrame:
     parts = located.withColumns({"address": _address(), "query": _url_part(3)})
     return parts.selectExpr("*", *aliased(_SUFFIXES))

@@ -75,6 +75,18 @@ def test_trees_judge_unseen_urls_without_python_and_yield_to_rules(spark, capsys
     )
 
 
+def test_trees_learn_from_spelling_when_every_url_has_its_own_domain(spark):
+    def on_own_domains(seed: int, n_urls: int) -> list[tuple[str, str]]:
+        return [
+            (url.replace(".example.", f".site{seed}{number:03}."), verdict)
+            for number, (url, verdict) in enumerate(labelled_urls(seed, n_urls))
+        ]
+
+    model = fit_url_model(table(spark, on_own_domains(1, 900), LABELLED), n_trees=4)
+    unseen = table(spark, on_own_domains(2, 300), "url STRING, truth STRING")
+    assert judge_urls(unseen, (), model).where("verdict = truth").count() >= 290
+
+
 def test_null_long_repeated_and_no_urls(spark):
     urls = [None, "", "http://a.org/" + "é" * 100_000, "http://b.net/", "http://b.net/"]
     pages = table(spark, [(None, url) for url in urls], "page_id BIGINT, url STRING")
