@@ -139,17 +139,22 @@ def _decode(ranks: Broadcast[bytes], id_lists: pa.ListArray) -> dict[str, pa.Arr
 
 
 def _phrases(texts: pa.Array) -> Words:
-    """Cut texts before each space that touches a visible ASCII character.
+    """Cut texts where two ASCII characters prove that a match of the split pattern begins.
 
-    A match of the split pattern begins at every such space, so each distinct phrase needs to be
-    split and encoded only once.
+    That is at either end of a run of white space, and after a letter that a digit or a sign
+    follows. Most phrases are then single words, and each distinct one is encoded only once.
     """
     data, bounds = unpacked(texts, "u1")
     is_visible = (data > 0x20) & (data < 0x7F)
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_break = (data >= ord("\t")) & (data <= ord("\r"))
+    is_white = is_break | (data == ord(" "))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == 0x20) & (is_visible[:-2] | is_visible[2:])
+    is_cut[:-2] = is_white[:-1] & is_visible[1:]
     # The byte after the last one of a text belongs to the next text, and proves nothing.
     is_cut[bounds - 1] = False
+    is_cut[1:-1] |= is_visible[:-1] & is_white[1:]
+    is_cut[1:-1] |= is_visible[1:] & (is_break[:-1] | is_letter[:-1] & ~is_letter[1:])
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     numbered = packed(data, cuts).dictionary_encode()

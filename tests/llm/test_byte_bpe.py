@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import random
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -60,6 +61,12 @@ def test_lookahead_stays_bounded_on_long_pieces(max_arcs):
         assert machine.lookahead <= 2 * max(map(len, ranks))
 
 
+def test_all_short_mixes_of_letters_signs_and_white_space_are_split_as_the_pattern_says():
+    own, usual, _ = codecs(RANKS)
+    texts = ["".join(mix) for length in range(6) for mix in product("sé1'. \n\xa0", repeat=length)]
+    assert own.encode(pa.array(texts)).to_pylist() == list(map(usual.encode_ordinary, texts))
+
+
 def test_a_stream_decodes_like_the_whole_however_it_is_cut():
     draw = random.Random(0)
     alphabet = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xf5"
