@@ -113,9 +113,7 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
-def _cells(
-    n_words: int, n_column_blocks: int, batches: Batches
-) -> Batches:
+def _cells(n_words: int, n_column_blocks: int, batches: Batches) -> Batches:
     row_blocks = count(TaskContext.get().partitionId() * _BLOCKS_PER_TASK)
     block_width = np.uint64(-(-(1 << (64 - _ROW_BITS)) // n_column_blocks))
     for batch in batches:

@@ -131,9 +131,7 @@ class _Spelling:
         return np.bitwise_or.reduceat(np.uint32(1) << self.scripts, self.starts)
 
 
-def _count_features(
-    languages: list[str], batches: Batches
-) -> Batches:
+def _count_features(languages: list[str], batches: Batches) -> Batches:
     counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_N_FEATURES))
     for batch in batches:
         for language in batch["lang"].unique():

@@ -106,9 +106,7 @@ def _visits(vectors: DataFrame, key: str, lattice: LatticeHash) -> DataFrame:
     return map_batches(vectors.select(key, "value"), partial(_hash, key, lattice), schema)
 
 
-def _hash(
-    key: str, lattice: LatticeHash, batches: Batches
-) -> Batches:
+def _hash(key: str, lattice: LatticeHash, batches: Batches) -> Batches:
     for batch in batches:
         lengths = pc.list_value_length(batch["value"])
         for length in lengths.unique():

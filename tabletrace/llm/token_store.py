@@ -110,9 +110,7 @@ def _write_files(
         yield pa.RecordBatch.from_pylist([{"task": task, "part": part, "name": name, **sizes}])
 
 
-def _read_files(
-    filesystem: FileSystem, root: str, batches: Batches
-) -> Batches:
+def _read_files(filesystem: FileSystem, root: str, batches: Batches) -> Batches:
     rows, n_bytes = [], 0
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
         with filesystem.open_input_file(f"{root}/{file['name']}") as stream:
