@@ -9,7 +9,8 @@ from enum import IntEnum
 
 import numpy as np
 
-from tabletrace.llm.html_blocks import HEADINGS, Element, Page
+from tabletrace.llm.html_blocks import HEADINGS, Page
+from tabletrace.llm.page_marks import CONTENT_WORDS, marked_boilerplate, name_words
 
 # The shape of a block, with the log-odds that each feature is believed to add before any fitting.
 PRIOR_WEIGHTS = {
@@ -22,25 +23,11 @@ PRIOR_WEIGHTS = {
     "is_heading": 0.5,
     "is_title": 4.0,
     "precedes_title": -3.0,
-    "in_densest_element": 4.0,
+    "in_body": 4.0,
     "in_signed_post": -5.0,
-    "claims_copyright": -3.5,
+    "claims_copyright": -5.0,
 }
 
-# Tags, and words in classes, ids and roles, with which authors mark the parts of a page.
-_BOILERPLATE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion disqus foot footer gdpr login masthead menu menubar modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond search share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
-)
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Such names describe what an element has or is about, not what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|no|with|without|tag|category)[-_]\S*")
 _PARAGRAPH_TAGS = frozenset("blockquote p pre".split())
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 # In the search for the densest element: the share of a group of like children's text that counts
@@ -49,6 +36,7 @@ _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 _PARENT_SHARE = 0.6
 _TITLE_FACTOR, _ARTICLE_FACTOR, _POST_FACTOR = 4.0, 4.0, 0.1
 _FADING_CHARS = 1500
+_SHORT_LINE = 60
 
 
 class Mark(IntEnum):
@@ -63,33 +51,35 @@ class Mark(IntEnum):
 def describe_blocks(page: Page) -> tuple[np.ndarray, np.ndarray]:
     """The features of each block, in the order of `PRIOR_WEIGHTS`, and its `Mark`."""
     outline = _Outline(page)
-    in_densest, in_article = outline.beneath(outline.densest), outline.beneath(outline.article)
+    in_body, in_article = outline.body_blocks(), outline.beneath(outline.article)
     in_post = outline.in_signed_posts()
     features, marks = [], []
     for place, block in enumerate(page.blocks):
-        owner = page.elements[page.elements[block.element].owner]
+        owner = page.owner(block)
         features.append(
             (
                 1.0,
-                min(max(math.log(len(block.text) / 60), -1.5), 1.5),
+                min(max(math.log(len(block.text) / _SHORT_LINE), -1.5), 1.5),
                 block.link_chars / len(block.text),
-                outline.link_chars[owner.parent] / outline.chars[owner.parent],
+                page.link_chars[owner.parent] / page.chars[owner.parent],
                 block.text.endswith(_SENTENCE_ENDS),
                 owner.tag in _PARAGRAPH_TAGS,
                 owner.tag in HEADINGS,
                 place == outline.title,
                 place < outline.title,
-                in_densest[block.element],
+                in_body[place],
                 in_post[block.element],
                 "©" in block.text and len(block.text) < 300,
             )
         )
         if outline.is_boilerplate[block.element]:
             marks.append(Mark.BOILERPLATE)
-        elif not outline.article or (place == outline.title and not in_article[block.element]):
+        elif outline.article and in_article[block.element]:
+            marks.append(Mark.ARTICLE)
+        elif not outline.article or place == outline.title or in_body[place]:
             marks.append(Mark.NONE)
         else:
-            marks.append(Mark.ARTICLE if in_article[block.element] else Mark.OUTSIDE_ARTICLE)
+            marks.append(Mark.OUTSIDE_ARTICLE)
     return np.array(features, float).reshape(-1, len(PRIOR_WEIGHTS)), np.array(marks, int)
 
 
@@ -101,105 +91,116 @@ class _Outline:
     """
 
     def __init__(self, page: Page) -> None:
-        self._elements, self._blocks = page.elements, page.blocks
-        self._names = [_name_words(element) for element in page.elements]
-        self._owners = [page.elements[block.element].owner for block in page.blocks]
-        is_title = [page.elements[owner].tag == "h1" for owner in self._owners]
-        self.chars = self._totals([len(block.text) for block in page.blocks])
-        self.link_chars = self._totals([block.link_chars for block in page.blocks])
-        self.is_boilerplate = self._boilerplate(self._totals(is_title))
+        self._page, self._elements, self._blocks = page, page.elements, page.blocks
+        self._names = [name_words(element) for element in page.elements]
+        self._tags = [page.owner(block).tag for block in page.blocks]
+        self._n_blocks = page.totals([1] * len(page.blocks))
+        self._is_sentence = [block.text.endswith(_SENTENCE_ENDS) for block in page.blocks]
+        self._n_sentences = page.totals(self._is_sentence)
+        self.is_boilerplate = marked_boilerplate(page, self._names)
         is_title = [
-            flag and not self.is_boilerplate[block.element]
-            for flag, block in zip(is_title, page.blocks, strict=True)
+            tag == "h1" and not self.is_boilerplate[block.element]
+            for tag, block in zip(self._tags, page.blocks, strict=True)
         ]
         self._is_post = self._signed_posts()
-        self.densest = self._densest(self._totals(is_title))
+        self.densest = self._densest(page.totals(is_title))
         self.article = self._article()
         self.title = self._title(is_title)
 
-    def beneath(self, top: int) -> list[bool]:
-        """For each element, whether it is `top` or lies within it."""
-        is_inside = [top == 0]
-        for number, element in enumerate(self._elements[1:], 1):
-            is_inside.append(number == top or is_inside[element.parent])
-        return is_inside
+    def beneath(self, *tops: int) -> list[bool]:
+        """For each element, whether it is one of `tops` or lies within one."""
+        chosen = set(tops)
+        return self._page.within([number in chosen for number in range(len(self._elements))])
+
+    def body_blocks(self) -> list[bool]:
+        """For each block, whether it lies in the densest element or carries on its text.
+
+        If the title opens the element around it, the headings and sentences between the two are
+        its lead, and elements beside it that look and begin alike are further sections.
+        """
+        whole, start = self._elements[self.densest].parent, self._page.first_blocks[self.densest]
+        sections, lead = [self.densest], set()
+        is_part = whole and self._page.first_blocks[whole] == self.title != start
+        if is_part and self._elements[self.densest].tag != "article":
+            between = range(self.title + 1, start)
+            if not any(2 * self._blocks[n].link_chars > len(self._blocks[n].text) for n in between):
+                lead = {n for n in between if self._is_sentence[n] or self._tags[n] in HEADINGS}
+                sections += self._sections_like(self.densest)
+        is_inside = self.beneath(*sections)
+        return [is_inside[block.element] or n in lead for n, block in enumerate(self._blocks)]
 
     def in_signed_posts(self) -> list[bool]:
         """For each element, whether it lies in a signed post that is not the article itself."""
-        is_inside, number = list(self._is_post), self.densest
+        is_post, number = list(self._is_post), self.densest
         while number:
-            is_inside[number], number = False, self._elements[number].parent
-        for number, element in enumerate(self._elements):
-            is_inside[number] |= is_inside[element.parent]
-        return is_inside
-
-    def _totals(self, amounts: list[int]) -> list[int]:
-        """For each element, the sum of the amounts of all blocks within it."""
-        totals = [0] * len(self._elements)
-        for block, amount in zip(self._blocks, amounts, strict=True):
-            totals[block.element] += amount
-        for number in range(len(totals) - 1, 0, -1):
-            totals[self._elements[number].parent] += totals[number]
-        return totals
-
-    def _boilerplate(self, n_titles: list[int]) -> list[bool]:
-        """A mark holds for everything within it, unless it wraps the title and most of the text."""
-        is_marked, in_content, in_titled_article = [False], [False], [False]
-        for number, element in enumerate(self._elements[1:], 1):
-            names, parent = self._names[number], element.parent
-            is_article = element.tag == "article"
-            marked = (
-                element.tag in _BOILERPLATE_TAGS
-                or not names.isdisjoint(_BOILERPLATE_WORDS)
-                or ("header" in names and not in_content[parent] and not names & _CONTENT_WORDS)
-                # An article within an article is a comment on it, unless it has the title.
-                or (is_article and in_titled_article[parent] and not n_titles[number])
-            )
-            wraps_page = n_titles[number] and 2 * self.chars[number] > self.chars[0]
-            is_marked.append(is_marked[parent] or (marked and not wraps_page))
-            in_content.append(in_content[parent] or not names.isdisjoint(_CONTENT_WORDS))
-            in_titled_article.append(in_titled_article[parent] or (is_article and n_titles[number]))
-        return is_marked
+            is_post[number], number = False, self._elements[number].parent
+        return self._page.within(is_post)
+
+    def _look(self, number: int) -> tuple[str, str | None]:
+        return self._elements[number].tag, self._elements[number].attributes.get("class")
+
+    def _sections_like(self, model: int) -> list[int]:
+        """The elements beside `model` with its look, if all begin with one level of heading."""
+        opening = self._tags[self._page.first_blocks[model]]
+        return [
+            number
+            for number, place in enumerate(self._page.first_blocks)
+            if place is not None
+            and self._tags[place] == opening in HEADINGS
+            and self._elements[number].parent == self._elements[model].parent
+            and self._look(number) == self._look(model)
+        ]
 
     def _signed_posts(self) -> list[bool]:
-        """Elements of a few blocks without a heading that open with a linked name or a date."""
-        n_blocks = self._totals([1] * len(self._blocks))
-        n_headings = self._totals([self._elements[owner].tag in HEADINGS for owner in self._owners])
-        is_post, is_opened = [False] * len(self._elements), [False] * len(self._elements)
-        for block, number in zip(self._blocks, self._owners, strict=True):
-            signs = len(block.text) < 60 and (block.link_chars or re.search(r"\d", block.text))
-            while number and not is_opened[number]:
-                is_post[
-                    number
-                ] = bool(signs) and 1 < n_blocks[number] < 7 and not n_headings[number]
-                is_opened[number], number = True, self._elements[number].parent
-        return is_post
+        """Elements of a few blocks and no heading, where prose follows a linked name or a date."""
+        n_headings = self._page.totals([tag in HEADINGS for tag in self._tags])
+        n_long = self._page.totals([len(block.text) >= _SHORT_LINE for block in self._blocks])
+        signs = [
+            len(block.text) < _SHORT_LINE and bool(block.link_chars or re.search(r"\d", block.text))
+            for block in self._blocks
+        ]
+        return [
+            number > 0
+            and 1 < self._n_blocks[number] < 7
+            and signs[place]
+            and not n_headings[number]
+            and self._n_sentences[number] + n_long[number] > 0
+            for number, place in enumerate(self._page.first_blocks)
+        ]
 
     def _densest(self, n_titles: list[int]) -> int:
         credits = self._credits()
-        has_prose = self._totals([block.text.endswith(_SENTENCE_ENDS) for block in self._blocks])
         # A title vouches for the least element that holds both it and a sentence.
         is_headed = [
-            bool(n_titles[number] and has_prose[number]) and "header" not in names
+            bool(n_titles[number] and self._n_sentences[number]) and "header" not in names
             for number, names in enumerate(self._names)
         ]
         has_headed_child = {e.parent for n, e in enumerate(self._elements) if is_headed[n]}
-        in_titled, in_article = [False], [False]
-        for number, element in enumerate(self._elements[1:], 1):
-            is_least = is_headed[number] and number not in has_headed_child
-            in_titled.append(is_least or in_titled[element.parent])
-            in_article.append(element.tag == "article" or in_article[element.parent])
-            credits[number] *= _TITLE_FACTOR ** in_titled[-1] * _ARTICLE_FACTOR ** in_article[-1]
-        return max(range(len(credits)), key=credits.__getitem__)
+        in_titled = self._page.within(
+            [headed and number not in has_headed_child for number, headed in enumerate(is_headed)]
+        )
+        articles = [n for n, element in enumerate(self._elements) if element.tag == "article"]
+        in_article = self.beneath(*articles)
+        # An `article` with the page's only title and some text wins however short it is.
+        in_sure_article = self.beneath(
+            *(n for n in articles if 0 < n_titles[0] == n_titles[n] < self._n_blocks[n])
+        )
+
+        def rank(number: int) -> tuple[bool, float]:
+            factor = _TITLE_FACTOR ** in_titled[number] * _ARTICLE_FACTOR ** in_article[number]
+            return in_sure_article[number] and credits[number] > 0, credits[number] * factor
+
+        return max(range(len(credits)), key=rank)
 
     def _credits(self) -> list[float]:
         """The plain text that each element holds directly, or through children that look alike."""
-        n_blocks, credits = self._totals([1] * len(self._blocks)), [0.0] * len(self._elements)
+        credits = [0.0] * len(self._elements)
         n_before = _FADING_CHARS
-        for block, owner in zip(self._blocks, self._owners, strict=True):
+        for block in self._blocks:
             if not self.is_boilerplate[block.element]:
+                owner = self._elements[block.element].owner
                 n_plain = len(block.text) - block.link_chars
-                holder = owner if n_blocks[owner] > 1 else self._elements[owner].parent
+                holder = owner if self._n_blocks[owner] > 1 else self._elements[owner].parent
                 credits[holder] += math.log1p(n_plain / n_before)
                 n_before += n_plain
         by_look: dict[int, Counter] = defaultdict(Counter)
@@ -207,41 +208,48 @@ class _Outline:
             credits[number] += _PARENT_SHARE * max(by_look.pop(number, {}).values(), default=0)
             if credits[number]:
                 credits[number] *= _POST_FACTOR ** self._is_post[number]
-                credits[number] *= 1 - self.link_chars[number] / self.chars[number]
-                look = element.tag, element.attributes.get("class")
-                by_look[element.parent][look] += credits[number]
+                credits[number] *= 1 - self._page.link_chars[number] / self._page.chars[number]
+                # A thread of named texts is many short texts, not one long one.
+                share = _POST_FACTOR ** self._opens_with_label(number)
+                by_look[element.parent][self._look(number)] += share * credits[number]
         return credits
 
+    def _opens_with_label(self, number: int) -> bool:
+        place = self._page.first_blocks[number]
+        is_short = len(self._blocks[place].text) < _SHORT_LINE
+        return is_short and not self._is_sentence[place] and self._tags[place] not in HEADINGS
+
     def _article(self) -> int:
         """The nearest `article` element around the densest one, or else the nearest marked one."""
         marked, number = [], self.densest
         while number:
             if self._elements[number].tag == "article":
                 return number
-            if not self._names[number].isdisjoint(_CONTENT_WORDS):
+            if not self._names[number].isdisjoint(CONTENT_WORDS):
                 marked.append(number)
             number = self._elements[number].parent
         return marked[0] if marked else 0
 
     def _title(self, is_title: list[bool]) -> int:
-        """The first main heading in the first half of the article, or the last one before it."""
+        """The first main heading in the first half of the article, or the last one before it.
+
+        Without one nearby, a lesser heading right before an article that lacks its own will do.
+        """
         top = self.article or self.densest
-        is_inside, title, n_passed = self.beneath(top), -1, 0
+        is_inside, start = self.beneath(top), self._page.first_blocks[top]
+        title, n_passed = -1, 0
         for place, block in enumerate(self._blocks):
-            if is_title[place]:
+            heads_article = (
+                place + 1 == start
+                and self._tags[place] in HEADINGS
+                and self._tags[start] not in HEADINGS
+                and not self.is_boilerplate[block.element]
+                and title < self._page.first_blocks[self._elements[top].parent]
+            )
+            if is_title[place] or heads_article:
                 title = place
             if is_inside[block.element]:
                 n_passed += len(block.text)
-                if title == place or 2 * n_passed > self.chars[top]:
+                if title == place or 2 * n_passed > self._page.chars[top]:
                     break
         return title
-
-
-def _name_words(element: Element) -> frozenset[str]:
-    """The tag of an element and the words of its names."""
-    if not element.attributes:
-        return frozenset([element.tag])
-    # The id of a heading repeats its wording.
-    keys = ("class", "role", "itemprop") + (() if element.tag in HEADINGS else ("id",))
-    names = _DESCRIPTIVE_NAME.sub("", " ".join(element.attributes.get(key, "") for key in keys))
-    return frozenset([element.tag, *map(str.lower, _NAME_WORD.findall(names))])

@@ -8,7 +8,9 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -18,7 +20,10 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A slash at the end of an unquoted value belongs to the value.
+_CLOSING_SLASH = re.compile(r"""(?<![^\s"'])/\Z""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT_CLASS = re.compile(r"(?<![^\s_-])(?:ads?|advert|advertisement)(?![^\s_-])", re.IGNORECASE)
 
 # Kinds of HTML elements.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -29,6 +34,7 @@ _BLOCK_LEVEL = HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_PROSE = frozenset("audio button canvas datalist object select svg template video".split())
+_PHRASING = frozenset("a b big code em font i s small span strike strong tt u".split())
 _FRAME = frozenset("html head body".split())
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
@@ -36,7 +42,6 @@ _RAW_TEXT_ENDS = {
 }
 # A start tag ends the open elements listed first, unless one of those listed second lies between.
 _IMPLIED_ENDS = {
-    "a": (("a",), ()),
     "li": (("li",), ("ul", "ol", "menu")),
     "dd": (("dd", "dt"), ("dl",)),
     "dt": (("dd", "dt"), ("dl",)),
@@ -56,7 +61,6 @@ class Element:
     owner: int
     depth: int
     is_hidden: bool = False
-    is_link: bool = False
 
 
 @dataclass(slots=True)
@@ -76,6 +80,46 @@ class Page:
     elements: list[Element] = field(default_factory=lambda: [Element("body", {}, 0, 0, 0)])
     blocks: list[Block] = field(default_factory=list)
 
+    @cached_property
+    def chars(self) -> list[int]:
+        """For each element, the length of the text within it."""
+        return self.totals([len(block.text) for block in self.blocks])
+
+    @cached_property
+    def link_chars(self) -> list[int]:
+        """For each element, the length of the linked text within it."""
+        return self.totals([block.link_chars for block in self.blocks])
+
+    @cached_property
+    def first_blocks(self) -> list[int | None]:
+        """For each element, the place of the first block within it."""
+        places: list[int | None] = [None] * len(self.elements)
+        for place, block in enumerate(self.blocks):
+            number = block.element
+            while places[number] is None:
+                places[number], number = place, self.elements[number].parent
+        return places
+
+    def owner(self, block: Block) -> Element:
+        """The block-level element that a block belongs to."""
+        return self.elements[self.elements[block.element].owner]
+
+    def totals(self, amounts: Sequence[int]) -> list[int]:
+        """For each element, the sum of the amounts of all blocks within it."""
+        totals = [0] * len(self.elements)
+        for block, amount in zip(self.blocks, amounts, strict=True):
+            totals[block.element] += amount
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self.elements[number].parent] += totals[number]
+        return totals
+
+    def within(self, is_chosen: Sequence[bool]) -> list[bool]:
+        """For each element, whether it is a chosen one or lies within one."""
+        is_inside = list(is_chosen)
+        for number, element in enumerate(self.elements):
+            is_inside[number] |= is_inside[element.parent]
+        return is_inside
+
 
 def parse_page(source: str) -> Page:
     """Blocks end at block-level tags and line breaks; references and white space are resolved."""
@@ -89,7 +133,7 @@ def parse_page(source: str) -> Page:
             builder.end(tag)
         elif tag not in _RAW_TEXT_ENDS:
             builder.start(tag, markup["attributes"])
-        elif not markup["attributes"].endswith("/"):
+        elif not _CLOSING_SLASH.search(markup["attributes"]):
             position = _RAW_TEXT_ENDS[tag].search(source, position).end()
     builder.add_text(source[position:])
     builder.end_block()
@@ -102,7 +146,7 @@ class _Builder:
         self._open = [0]
         self._open_depths: dict[str, list[int]] = defaultdict(list)
         self._texts: list[str] = []
-        self._link_chars = 0
+        self._link_chars, self._in_link = 0, False
         # The innermost element around all of the block's text so far, and its way from the last.
         self._holder: int | None = None
         self._shallowest = self._last_depth = self._turn_depth = 0
@@ -114,7 +158,7 @@ class _Builder:
         text = _decoded(raw)
         self._texts.append(text)
         if n_chars := len(text.strip()):
-            self._link_chars += n_chars * element.is_link
+            self._link_chars += n_chars * (self._in_link and bool(self._open_depths["a"]))
             if self._holder is None:
                 self._holder, self._turn_depth = self._open[-1], self._shallowest
             else:
@@ -129,7 +173,9 @@ class _Builder:
                 self._close(("p",), ("button", "object", "template"))
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        if tag in _VOID or (raw_attributes.endswith("/") and tag != "a"):
+        if tag == "a":
+            self.end(tag)
+        elif tag in _VOID or _CLOSING_SLASH.search(raw_attributes):
             return
         attributes = {
             name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(raw_attributes)
@@ -138,7 +184,7 @@ class _Builder:
         owner = number if tag in _BLOCK_LEVEL else parent.owner
         element = Element(tag, attributes, self._open[-1], owner, len(self._open))
         element.is_hidden = parent.is_hidden or _hides(tag, attributes)
-        element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
+        self._in_link |= tag == "a" and "href" in attributes
         self.page.elements.append(element)
         self._open.append(number)
         self._open_depths[tag].append(element.depth)
@@ -146,7 +192,10 @@ class _Builder:
     def end(self, tag: str) -> None:
         if tag in _BLOCK_LEVEL:
             self.end_block()
-        self._close(tuple(HEADINGS) if tag in HEADINGS else (tag,), ())
+        self._in_link &= tag != "a"
+        # A misplaced `</b>` may end a paragraph that was left open, but no larger part of the page.
+        if tag not in _PHRASING or self._innermost((tag,)) > self._container_depth():
+            self._close(tuple(HEADINGS) if tag in HEADINGS else (tag,), ())
 
     def end_block(self) -> None:
         if self._holder is not None:
@@ -166,15 +215,22 @@ class _Builder:
                 self._open_depths[self.page.elements[self._open.pop()].tag].pop()
             self._shallowest = min(self._shallowest, depth - 1)
 
+    def _container_depth(self) -> int:
+        elements = self.page.elements
+        owner = elements[elements[self._open[-1]].owner]
+        return (elements[elements[owner.parent].owner] if owner.tag == "p" else owner).depth
+
     def _innermost(self, tags: tuple[str, ...]) -> int:
         return max((depths[-1] for tag in tags if (depths := self._open_depths[tag])), default=0)
 
 
 def _hides(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element's text is unseen, or an advert that would be spliced into a sentence."""
     return (
         tag in _NOT_PROSE
         or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
+        or (attributes.get("aria-hidden") == "true" and tag not in _BLOCK_LEVEL)
+        or (tag == "span" and bool(_ADVERT_CLASS.search(attributes.get("class", ""))))
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     )
 

@@ -83,7 +83,7 @@ def _ties(page: Page) -> Iterator[tuple[int, int, int]]:
         if place:
             # Siblings are two steps apart; every further step halves the tie.
             yield place - 1, place, _NEIGHBOUR_TIE >> max(block.distance - 2, 0)
-        owner = page.elements[page.elements[block.element].owner]
+        owner = page.owner(block)
         if (owner.parent, owner.tag) in last_alike:
             yield last_alike[owner.parent, owner.tag], place, _SIBLING_TIE
         last_alike[owner.parent, owner.tag] = place

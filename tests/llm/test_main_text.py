@@ -18,6 +18,7 @@ from tabletrace.llm.main_text import (
 )
 from tabletrace.llm.min_cut import source_side
 from tests.llm.corpora import prose, table, with_clashes
+from tests.llm.web_pages import RandomPage
 
 MENU = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(0, 7).split())
 LAYOUTS = {
@@ -43,6 +44,25 @@ LAYOUTS = {
     "split": """<nav>{menu}</nav><article><h1>{title}</h1><section><p>{0}</p></section>
         <aside>{y}</aside><section><h2>{1}</h2><blockquote>{2}</blockquote></section>
         <article><p>{y}</p></article></article><div>{x}</div>""",
+    "lead": """<nav>{menu}</nav><main><h1>{title}</h1><p>{0}</p><div class="content"><p>{1}</p>
+        <p>{2}</p></div></main><footer>{x}</footer>""",
+    "lesser title": """<div id="header"><h1>Site</h1>{menu}</div><div class="post"><h2>{title}</h2>
+        <div class="entry"><p>{0}<p>{1}<p>{2}</div></div><div id="footer">{x}</div>""",
+    "columns": """<nav>{menu}</nav><div class="sidebar-right"><div class="content"><h2>{title}</h2>
+        <p>{0}<p>{1}<p>{2}</div><div class="sidebar">{y}</div></div>""",
+    "one form": "<form><ul>{menu}</ul><div><h2>{title}</h2><p>{0}<p>{1}<p>{2}</div></form>",
+    "open for comments": """<div class="post comments-open"><h1>{title}</h1><p>{0}<p>{1}<p>{2}</div>
+        <div class=comments data-url=/a/>{long}</div>""",
+    "headed comments": """<article><h1>{title}</h1><p>{0}<p>{1}<p>{2}<section><h3>2 Comments</h3>
+        <p>{y}</p><p>{long}</p></section></article>""",
+    "unclosed advert": """<div class="ad">{x}<article><h1>{title}</h1><p>{0}<p>{1}<p>{2}</article>
+        <div class="comments">{long}</div></div><footer>{long}{long}</footer>""",
+    "misnested": """<b><a name="top"><article><h1>{title}</h1><p>{0}</b></p><p>{1}</a></p><p>{2}</p>
+        </article><footer>{x}</footer>""",
+    "behind a dialog": """<div aria-hidden="true"><article><h1>{title}</h1><p>{0}<p>{1}<p>{2}</p>
+        <div aria-hidden="true">{x}</div></article></div><div role="dialog">{long}</div>""",
+    "code": """<article><h1>{title}</h1><p>{0}<span class="ad">{x}</span></p>
+        <pre><span class="comment">{1}</span></pre><p>{2}</p></article>""",
 }
 
 
@@ -108,6 +128,29 @@ def test_weights_fitted_on_marked_pages_carry_over_to_all_layouts(spark):
         assert (row.text, row.n_chars) == (row.article, len(row.article)), row.layout
 
 
+def test_a_long_section_does_not_hide_the_lead_or_the_other_sections():
+    lines = ["Title", f"{prose(1, 20)}.", "First", prose(2, 300), "Second", prose(3, 30)]
+    article = "<h1>{}</h1><p>{}</p><div><h2>{}</h2><p>{}</div><div><h2>{}</h2><p>{}</div>"
+    source = f"<ul>{MENU}</ul><div>{article.format(*lines)}</div><p>{prose(4, 20)}"
+    assert content_blocks(parse_page(source)) == lines
+
+
+def test_a_short_titled_article_wins_over_long_unmarked_text():
+    source = f"<article><h1>Title</h1><p>Brief.</p></article><div>{f'<p>{prose(1, 300)}' * 9}</div>"
+    assert content_blocks(parse_page(source)) == ["Title", "Brief."]
+
+
+@pytest.mark.parametrize(
+    ("marking", "least_share"), [("both", 1), ("names", 1), ("tags", 0.98), ("nothing", 0.9)]
+)
+def test_unseen_random_pages_give_exactly_their_articles(spark, marking, least_share):
+    seen = [(RandomPage(seed, "names").html,) for seed in range(60)]
+    weights = fit_block_weights(table(spark, seen, "html STRING"))
+    unseen = [RandomPage(seed, marking) for seed in range(5000, 5200)]
+    is_exact = [content_blocks(parse_page(one.html), weights) == one.lines for one in unseen]
+    assert sum(is_exact) >= least_share * len(unseen)
+
+
 def test_null_empty_deep_repeated_and_no_pages(spark):
     line = prose(1, 20)
     sources = [None, "", "<nav>only a menu</nav>", f"<article>{f'<div>{line}' * 5000}", line, line]
