@@ -1,14 +1,15 @@
 """Quality rules: text that compresses too well is repetitive, and text that hardly does is noise.
 
 A ratio is compressed size over raw size under zstandard. It falls as texts get longer, so every
-length has a band of its own. Fixed chunks are judged too, because a repetitive half and a noisy
-half can average out to an ordinary ratio.
+length has a band of its own. It also depends on a text's *width*, the rounded bytes per character,
+which tells Latin from Cyrillic or Han. Fixed chunks are judged too, because a repetitive half and a
+noisy half can average out to an ordinary ratio.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
 
@@ -27,6 +28,7 @@ _BANDS_PER_DOUBLING = 2
 _CELL = 0.004
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
+_MEASURES = "size BIGINT, width BIGINT, ratio DOUBLE"
 _RESULT = """
     n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
     base_failed BOOLEAN, kept BOOLEAN, reason STRING, ratio DOUBLE, odd_chunk_share DOUBLE"""
@@ -51,9 +53,13 @@ class Bands:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a document must meet. Chunks vary more than documents, so they keep wide bands."""
+    """What a document must meet.
 
-    bands: Bands = Bands()
+    `bands` are by width, and a width without any has the default ones. Chunks vary more than
+    documents, so they keep wide bands.
+    """
+
+    bands: Mapping[int, Bands] = field(default_factory=dict)
     chunk_bands: Bands = Bands()
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
@@ -63,33 +69,28 @@ class QualityRules:
 
 def fit_bands(
     documents: DataFrame, deviations: float = 4.0, min_margin: float = 0.08, min_texts: int = 30
-) -> Bands:
-    """Narrow the default bands to what is usual, at each length, among all of `documents`.
+) -> dict[int, Bands]:
+    """Narrow the default bands to what is usual, at each width and length, among all `documents`.
 
     The lower limit lies `deviations` robust deviations below the median, and at least the share
     `min_margin`; the upper one three times as far above, since names and numbers raise a ratio
     without harm. Each length takes the median of its own and its neighbours' figures, so a mass
     of copies cannot move its band. Lengths with under `min_texts` texts keep the defaults.
-    Scripts compress differently: fit them apart if a corpus mixes them.
 
     Only a histogram is collected, whose size does not depend on the number of documents.
     """
-    measured = with_computed(documents, whole_text("text"), _measure, "size BIGINT, ratio DOUBLE")
+    measured = with_computed(documents, whole_text("text"), _measure, _MEASURES)
     cells = measured.where("size > 0").selectExpr(
-        f"floor({_BANDS_PER_DOUBLING} * log2(size)) AS band", f"round(ln(ratio) / {_CELL}) AS cell"
+        "width",
+        f"floor({_BANDS_PER_DOUBLING} * log2(size)) AS band",
+        f"round(ln(ratio) / {_CELL}) AS cell",
     )
-    histogram = np.array(sorted(cells.groupBy("band", "cell").count().collect())).reshape(-1, 3)
-
-    lengths = 2 ** ((np.arange(31 * _BANDS_PER_DOUBLING) + 0.5) / _BANDS_PER_DOUBLING)
-    lowest, highest = Bands().at(lengths)
-    usual = dict(_usual_ratios(histogram, lowest, highest, min_texts))
-    for band in usual:
-        if band - 1 in usual and band + 1 in usual:
-            centre, deviation = np.median([usual[band + step] for step in (-1, 0, 1)], axis=0)
-            margin = max(deviations * deviation, min_margin)
-            lowest[band] = max(lowest[band], np.exp(centre - margin))
-            highest[band] = min(highest[band], np.exp(centre + 3 * margin))
-    return Bands(*(tuple(values.tolist()) for values in (lengths, lowest, highest)))
+    histogram = np.array(sorted(cells.groupBy(*cells.columns).count().collect())).reshape(-1, 4)
+    widths = histogram[:, 0].astype(int)
+    return {
+        width: _narrowed(histogram[widths == width, 1:], deviations, min_margin, min_texts)
+        for width in set(widths.tolist())
+    }
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -107,6 +108,20 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     return with_computed(documents, whole_text("text"), partial(_judge, rules), _RESULT)
 
 
+def _narrowed(histogram: np.ndarray, deviations: float, min_margin: float, min_texts: int) -> Bands:
+    """The bands for one width, from its sorted rows `(band, cell, count)`."""
+    lengths = 2 ** ((np.arange(31 * _BANDS_PER_DOUBLING) + 0.5) / _BANDS_PER_DOUBLING)
+    lowest, highest = Bands().at(lengths)
+    usual = dict(_usual_ratios(histogram, lowest, highest, min_texts))
+    for band in usual:
+        if band - 1 in usual and band + 1 in usual:
+            centre, deviation = np.median([usual[band + step] for step in (-1, 0, 1)], axis=0)
+            margin = max(deviations * deviation, min_margin)
+            lowest[band] = max(lowest[band], np.exp(centre - margin))
+            highest[band] = min(highest[band], np.exp(centre + 3 * margin))
+    return Bands(*(tuple(values.tolist()) for values in (lengths, lowest, highest)))
+
+
 def _usual_ratios(
     histogram: np.ndarray, lowest: np.ndarray, highest: np.ndarray, min_texts: int
 ) -> Iterator[tuple[int, tuple[float, float]]]:
@@ -128,8 +143,11 @@ def _compressor() -> ZstdCompressor:
 def _measure(texts: pa.Array) -> dict[str, pa.Array]:
     compress = _compressor().compress
     raw = texts.cast(pa.large_binary()).to_pylist()
+    sizes = pc.binary_length(texts).to_numpy()
+    widths = np.rint(sizes / np.maximum(pc.utf8_length(texts).to_numpy(), 1))
     return {
-        "size": pa.array(map(len, raw), pa.int64()),
+        "size": pa.array(sizes, pa.int64()),
+        "width": pa.array(widths, pa.int64()),
         "ratio": pa.array([len(compress(t)) / len(t) if t else None for t in raw], pa.float64()),
     }
 
@@ -139,7 +157,10 @@ def _judge(rules: QualityRules, texts: pa.Array) -> dict[str, pa.Array]:
     counts = _count_words(texts, raw)
     measured = _measure(texts)
     ratios = measured["ratio"].to_numpy(zero_copy_only=False)
-    lowest, highest = rules.bands.at(measured["size"].to_numpy())
+    sizes, widths = measured["size"].to_numpy(), measured["width"].to_numpy()
+    lowest, highest = Bands().at(sizes)
+    for width, bands in rules.bands.items():
+        lowest[widths == width], highest[widths == width] = bands.at(sizes[widths == width])
     odd_shares = np.fromiter(_odd_chunk_shares(raw, rules), float)
 
     too_few = counts["n_words"] < rules.min_words

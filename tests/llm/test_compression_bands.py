@@ -7,10 +7,8 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
-
 from tabletrace.llm.batches import SLICE_BYTES
-from tabletrace.llm.compression_bands import Bands, QualityRules, fit_bands, judge_quality
+from tabletrace.llm.compression_bands import QualityRules, fit_bands, judge_quality
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,13 +76,20 @@ def test_fitted_bands_keep_prose_and_withstand_a_mass_of_copies(spark):
     assert reasons(spark, [padded, *clean], rules) == ["repetitive"] + [None] * len(clean)
 
 
+def test_prose_in_a_rare_script_is_not_held_to_the_bands_of_the_common_one(spark):
+    common = [prose(seed, round(60 * 1.008**seed)) for seed in range(450)]
+    rare = [prose(seed, 100 + 30 * seed, "east") for seed in range(12)]
+    rules = QualityRules(fit_bands(documents(spark, common + rare)))
+    assert reasons(spark, rare, rules) == [None] * len(rare)
+
+
 def test_null_ids_repeats_clashing_names_and_no_rows(spark):
     text = prose(1, 80)
     rows = with_clashes(table(spark, [(None, text), (1, text), (1, text)]), "KEPT", "size", "band")
     judged = judge_quality(rows, QualityRules(fit_bands(rows)))
     assert judged.select("kept", "size", "`a.b c`").collect() == [(True, "other", "other")] * 3
     assert judge_quality(rows.limit(0)).count() == 0
-    assert np.allclose(fit_bands(rows.limit(0)).at(2000), Bands().at(2000))
+    assert fit_bands(rows.limit(0)) == {}
 
 
 def test_bytes_that_are_not_utf8_count_as_one_character(spark):
