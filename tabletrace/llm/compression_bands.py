@@ -27,6 +27,13 @@ _BANDS_PER_DOUBLING = 2
 # The width of a histogram cell, in the logarithm of the ratio.
 _CELL = 0.004
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+_LENGTHS = 2 ** ((np.arange(31 * _BANDS_PER_DOUBLING) + 0.5) / _BANDS_PER_DOUBLING)
+# The logarithmic ratio of prose is close to a straight line over this measure of length. The
+# default lower limits have this slope on it, which is steep for prose.
+_SHORTNESS = _LENGTHS**-0.25
+_DEFAULT_SLOPE = 5.0
+# Shorter texts are stored almost as they are. The curve reaches them, but is not learnt from them.
+_COMPRESSIBLE_BYTES = 128
 
 _MEASURES = "size BIGINT, width BIGINT, ratio DOUBLE"
 _RESULT = """
@@ -74,8 +81,10 @@ def fit_bands(
 
     The lower limit lies `deviations` robust deviations below the median, and at least the share
     `min_margin`; the upper one three times as far above, since names and numbers raise a ratio
-    without harm. Each length takes the median of its own and its neighbours' figures, so a mass
-    of copies cannot move its band. Lengths with under `min_texts` texts keep the defaults.
+    without harm. Neighbouring lengths are pooled until they hold `min_texts` texts, or a third of
+    a small table, and the curve through the pools is extended to all lengths. Each pool takes the
+    median of its own and its neighbours' figures, so a mass of copies cannot move its band. A width
+    with under `min_texts` texts in all is fitted too, with margins that widen as texts get fewer.
 
     Only a histogram is collected, whose size does not depend on the number of documents.
     """
@@ -110,30 +119,91 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
 def _narrowed(histogram: np.ndarray, deviations: float, min_margin: float, min_texts: int) -> Bands:
     """The bands for one width, from its sorted rows `(band, cell, count)`."""
-    lengths = 2 ** ((np.arange(31 * _BANDS_PER_DOUBLING) + 0.5) / _BANDS_PER_DOUBLING)
+    lowest, highest = Bands().at(_LENGTHS)
+    lengths = _LENGTHS[histogram[:, 0].astype(int)]
+    histogram = histogram[_within_defaults(histogram, lengths) & (lengths >= _COMPRESSIBLE_BYTES)]
+    if histogram.size:
+        places, curve, spreads = _usual_ratios(_pools(histogram, min_texts))
+        margins = np.maximum(deviations * spreads, min_margin) * _doubt(histogram, min_texts)
+        # Beyond the pools the curve may be too steep, so the limit it would tighten stays level.
+        bands = np.arange(len(_LENGTHS))
+        lowest = np.maximum(lowest, np.exp(curve[np.maximum(bands, places[0])] - margins))
+        highest = np.minimum(highest, np.exp(curve[np.minimum(bands, places[-1])] + 3 * margins))
+    return Bands(*(tuple(values.tolist()) for values in (_LENGTHS, lowest, highest)))
+
+
+def _within_defaults(histogram: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """False for the rows that hold plain junk."""
     lowest, highest = Bands().at(lengths)
-    usual = dict(_usual_ratios(histogram, lowest, highest, min_texts))
-    for band in usual:
-        if band - 1 in usual and band + 1 in usual:
-            centre, deviation = np.median([usual[band + step] for step in (-1, 0, 1)], axis=0)
-            margin = max(deviations * deviation, min_margin)
-            lowest[band] = max(lowest[band], np.exp(centre - margin))
-            highest[band] = min(highest[band], np.exp(centre + 3 * margin))
-    return Bands(*(tuple(values.tolist()) for values in (lengths, lowest, highest)))
-
-
-def _usual_ratios(
-    histogram: np.ndarray, lowest: np.ndarray, highest: np.ndarray, min_texts: int
-) -> Iterator[tuple[int, tuple[float, float]]]:
-    """The median and deviation of the logarithmic ratio in each band, leaving out plain junk."""
-    for band in np.unique(histogram[:, 0]).astype(int):
-        _, cells, counts = histogram[histogram[:, 0] == band].T
-        ratios = np.exp(cells * _CELL)
-        counts = counts * ((ratios >= lowest[band]) & (ratios <= highest[band]))
-        if counts.sum() >= min_texts:
-            quartiles = np.searchsorted(counts.cumsum() / counts.sum(), [0.25, 0.5, 0.75])
-            low, middle, high = cells[quartiles] * _CELL
-            yield band, (middle, (high - low) / _QUARTILE_RANGE_IN_DEVIATIONS)
+    ratios = np.exp(histogram[:, 1] * _CELL)
+    return (ratios >= lowest) & (ratios <= highest)
+
+
+def _doubt(histogram: np.ndarray, min_texts: int) -> float:
+    """How much less certain the figures are than those of `min_texts` texts."""
+    return max(float(min_texts / histogram[:, 2].sum()), 1.0) ** 0.5
+
+
+def _pools(histogram: np.ndarray, min_texts: int) -> list[np.ndarray]:
+    """Runs of whole bands with enough texts each, cut from the long end; the first has the rest."""
+    starts = np.unique(histogram[:, 0], return_index=True)[1]
+    before = np.append(0, histogram[:, 2].cumsum())
+    enough, cuts = min(min_texts, before[-1] / 3), [len(histogram)]
+    for start in starts[:0:-1]:
+        if min(before[cuts[0]] - before[start], before[start]) >= enough:
+            cuts.insert(0, start)
+    return np.split(histogram, cuts[:-1])
+
+
+def _usual_ratios(pools: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The middle band of each pool, and the logarithmic ratio and its deviation in every band."""
+    places = np.array([_median_and_deviation(pool[:, 0], pool[:, 2])[0] for pool in pools], int)
+    curve = _DEFAULT_SLOPE * _SHORTNESS
+    # The texts of a pool differ in length, so they are measured against the curve found so far.
+    for _ in range(4):
+        offsets, spreads = np.transpose([_around(curve, pool) for pool in pools])
+        curve = _curve(places, _steady_centres(places, curve[places] + offsets))
+    if len(pools) > 2:
+        inner = _medians_of_three(spreads)
+        spreads = [max(spreads[0], inner[0]), *inner, inner[-1]]
+    return places, curve, np.interp(np.arange(len(curve)), places, spreads)
+
+
+def _around(curve: np.ndarray, pool: np.ndarray) -> tuple[float, float]:
+    bands, cells, counts = pool.T
+    return _median_and_deviation(cells * _CELL - curve[bands.astype(int)], counts)
+
+
+def _median_and_deviation(values: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    quartiles = np.quantile(values, [0.25, 0.5, 0.75], weights=counts, method="inverted_cdf")
+    return quartiles[1], (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS
+
+
+def _medians_of_three(values: np.ndarray) -> np.ndarray:
+    return np.median([values[:-2], values[1:-1], values[2:]], axis=0)
+
+
+def _steady_centres(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Medians of neighbours. For an end, the default slope stands in for the missing neighbour."""
+    if len(centres) < 3:
+        return centres
+    inner, ends = _medians_of_three(centres), [0, -1]
+    steps = _DEFAULT_SLOPE * (_SHORTNESS[places[ends]] - _SHORTNESS[places[[1, -2]]])
+    first, last = np.median([centres[ends], inner[ends], inner[ends] + steps], axis=0)
+    return np.array([first, *inner, last])
+
+
+def _curve(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A ratio for every band, through the pools' centres.
+
+    Shorter texts follow the default slope, and longer ones that of the last three doublings.
+    """
+    curve = np.interp(-_SHORTNESS, -_SHORTNESS[places], centres)
+    curve += _DEFAULT_SLOPE * np.maximum(_SHORTNESS - _SHORTNESS[places[0]], 0)
+    last = max(places[-1], 3 * _BANDS_PER_DOUBLING)
+    earlier = last - 3 * _BANDS_PER_DOUBLING
+    slope = (curve[earlier] - curve[last]) / (_SHORTNESS[earlier] - _SHORTNESS[last])
+    return curve + max(slope, 0) * np.minimum(_SHORTNESS - _SHORTNESS[last], 0)
 
 
 def _compressor() -> ZstdCompressor:

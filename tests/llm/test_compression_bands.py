@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from tabletrace.llm.batches import SLICE_BYTES
 from tabletrace.llm.compression_bands import QualityRules, fit_bands, judge_quality
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashes
@@ -37,6 +39,11 @@ def noise(n_words: int) -> str:
     return " ".join(base64.b64encode(draw.randbytes(30)).decode() for _ in range(n_words))
 
 
+def spam(seed: int, n_words: int) -> str:
+    """Prose that is deliberately padded with symbols, made up for the test."""
+    return prose(seed, n_words).replace(" ", "%%% ")
+
+
 def reasons(spark, texts, rules=QualityRules()) -> list[str | None]:
     judged = judge_quality(documents(spark, texts), rules).orderBy("doc_id").collect()
     assert all(row.kept == (row.reason is None) for row in judged)
@@ -76,6 +83,28 @@ def test_fitted_bands_keep_prose_and_withstand_a_mass_of_copies(spark):
     assert reasons(spark, [padded, *clean], rules) == ["repetitive"] + [None] * len(clean)
 
 
+@pytest.mark.parametrize("n_texts", [20, 60, 900])
+def test_long_texts_get_fitted_limits_in_small_and_large_tables(spark, n_texts):
+    clean = [prose(seed, round(60 * 30 ** (seed / n_texts))) for seed in range(n_texts)]
+    clean += [prose(1, 6000), prose(2, 60_000)]
+    bad = [spam(3, 5000), spam(4, 50_000)]
+    rules = QualityRules(fit_bands(documents(spark, bad + clean)))
+    assert reasons(spark, bad + clean, rules) == ["repetitive"] * 2 + [None] * len(clean)
+
+
+def test_a_mass_of_long_copies_does_not_set_the_limit_for_its_length(spark):
+    clean = [prose(seed, round(60 * 1.02**seed)) for seed in range(200)] + [prose(1, 9000)]
+    rules = QualityRules(fit_bands(documents(spark, clean + [spam(0, 4000)] * 100)))
+    assert reasons(spark, [spam(0, 4000), *clean], rules) == ["repetitive"] + [None] * len(clean)
+
+
+@pytest.mark.parametrize("usual_words", [4, 200, 5000])
+def test_prose_is_kept_at_lengths_far_from_all_others(spark, usual_words):
+    usual = [prose(seed, usual_words + seed % 5) for seed in range(90)]
+    rules = QualityRules(fit_bands(documents(spark, usual)))
+    assert reasons(spark, [prose(1, n) for n in (60, 1000, 60_000)], rules) == [None] * 3
+
+
 def test_prose_in_a_rare_script_is_not_held_to_the_bands_of_the_common_one(spark):
     common = [prose(seed, round(60 * 1.008**seed)) for seed in range(450)]
     rare = [prose(seed, 100 + 30 * seed, "east") for seed in range(12)]
