@@ -9,7 +9,7 @@ noisy half can average out to an ordinary ratio.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import pairwise
 
@@ -21,6 +21,7 @@ from zstandard import ZstdCompressor
 
 from tabletrace.llm.batches import offsets_of, whole_text, with_computed
 from tabletrace.llm.words import split_words
+from tabletrace.operators.columns import grouped
 
 _SYMBOLS = b"#*$%&|<>"
 _BANDS_PER_DOUBLING = 2
@@ -34,23 +35,43 @@ _SHORTNESS = _LENGTHS**-0.25
 _DEFAULT_SLOPE = 5.0
 # Shorter texts are stored almost as they are. The curve reaches them, but is not learnt from them.
 _COMPRESSIBLE_BYTES = 128
+_CHUNK_BYTES = 1024
+# A text's chunks share its weight. Whole numbers add up alike in any order.
+_TEXT_WEIGHT = 1 << 24
 
-_MEASURES = "size BIGINT, width BIGINT, ratio DOUBLE"
+_MEASURES = "size BIGINT, width BIGINT, ratio DOUBLE, chunk_ratios ARRAY<DOUBLE>"
 _RESULT = """
     n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT,
     base_failed BOOLEAN, kept BOOLEAN, reason STRING, ratio DOUBLE, odd_chunk_share DOUBLE"""
 
 
+@dataclass(frozen=True)
+class ChunkBand:
+    """The usual logarithmic ratio of chunks of `size` bytes, and the margin for a single chunk."""
+
+    size: int
+    centre: float
+    margin: float
+    min_margin: float
+
+    def among(self, n_chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The limits in texts of so many chunks; they are wider where one stray chunk decides."""
+        # Half of the variance is taken to lie between texts, where more chunks do not lessen it.
+        margins = np.maximum(self.margin * np.sqrt(0.5 + 0.5 / n_chunks), self.min_margin)
+        return np.exp(self.centre - margins), np.exp(self.centre + 3 * margins)
+
+
 @dataclass(frozen=True)
 class Bands:
     """The lowest and highest accepted ratio at some lengths in bytes; others are interpolated.
 
-    The defaults are wide enough for prose in any common script.
+    The defaults are wide enough for prose in any common script. A fit adds a band for `chunks`.
     """
 
     lengths: tuple[float, ...] = (1, 16, 64, 256, 1024, 4096, 16384, 65536, 1 << 20)
     lowest: tuple[float, ...] = (0.0, 0.45, 0.45, 0.34, 0.25, 0.19, 0.16, 0.14, 0.12)
     highest: tuple[float, ...] = (12.0, 2.0, 1.3, 1.0, 0.77, 0.71, 0.68, 0.66, 0.66)
+    chunks: ChunkBand | None = None
 
     def at(self, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The limits for texts of these lengths."""
@@ -62,20 +83,28 @@ class Bands:
 class QualityRules:
     """What a document must meet.
 
-    `bands` are by width, and a width without any has the default ones. Chunks vary more than
-    documents, so they keep wide bands.
+    `bands` are by width, and a width without any has the default ones. A chunk is odd if it lies
+    outside `chunk_bands` or outside the band that was fitted to the chunks of its width.
     """
 
     bands: Mapping[int, Bands] = field(default_factory=dict)
     chunk_bands: Bands = Bands()
-    chunk_bytes: int = 1024
+    chunk_bytes: int = _CHUNK_BYTES
     max_odd_chunk_share: float = 0.3
     min_words: int = 50
     max_repeat_percent: int = 50
 
+    def __post_init__(self) -> None:
+        if any(own.chunks and own.chunks.size != self.chunk_bytes for own in self.bands.values()):
+            raise ValueError(f"The bands were not fitted to chunks of {self.chunk_bytes} bytes.")
+
 
 def fit_bands(
-    documents: DataFrame, deviations: float = 4.0, min_margin: float = 0.08, min_texts: int = 30
+    documents: DataFrame,
+    deviations: float = 4.0,
+    min_margin: float = 0.08,
+    min_texts: int = 30,
+    chunk_bytes: int = _CHUNK_BYTES,
 ) -> dict[int, Bands]:
     """Narrow the default bands to what is usual, at each width and length, among all `documents`.
 
@@ -86,20 +115,30 @@ def fit_bands(
     median of its own and its neighbours' figures, so a mass of copies cannot move its band. A width
     with under `min_texts` texts in all is fitted too, with margins that widen as texts get fewer.
 
-    Only a histogram is collected, whose size does not depend on the number of documents.
+    The same pass fits one band per width to all chunks, which holds in texts of any length. Only a
+    histogram is collected, whose size does not depend on the number of documents.
     """
-    measured = with_computed(documents, whole_text("text"), _measure, _MEASURES)
-    cells = measured.where("size > 0").selectExpr(
+    measure = partial(_measure, chunk_bytes=chunk_bytes)
+    measured = with_computed(documents, whole_text("text"), measure, _MEASURES)
+    ratios = measured.where("size > 0").selectExpr(
         "width",
         f"floor({_BANDS_PER_DOUBLING} * log2(size)) AS band",
-        f"round(ln(ratio) / {_CELL}) AS cell",
+        "size(chunk_ratios) AS n_chunks",
+        "posexplode(array_prepend(chunk_ratios, ratio)) AS (pos, ratio)",
     )
-    histogram = np.array(sorted(cells.groupBy(*cells.columns).count().collect())).reshape(-1, 4)
-    widths = histogram[:, 0].astype(int)
-    return {
-        width: _narrowed(histogram[widths == width, 1:], deviations, min_margin, min_texts)
-        for width in set(widths.tolist())
-    }
+    cells = ratios.selectExpr("*", "pos > 0 AS is_chunk", f"round(ln(ratio) / {_CELL}) AS cell")
+    counted = grouped(
+        cells,
+        ["width", "is_chunk", "band", "cell"],
+        n_texts=f"sum({_TEXT_WEIGHT} DIV IF(is_chunk, n_chunks, 1)) / {_TEXT_WEIGHT}",
+    )
+    histogram = np.array(sorted(counted.collect())).reshape(-1, 5)
+    fitted, settings = {}, (deviations, min_margin, min_texts)
+    for width in np.unique(histogram[:, 0]):
+        own = histogram[histogram[:, 0] == width]
+        chunks = _chunk_band(own[own[:, 1] == 1, 2:], chunk_bytes, *settings)
+        fitted[int(width)] = replace(_narrowed(own[own[:, 1] == 0, 2:], *settings), chunks=chunks)
+    return fitted
 
 
 def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -132,6 +171,22 @@ def _narrowed(histogram: np.ndarray, deviations: float, min_margin: float, min_t
     return Bands(*(tuple(values.tolist()) for values in (_LENGTHS, lowest, highest)))
 
 
+def _chunk_band(
+    histogram: np.ndarray, size: int, deviations: float, min_margin: float, min_texts: int
+) -> ChunkBand | None:
+    """The median over pools of text lengths, in which a mass of copies has only one vote."""
+    histogram = histogram[_within_defaults(histogram, size)]
+    if not histogram.size:
+        return None
+    usual = [
+        _median_and_deviation(pool[:, 1] * _CELL, pool[:, 2])
+        for pool in _pools(histogram, min_texts)
+    ]
+    centre, deviation = np.median(usual, axis=0).tolist()
+    doubt = _doubt(histogram, min_texts)
+    return ChunkBand(size, centre, deviations * deviation * doubt, min_margin * doubt)
+
+
 def _within_defaults(histogram: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     """False for the rows that hold plain junk."""
     lowest, highest = Bands().at(lengths)
@@ -210,28 +265,37 @@ def _compressor() -> ZstdCompressor:
     return ZstdCompressor(level=3, write_content_size=False)
 
 
-def _measure(texts: pa.Array) -> dict[str, pa.Array]:
+def _measure(texts: pa.Array, chunk_bytes: int) -> dict[str, pa.Array]:
     compress = _compressor().compress
     raw = texts.cast(pa.large_binary()).to_pylist()
     sizes = pc.binary_length(texts).to_numpy()
     widths = np.rint(sizes / np.maximum(pc.utf8_length(texts).to_numpy(), 1))
+    chunk_ratios = [[len(compress(c)) / len(c) for c in _chunks(t, chunk_bytes)] for t in raw]
     return {
         "size": pa.array(sizes, pa.int64()),
         "width": pa.array(widths, pa.int64()),
         "ratio": pa.array([len(compress(t)) / len(t) if t else None for t in raw], pa.float64()),
+        "chunk_ratios": pa.array(chunk_ratios, pa.list_(pa.float64())),
     }
 
 
+def _chunks(text: bytes, size: int) -> Iterator[bytes]:
+    """The last chunk ends with the text, and a text shorter than a chunk has none."""
+    last = len(text) - size
+    starts = [*range(0, last, size), last] if last >= 0 else []
+    return (text[at : at + size] for at in starts)
+
+
 def _judge(rules: QualityRules, texts: pa.Array) -> dict[str, pa.Array]:
     raw = texts.cast(pa.large_binary()).to_pylist()
     counts = _count_words(texts, raw)
-    measured = _measure(texts)
+    measured = _measure(texts, rules.chunk_bytes)
     ratios = measured["ratio"].to_numpy(zero_copy_only=False)
     sizes, widths = measured["size"].to_numpy(), measured["width"].to_numpy()
     lowest, highest = Bands().at(sizes)
     for width, bands in rules.bands.items():
         lowest[widths == width], highest[widths == width] = bands.at(sizes[widths == width])
-    odd_shares = np.fromiter(_odd_chunk_shares(raw, rules), float)
+    odd_shares = _odd_chunk_shares(measured["chunk_ratios"], widths, rules)
 
     too_few = counts["n_words"] < rules.min_words
     repeated = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]
@@ -252,15 +316,18 @@ def _judge(rules: QualityRules, texts: pa.Array) -> dict[str, pa.Array]:
     }
 
 
-def _odd_chunk_shares(raw: list[bytes], rules: QualityRules) -> Iterator[float]:
-    """The share of each text's chunks outside their band. The last chunk ends with the text."""
-    compress, size = _compressor().compress, rules.chunk_bytes
-    least, most = (float(limit) * size for limit in rules.chunk_bands.at(size))
-    for text in raw:
-        last = len(text) - size
-        starts = [*range(0, last, size), last] if last >= 0 else []
-        n_odd = sum(not least <= len(compress(text[at : at + size])) <= most for at in starts)
-        yield n_odd / max(len(starts), 1)
+def _odd_chunk_shares(chunks: pa.Array, widths: np.ndarray, rules: QualityRules) -> np.ndarray:
+    """The share of each text's chunk ratios that lie outside their band."""
+    ratios, n_chunks = chunks.flatten().to_numpy(), chunks.value_lengths().to_numpy()
+    rows = np.repeat(np.arange(len(chunks)), n_chunks)
+    lowest, highest = rules.chunk_bands.at(rules.chunk_bytes)
+    is_odd = (ratios < lowest) | (ratios > highest)
+    for width, bands in rules.bands.items():
+        if bands.chunks:
+            own = widths[rows] == width
+            lowest, highest = bands.chunks.among(n_chunks[rows[own]])
+            is_odd[own] |= (ratios[own] < lowest) | (ratios[own] > highest)
+    return np.bincount(rows, is_odd, len(chunks)) / np.maximum(n_chunks, 1)
 
 
 def _count_words(texts: pa.Array, raw: list[bytes]) -> dict[str, np.ndarray]:

@@ -105,6 +105,31 @@ def test_prose_is_kept_at_lengths_far_from_all_others(spark, usual_words):
     assert reasons(spark, [prose(1, n) for n in (60, 1000, 60_000)], rules) == [None] * 3
 
 
+@pytest.mark.parametrize("n_copies", [0, 300])
+def test_fitted_chunk_limits_find_a_padded_part_at_each_width(spark, n_copies):
+    clean = [
+        prose(n, round(150 * 1.04**n), name) for name in ("north", "east") for n in range(100)
+    ]
+    # Noise evens out the padding, so the ratio of the whole is ordinary.
+    mixed = f"{spam(1, 1000)} {prose(2, 1500)} {noise(40)}"
+    rules = QualityRules(fit_bands(documents(spark, clean + [spam(3, 2000)] * n_copies)))
+    assert reasons(spark, [mixed, *clean], rules) == ["odd_chunks"] + [None] * len(clean)
+
+
+def test_the_chunks_of_one_huge_text_do_not_set_the_limits(spark):
+    rows = documents(spark, [spam(0, 200_000), *(prose(seed, 400) for seed in range(40))])
+    judged = judge_quality(rows, QualityRules(fit_bands(rows))).where("odd_chunk_share > 0.3")
+    assert [row.doc_id for row in judged.collect()] == [0]
+
+
+def test_bands_hold_only_for_the_chunk_size_of_their_fit(spark):
+    texts = [prose(seed, 300) for seed in range(5)]
+    bands = fit_bands(documents(spark, texts), chunk_bytes=256)
+    assert reasons(spark, texts, QualityRules(bands, chunk_bytes=256)) == [None] * 5
+    with pytest.raises(ValueError, match="chunks of 1024 bytes"):
+        QualityRules(bands)
+
+
 def test_prose_in_a_rare_script_is_not_held_to_the_bands_of_the_common_one(spark):
     common = [prose(seed, round(60 * 1.008**seed)) for seed in range(450)]
     rare = [prose(seed, 100 + 30 * seed, "east") for seed in range(12)]
