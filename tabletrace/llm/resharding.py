@@ -2,8 +2,9 @@
 
 Spark measures blocks of consecutive rows. A minimum-cost flow from the old shards' sizes to the
 new shards' capacities says how many bytes go where, and blocks from the end of each shard make up
-those amounts. Only files that hold a moved block are rewritten; the new layout goes on using all
-others, and the rows that stay keep their slots.
+those amounts. The few blocks in which a flow ends are measured again, down to single rows. Only
+files that hold a moved row are rewritten; the new layout goes on using all others, and the rows
+that stay keep their slots.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrace.llm.batches import offsets_of
@@ -51,6 +53,7 @@ class Transfer(NamedTuple):
     n_bytes: int
     new_shard: int
     new_first_slot: int
+    n_rows: int
 
 
 @dataclass(frozen=True)
@@ -78,35 +81,28 @@ def reshard(
     """Give shard `i` the part `shares[i]` of all bytes, as the column `size` counts them.
 
     Rewritten files and then the manifest go to the new `folder`. No old file is changed or
-    removed, so a failed run leaves the old layout whole. The plan is made from the sizes of at
-    most `max_blocks` blocks plus one per old shard, and sizes are met to within about a block.
+    removed, so a failed run leaves the old layout whole. Each measuring pass collects about
+    `max_blocks` blocks; whatever that number, shards are cut at the nearest single row.
 
     Rows are moved as they are: nulls, empty or long texts, ties and repeated rows all keep a slot
     of their own, and a null size counts as 0. With fewer rows than shards some stay empty, and no
     rows give a layout without files. Columns named `shard` or `slot` stay in the files.
     """
     n_rows = layout.n_rows
-    block_start = f"slot - slot % {-(-n_rows // max_blocks) or 1} AS first_slot"
-    sizes = read_shards(spark, layout).select("shard", F.expr(block_start), size.alias("size"))
-    measured = grouped(
-        sizes, ["shard", "first_slot"], n_rows="count(1)", n_bytes="coalesce(sum(size), 0)"
-    )
-    transfers = plan_transfers(sorted(Block(*row) for row in measured.collect()), shares, cost)
+    width = -(-n_rows // max_blocks) or 1
+    sizes = read_shards(spark, layout).select("shard", "slot", size.alias("size"))
+    blocks = _measured(sizes, f"slot - slot % {width}")
+    split = partial(_split_blocks, spark, layout, size, width, max_blocks)
+    transfers = plan_transfers(blocks, shares, cost, split)
 
     first_moved = {move.shard: move.first_slot for move in reversed(transfers)}
     files = [file for file in layout.files if file.end_slot <= first_moved.get(file.shard, n_rows)]
     if transfers:
         affected = replace(layout, files=sorted(set(layout.files) - set(files)))
-        moves = spark.createDataFrame(pa.table(list(np.array(transfers).T), list(Transfer._fields)))
-        moved = (
-            placed_rows(spark, affected)
-            .selectExpr("*", block_start)
-            .join(F.broadcast(moves), ["shard", "first_slot"], "left")
-            .selectExpr(
-                "row",
-                "CAST(coalesce(new_shard, shard) AS INT) AS shard",
-                "slot + coalesce(new_first_slot - first_slot, 0) AS slot",
-            )
+        moved = _with_blocks(placed_rows(spark, affected), transfers, width, "left").selectExpr(
+            "row",
+            "CAST(coalesce(new_shard, shard) AS INT) AS shard",
+            "slot + coalesce(new_first_slot - first_slot, 0) AS slot",
         )
         files += write_placed_rows(moved, f"{folder}/data")
     result = replace(layout, files=files)
@@ -115,46 +111,133 @@ def reshard(
 
 
 def plan_transfers(
-    blocks: Sequence[Block], shares: Sequence[int], cost: Cost = bytes_moved
+    blocks: Sequence[Block],
+    shares: Sequence[int],
+    cost: Cost = bytes_moved,
+    split: Callable[[list[Block]], list[Block]] | None = None,
 ) -> list[Transfer]:
-    """The cheapest moves, rounded to whole blocks; `blocks` are in order of shard and slot."""
+    """The cheapest moves; `blocks` are in order of shard and slot.
+
+    `split` gives smaller blocks for those in which a flow ends, until they are single rows. Without
+    it the moves are rounded to whole blocks. No move reaches beyond one of the given `blocks`.
+    """
     if sum(shares) <= 0 or min(shares) < 0:
         raise ValueError("Shares must not be negative, and some shard must have one.")
     if not blocks:
         return []
-    by_shard = {shard: list(own) for shard, own in groupby(blocks, lambda block: block.shard)}
+    by_shard = _by_shard(blocks)
     supplies = [sum(block.n_bytes for block in own) for own in by_shard.values()]
     capacities = [-(-sum(supplies) * share // sum(shares)) for share in shares]
     costs = np.array([[cost(old, new) for new in range(len(shares))] for old in by_shard])
     flows = cheapest_shipments(supplies, capacities, costs)
 
-    destinations = _destinations(by_shard, flows, int(np.argmax(shares)))
+    starts, spare = {(block.shard, block.first_slot) for block in blocks}, int(np.argmax(shares))
+    destinations, straddling = _destinations(by_shard, flows, spare)
+    while split and straddling:
+        blocks = sorted([*(set(blocks) - straddling), *split(sorted(straddling))])
+        destinations, straddling = _destinations(_by_shard(blocks), flows, spare)
+
     n_filled = Counter()
     for block, shard in zip(blocks, destinations, strict=True):
         n_filled[shard] += block.n_rows * (shard == block.shard)
     transfers = []
-    for block, shard in zip(blocks, destinations, strict=True):
+    for block, shard in _rejoined(blocks, destinations, starts):
         if shard != block.shard:
-            transfers.append(
-                Transfer(block.shard, block.first_slot, block.n_bytes, shard, n_filled[shard])
-            )
-            n_filled[shard] += block.n_rows
+            old, first_slot, n_rows, n_bytes = block
+            transfers.append(Transfer(old, first_slot, n_bytes, shard, n_filled[shard], n_rows))
+            n_filled[shard] += n_rows
     return transfers
 
 
-def _destinations(by_shard: Mapping[int, list[Block]], flows: np.ndarray, spare: int) -> list[int]:
-    """Cut each shard where its flows end, its own first. A receiver's shortfall is carried on."""
+def _by_shard(blocks: Sequence[Block]) -> dict[int, list[Block]]:
+    return {shard: list(own) for shard, own in groupby(blocks, lambda block: block.shard)}
+
+
+def _destinations(
+    by_shard: Mapping[int, list[Block]], flows: np.ndarray, spare: int
+) -> tuple[list[int], set[Block]]:
+    """Cut each shard where its flows end, its own first. A receiver's shortfall is carried on.
+
+    Also gives the blocks of several rows in which a flow ends, with or without that rounding.
+    """
     destinations: list[int] = []
+    straddling: set[Block] = set()
     shortfalls = np.zeros(flows.shape[1], np.int64)
     for (shard, own), amounts in zip(by_shard.items(), flows, strict=True):
         ends, start = offsets_of([block.n_bytes for block in own]), 0
         receivers = sorted(
             np.flatnonzero(amounts).tolist(), key=lambda new: new != shard
         ) or [spare]
-        for receiver in receivers:
-            wanted = ends[start] + amounts[receiver] + shortfalls[receiver]
-            stop = start + int(np.abs(ends[start:] - wanted).argmin())
-            stop = len(own) if receiver == receivers[-1] else stop
+        for receiver, exact in zip(receivers, amounts[receivers].cumsum(), strict=True):
+            owed = amounts[receiver] + shortfalls[receiver]
+            # Aiming from the shard's start keeps roundings from piling up on its last receiver.
+            wanted, stop = exact + shortfalls[receiver], len(own)
+            if receiver != receivers[-1]:
+                stop = start + int(np.abs(ends[start:] - wanted).argmin())
+                for end in (exact, wanted):
+                    around = np.flatnonzero((ends[:-1] < end) & (end < ends[1:]))
+                    straddling.update(own[at] for at in around if own[at].n_rows > 1)
             destinations += [receiver] * (stop - start)
-            shortfalls[receiver], start = wanted - ends[stop], stop
-    return destinations
+            shortfalls[receiver], start = owed - (ends[stop] - ends[start]), stop
+    return destinations, straddling
+
+
+def _rejoined(
+    blocks: Sequence[Block], destinations: Sequence[int], starts: set[tuple[int, int]]
+) -> list[tuple[Block, int]]:
+    """Join neighbours with one destination, except where a block begins at one of `starts`."""
+    joined: list[tuple[Block, int]] = []
+    for block, shard in zip(blocks, destinations, strict=True):
+        if (block.shard, block.first_slot) in starts or joined[-1][1] != shard:
+            joined.append((block, shard))
+        else:
+            last = joined[-1][0]
+            n_rows, n_bytes = last.n_rows + block.n_rows, last.n_bytes + block.n_bytes
+            joined[-1] = (last._replace(n_rows=n_rows, n_bytes=n_bytes), shard)
+    return joined
+
+
+def _split_blocks(
+    spark: SparkSession,
+    layout: Layout,
+    size: Column,
+    width: int,
+    max_blocks: int,
+    blocks: Sequence[Block],
+) -> list[Block]:
+    """Measure `blocks` in about `max_blocks` parts, reading only the files that hold them."""
+    by_shard = _by_shard(blocks)
+    files = [
+        file
+        for file in layout.files
+        if any(
+            file.first_slot - block.n_rows < block.first_slot < file.end_slot
+            for block in by_shard.get(file.shard, ())
+        )
+    ]
+    rows = read_shards(spark, replace(layout, files=files))
+    sizes = _with_blocks(rows.select("shard", "slot", size.alias("size")), blocks, width, "inner")
+    step = f"((n_rows - 1) DIV {max(max_blocks // len(blocks), 2)} + 1)"
+    return _measured(sizes, f"slot - (slot - first_slot) % {step}")
+
+
+def _measured(sizes: DataFrame, block_start: str) -> list[Block]:
+    measured = grouped(
+        sizes.selectExpr("shard", f"{block_start} AS first_slot", "size"),
+        ["shard", "first_slot"],
+        n_rows="count(1)",
+        n_bytes="coalesce(sum(size), 0)",
+    )
+    return sorted(Block(*row) for row in measured.collect())
+
+
+def _with_blocks(
+    rows: DataFrame, blocks: Sequence[Block] | Sequence[Transfer], width: int, how: str
+) -> DataFrame:
+    """Join each row to the block that holds it. No block crosses a multiple of `width` slots."""
+    names = ["block_shard", *blocks[0]._fields[1:]]
+    table = rows.sparkSession.createDataFrame(pa.table(list(np.array(blocks).T), names))
+    holds_row = f"""
+        shard = block_shard AND slot DIV {width} = first_slot DIV {width}
+        AND slot >= first_slot AND slot < first_slot + n_rows"""
+    return rows.join(F.broadcast(table), F.expr(holds_row), how)

@@ -77,6 +77,26 @@ def test_growing_and_shrinking_move_only_the_surplus(spark, tmp_path, either_siz
     assert sum(shard_sizes(spark, old, rows).values()) == total
 
 
+@pytest.mark.parametrize(("n_rows", "max_blocks"), [(100_000, 1 << 15), (600, 20)])
+def test_adjacent_long_texts_do_not_move_as_a_lump(spark, tmp_path, n_rows, max_blocks):
+    rows = [(n, "x" * (100_000 if 300 <= n < 324 else n % 3)) for n in range(n_rows)]
+    table(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/in")
+    old = table_layout(spark, f"{tmp_path}/in", 1)
+    new = reshard(spark, old, [1] * 5, size(), f"{tmp_path}/out", max_blocks=max_blocks)
+    sizes = shard_sizes(spark, new.layout, rows)
+    assert sizes == pytest.approx(dict.fromkeys(range(5), sum(sizes.values()) / 5), abs=100_000)
+    single_rows = [Block(0, slot, 1, len(text) + 1) for slot, text in rows]
+    moves = plan_transfers(single_rows, [1] * 5)
+    for shard in range(1, 5):
+        assert sizes[shard] == sum(move.n_bytes for move in moves if move.new_shard == shard)
+
+
+def test_roundings_do_not_pile_up_on_the_last_shard():
+    moves = plan_transfers([Block(0, slot, 1, 100) for slot in range(38)], [1] * 16)
+    n_rows = Counter(move.new_shard for move in moves)
+    assert {n_rows[shard] for shard in range(1, 16)} == {2, 3}
+
+
 def test_balanced_shards_are_left_alone(spark, tmp_path):
     table(
         spark, [(n, "x") for n in range(8)]
