@@ -29,8 +29,9 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or empty, have no letter, or are not mainly in one learnt language.
 
-    The model is learnt from the `lang` of these documents. If they have no label to learn from,
-    all texts with a letter are kept.
+    Gibberish and other languages go even if their script is a learnt one. The model is learnt from
+    the `lang` of these documents. If they have no label to learn from, all texts with a letter are
+    kept.
     """
     model = fit_languages(docs)
     if not model.languages:

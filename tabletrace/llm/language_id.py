@@ -3,6 +3,9 @@
 A word can only belong to the languages that use its script. Among those it is scored by the
 letter n-grams that were counted in labelled documents. The Viterbi algorithm then labels all the
 words of a text, paying a penalty for each change, so a borrowed word does not open a span.
+
+That only ranks the learnt languages. Whether a text is in the winner at all is told by how familiar
+its longest n-grams are to that language, against how familiar those of its training texts are.
 """
 
 from __future__ import annotations
@@ -32,14 +35,22 @@ UNDETERMINED = "und"
 _MAX_ORDER = 4
 _BUCKET_BITS = 17
 _N_BUCKETS = 1 << _BUCKET_BITS
-# Counts are kept for n-gram buckets, then for scripts. Bucket 0 takes what is not an n-gram.
-_N_FEATURES = _N_BUCKETS + N_SCRIPTS
+# Counts are kept for the buckets of all n-grams, then of the longest alone, then for scripts.
+# Bucket 0 takes what is not an n-gram.
+_SECTIONS = (_N_BUCKETS, 2 * _N_BUCKETS)
+_N_FEATURES = 2 * _N_BUCKETS + N_SCRIPTS
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _POOLED_SHARE = 0.02
 _MIN_SCRIPT_SHARE = 0.02
 # Scores are whole sixteenths of a nat, and one word can lose a language at most eight nats.
 _UNITS_PER_NAT = 16
 _MAX_WORD_LOSS = 8 * _UNITS_PER_NAT
+# A text's fit rises from 0 to 1 between these shares of its language's usual familiarity.
+_FIT_SHARES = (0.4, 0.8)
+# Every text is credited with so much familiarity, so that a few rare words prove nothing.
+_PRIOR_FAMILIARITY = 10.0
+# For familiarity, counts are capped at this quantile of all buckets, but at no less than so many.
+_CAP_QUANTILE, _MIN_CAP = 0.97, 16
 _WORD = re.compile(r"\S+", re.ASCII)
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()}))
@@ -49,18 +60,24 @@ _RESULT = """
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language: its n-gram scores, its prior, and a bit for each script that it uses."""
+    """For each language: its n-gram scores, its prior, and a bit for each script that it uses.
+
+    `familiarity` runs from 0 to 1 for each of the longest n-grams; `usual_familiarity` is its mean
+    over the language's own texts.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     priors: np.ndarray
     scripts: np.ndarray
+    familiarity: np.ndarray
+    usual_familiarity: np.ndarray
 
 
 def fit_languages(documents: DataFrame, max_languages: int = 256) -> LanguageModel:
     """Learn from the whole `text` of every document whose `lang` is not null.
 
-    Tasks add up their own counts first. The model takes half a megabyte per language whatever the
+    Tasks add up their own counts first. The model takes one megabyte per language whatever the
     size of the corpus; more than `max_languages` labels are refused.
     """
     labelled = documents.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
@@ -87,7 +104,8 @@ def identify_languages(
 
     `spans` cover the text, in code points with the end excluded. `lang_pred` is the language whose
     spans hold the most letters, the first by name in a tie. `score` is the share of letters that
-    fit it, times its probability within its spans. `switch_penalty` is in nats.
+    fit it, times its probability within its spans, times a fit that falls from 1 to 0 as the
+    spelling in those spans gets unlike that of its training texts. `switch_penalty` is in nats.
 
     A text that is null or has no letter is `und` with score 0 and no span, as is every text if
     the model has learnt nothing. A text in an unknown script gets score 0. Texts of any length are
@@ -141,11 +159,14 @@ def _count_features(languages: list[str], batches: Batches) -> Batches:
                 spelling = _Spelling(words.vocabulary)
                 uses = np.bincount(words.ids, minlength=len(words.vocabulary))
                 uses = np.repeat(uses.astype(float), spelling.lengths)
+                ngrams, longest, scripts = np.split(total, _SECTIONS)
                 for buckets in spelling.ngrams():
-                    total[:_N_BUCKETS] += np.bincount(buckets, uses, _N_BUCKETS)
-                total[_N_BUCKETS:] += np.bincount(spelling.scripts, uses, N_SCRIPTS)
+                    found = np.bincount(buckets, uses, _N_BUCKETS)
+                    ngrams += found
+                longest += found
+                scripts += np.bincount(spelling.scripts, uses, N_SCRIPTS)
     for language, total in counts.items():
-        total[[0, _N_BUCKETS + NO_LETTER]] = 0
+        total[[0, _N_BUCKETS, 2 * _N_BUCKETS + NO_LETTER]] = 0
         seen = np.flatnonzero(total)
         number = np.full(len(seen), languages.index(language.as_py()))
         yield pa.record_batch({"language": number, "feature": seen, "n": total[seen].astype(int)})
@@ -154,20 +175,34 @@ def _count_features(languages: list[str], batches: Batches) -> Batches:
 def _model(languages: list[str], counts: np.ndarray) -> LanguageModel:
     """Each language is mixed with the mean of all, so that an unseen n-gram favours none."""
     learnt = np.flatnonzero(counts[:, :_N_BUCKETS].any(axis=1))
-    ngrams, scripts = np.split(counts[learnt], [_N_BUCKETS], axis=1)
+    ngrams, longest, scripts = np.split(counts[learnt], _SECTIONS, axis=1)
     shares = ngrams / ngrams.sum(axis=1, keepdims=True)
     pooled = shares.sum(axis=0) / max(len(learnt), 1) + 1e-12
     letters = scripts.sum(axis=1)
     is_used = scripts >= _MIN_SCRIPT_SHARE * letters[:, None]
     priors = _UNITS_PER_NAT * np.log(letters / letters.max(initial=1))
+    # Without a cap, a mass of copies would make all other texts of its language look foreign.
+    caps = np.quantile(longest, _CAP_QUANTILE, axis=1, keepdims=True).clip(_MIN_CAP)
+    longest = np.minimum(longest, caps, dtype=np.float32)
+    # A judged text may have been learnt from, so one use of each n-gram does not count. The usual
+    # level leaves out one more, which makes it the level of a text that was not learnt from.
+    usual = (longest * _familiarity(longest, 2)).sum(axis=1) / longest.sum(axis=1).clip(1)
     return LanguageModel(
         languages=tuple(languages[number] for number in learnt),
         weights=np.log(shares / pooled + _POOLED_SHARE) * (_UNITS_PER_NAT / _MAX_ORDER),
         priors=priors.clip(-_MAX_WORD_LOSS).astype(np.int32),
         scripts=(is_used @ (1 << np.arange(N_SCRIPTS))).astype(np.uint32),
+        familiarity=_familiarity(longest, 1),
+        usual_familiarity=usual,
     )
 
 
+def _familiarity(counts: np.ndarray, left_out: int) -> np.ndarray:
+    """The probability that an n-gram comes from the language rather than from an even draw."""
+    others = (counts - left_out).clip(0)
+    return others / (others + counts.mean(axis=1, keepdims=True) + 1e-12)
+
+
 def _label(shared: Broadcast[LanguageModel], penalty: int, texts: pa.Array) -> dict[str, pa.Array]:
     model = shared.value
     # Memory goes with words times languages, so many languages call for fewer texts at a time.
@@ -195,12 +230,14 @@ def _verdicts(model: LanguageModel, penalty: int, texts: pa.Array) -> list[tuple
         return verdicts
 
     is_candidate = (model.scripts[:, None] & spelling.script_bits()) != 0
-    scores = _word_scores(model, spelling, is_candidate, penalty).take(words.ids, axis=1)
+    ngrams = list(spelling.ngrams())
+    scores = _word_scores(model, spelling, ngrams, is_candidate, penalty).take(words.ids, axis=1)
     starts = words.bounds[:-1][np.diff(words.bounds) > 0]
     scores[:, starts] += model.priors[:, None]
     labels = best_labels(scores, starts, penalty)
     letters = n_letters[words.ids]
     fitting = letters * is_candidate[labels, words.ids]
+    familiar, usual = _word_familiarity(model, spelling, ngrams[-1], labels, words.ids)
 
     # From here on, the unit is a run of words with one label.
     runs = np.union1d(starts, 1 + np.flatnonzero(np.diff(labels)))
@@ -209,6 +246,7 @@ def _verdicts(model: LanguageModel, penalty: int, texts: pa.Array) -> list[tuple
         np.add.reduceat(values, runs, axis=-1, dtype=np.int64)
         for values in (scores, letters, fitting)
     )
+    familiar, usual = np.add.reduceat(familiar, runs), np.add.reduceat(usual, runs)
     for row, (first, stop) in enumerate(pairwise(np.searchsorted(runs, words.bounds))):
         if first < stop:
             best = np.bincount(labels[first:stop], letters[first:stop]).argmax()
@@ -216,6 +254,7 @@ def _verdicts(model: LanguageModel, penalty: int, texts: pa.Array) -> list[tuple
             evidence = scores[:, own].sum(axis=1) / _UNITS_PER_NAT
             odds = np.exp(evidence - evidence.max())
             score = fitting[own].sum() / letters[first:stop].sum() * odds[best] / odds.sum()
+            score *= _fit(familiar[own].sum(), usual[own].sum())
             names = [model.languages[label] for label in labels[first:stop]]
             spans = _spans(texts[row].as_py(), runs[first + 1 : stop] - runs[first], names)
             verdicts[row] = (model.languages[best], score, spans)
@@ -223,10 +262,13 @@ def _verdicts(model: LanguageModel, penalty: int, texts: pa.Array) -> list[tuple
 
 
 def _word_scores(
-    model: LanguageModel, spelling: _Spelling, is_candidate: np.ndarray, penalty: int
+    model: LanguageModel,
+    spelling: _Spelling,
+    ngrams: list[np.ndarray],
+    is_candidate: np.ndarray,
+    penalty: int,
 ) -> np.ndarray:
     """`[language, word]`: how far each language is behind the best candidate for each word."""
-    ngrams = list(spelling.ngrams())
     scores = np.zeros(is_candidate.shape, np.int32)
     for language in np.flatnonzero(is_candidate.any(axis=1)):
         by_place = sum(model.weights[language].take(buckets) for buckets in ngrams)
@@ -237,6 +279,27 @@ def _word_scores(
     return np.where(is_candidate, scores.clip(-_MAX_WORD_LOSS), np.int32(ruled_out))
 
 
+def _word_familiarity(
+    model: LanguageModel,
+    spelling: _Spelling,
+    buckets: np.ndarray,
+    labels: np.ndarray,
+    ids: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The total familiarity of each word to its language, and what is usual for as many n-grams."""
+    totals = np.zeros((len(model.languages), len(spelling.starts)))
+    for language in np.flatnonzero(np.bincount(labels)):
+        by_place = model.familiarity[language].take(buckets)
+        totals[language] = np.add.reduceat(by_place, spelling.starts)
+    n_ngrams = np.add.reduceat(buckets > 0, spelling.starts, dtype=float)
+    return totals[labels, ids], n_ngrams[ids] * model.usual_familiarity[labels]
+
+
+def _fit(familiar: float, usual: float) -> float:
+    share = (familiar + _PRIOR_FAMILIARITY) / (usual + _PRIOR_FAMILIARITY)
+    return np.interp(share, _FIT_SHARES, (0, 1))
+
+
 def _spans(text: str, changes: np.ndarray, names: list[str]) -> list[tuple[int, int, str]]:
     """Turn changes of language, counted in words that hold a letter, into ranges of the text."""
     cuts = [0, len(text)]

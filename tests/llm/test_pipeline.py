@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+from string import ascii_lowercase
 
 import duckdb
 import pytest
@@ -45,6 +47,23 @@ def test_each_stage_drops_its_own_kind_and_hands_on_rows_unchanged(spark, tmp_pa
     assert max(piece.offset + piece.length for piece in pieces) == queries.SEQUENCE_LENGTH
 
 
+@pytest.mark.parametrize("n_copies", [0, 3000])
+def test_gibberish_and_unlearnt_languages_go_but_two_languages_stay(spark, tmp_path, n_copies):
+    # Random letters and a language of words spelt backwards, both made up for the test.
+    draw = random.Random(0)
+    gibberish = [
+        " ".join("".join(draw.choices(ascii_lowercase, k=6)) for _ in range(n_words))
+        for n_words in (60, 200, 5000)
+    ]
+    foreign = [*zip(gibberish, (None, "north", None), strict=True), (prose(1, 300)[::-1], None)]
+    clean = [(prose(seed, 200, name), name) for name in ("north", "south") for seed in range(20)]
+    clean += [(f"{prose(50, 300)} {prose(51, 300, 'south')}", None), (prose(52, 5), None)]
+    clean += [(prose(53, 5000), None)] + [(prose(54, 60), "north")] * n_copies
+    docs = table(spark, [(n, *row) for n, row in enumerate(clean + foreign)], DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
