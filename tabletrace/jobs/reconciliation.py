@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabletrace.jobs import page_views, salaries
 from tabletrace.operators.columns import grouped
@@ -29,12 +30,16 @@ def reconcile_feeds(
     departments: DataFrame,
     domains: DataFrame,
     outputs: Outputs,
+    part_suffix: str | None = None,
 ) -> DataFrame:
     """Run both jobs, reading each feed once, and return one row per feed and file.
 
     A row counts the file's data lines (`n_lines`), the bad ones (`n_bad`), the rows that they gave
     after filters and lookup (`n_rows`), and those without a match (`n_unmatched`). The files'
     `control_total`s add up to the total of the job's output.
+
+    Files whose URIs differ only in an ending that matches the pattern `part_suffix` are parts of
+    one file. They share a row, whose total is added up exactly before it is rounded to a double.
     """
     for name, path in outputs._asdict().items():
         required_path(path, f"path for {name}")
@@ -43,23 +48,32 @@ def reconcile_feeds(
         salaries.write_totals(feed_records(lines, employees), departments, outputs.salary_totals)
         write_bad_lines(lines, f"{outputs.bad_lines}/feed=employees")
         rows = salaries.with_departments(lines.where("NOT _is_header"), departments)
-        staff_account = _account("employees", lines, rows, "department.dept_id", "salary")
+        staff_account = _account(
+            "employees", lines, rows, "department.dept_id", "salary", part_suffix
+        )
 
     with cached(page_views.checked_views(spark, views)) as lines:
         records = feed_records(lines, views)
         page_views.write_outputs(records, domains, outputs.enriched, outputs.counts)
         write_bad_lines(lines, f"{outputs.bad_lines}/feed=page_views")
         rows = page_views.busy_pages_with_sites(lines.where("NOT _is_header"), domains)
-        view_account = _account("page_views", lines, rows, "d_code", "CAST(count AS DECIMAL(28))")
+        view_account = _account(
+            "page_views", lines, rows, "d_code", "CAST(count AS DECIMAL(28))", part_suffix
+        )
     return staff_account.union(view_account)
 
 
-def _account(feed: str, lines: DataFrame, rows: DataFrame, match: str, amount: str) -> DataFrame:
+def _account(
+    feed: str, lines: DataFrame, rows: DataFrame, match: str, amount: str, part_suffix: str | None
+) -> DataFrame:
     """Lines and result rows are counted in one aggregation; a header keeps an empty file in."""
     counted = lines.select("_file_uri", "_is_header", "_reason").unionByName(
         rows.selectExpr("_file_uri", f"{match} IS NULL AS is_unmatched", f"{amount} AS amount"),
         allowMissingColumns=True,
     )
+    if part_suffix:
+        whole_file = F.regexp_replace("_file_uri", f"(?:{part_suffix})$", "")
+        counted = counted.withColumn("_file_uri", whole_file)
     account = grouped(
         counted,
         ["_file_uri"],
